@@ -1,0 +1,165 @@
+"""The command line. Master, memory and ``spark.checkpoint.dir`` come from ``spark-submit``."""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from presstrace.config import DEFAULTS, Config
+from presstrace.jobs import maintenance
+from presstrace.jobs.batch import OUTPUT_NAMES, run_batch
+from presstrace.operators import cadence, profiling
+from presstrace.operators.cleaning import valid_readings
+from presstrace.operators.downsample import downsample
+from presstrace.schema import RAW_READING, require_schema
+from presstrace.session import start_session
+from presstrace.sinks import parquet
+from presstrace.sinks.outputs import Outputs
+from presstrace.sources.readings import read_source, typed
+from presstrace.streaming.arrivals import arriving_files
+from presstrace.streaming.features import LiveBins, LiveFeatures, LiveStatistics
+from presstrace.streaming.ingest import CleanIngest
+from presstrace.streaming.monitoring import LiveSessions
+
+_MERGING_JOBS = {"bins": LiveBins, "statistics": LiveStatistics, "features": LiveFeatures, "sessions": LiveSessions}
+
+_PROFILES: dict[str, Callable[[DataFrame, Config], DataFrame]] = {
+    "columns": lambda raw, config: profiling.column_profile(raw),
+    "groups": lambda raw, config: profiling.group_counts(typed(raw, config.renames)),
+    "times": lambda raw, config: profiling.time_profile(_valid(raw, config)),
+    "coverage": lambda raw, config: profiling.coverage(_valid(raw, config), config.fields),
+    "cadence": lambda raw, config: cadence.channel_cadence(_valid(raw, config), config.fields),
+    "completeness": lambda raw, config: profiling.bin_completeness(
+        downsample(_valid(raw, config), config.bin_width, config.fields), config.fields
+    ),
+}
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command in the active session, or in a new one."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("presstrace").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or start_session(settings={"spark.log.level": args.spark_log_level})
+    args.command(spark, _settings(args), args)
+
+
+def _run(spark: SparkSession, config: Config, args: argparse.Namespace) -> None:
+    """Turn raw readings into the feature dataset and the run statistics."""
+    report = run_batch(read_source(spark, config), config, args.load, args.replace, args.only)
+    print(f"wrote {' and '.join(report.written) or 'nothing'}")
+    for name, count in report.counts.items():
+        print(f"{name}: {count}")
+
+
+def _sql(spark: SparkSession, config: Config, args: argparse.Namespace) -> None:
+    """Query derived, derived_per_robot and statistics."""
+    _deliver(Outputs(spark, config).query(args.text, args.merge_schema), args)
+
+
+def _bin_width(spark: SparkSession, config: Config, args: argparse.Namespace) -> None:
+    """Recommend a bin width from the cadence of the slowest channel."""
+    width = cadence.recommended_width(_valid(read_source(spark, config), config), config.fields)
+    print("no channel has two readings" if width is None else f"bin_width_ms = {width / timedelta(milliseconds=1)}")
+
+
+def _profile(spark: SparkSession, config: Config, args: argparse.Namespace) -> None:
+    """Describe the source without loading it."""
+    _deliver(_PROFILES[args.report](read_source(spark, config), config), args)
+
+
+def _reconcile(spark: SparkSession, config: Config, args: argparse.Namespace) -> None:
+    """List the statistics that are missing or stale."""
+    _deliver(maintenance.reconcile(Outputs(spark, config)).where("status <> 'ok'"), args)
+
+
+def _dedup(spark: SparkSession, config: Config, args: argparse.Namespace) -> None:
+    """Copy both outputs without the repeats that appended loads left."""
+    source, target = Outputs(spark, config), Outputs(spark, config.stored_in(args.into))
+    maintenance.deduplicate_derived(source, target)
+    maintenance.deduplicate_statistics(source, target.config.statistics_path)
+
+
+def _stream(spark: SparkSession, config: Config, args: argparse.Namespace) -> None:
+    """Keep a table current from the Parquet files that arrive in the source folder."""
+    if args.job == "clean":
+        job = CleanIngest(spark, args.folder, config)
+    else:
+        job = _MERGING_JOBS[args.job](spark, args.folder, config, args.buckets)
+    arrivals = arriving_files(spark, config.required("source_path"), config.source_schema or RAW_READING, args.files)
+    job.start(arrivals, args.every).awaitTermination()
+
+
+def _valid(raw: DataFrame, config: Config) -> DataFrame:
+    return valid_readings(require_schema(typed(raw, config.renames)), config.robots)
+
+
+def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
+    if args.save:
+        parquet.write_new(rows, args.save)
+    else:
+        rows.show(args.show, truncate=False)
+
+
+def _settings(args: argparse.Namespace) -> Config:
+    """The settings file, if any, overridden by the options."""
+    config = Config.from_toml(args.config) if args.config else DEFAULTS
+    if args.output:
+        config = config.stored_in(args.output)
+    given = {
+        "source_path": args.source,
+        "source_format": args.format,
+        "robots": args.robots and tuple(args.robots),
+        "fields": args.fields and tuple(args.fields),
+        "bin_width": None if args.bin_width_ms is None else timedelta(milliseconds=args.bin_width_ms),
+    }
+    return replace(config, **{name: value for name, value in given.items() if value is not None})
+
+
+def _parser() -> argparse.ArgumentParser:
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("--config", help="a TOML file of settings")
+    common.add_argument("--source", help="the raw readings")
+    common.add_argument("--format", help="their format, as Spark names it")
+    common.add_argument("--output", help="the folder that holds derived and statistics")
+    common.add_argument("--robots", type=int, nargs="+")
+    common.add_argument("--fields", nargs="+")
+    common.add_argument("--bin-width-ms", type=float)
+    common.add_argument("--spark-log-level", default="WARN")
+
+    tabular = argparse.ArgumentParser(add_help=False)
+    tabular.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
+    tabular.add_argument("--save", metavar="PATH", help="write the whole result as Parquet instead")
+
+    parser = argparse.ArgumentParser(prog="presstrace", description="Spark jobs for robot sensor readings.")
+    commands = parser.add_subparsers(required=True)
+
+    def command(name: str, action: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=[common, *parents], help=action.__doc__, description=action.__doc__)
+        added.set_defaults(command=action)
+        return added
+
+    run = command("run", _run)
+    run.add_argument("--load", help="a name for this input, which makes the job safe to start again")
+    run.add_argument("--replace", action="store_true", help="replace the input's runs instead of appending")
+    run.add_argument("--only", nargs="+", choices=OUTPUT_NAMES, default=OUTPUT_NAMES)
+
+    sql = command("sql", _sql, tabular)
+    sql.add_argument("text")
+    sql.add_argument("--merge-schema", action="store_true", help="read the columns of all files")
+
+    command("bin-width", _bin_width)
+    command("profile", _profile, tabular).add_argument("report", choices=_PROFILES)
+    command("reconcile", _reconcile, tabular)
+    command("dedup", _dedup).add_argument("--into", required=True, help="a new folder for the copies")
+
+    stream = command("stream", _stream)
+    stream.add_argument("job", choices=["clean", *_MERGING_JOBS])
+    stream.add_argument("--folder", required=True, help="where the job keeps its tables and checkpoint")
+    stream.add_argument("--every", help="a trigger interval such as '30 seconds'; without it, catch up and stop")
+    stream.add_argument("--files", type=int, help="the most files per batch")
+    stream.add_argument("--buckets", type=int, default=16, help="parts per day; keep it for the life of the folder")
+    return parser

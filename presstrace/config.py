@@ -63,6 +63,12 @@ class Config:
         if self.distance not in ("l1", "l2"):
             raise ValueError(f"distance must be 'l1' or 'l2', not {self.distance!r}")
 
+    def required(self, setting: str) -> str:
+        """The value of a path setting that the caller cannot do without."""
+        if (path := getattr(self, setting)) is None:
+            raise ValueError(f"{setting} is not set")
+        return path
+
     def stored_in(self, folder: str) -> Self:
         """The same settings with both outputs placed under ``folder``."""
         return replace(self, derived_path=f"{folder}/derived", statistics_path=f"{folder}/statistics")

@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from presstrace.files import SharedPath
+from presstrace.plans import production
 from presstrace.plans import statements as sql
-from presstrace.plans.production import RUN_SESSIONS_SQL
 from presstrace.plans.tables import table
 from presstrace.schema import RAW_READING
 from presstrace.sources.plant import force_limits
@@ -59,7 +59,7 @@ def stream_run_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(LiveSessions, spark, data_dir, "sensor_readings")
 
 
-STREAM_RUN_SESSIONS_SQL = RUN_SESSIONS_SQL
+STREAM_RUN_SESSIONS_SQL = production.RUN_SESSIONS_SQL
 
 
 def stream_overload_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,11 +44,11 @@ class Outputs:
         if self.config.by_date:
             schema.add("bin_date", T.DateType())
         partition_by = (*RUN, "bin_date") if self.config.by_date else RUN
-        return Dataset(self.spark, self._path("derived_path"), schema, partition_by, sort_by=["time"])
+        return Dataset(self.spark, self.config.required("derived_path"), schema, partition_by, sort_by=["time"])
 
     @cached_property
     def statistics(self) -> Dataset:
-        return Dataset(self.spark, self._path("statistics_path"), STATISTICS, RUN)
+        return Dataset(self.spark, self.config.required("statistics_path"), STATISTICS, RUN)
 
     def store_derived(self, rows: DataFrame, load: str | None = None, replace: bool = False) -> None:
         """Store feature rows. They should be partitioned by run and time slice, as ``wide_features`` leaves them."""
@@ -96,9 +96,3 @@ class Outputs:
         if self.config.by_date:
             rows = rows.where(F.col("bin_date").between(utc_date(after), utc_date(until))).drop("bin_date")
         return rows.where((F.col("time") > after) & (F.col("time") <= until))
-
-    def _path(self, setting: str) -> str:
-        path = getattr(self.config, setting)
-        if path is None:
-            raise ValueError(f"{setting} is not set")
-        return path

@@ -65,6 +65,6 @@ def _stored_columns(spark: SparkSession, path: str) -> StructType:
 
 
 def _write(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
-    writer = rows.write.mode(mode).options(compression="zstd", partitionOverwriteMode="dynamic")
+    writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
     with temporary_settings(rows.sparkSession, _TIMESTAMPS):
         writer.parquet(path, partitionBy=list(partition_by) or None)

@@ -13,9 +13,8 @@ from presstrace.functions.instants import parse_instant
 
 def read_source(spark: SparkSession, config: Config) -> DataFrame:
     """The configured source files as they are stored."""
-    if config.source_path is None:
-        raise ValueError("source_path is not set")
-    return spark.read.load(config.source_path, config.source_format, config.source_schema, **config.source_options)
+    path = config.required("source_path")
+    return spark.read.load(path, config.source_format, config.source_schema, **config.source_options)
 
 
 def typed(raw: DataFrame, renames: Mapping[str, str] = DEFAULTS.renames) -> DataFrame:

@@ -36,7 +36,7 @@ class CleanIngest(StreamJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         writer = triage(stream, self.config).writeStream.format("parquet").partitionBy("outcome")
-        return writer.options(path=f"{self.folder}/readings", compression="zstd")
+        return writer.option("path", f"{self.folder}/readings")
 
     def _stored(self) -> DataFrame:
         schema = triage(parquet.no_rows(self.spark, StructType.fromDDL(RAW_READING))).schema
