@@ -22,6 +22,7 @@ from presstrace.sources.readings import read_source, typed
 from presstrace.streaming.arrivals import arriving_files
 from presstrace.streaming.features import LiveBins, LiveFeatures, LiveStatistics
 from presstrace.streaming.ingest import CleanIngest
+from presstrace.streaming.job import Parts
 from presstrace.streaming.monitoring import LiveSessions
 
 _MERGING_JOBS = {"bins": LiveBins, "statistics": LiveStatistics, "features": LiveFeatures, "sessions": LiveSessions}
@@ -88,7 +89,7 @@ def _stream(spark: SparkSession, config: Config, args: argparse.Namespace) -> No
     if args.job == "clean":
         job = CleanIngest(spark, args.folder, config)
     else:
-        job = _MERGING_JOBS[args.job](spark, args.folder, config, args.buckets)
+        job = _MERGING_JOBS[args.job](spark, args.folder, config, Parts(buckets=args.buckets))
     arrivals = arriving_files(spark, config.required("source_path"), config.source_schema or RAW_READING, args.files)
     job.start(arrivals, args.every).awaitTermination()
 

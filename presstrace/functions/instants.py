@@ -11,19 +11,12 @@ DAY = timedelta(days=1)
 _ISO_8601 = r"^\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d++)?(?:Z|[+-]\d\d:\d\d)?)?\z"
 
 
-def parse_instant(text: Column | str) -> Column:
+def parse_instant(text: Column) -> Column:
     """Read ISO-8601 text, as UTC unless it names a zone. Other text and impossible dates give null.
 
     Spark's cast alone would accept much that is no ISO-8601 and read zoneless text in the session's zone.
     """
-    text = F.trim(text)
-    zone = (
-        F.when(text.endswith("Z"), "")
-        .when(F.octet_length(text) == len("YYYY-MM-DD"), "T00:00:00Z")
-        .when(F.substring(text, -len("+hh:mm"), 1).isin("+", "-"), "")
-        .otherwise("Z")
-    )
-    return F.when(text.rlike(_ISO_8601), F.concat(text, zone).try_cast("timestamp"))
+    return F.when(_is_plain_utc(text), text).otherwise(_checked_with_zone(F.trim(text))).try_cast("timestamp")
 
 
 def micros(duration: timedelta) -> int:
@@ -61,3 +54,27 @@ def bin_start(time: Column | str, width: timedelta | Column) -> Column:
 def utc_date(time: Column | str) -> Column:
     """The calendar date of an instant in UTC."""
     return F.date_from_unix_date(bin_number(time, DAY).cast("int"))
+
+
+def _is_plain_utc(text: Column) -> Column:
+    """Whether the text is laid out as ``YYYY-MM-DDThh:mm:ss.fZ``, as most times are.
+
+    With these marks in place the cast accepts nothing but ISO-8601, and they cost a tenth of the full pattern.
+    """
+
+    def byte(place: int) -> Column:
+        return F.substring(text.cast("binary"), place, 1)
+
+    separated = (byte(5) == b"-") & (byte(11) == b"T") & (byte(17) == b":") & (byte(20) == b".")
+    return text.endswith("Z") & separated & byte(-2).between(b"0", b"9")
+
+
+def _checked_with_zone(text: Column) -> Column:
+    """ISO-8601 text completed with the zone UTC if it names none; null for other text."""
+    zone = (
+        F.when(text.endswith("Z"), "")
+        .when(F.octet_length(text) == len("YYYY-MM-DD"), "T00:00:00Z")
+        .when(F.substring(text, -len("+hh:mm"), 1).isin("+", "-"), "")
+        .otherwise("Z")
+    )
+    return F.when(text.rlike(_ISO_8601), F.concat(text, zone))

@@ -1,12 +1,18 @@
 """Normal forms of hand-typed text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def clean_text(text: Column | str) -> Column:
-    """Lower-case, without outer spaces, and with an underscore for each inner space. Other white space stays."""
-    return F.lower(F.replace(F.trim(text), F.lit(" "), F.lit("_")))
+def clean_text(text: Column, usual: Sequence[str] = ()) -> Column:
+    """Lower-case, without outer spaces, and with an underscore for each inner space. Other white space stays.
+
+    ``usual`` lists clean values that most rows hold already; these rows skip the work.
+    """
+    cleaned = F.lower(F.replace(F.trim(text), F.lit(" "), F.lit("_")))
+    return F.when(text.isin(*usual), text).otherwise(cleaned) if usual else cleaned
 
 
 def clean_name(name: str) -> str:

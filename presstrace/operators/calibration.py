@@ -21,7 +21,7 @@ def calibrate(readings: DataFrame, calibrations: DataFrame) -> DataFrame:
     ties go to the greatest id. Without an entry, a gain or a bias, that part of the correction is left out.
     """
     history = (
-        calibrations.withColumn("field", clean_text("field"))
+        calibrations.withColumn("field", clean_text(F.col("field")))
         .groupBy(*_SENSOR, "valid_from")
         .agg(F.max(F.struct(*_ENTRY)).alias("entry"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from presstrace.config import DEFAULTS
 from presstrace.functions.text import clean_name, clean_text, named
-from presstrace.schema import READING, SchemaError
+from presstrace.schema import FIELDS, READING, SchemaError
 
 REQUIRED = tuple(column.name for column in READING if not column.nullable)
 DROP_REASONS = ("other_robot", "bad_time", "null_run", "null_field", "bad_value")
@@ -26,7 +26,7 @@ def normalise_names(rows: DataFrame) -> DataFrame:
 def normalise_text(rows: DataFrame) -> DataFrame:
     """Clean the values of every text column."""
     texts = [column.name for column in rows.schema if isinstance(column.dataType, T.StringType | T.VarcharType)]
-    return rows.withColumns({name: clean_text(named(name)) for name in texts})
+    return rows.withColumns({name: clean_text(named(name), FIELDS if name == "field" else ()) for name in texts})
 
 
 def normalise(rows: DataFrame) -> DataFrame:

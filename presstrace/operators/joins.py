@@ -14,6 +14,8 @@ BROADCAST_LIMIT = "spark.presstrace.broadcastLimit"
 _DEFAULT_LIMIT = 32 << 20
 _SALTS = 4096
 
+Spread = Sequence[Column | str] | None
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure the rows, text and arrays included, and compare their size with :data:`BROADCAST_LIMIT`."""
@@ -21,23 +23,33 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_LIMIT)))
 
 
-def attach(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    spread: Sequence[Column | str] | None = None,
-) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has one row per key; ``how`` is an inner, left, semi or anti join.
+class Lookup:
+    """A table with one row per key, computed and measured once, to be joined to any number of large ones.
 
-    A lookup that is measured to be small is broadcast. Otherwise the rows are salted by a hash of ``spread``, by
-    default their run and minute, and a lookup row is copied once for each salt that its key really has. So a
-    short run costs one copy, and a hot key is split over up to 4,096 tasks.
+    If it is small, it is broadcast. Otherwise the large side is salted, and a lookup row is copied once for each salt
+    that its key really has. So a short run costs one copy, and a hot key is split over up to 4,096 tasks.
     """
-    lookup = checkpoint(lookup)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    spread = spread or ("run_uuid", bin_number("time", SLICE_WIDTH))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(_SALTS)))
-    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        self.table = checkpoint(table)
+        self._keys = list(keys)
+        self._is_small = fits_broadcast(self.table)
+
+    def attach(self, rows: DataFrame, how: str = "inner", spread: Spread = None) -> DataFrame:
+        """Join ``rows`` to the table in an inner, left, semi or anti join.
+
+        The salt is a hash of ``spread``, by default of each row's run and minute.
+        """
+        if self._is_small:
+            return rows.join(F.broadcast(self.table), self._keys, how)
+        spread = spread or ("run_uuid", bin_number("time", SLICE_WIDTH))
+        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(_SALTS)))
+        copies = salted.select(*self._keys, "_salt").distinct().join(self.table, self._keys)
+        return salted.join(copies, [*self._keys, "_salt"], how).drop("_salt")
+
+
+def attach(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", spread: Spread = None
+) -> DataFrame:
+    """Join ``rows`` to a :class:`Lookup` that is needed only once."""
+    return Lookup(lookup, keys).attach(rows, how, spread)

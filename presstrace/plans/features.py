@@ -44,7 +44,7 @@ DOWNSAMPLE_GENERIC_EVENTS_SQL = f"""
 SELECT user_id, {sql.floored("ts", 21_600_000_000)} AS time,
     {sql.each("last(value ORDER BY ts, value) FILTER (metric = '@') AS last_@", _EVENT_TYPES)}
 FROM (SELECT *, {sql.cleaned("event_type")} AS metric FROM events)
-WHERE metric IN {_EVENT_TYPES} AND user_id IS NOT NULL AND ts IS NOT NULL AND NOT isnan(value)
+WHERE metric IN {_EVENT_TYPES} AND user_id IS NOT NULL AND ts IS NOT NULL AND {sql.is_number("value")}
 GROUP BY 1, 2
 """
 

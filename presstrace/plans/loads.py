@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presstrace.config import DEFAULTS, Config
+from presstrace.config import DEFAULTS
 from presstrace.jobs import maintenance
 from presstrace.jobs.batch import run_batch, runs_to_reprocess
 from presstrace.jobs.deliveries import load_deliveries
@@ -13,18 +13,12 @@ from presstrace.operators.cleaning import valid_readings
 from presstrace.operators.downsample import downsample
 from presstrace.operators.travel import run_statistics
 from presstrace.plans import statements as sql
-from presstrace.plans.tables import table
+from presstrace.plans.tables import new_outputs, table
 from presstrace.schema import RUN
-from presstrace.sinks.outputs import Outputs
 from presstrace.sources.readings import typed
 from presstrace.workspace import new_folder
 
 
-def new_outputs(spark: SparkSession, config: Config = DEFAULTS) -> Outputs:
-    """Empty outputs in the shared folder."""
-    return Outputs(spark, config.stored_in(new_folder(spark, "outputs")))
-
-
 def etl_derived_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch job and return the stored feature dataset."""
     outputs = new_outputs(spark)

@@ -27,7 +27,8 @@ FORCE_DEPTH_REGRESSION_SQL = f"""
 SELECT lower(trim(material, ' ')) AS material, thickness_mm, count(*) AS bins, regr_slope(fz, -z) AS slope,
     regr_intercept(fz, -z) AS intercept, if(min(fz) < max(fz), regr_r2(fz, -z), NULL) AS r2
 FROM {sql.BINS} JOIN production_runs USING (run_uuid)
-WHERE robot_id = 1 AND isfinite(fz) AND isfinite(z) AND z < 0 AND trim(material, ' ') <> '' AND NOT isnan(thickness_mm)
+WHERE robot_id = 1 AND isfinite(fz) AND isfinite(z) AND z < 0
+    AND trim(material, ' ') <> '' AND {sql.is_number("thickness_mm")}
 GROUP BY 1, 2 HAVING count(DISTINCT z) > 1
 """
 

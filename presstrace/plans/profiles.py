@@ -17,10 +17,10 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.column_profile(table(spark, data_dir))
 
 
-_COLUMN_COUNTS = """
+_COLUMN_COUNTS = f"""
     SELECT '@' AS column_name, replace(lower(typeof(any_value(@))), 'varchar', 'string') AS data_type,
         count(*) AS row_count, count(*) - count(@) AS null_count,
-        count(*) FILTER (typeof(@) = 'DOUBLE' AND isnan(try_cast(@ AS DOUBLE))) AS nan_count
+        count(*) FILTER (typeof(@) = 'DOUBLE' AND NOT {sql.is_number("@")}) AS nan_count
     FROM sensor_readings"""
 PROFILE_COLUMNS_SQL = f"""
 SELECT *, row_count - null_count - nan_count AS present_count
@@ -47,7 +47,7 @@ def profile_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PROFILE_GROUP_COUNTS_SQL = f"""
 SELECT run_uuid, robot_id, field, count(*) AS row_count, count(time) AS time_count,
-    count(*) FILTER (NOT isnan(value)) AS value_count, count(sensor_type) AS sensor_type_count
+    count(*) FILTER ({sql.is_number("value")}) AS value_count, count(sensor_type) AS sensor_type_count
 FROM {sql.TYPED} GROUP BY ALL
 """
 

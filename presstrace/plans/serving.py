@@ -10,8 +10,7 @@ from presstrace.config import DEFAULTS
 from presstrace.jobs.batch import run_batch
 from presstrace.operators.kinematics import feature_names
 from presstrace.plans import statements as sql
-from presstrace.plans.loads import new_outputs
-from presstrace.plans.tables import table
+from presstrace.plans.tables import new_outputs, table
 from presstrace.sinks.outputs import Outputs
 
 

@@ -19,6 +19,11 @@ def cleaned(text: str) -> str:
     return f"lower(replace(trim({text}, ' '), ' ', '_'))"
 
 
+def is_number(value: str) -> str:
+    """Neither null nor NaN. DuckDB would answer ``isnan`` from Parquet's statistics, which leave NaN out."""
+    return f"{value}::VARCHAR NOT IN ('nan', '-nan')"
+
+
 def floored(time: str, width_us: object) -> str:
     return f"make_timestamp(epoch_us({time}) - (epoch_us({time}) % ({width_us}) + {width_us}) % ({width_us}))"
 
@@ -41,7 +46,7 @@ def valid_from(typed: str, robots: str = "1, 2") -> str:
         SELECT * REPLACE ({cleaned("field")} AS field, {cleaned("sensor_type")} AS sensor_type)
         FROM {typed}
         WHERE robot_id IN ({robots}) AND time IS NOT NULL AND run_uuid IS NOT NULL AND field IS NOT NULL
-            AND NOT isnan(value)
+            AND {is_number("value")}
     )"""
 
 

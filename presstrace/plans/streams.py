@@ -1,21 +1,17 @@
 """The streaming jobs, each fed a stored table in several batches with a restart after every one."""
 
-import math
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from presstrace.files import SharedPath
 from presstrace.plans import production
 from presstrace.plans import statements as sql
-from presstrace.plans.tables import table
-from presstrace.schema import RAW_READING
+from presstrace.plans.tables import table, table_path
+from presstrace.session import tune_scans
 from presstrace.sources.plant import force_limits
 from presstrace.streaming.arrivals import MESSAGE, replay
 from presstrace.streaming.features import LiveBins, LiveFeatures, LiveStatistics
 from presstrace.streaming.ingest import CleanIngest, GatewayQuality, UniqueMessages
-from presstrace.streaming.job import MergingJob
+from presstrace.streaming.job import Parts
 from presstrace.streaming.monitoring import LiveSessions, OverloadAlerts
 from presstrace.workspace import new_folder
 
@@ -24,7 +20,9 @@ _SOURCE_BYTES_PER_BUCKET = 16 << 30
 
 def stream_clean_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of cleaned readings that a stream of raw ones leaves behind."""
-    return replay(CleanIngest(spark, new_folder(spark, "stream")), [table(spark, data_dir)])
+    job = CleanIngest(spark, _job_folder(spark))
+    replay(job, table_path(data_dir))
+    return job.read()
 
 
 STREAM_CLEAN_INGEST_SQL = f"SELECT * FROM {sql.VALID}"
@@ -32,7 +30,9 @@ STREAM_CLEAN_INGEST_SQL = f"SELECT * FROM {sql.VALID}"
 
 def stream_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each robot's 10 ms bins, kept current while readings arrive out of order."""
-    return _replayed(LiveBins, spark, data_dir, "sensor_readings")
+    job = LiveBins(spark, _job_folder(spark), parts=_parts_for(spark, data_dir))
+    replay(job, table_path(data_dir))
+    return job.read()
 
 
 STREAM_DOWNSAMPLE_SQL = f"SELECT * FROM {sql.BINS}"
@@ -40,7 +40,9 @@ STREAM_DOWNSAMPLE_SQL = f"SELECT * FROM {sql.BINS}"
 
 def stream_run_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run and robot's start, stop, runtime and distance, kept current while readings arrive."""
-    return _replayed(LiveStatistics, spark, data_dir, "sensor_readings").drop("total_runtime")
+    job = LiveStatistics(spark, _job_folder(spark), parts=_parts_for(spark, data_dir))
+    replay(job, table_path(data_dir))
+    return job.read().drop("total_runtime")
 
 
 STREAM_RUN_STATISTICS_SQL = f"SELECT * FROM {sql.STATISTICS}"
@@ -48,7 +50,10 @@ STREAM_RUN_STATISTICS_SQL = f"SELECT * FROM {sql.STATISTICS}"
 
 def stream_derived_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature dataset, kept current while the readings and then the late readings arrive."""
-    return _replayed(LiveFeatures, spark, data_dir, "sensor_readings", "late_readings")
+    job = LiveFeatures(spark, _job_folder(spark), parts=_parts_for(spark, data_dir))
+    replay(job, table_path(data_dir), batches=2)
+    replay(job, table_path(data_dir, "late_readings"), batches=1)
+    return job.read()
 
 
 STREAM_DERIVED_DATASET_SQL = f"SELECT * FROM {sql.derived_from(sql.BINS_WITH_LATE)}"
@@ -56,7 +61,9 @@ STREAM_DERIVED_DATASET_SQL = f"SELECT * FROM {sql.derived_from(sql.BINS_WITH_LAT
 
 def stream_run_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run and robot's working sessions, kept current while readings arrive."""
-    return _replayed(LiveSessions, spark, data_dir, "sensor_readings")
+    job = LiveSessions(spark, _job_folder(spark), parts=_parts_for(spark, data_dir))
+    replay(job, table_path(data_dir))
+    return job.read()
 
 
 STREAM_RUN_SESSIONS_SQL = production.RUN_SESSIONS_SQL
@@ -65,7 +72,9 @@ STREAM_RUN_SESSIONS_SQL = production.RUN_SESSIONS_SQL
 def stream_overload_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-second windows in which a robot's force exceeded its limit at least three times."""
     limits = force_limits(table(spark, data_dir, "run_assignments"))
-    return _replayed(partial(OverloadAlerts, limits=limits), spark, data_dir, "sensor_readings")
+    job = OverloadAlerts(spark, _job_folder(spark), parts=_parts_for(spark, data_dir), limits=limits)
+    replay(job, table_path(data_dir))
+    return job.read()
 
 
 STREAM_OVERLOAD_ALERTS_SQL = f"""
@@ -78,7 +87,9 @@ WHERE field IN ('fx', 'fy', 'fz') AND abs(value) > force_limit GROUP BY ALL HAVI
 
 def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One reading per message of an at-least-once feed."""
-    return _replayed(UniqueMessages, spark, data_dir, "gateway_messages", schema=MESSAGE)
+    job = UniqueMessages(spark, _job_folder(spark), parts=_parts_for(spark, data_dir, "gateway_messages"))
+    replay(job, table_path(data_dir, "gateway_messages"), MESSAGE)
+    return job.read()
 
 
 STREAM_DEDUP_MESSAGES_SQL = f"""
@@ -90,7 +101,9 @@ QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY received_at, time, r
 
 def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per gateway and hour: the messages that were malformed, invalid, kept or delayed, and whether to alert."""
-    return _replayed(GatewayQuality, spark, data_dir, "gateway_messages", schema=MESSAGE)
+    job = GatewayQuality(spark, _job_folder(spark))
+    replay(job, table_path(data_dir, "gateway_messages"), MESSAGE)
+    return job.read()
 
 
 STREAM_QUALITY_ALERTS_SQL = f"""
@@ -109,10 +122,10 @@ GROUP BY 1, 2
 """
 
 
-def _replayed(
-    job: Callable[..., MergingJob], spark: SparkSession, data_dir: str, *names: str, schema: str = RAW_READING
-) -> DataFrame:
-    """Replay the named tables through a new job that has as many buckets as their size calls for."""
-    size = sum(SharedPath(spark, f"{data_dir}/{name}.parquet").size() for name in names)
-    started = job(spark, new_folder(spark, "stream"), buckets=math.ceil(size / _SOURCE_BYTES_PER_BUCKET))
-    return replay(started, [table(spark, data_dir, name) for name in names], schema)
+def _job_folder(spark: SparkSession) -> str:
+    return new_folder(tune_scans(spark), "stream")
+
+
+def _parts_for(spark: SparkSession, data_dir: str, name: str = "sensor_readings") -> Parts:
+    """Daily parts in as many buckets as the size of the table calls for."""
+    return Parts(buckets=1 + SharedPath(spark, table_path(data_dir, name)).size() // _SOURCE_BYTES_PER_BUCKET)

@@ -5,15 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from presstrace.analytics.force import force_norms
+from presstrace.config import DEFAULTS, Config
 from presstrace.operators.cleaning import valid_readings
 from presstrace.operators.downsample import downsample
 from presstrace.schema import FIELDS, FORCE, require_schema
+from presstrace.session import tune_scans
+from presstrace.sinks.outputs import Outputs
 from presstrace.sources.readings import typed
+from presstrace.workspace import new_folder
+
+
+def table_path(data_dir: str, name: str = "sensor_readings") -> str:
+    """Where a table is stored."""
+    return f"{data_dir}/{name}.parquet"
 
 
 def table(spark: SparkSession, data_dir: str, name: str = "sensor_readings") -> DataFrame:
     """A table as it is stored."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return tune_scans(spark).read.parquet(table_path(data_dir, name))
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +38,8 @@ def bins(spark: SparkSession, data_dir: str, fields: Sequence[str] = FIELDS) ->
 def forces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bins with a finite force norm ``f``."""
     return force_norms(bins(spark, data_dir, FORCE))
+
+
+def new_outputs(spark: SparkSession, config: Config = DEFAULTS) -> Outputs:
+    """Empty outputs in the shared folder."""
+    return Outputs(spark, config.stored_in(new_folder(spark, "outputs")))

@@ -5,6 +5,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Readings compress to about ten bytes each, and the outputs have a small file per run. Spark's default of 4 MB would
+# leave cores idle on the former and start too many tasks on the latter.
+_SCAN = {"spark.sql.files.openCostInBytes": "1m"}
+
 # No result depends on these; they only make the jobs leaner and their printed times easier to read.
 _PREFERRED = {
     "spark.ui.enabled": "false",
@@ -17,7 +21,15 @@ _PREFERRED = {
 
 def start_session(name: str = "presstrace", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width are left to ``spark-submit`` or ``settings``."""
-    return SparkSession.builder.appName(name).config(map={**_PREFERRED, **(settings or {})}).getOrCreate()
+    return tune_scans(SparkSession.builder.appName(name).config(map={**_PREFERRED, **(settings or {})}).getOrCreate())
+
+
+def tune_scans(spark: SparkSession) -> SparkSession:
+    """Size the session's scan tasks for sensor data, unless its owner has made a choice."""
+    for key, value in _SCAN.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 @contextmanager

@@ -32,6 +32,10 @@ class Journal:
         numbers = {int(number) for number in self._finished(name).names()}
         return bool(numbers) and not numbers <= self.unfinished().keys()
 
+    def has_any_finished(self) -> bool:
+        """Whether any write to the folder has finished."""
+        return self.attempts() > len(self.unfinished())
+
     def begin(self, name: str) -> int:
         """Record a new attempt and return its number."""
         number = self.attempts() + 1
@@ -39,6 +43,7 @@ class Journal:
         return number
 
     def finish(self, number: int, name: str) -> None:
+        """Record that an attempt has written everything."""
         self._open(number, name).move_to(self._finished(name) / number)
 
     def _open(self, number: int, name: str) -> SharedPath:

@@ -1,15 +1,15 @@
 """A Parquet table into which changes are merged by key."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from presstrace.files import SharedPath
-from presstrace.functions.instants import utc_date
+from presstrace.functions.instants import bin_number
 from presstrace.functions.text import named
-from presstrace.session import shuffle_width
 from presstrace.sinks import parquet
 from presstrace.sinks.journal import Journal
 from presstrace.workspace import cached
@@ -25,9 +25,9 @@ def by_run(buckets: int) -> Column:
     return F.pmod(F.xxhash64("run_uuid"), F.lit(buckets))
 
 
-def by_day_and_run(buckets: int, time: str = "time") -> Column:
-    """Parts that each hold one UTC day of a share of the runs, so that a part grows with neither history nor run."""
-    return F.concat_ws("_", utc_date(time), by_run(buckets))
+def by_period_and_run(period: timedelta, buckets: int, time: str = "time") -> Column:
+    """Parts that each hold one period of a share of the runs, so that a part grows with neither history nor run."""
+    return F.concat_ws("_", bin_number(time, period), by_run(buckets))
 
 
 class MergeTable:
@@ -45,49 +45,68 @@ class MergeTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self._part = part.cast("string")
-        self._stored_schema = StructType([*self.schema, StructField(PART, StringType())])
         self._journal = Journal(spark, path)
 
-    def read(self) -> DataFrame:
-        return parquet.read(self.spark, self.path, self._stored_schema).drop(PART)
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The names of the parts into which ``rows`` fall."""
+        return [row[0] for row in rows.select(self._part).distinct().collect()]
 
-    def read_parts_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the parts into which ``rows`` fall. Only folder names are collected."""
-        touched = [row[0] for row in rows.select(self._part).distinct().collect()]
-        return parquet.read(self.spark, self.path, self._stored_schema).where(F.col(PART).isin(touched)).drop(PART)
+    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
+        """All stored rows, or those of the named parts; the folders of other parts are not even listed."""
+        if parts is None:
+            return parquet.read(self.spark, self.path, self.schema)
+        stored = {f"{PART}={part}" for part in parts}.intersection(SharedPath(self.spark, self.path).names())
+        return parquet.read_folders(self.spark, [f"{self.path}/{name}" for name in sorted(stored)], self.schema)
 
-    def upsert(self, updates: DataFrame, change: str) -> None:
-        """Insert new keys and replace the whole row of known ones. The updates have one row per key."""
-        self.merge(updates, lambda stored, new: stored.join(new, self.keys, "left_anti").unionByName(new), change)
+    def upsert(self, updates: DataFrame, change: str) -> list[str]:
+        """A :meth:`merge` that inserts new keys and replaces known ones. The updates have one row per key."""
 
-    def accumulate(self, updates: DataFrame, aggregates: Sequence[Column], change: str) -> None:
-        """Aggregate the stored row and the updates of each key into its new row."""
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return stored.join(new, self.keys, "left_anti").unionByName(new)
+
+        return self.merge(updates, combine, change)
+
+    def accumulate(self, updates: DataFrame, aggregates: Sequence[Column], change: str) -> list[str]:
+        """A :meth:`merge` that aggregates the stored row and the updates of each key into its new row."""
 
         def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
             return stored.unionByName(new, allowMissingColumns=True).groupBy(*self.keys).agg(*aggregates)
 
-        self.merge(updates, combine, change)
-
-    def merge(self, updates: DataFrame, combine: Combine, change: str) -> None:
-        """Apply the change of this name, unless it was applied before."""
-        for number, name in self._journal.unfinished().items():
-            if (self._staging(number) / "complete").exists():
-                self._publish(number, name)
-        if self._journal.has_finished(change):
-            return
-        number = self._journal.begin(change)
-        with self._staging(number).as_scratch() as staging:
-            with cached(updates):
-                merged = combine(self.read_parts_of(updates), updates).select(*map(named, self.schema.names))
-                parquet.append(merged.withColumn(PART, self._part), f"{staging}/rows")
-            (staging / "complete").create()
-            self._publish(number, change)
-
-    def _publish(self, number: int, change: str) -> None:
-        staged = parquet.read(self.spark, f"{self._staging(number)}/rows", self._stored_schema)
-        balanced = staged.repartitionByRange(shuffle_width(self.spark), PART, *self.keys)
-        parquet.replace_partitions(balanced, self.path, [PART])
-        self._journal.finish(number, change)
-
-    def _staging(self, number: int) -> SharedPath:
-        return SharedPath(self.spark, f"{self.path}/_staged/{number}")
+        return self.merge(updates, combine, change)
+
+    def merge(self, updates: DataFrame, combine: Combine, change: str) -> list[str]:
+        """Apply the change of this name, unless it was applied before, and return the parts that it touches."""
+        self._complete_staged_changes()
+        with cached(updates):
+            parts = self.parts_of(updates)
+            if self._journal.has_finished(change):
+                return parts
+            # Until a change has finished there is nothing to keep, and so nothing to protect by staging.
+            is_first = not self._journal.has_any_finished()
+            merged = combine(self.read([] if is_first else parts), updates).select(*map(named, self.schema.names))
+            attempt = self._journal.begin(change)
+            if is_first:
+                self.replace_parts(merged)
+                self._journal.finish(attempt, change)
+            else:
+                with self._staging(attempt).as_scratch() as staging:
+                    parquet.append(merged, f"{staging}/rows")
+                    (staging / "complete").create()
+                    self._publish(attempt, change)
+        return parts
+
+    def replace_parts(self, rows: DataFrame) -> None:
+        """Replace the parts into which ``rows`` fall, without staging: for rows that can be computed again."""
+        parquet.replace_partitions(rows.withColumn(PART, self._part).hint("rebalance", PART), self.path, [PART])
+
+    def _complete_staged_changes(self) -> None:
+        for attempt, change in self._journal.unfinished().items():
+            if (self._staging(attempt) / "complete").exists():
+                self._publish(attempt, change)
+
+    def _publish(self, attempt: int, change: str) -> None:
+        self.replace_parts(parquet.read(self.spark, f"{self._staging(attempt)}/rows", self.schema))
+        self._journal.finish(attempt, change)
+
+    def _staging(self, attempt: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self.path}/_staged/{attempt}")

@@ -1,6 +1,7 @@
 """The way every job writes and reads Parquet."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,10 @@ from presstrace.session import shuffle_width, temporary_settings
 
 # Spark's default timestamp encoding has no usable statistics, so a time filter could skip nothing.
 _TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# On a mounted file system Hadoop adds a checksum file to every file, which doubles the files of an output that has
+# one per run. Parquet pages carry checksums of their own. HDFS and object stores ignore these options.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+_VERIFY_PAGES = {"parquet.page.verify-checksum.enabled": "true"}
 
 
 def write_new(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -41,23 +46,36 @@ def read(spark: SparkSession, path: str, schema: StructType, merge_schema: bool
     """
     if not SharedPath(spark, path).exists():
         return no_rows(spark, schema)
-    # Spark would list each partition folder in a task of its own.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_width(spark))}
-    with temporary_settings(spark, listing):
-        if merge_schema:
-            found = _stored_columns(spark, path)
-            schema = StructType([*schema, *(column for column in found if column.name not in schema.names)])
-        return spark.read.schema(schema).parquet(path).select(*map(named, schema.names))
+    if merge_schema:
+        found = _stored_columns(spark, path)
+        schema = StructType([*schema, *(column for column in found if column.name not in schema.names)])
+    return read_folders(spark, [path], schema)
+
+
+def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """Read any number of existing folders with a declared schema."""
+    if not paths:
+        return no_rows(spark, schema)
+    with _batched_listing(spark):
+        return spark.read.schema(schema).options(**_VERIFY_PAGES).parquet(*paths).select(*map(named, schema.names))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame with the given columns."""
-    return spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema))
+    nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+    return spark.range(0).select(*nulls).limit(0)
+
+
+def _batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Spark would list each partition folder in a task of its own."""
+    tasks = str(shuffle_width(spark))
+    return temporary_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
 def _stored_columns(spark: SparkSession, path: str) -> StructType:
     try:
-        return spark.read.parquet(path, mergeSchema=True).schema
+        with _batched_listing(spark):
+            return spark.read.parquet(path, mergeSchema=True).schema
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
@@ -65,6 +83,6 @@ def _stored_columns(spark: SparkSession, path: str) -> StructType:
 
 
 def _write(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
-    writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    writer = rows.write.mode(mode).options(partitionOverwriteMode="dynamic", **_NO_CHECKSUM_FILES)
     with temporary_settings(rows.sparkSession, _TIMESTAMPS):
         writer.parquet(path, partitionBy=list(partition_by) or None)

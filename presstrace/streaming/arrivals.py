@@ -1,13 +1,13 @@
 """Streams of arriving files, and replaying stored tables as such a stream."""
 
-import math
-from collections.abc import Sequence
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from presstrace.files import SharedPath
+from presstrace.functions.instants import floor_div
 from presstrace.schema import RAW_READING
 from presstrace.sinks import parquet
 from presstrace.streaming.job import StreamJob
@@ -24,19 +24,20 @@ def arriving_files(
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
-def replay(job: StreamJob, tables: Sequence[DataFrame], schema: str = RAW_READING, batches: int = 3) -> DataFrame:
-    """Feed stored tables through a job, one after the other, and return its result; for backfills and rehearsals.
+def replay(job: StreamJob, path: str, schema: str = RAW_READING, batches: int = 3) -> None:
+    """Feed a stored Parquet table to a job as if it were arriving; for backfills and rehearsals.
 
-    Each table arrives in several deliveries, into which its rows are dealt regardless of their time. The job stops
-    after each delivery and resumes from its checkpoint for the next.
+    The rows come unchanged and in the order of their files, in ``batches`` deliveries. The job stops after each
+    delivery and resumes from its checkpoint for the next. Further tables can follow by calling this again.
     """
-    waiting, arrived = (SharedPath(job.spark, f"{job.folder}/{name}") for name in ("waiting", "arrived"))
-    deliveries = math.ceil(batches / len(tables))
-    for number, table in enumerate(tables):
-        dealt = table.withColumn("delivery", F.pmod(F.xxhash64(*table.columns), F.lit(deliveries)))
-        parquet.append(dealt, str(waiting / number), ["delivery"])
-        for name in (waiting / number).names():
-            if name.startswith("delivery="):
-                (waiting / number / name).move_to(arrived / f"{number}-{name.removeprefix('delivery=')}")
-                job.start(arriving_files(job.spark, str(arrived), schema)).awaitTermination()
-    return job.read()
+    table = job.spark.read.schema(schema).parquet(path)
+    position = F.col("_metadata.row_index")
+    longest_file = (table.agg(F.max(position)).first()[0] or 0) + 1
+    name = uuid.uuid4().hex[:12]
+    waiting = SharedPath(job.spark, f"{job.folder}/waiting/{name}")
+    arrived = SharedPath(job.spark, f"{job.folder}/arrived")
+    parquet.append(table.withColumn("batch", floor_div(position * batches, longest_file)), str(waiting), ["batch"])
+    for number in range(batches):
+        if (delivery := waiting / f"batch={number}").exists():
+            delivery.move_to(arrived / f"{name}-{number}")
+            job.start(arriving_files(job.spark, str(arrived), schema)).awaitTermination()

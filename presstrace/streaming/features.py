@@ -1,65 +1,67 @@
 """Keeping bins, run statistics and the feature dataset current while readings arrive in any order.
 
-No batch recomputes a whole run. The unit of work is one UTC day of a run; all that a day needs to know of the
-run's other days is in their legs, which hold a day's first point, last point and inner distance.
+No batch recomputes a whole run. Bins are stored by period, and all that one period needs to know of a track's other
+periods is in their legs, which hold the first point, the last point and the distance in between.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from presstrace.functions.instants import DAY, bin_number, bin_start, micros
+from presstrace.functions.instants import bin_number, bin_start, utc_date
 from presstrace.functions.text import named
-from presstrace.operators.cleaning import only_fields, valid_readings
+from presstrace.operators.cleaning import only_fields
 from presstrace.operators.downsample import latest_sample
-from presstrace.operators.joins import attach
+from presstrace.operators.joins import Lookup
 from presstrace.operators.kinematics import wide_features
 from presstrace.operators.ordered import SLICE
 from presstrace.operators.travel import legs, statistics_of_legs
 from presstrace.schema import POSITION, RUN, TRACK
-from presstrace.sinks.merge_table import MergeTable, by_day_and_run, by_run
+from presstrace.sinks.merge_table import MergeTable
 from presstrace.sinks.outputs import STATISTICS, Outputs
-from presstrace.sources.readings import typed
 from presstrace.streaming.job import MergingJob
 from presstrace.workspace import cached, checkpoint
 
-_RUN_DAY = [*RUN, "day"]
+_LEG = [*TRACK, "period"]
+_RUN_DATE = [*RUN, "bin_date"]
 
 
 class LiveBins(MergingJob):
-    """Keeps each track's bins. A stored value keeps its reading time, so the latest reading wins, not the last to come."""
-
-    @cached_property
-    def _bins(self) -> MergeTable:
-        samples = ", ".join(f"`{field}` struct<time: timestamp, value: double>" for field in self.config.fields)
-        schema = f"time timestamp, run_uuid bigint, robot_id bigint, {samples}"
-        return MergeTable(self.spark, f"{self.folder}/bins", schema, ["time", *TRACK], by_day_and_run(self.buckets))
+    """Keeps each track's bins. A value is stored with its time, so the latest reading wins, not the last to come."""
 
     def absorb(self, batch: DataFrame, change: str) -> None:
-        config = self.config
+        fields = self.config.fields
         updates = (
-            only_fields(valid_readings(typed(batch, config.renames), config.robots), config.fields)
-            .groupBy(bin_start("time", config.bin_width).alias("time"), *TRACK)
-            .agg(*(latest_sample(field).alias(field) for field in config.fields))
+            only_fields(self._valid_readings(batch), fields)
+            .groupBy(bin_start("time", self.config.bin_width).alias("time"), *TRACK)
+            .agg(*(latest_sample(field).alias(field) for field in fields))
         )
         with cached(updates):
-            self._bins.accumulate(updates, [F.max(named(field)).alias(field) for field in config.fields], change)
-            self._follow_up(updates, change)
+            touched = self._bins.accumulate(updates, [F.max(named(field)).alias(field) for field in fields], change)
+            self._follow_up(updates, touched, change)
 
     def read(self) -> DataFrame:
-        return self._values(self._bins.read())
+        return self._stored_bins()
 
-    def _follow_up(self, updates: DataFrame, change: str) -> None:
-        """Bring whatever is computed from the bins up to date with these changed ones."""
+    def _follow_up(self, updates: DataFrame, touched: Sequence[str], change: str) -> None:
+        """Update whatever is computed from the bins, given the changed bins and the parts that hold them."""
 
-    def _values(self, stored: DataFrame) -> DataFrame:
-        return stored.select(*TRACK, "time", *(named(field)["value"].alias(field) for field in self.config.fields))
+    @cached_property
+    def _bins(self) -> MergeTable:
+        samples = ", ".join(f"`{field}` struct<time: timestamp, value: double>" for field in self.config.fields)
+        schema = f"time timestamp, run_uuid bigint, robot_id bigint, {samples}"
+        return MergeTable(self.spark, f"{self.folder}/bins", schema, ["time", *TRACK], self.parts.by_time())
+
+    def _stored_bins(self, parts: Sequence[str] | None = None) -> DataFrame:
+        values = (named(field)["value"].alias(field) for field in self.config.fields)
+        return self._bins.read(parts).select(*TRACK, "time", *values)
 
 
 class _LiveLegs(LiveBins):
-    """Also keeps one leg per track and day."""
+    """Also keeps one leg per track and period, in the same parts as the bins."""
 
     @cached_property
     def _other_fields(self) -> list[str]:
@@ -69,35 +71,33 @@ class _LiveLegs(LiveBins):
     def _legs(self) -> MergeTable:
         values = ", ".join(f"`{field}`: double" for field in (*POSITION, *self._other_fields))
         ends = f"first struct<time: timestamp, {values}>, last struct<time: timestamp, {values}>"
-        schema = f"run_uuid bigint, robot_id bigint, day bigint, {ends}, inner_{self.config.distance} double"
-        return MergeTable(self.spark, f"{self.folder}/legs", schema, [*TRACK, "day"], by_run(self.buckets))
+        schema = f"run_uuid bigint, robot_id bigint, period bigint, {ends}, inner_{self.config.distance} double"
+        return MergeTable(self.spark, f"{self.folder}/legs", schema, _LEG, self.parts.by_time("first.time"))
 
-    def _update_legs(self, updates: DataFrame, change: str) -> DataFrame:
-        """Recompute the legs of the changed days; return all legs of their runs, with ``changed`` marking the days."""
-        days = checkpoint(updates.select(*RUN, _day().alias("day")).distinct())
-        self._legs.upsert(legs(self._bins_of(days), self.config.distance, self._legs.keys, self._other_fields), change)
-        of_runs = self._legs.read_parts_of(days).join(days, list(RUN), "left_semi")
-        return of_runs.join(days.withColumn("changed", F.lit(True)), _RUN_DAY, "left")
+    def _refresh_legs(self, touched: Sequence[str]) -> DataFrame:
+        """Compute the legs of the touched parts anew from their bins, and return all legs."""
+        bins = self._with_period(self._stored_bins(touched))
+        self._legs.replace_parts(legs(bins, self.config.distance, _LEG, self._other_fields))
+        return self._legs.read()
 
-    def _bins_of(self, days: DataFrame) -> DataFrame:
-        """The stored bins of the given runs and days."""
-        parts = self._bins.read_parts_of(days.withColumn("time", F.timestamp_micros(F.col("day") * micros(DAY))))
-        return _on_days(self._values(parts), days)
+    def _with_period(self, bins: DataFrame) -> DataFrame:
+        return bins.withColumn("period", bin_number("time", self.parts.period))
 
 
 class LiveStatistics(_LiveLegs):
     """Keeps one row of statistics per run and robot. A late bin between two others replaces their step by two."""
 
-    @cached_property
-    def _statistics(self) -> MergeTable:
-        return MergeTable(self.spark, f"{self.folder}/statistics", STATISTICS, TRACK, by_run(self.buckets))
-
     def read(self) -> DataFrame:
         return self._statistics.read()
 
-    def _follow_up(self, updates: DataFrame, change: str) -> None:
-        chained = self._update_legs(updates, change).withColumnRenamed("day", SLICE)
-        self._statistics.upsert(statistics_of_legs(chained, self.config.distance), change)
+    @cached_property
+    def _statistics(self) -> MergeTable:
+        return MergeTable(self.spark, f"{self.folder}/statistics", STATISTICS, TRACK, self.parts.by_run())
+
+    def _follow_up(self, updates: DataFrame, touched: Sequence[str], change: str) -> None:
+        changed_tracks = updates.select(*TRACK).distinct()
+        their_legs = self._refresh_legs(touched).join(changed_tracks, list(TRACK)).withColumnRenamed("period", SLICE)
+        self._statistics.upsert(statistics_of_legs(their_legs, self.config.distance), change)
 
 
 class LiveFeatures(_LiveLegs):
@@ -105,25 +105,37 @@ class LiveFeatures(_LiveLegs):
 
     @cached_property
     def outputs(self) -> Outputs:
+        """The stored dataset, for SQL and range queries."""
         return Outputs(self.spark, replace(self.config.stored_in(self.folder), by_date=True))
 
     def read(self) -> DataFrame:
         return self.outputs.derived.read().drop("bin_date")
 
-    def _follow_up(self, updates: DataFrame, change: str) -> None:
-        # A day's outermost bins are the neighbours of bins in the track's previous and next working day.
-        adjacent = Window.partitionBy(*TRACK).orderBy("day").rowsBetween(-1, 1)
-        chained = checkpoint(self._update_legs(updates, change).withColumn("stale", F.max("changed").over(adjacent)))
-        stale = chained.where("stale").select(*RUN, "day").distinct()
-        outer_bins = F.inline(F.array_distinct(F.array("first", "last")))
-        context = chained.join(stale, _RUN_DAY, "left_anti").select(*TRACK, outer_bins)
-        features = wide_features(self._bins_of(stale).unionByName(context, allowMissingColumns=True), self.config)
-        self.outputs.store_derived(_on_days(features, stale).drop("day"), change, replace=True)
-
-
-def _day() -> Column:
-    return bin_number("time", DAY)
-
-
-def _on_days(rows: DataFrame, days: DataFrame) -> DataFrame:
-    return attach(rows.withColumn("day", _day()), days, _RUN_DAY, "left_semi")
+    def _follow_up(self, updates: DataFrame, touched: Sequence[str], change: str) -> None:
+        marked = checkpoint(self._mark_stale(self._refresh_legs(touched), updates))
+        stale, current = marked.where("stale"), marked.where("NOT stale")
+        stale_dates = Lookup(stale.select(*_RUN_DATE).distinct(), _RUN_DATE)
+
+        def on_stale_dates(rows: DataFrame) -> DataFrame:
+            return stale_dates.attach(rows.withColumn("bin_date", utc_date("time")), "left_semi").drop("bin_date")
+
+        stale_bins = on_stale_dates(self._stored_bins(self._legs.parts_of(stale)))
+        neighbours = current.select(*TRACK, F.inline(F.array("first", "last")))
+        features = wide_features(stale_bins.unionByName(neighbours, allowMissingColumns=True), self.config)
+        self.outputs.store_derived(on_stale_dates(features), change, replace=True)
+
+    def _mark_stale(self, all_legs: DataFrame, updates: DataFrame) -> DataFrame:
+        """The legs of the updated runs, ``stale`` where their run and date has features to correct.
+
+        These are the dates of the changed legs, and of the legs before and after them, whose outermost bins have
+        a neighbour in a changed one.
+        """
+        changed = self._with_period(updates).select(*_LEG).distinct().withColumn("changed", F.lit(True))
+        adjacent = Window.partitionBy(*TRACK).orderBy("period").rowsBetween(-1, 1)
+        return (
+            all_legs.join(changed, list(RUN), "left_semi")
+            .join(changed, _LEG, "left")
+            .repartition(*RUN)
+            .withColumns({"bin_date": utc_date("first.time"), "changed": F.max("changed").over(adjacent)})
+            .withColumn("stale", F.count("changed").over(Window.partitionBy(*_RUN_DATE)) > 0)
+        )

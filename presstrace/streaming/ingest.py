@@ -52,7 +52,7 @@ class UniqueMessages(MergingJob):
             "message_id bigint, first_received_at timestamp, "
             "time timestamp, run_uuid bigint, robot_id bigint, field string, value double"
         )
-        part = F.pmod(floor_div(F.col("message_id"), _ID_BLOCK), F.lit(self.buckets))
+        part = F.pmod(floor_div(F.col("message_id"), _ID_BLOCK), F.lit(self.parts.buckets))
         return MergeTable(self.spark, f"{self.folder}/messages", schema, ["message_id"], part)
 
     def absorb(self, batch: DataFrame, change: str) -> None:

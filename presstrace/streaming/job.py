@@ -1,11 +1,49 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from presstrace.config import DEFAULTS, Config
+from presstrace.functions.instants import DAY
+from presstrace.operators.cleaning import valid_readings
+from presstrace.schema import require_schema
+from presstrace.sinks import merge_table
+from presstrace.sources.readings import typed
+
+
+@dataclass(frozen=True)
+class Parts:
+    """How a job's tables are cut into the parts that a batch rewrites. Keep it for the life of the job's folder.
+
+    Attributes:
+        period: The time that one part covers. A batch rewrites the periods it has readings for, so on a busy feed
+            choose one of only a few trigger intervals.
+        buckets: The number of parts per period, among which runs or message ids are spread.
+    """
+
+    period: timedelta = DAY
+    buckets: int = 16
+
+    def __post_init__(self) -> None:
+        if self.period <= timedelta(0) or DAY % self.period:
+            raise ValueError(f"the period must divide a day: {self.period}")
+        if self.buckets < 1:
+            raise ValueError("there must be at least one bucket")
+
+    def by_run(self) -> Column:
+        """The part of a row that describes a whole run."""
+        return merge_table.by_run(self.buckets)
+
+    def by_time(self, time: str = "time") -> Column:
+        """The part of a row that belongs to a run and a time."""
+        return merge_table.by_period_and_run(self.period, self.buckets, time)
+
+
+DEFAULT_PARTS = Parts()
 
 
 class StreamJob(ABC):
@@ -37,18 +75,18 @@ class MergingJob(StreamJob):
 
     Readings may come days late and none may be lost, so no watermark could ever close Spark's own state. The state
     therefore lives in partitioned tables, and a batch reads and rewrites only the parts it touches.
-
-    ``buckets`` is the number of parts among which runs or message ids are spread, in most tables per day. Choose it
-    so that a part stays at a few hundred megabytes, and keep it for the life of the folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, config: Config = DEFAULTS, buckets: int = 16):
+    def __init__(self, spark: SparkSession, folder: str, config: Config = DEFAULTS, parts: Parts = DEFAULT_PARTS):
         super().__init__(spark, folder, config)
-        self.buckets = buckets
+        self.parts = parts
 
     @abstractmethod
     def absorb(self, batch: DataFrame, change: str) -> None:
         """Merge one batch. After a failure it is called again with the same rows and name, and must end the same."""
 
+    def _valid_readings(self, batch: DataFrame) -> DataFrame:
+        return valid_readings(require_schema(typed(batch, self.config.renames)), self.config.robots)
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(lambda batch, number: self.absorb(batch, f"batch {number}"))

@@ -9,29 +9,34 @@ from pyspark.sql import functions as F
 from presstrace.analytics.usage import activity_spans, join_sessions
 from presstrace.config import DEFAULTS, Config
 from presstrace.functions.instants import micros
-from presstrace.operators.cleaning import only_fields, valid_readings
-from presstrace.operators.joins import attach
+from presstrace.operators.cleaning import only_fields
+from presstrace.operators.joins import Lookup
 from presstrace.schema import FORCE, TRACK
-from presstrace.sinks.merge_table import MergeTable, by_day_and_run, by_run
-from presstrace.sources.readings import typed
-from presstrace.streaming.job import MergingJob
+from presstrace.sinks.merge_table import MergeTable
+from presstrace.streaming.job import DEFAULT_PARTS, MergingJob, Parts
+
+_SESSION = """
+    run_uuid bigint, robot_id bigint, start_time timestamp, stop_time timestamp, duration_us bigint, readings bigint
+"""
+_WINDOW = "run_uuid bigint, robot_id bigint, window_start timestamp, excesses bigint, peak_force double, alert boolean"
 
 
 class LiveSessions(MergingJob):
     """Keeps each track's working sessions, the open one included. A late reading may join two sessions into one."""
 
-    @cached_property
-    def _table(self) -> MergeTable:
-        schema = "run_uuid bigint, robot_id bigint, start_time timestamp, stop_time timestamp, duration_us bigint, readings bigint"
-        return MergeTable(self.spark, f"{self.folder}/sessions", schema, [*TRACK, "start_time"], by_run(self.buckets))
-
     def absorb(self, batch: DataFrame, change: str) -> None:
-        spans = activity_spans(valid_readings(typed(batch, self.config.renames), self.config.robots))
-        self._table.merge(spans, lambda stored, new: join_sessions(stored.drop("duration_us").unionByName(new)), change)
+        def extend(stored: DataFrame, spans: DataFrame) -> DataFrame:
+            return join_sessions(stored.drop("duration_us").unionByName(spans))
+
+        self._table.merge(activity_spans(self._valid_readings(batch)), extend, change)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
+    @cached_property
+    def _table(self) -> MergeTable:
+        return MergeTable(self.spark, f"{self.folder}/sessions", _SESSION, [*TRACK, "start_time"], self.parts.by_run())
+
 
 class OverloadAlerts(MergingJob):
     """Alerts on the sliding windows in which a track's force components exceed its limit ``min_excesses`` times.
@@ -43,22 +48,23 @@ class OverloadAlerts(MergingJob):
     slide = timedelta(milliseconds=500)
     min_excesses = 3
 
-    def __init__(self, spark: SparkSession, folder: str, limits: DataFrame, config: Config = DEFAULTS, buckets: int = 16):
-        """``limits`` has one ``force_limit`` per run and robot."""
-        super().__init__(spark, folder, config, buckets)
-        self._limits = limits
-
-    @cached_property
-    def _table(self) -> MergeTable:
-        schema = "run_uuid bigint, robot_id bigint, window_start timestamp, excesses bigint, peak_force double, alert boolean"
-        part = by_day_and_run(self.buckets, "window_start")
-        return MergeTable(self.spark, f"{self.folder}/alerts", schema, [*TRACK, "window_start"], part)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        config: Config = DEFAULTS,
+        parts: Parts = DEFAULT_PARTS,
+        *,
+        limits: DataFrame,
+    ):
+        """``limits`` has one ``force_limit`` per run and robot. It is read once, when the job is made."""
+        super().__init__(spark, folder, config, parts)
+        self._limits = Lookup(limits, TRACK)
 
     def absorb(self, batch: DataFrame, change: str) -> None:
-        forces = only_fields(valid_readings(typed(batch, self.config.renames), self.config.robots), FORCE)
         windows = F.window("time", *(f"{micros(span)} microseconds" for span in (self.window, self.slide)))
         counts = (
-            attach(forces, self._limits, TRACK)
+            self._limits.attach(only_fields(self._valid_readings(batch), FORCE))
             .where(F.abs("value") > F.col("force_limit"))
             .groupBy(*TRACK, windows["start"].alias("window_start"))
             .agg(F.count("*").alias("excesses"), F.max(F.abs("value")).alias("peak_force"))
@@ -72,3 +78,8 @@ class OverloadAlerts(MergingJob):
 
     def read(self) -> DataFrame:
         return self._table.read().where("alert").drop("alert")
+
+    @cached_property
+    def _table(self) -> MergeTable:
+        keys = [*TRACK, "window_start"]
+        return MergeTable(self.spark, f"{self.folder}/alerts", _WINDOW, keys, self.parts.by_time("window_start"))

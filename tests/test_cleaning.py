@@ -6,7 +6,7 @@ import pytest
 from presstrace.jobs.ingest import audit_quality, ingest_csv, ingest_messages
 from presstrace.operators.cleaning import clean, normalise, require_values
 from presstrace.plans.tables import table
-from presstrace.schema import RAW_READING, SchemaError
+from presstrace.schema import SchemaError
 from presstrace.sources.readings import typed
 from tests.awkward import HOUR, MIDNIGHT, MINUTE, reading
 from tests.compare import as_tuples, assert_same_rows

@@ -2,16 +2,9 @@
 
 import pytest
 
-from presstrace.plans import features, intake, loads, models, pressing, production, profiles, sensors, serving, streams
+from presstrace.plans.catalog import QUERIES, STATEMENTS
 from tests.compare import assert_same_rows, run_sql
 
-STATED = {
-    name.removesuffix("_SQL").lower(): (getattr(module, name.removesuffix("_SQL").lower()), statement)
-    for module in (intake, features, profiles, sensors, pressing, production, models, loads, serving, streams)
-    for name, statement in vars(module).items()
-    if name.endswith("_SQL")
-}
-
 # Between them, these read each of the plant's tables.
 ON_PLANT_DATA = [
     "etl_derived_dataset",
@@ -38,13 +31,12 @@ SIZE_DEPENDENT = [
 
 
 def check(spark, name, data_dir):
-    query, statement = STATED[name]
-    expected = run_sql(statement, data_dir)
+    expected = run_sql(STATEMENTS[name], data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, str(data_dir)), expected)
+    assert_same_rows(QUERIES[name](spark, str(data_dir)), expected)
 
 
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("name", STATEMENTS)
 def test_on_awkward_rows(spark, awkward_dir, name):
     check(spark, name, awkward_dir)
 

@@ -14,7 +14,7 @@ from presstrace.jobs.batch import run_batch
 from presstrace.operators.joins import attach
 from presstrace.operators.kinematics import motion_features
 from presstrace.plans import features, pressing, production, profiles, sensors
-from presstrace.plans.loads import new_outputs
+from presstrace.plans.tables import new_outputs
 from presstrace.workspace import new_folder, shared_folder
 from tests.awkward import DAY, reading
 
