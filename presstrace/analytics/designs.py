@@ -27,7 +27,8 @@ def force_envelope(forces: DataFrame, designs: DataFrame, stages: int = 10) -> D
     """Per design, robot and stage: the 10th, 50th and 90th percentile of the runs' levels. All runs weigh the same."""
     levels = stage_levels(forces, stages).join(designs, list(RUN))
     shares = {"p10_f": 0.1, "median_f": 0.5, "p90_f": 0.9}
-    return exact_quantiles(levels, ["design_code", "robot_id", "stage"], "level", shares).withColumnRenamed("count", "runs")
+    bands = exact_quantiles(levels, ["design_code", "robot_id", "stage"], "level", shares)
+    return bands.withColumnRenamed("count", "runs")
 
 
 def distance_to_first_run(forces: DataFrame, designs: DataFrame, robot: int = 1, stages: int = 50) -> DataFrame:

@@ -1,6 +1,7 @@
 """The pressing force over the course of a run: its level, overloads and vibration."""
 
 import math
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -82,7 +83,9 @@ def smooth(forces: DataFrame, time_constant: timedelta = timedelta(milliseconds=
     return smoothed.where(HOME).select(*forces.columns, "smoothed_f")
 
 
-def overload_episodes(forces: DataFrame, limits: DataFrame, max_gap: timedelta = timedelta(milliseconds=100)) -> DataFrame:
+def overload_episodes(
+    forces: DataFrame, limits: DataFrame, max_gap: timedelta = timedelta(milliseconds=100)
+) -> DataFrame:
     """The stretches of bins, at most ``max_gap`` apart, in which ``f`` stays above the track's ``force_limit``."""
     judged = attach(forces, limits, TRACK).withColumn("overloaded", F.col("f") > F.col("force_limit"))
     episodes = ordered.stretches(
@@ -113,7 +116,7 @@ def spectrum(
         .where(F.size("samples") >= min_known)
     )
 
-    def projection(wave) -> Column:
+    def projection(wave: Callable[[Column], Column]) -> Column:
         def add(so_far: Column, sample: Column) -> Column:
             return so_far + (sample[field] - F.col("level")) * wave(sample["phase"] * F.col("harmonic"))
 

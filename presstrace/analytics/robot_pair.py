@@ -1,8 +1,9 @@
 """How well two robots that press from opposite sides work together."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presstrace.functions.instants import micros
@@ -16,7 +17,7 @@ def separation(bins: DataFrame, robots: tuple[int, int] = (1, 2)) -> DataFrame:
     """Per run, over the bins that both robots occupy: the distance between their tools and their net force."""
     one, other = ({field: F.col(f"{field}_{robot}") for field in FIELDS} for robot in robots)
 
-    def where_measured(fields, value):
+    def where_measured(fields: Sequence[str], value: Column) -> Column:
         return F.when(is_finite(*(side[field] for side in (one, other) for field in fields)), value)
 
     gap = where_measured(POSITION, norm(*(one[axis] - other[axis] for axis in POSITION)))

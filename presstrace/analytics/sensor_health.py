@@ -1,26 +1,19 @@
-"""Faults of single sensor channels: silences, stuck values, spikes, and the level that is left without outliers."""
+"""Faults of single sensor channels: silences, stuck values and spikes."""
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from presstrace.functions.evaluation import once
 from presstrace.functions.instants import micros, micros_between
-from presstrace.functions.kernels import sigma_clip
-from presstrace.functions.numeric import is_finite, total
+from presstrace.functions.numeric import total
 from presstrace.functions.text import named
 from presstrace.operators import ordered
-from presstrace.operators.cleaning import only_fields
-from presstrace.operators.joins import attach
 from presstrace.operators.ordered import HOME, SLICE
 from presstrace.operators.points import channel_points, counts_by_instant, per_field
-from presstrace.schema import CHANNEL, FIELDS, FORCE, TRACK
-from presstrace.workspace import checkpoint
-
-_BASELINE = "kept bigint, rounds int, clipped_mean double, clipped_stddev double"
+from presstrace.schema import CHANNEL, FIELDS, TRACK
 
 
 def dropouts(
@@ -44,9 +37,8 @@ def dropouts(
         .withColumns({name: F.when(named(name).isNotNull(), ordered.nearest_before(name, inside)) for name in marks})
         .where(HOME)
     )
-    ends = linked.select(
-        *TRACK, "time", (F.col("seen") - here).alias("seen_before"), per_field(fields, lambda f: {"start": named(f"mark_{f}")})
-    )
+    starts = per_field(fields, lambda field: {"start": named(f"mark_{field}")})
+    ends = linked.select(*TRACK, "time", (F.col("seen") - here).alias("seen_before"), starts)
     gaps = ends.select(
         *CHANNEL,
         F.col("start.time").alias("gap_start"),
@@ -80,70 +72,23 @@ def spikes(readings: DataFrame, reach: int = 5, threshold: float = 10.0, fields:
     return (
         judged.withColumn("local", F.coalesce("settled", "local"))
         .where(is_spike)
-        .select(*CHANNEL, "time", "value", F.col("local.median").alias("local_median"), F.col("local.mad").alias("local_mad"))
+        .select(*CHANNEL, "time", "value", "local.median", "local.mad")
+        .withColumnsRenamed({"median": "local_median", "mad": "local_mad"})
     )
 
 
-def clipped_baselines(
-    readings: DataFrame,
-    deviations: float = 3.0,
-    most_passes: int = 10,
-    fields: Sequence[str] = FORCE,
-    task_limit: int = 100_000,
-) -> DataFrame:
-    """Per channel: the mean and deviation of its finite values after repeatedly removing the outliers.
-
-    A pass removes the values more than ``deviations`` population deviations from the mean; ``rounds`` counts the
-    passes that removed any. A channel of up to ``task_limit`` values is finished in one task. Longer ones are never
-    gathered: each pass over them is an aggregation.
-    """
-    if deviations < 1:
-        raise ValueError("fewer than one deviation could remove every value")
-    # A value that lies exactly on the limit stays, whichever way the arithmetic rounds.
-    limit = deviations * (1 + 1e-12)
-
-    @F.pandas_udf(_BASELINE)
-    def clip(channels: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([sigma_clip(channel, limit, most_passes) for channel in channels])
-
-    def clip_in_tasks(rows: DataFrame) -> DataFrame:
-        packed = rows.groupBy(*CHANNEL).agg(F.count("*").alias("readings"), F.collect_list("value").alias("values"))
-        return packed.withColumn("baseline", clip("values")).select(*CHANNEL, "readings", "baseline.*")
-
-    values = checkpoint(only_fields(readings, fields).where(is_finite("value")).select(*CHANNEL, "value"))
-    long_channels = values.groupBy(*CHANNEL).count().where(F.col("count") > task_limit).select(*CHANNEL)
-    if long_channels.isEmpty():
-        return clip_in_tasks(values)
-    short, long = (attach(values, long_channels, CHANNEL, how, spread=["value"]) for how in ("left_anti", "left_semi"))
-    return clip_in_tasks(short).unionByName(_clip_by_aggregation(checkpoint(long), limit, most_passes))
-
-
 def _with_local_spread(points: DataFrame, window: WindowSpec, reach: int) -> DataFrame:
-    """Add ``local``, the ``median`` and ``mad`` of each point's neighbourhood; null if the window lacks a part of it."""
-    around = [F.lag("value", offset).over(window) if offset else F.col("value") for offset in range(-reach, reach + 1)]
-    gathered = points.withColumn("around", F.array(*around))
-    values = [F.col("around")[place] for place in range(len(around))]
-    median = values[reach]
+    """Add ``local``, the ``median`` and ``mad`` of each point's neighbourhood; null if the window lacks part of it."""
+    offsets = range(-reach, reach + 1)
+    around = F.array(*(F.lag("value", offset).over(window) if offset else F.col("value") for offset in offsets))
+    ascending = [F.get("around", place) for place in range(len(offsets))]
+    median = ascending[reach]
     # The smallest distance from the median that covers reach + 1 sorted values is their median absolute deviation.
-    mad = F.least(*(F.greatest(median - values[low], values[low + reach] - median) for low in range(reach + 1)))
-    local = F.when(values[0].isNotNull(), F.struct(median.alias("median"), mad.alias("mad")))
-    return gathered.withColumn("around", once(F.sort_array("around"))).withColumn("local", local).drop("around")
-
-
-def _clip_by_aggregation(values: DataFrame, deviations: float, most_passes: int) -> DataFrame:
-    """What is kept is always a range of values, so a pass only has to narrow ``low`` and ``high`` per channel."""
-    moments = [F.count("*").alias("kept"), F.avg("value").alias("clipped_mean"), F.stddev_pop("value").alias("clipped_stddev")]
-    moments += [F.min("value").alias("low"), F.max("value").alias("high")]
-    floor, ceiling = (F.col("clipped_mean") + sign * deviations * F.col("clipped_stddev") for sign in (-1, 1))
-    has_outliers = (F.col("low") < F.col("high")) & ((F.col("low") < floor) | (F.col("high") > ceiling))
-    has_outliers &= is_finite(floor, ceiling)
-    state = checkpoint(values.groupBy(*CHANNEL).agg(F.count("*").alias("readings"), F.lit(0).alias("rounds"), *moments))
-    for number in range(1, most_passes + 1):
-        unsettled = state.where(has_outliers)
-        if unsettled.isEmpty():
-            break
-        ranges = unsettled.select(*CHANNEL, "readings", F.greatest("low", floor).alias("low"), F.least("high", ceiling).alias("high"))
-        inside = attach(values, ranges, CHANNEL, spread=["value"]).where(F.col("value").between(F.col("low"), F.col("high")))
-        narrowed = inside.groupBy(*CHANNEL, "readings").agg(F.lit(number).alias("rounds"), *moments)
-        state = checkpoint(state.where(~has_outliers).unionByName(narrowed))
-    return state.drop("low", "high")
+    mad = F.least(*(F.greatest(median - ascending[low], ascending[low + reach] - median) for low in range(reach + 1)))
+    local = F.when(ascending[0].isNotNull(), F.struct(median.alias("median"), mad.alias("mad")))
+    return (
+        points.withColumn("around", around)
+        .withColumn("around", once(F.sort_array("around")))
+        .withColumn("local", once(local))
+        .drop("around")
+    )

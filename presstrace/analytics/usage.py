@@ -25,10 +25,11 @@ def daily_utilisation(bins: DataFrame, bin_width: timedelta = DEFAULTS.bin_width
     """
     points = ordered.gather_slices(bins, TRACK).withColumn("point", F.struct("time", *POSITION))
     first_of_day = ~utc_date("point_before.time").eqNullSafe(utc_date("time"))
+    step = step_length(F.col("point_before"), F.col("point"))
     moments = (
         ordered.with_neighbours(points, TRACK, ["point"])
         .groupBy(*_ROBOT, "time")
-        .agg(F.count_if(first_of_day).alias("runs"), F.sum(step_length(F.col("point_before"), F.col("point"))).alias("step"))
+        .agg(F.count_if(first_of_day).alias("runs"), F.sum(step).alias("step"))
     )
     return moments.groupBy(*_ROBOT, utc_date("time").alias("work_date")).agg(
         F.sum("runs").alias("runs"),
@@ -67,7 +68,7 @@ def run_switches(readings: DataFrame) -> DataFrame:
 
 def activity_spans(readings: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Reduce readings to short spans, one per track and ``gap`` of time, none of which can hold a longer pause."""
-    points = readings.select(*TRACK, F.col("time").alias("start_time"), F.col("time").alias("stop_time"), F.lit(1).alias("readings"))
+    points = readings.withColumns({"start_time": F.col("time"), "stop_time": F.col("time"), "readings": F.lit(1)})
     return points.groupBy(*TRACK, bin_number("start_time", gap).alias("cell")).agg(*_span_aggregates()).drop("cell")
 
 
@@ -90,20 +91,22 @@ def join_sessions(spans: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
 def match_plant_records(
     statistics: DataFrame, assignments: DataFrame, production_runs: DataFrame, robots: Sequence[int] = DEFAULTS.robots
 ) -> DataFrame:
-    """Each run and robot that has statistics or a current assignment: ``matched``, ``unassigned`` or ``no_readings``."""
+    """Each run and robot with statistics or an assignment: ``matched``, ``unassigned`` or ``no_readings``."""
     assigned = assignments.where(F.col("robot_id").isin(*robots)).withColumn("assigned", F.lit(True))
     status = F.when(F.isnull("start_time"), "no_readings").when(F.isnull("assigned"), "unassigned").otherwise("matched")
     return (
         statistics.join(assigned, list(TRACK), "full")
         .join(production_runs.select(*RUN, "design_code"), list(RUN), "left")
-        .select(*TRACK, status.alias("status"), "total_runtime_us", "total_distance", "tool_code", "force_limit", "design_code")
+        .withColumn("status", status)
+        .select(*TRACK, "status", "total_runtime_us", "total_distance", "tool_code", "force_limit", "design_code")
     )
 
 
 def tool_mileage(statistics: DataFrame, assignments: DataFrame) -> DataFrame:
     """Each use of a tool, numbered by its start, with the ``odometer``: the tool's distance up to and including it."""
     tool, order = ["tool_code"], ["start_time", *TRACK]
-    uses = statistics.join(assignments.where(F.isnotnull("tool_code")), list(TRACK)).select(*tool, *order, "total_distance")
+    mounted = assignments.where(F.isnotnull("tool_code"))
+    uses = statistics.join(mounted, list(TRACK)).select(*tool, *order, "total_distance")
     terms = {"use_no": F.lit(1), "odometer": F.coalesce("total_distance", F.lit(0.0))}
     summed = ordered.with_running_sums(ordered.range_slices(uses, tool, order), tool, terms, order)
     return summed.select(*tool, "use_no", *TRACK, "start_time", "total_distance", "odometer")
@@ -117,4 +120,9 @@ def rank_by_distance(statistics: DataFrame) -> DataFrame:
 
 
 def _span_aggregates() -> list[Column]:
-    return [F.min("start_time").alias("start_time"), F.max("stop_time").alias("stop_time"), F.sum("readings").alias("readings")]
+    """The aggregates that merge several spans of readings into one."""
+    return [
+        F.min("start_time").alias("start_time"),
+        F.max("stop_time").alias("stop_time"),
+        F.sum("readings").alias("readings"),
+    ]

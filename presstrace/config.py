@@ -9,6 +9,10 @@ from typing import Self
 from presstrace.schema import FIELDS, TRACK
 
 
+class SettingsError(ValueError):
+    """A setting is missing, unknown or unusable."""
+
+
 @dataclass(frozen=True)
 class Layout:
     """Which columns of a long table identify a series, and which hold its time, metric name and value."""
@@ -56,17 +60,17 @@ class Config:
         for name in ("robots", "fields"):
             values = getattr(self, name)
             if not values or len(set(values)) < len(values):
-                raise ValueError(f"{name} must list at least one value, and each only once: {values!r}")
+                raise SettingsError(f"{name} must list at least one value, and each only once: {values!r}")
         for name in ("bin_width", "file_span"):
             if getattr(self, name) <= timedelta(0):
-                raise ValueError(f"{name} must be at least one microsecond")
+                raise SettingsError(f"{name} must be at least one microsecond")
         if self.distance not in ("l1", "l2"):
-            raise ValueError(f"distance must be 'l1' or 'l2', not {self.distance!r}")
+            raise SettingsError(f"distance must be 'l1' or 'l2', not {self.distance!r}")
 
     def required(self, setting: str) -> str:
         """The value of a path setting that the caller cannot do without."""
         if (path := getattr(self, setting)) is None:
-            raise ValueError(f"{setting} is not set")
+            raise SettingsError(f"{setting} is not set")
         return path
 
     def stored_in(self, folder: str) -> Self:
@@ -81,7 +85,7 @@ class Config:
         durations = {f"{name}_ms": name for name in ("bin_width", "file_span")}
         known = cls.__dataclass_fields__.keys() - durations.values() | durations.keys()
         if unknown := sorted(settings.keys() - known):
-            raise ValueError(f"unknown settings in {path}: {', '.join(unknown)}")
+            raise SettingsError(f"unknown settings in {path}: {', '.join(unknown)}")
         for key in durations.keys() & settings.keys():
             settings[durations[key]] = timedelta(milliseconds=settings.pop(key))
         return cls(**{key: tuple(value) if isinstance(value, list) else value for key, value in settings.items()})

@@ -13,12 +13,11 @@ from presstrace.operators.cleaning import require_values
 from presstrace.operators.downsample import latest_values
 from presstrace.operators.joins import attach
 from presstrace.operators.kinematics import wide_features
-from presstrace.operators.ordered import gather_slices
 from presstrace.operators.quality import KEPT, AlertHook, announce_drops, dropped_rows, quality_counts, triage
 from presstrace.operators.travel import run_statistics
-from presstrace.schema import RUN, TRACK
+from presstrace.schema import POSITION, RUN, TRACK
 from presstrace.sinks.dataset import Dataset
-from presstrace.sinks.outputs import Outputs
+from presstrace.sinks.outputs import Outputs, in_file_pieces
 from presstrace.workspace import cached
 
 log = logging.getLogger(__name__)
@@ -62,7 +61,7 @@ def run_batch(
         return LoadReport()
 
     triaged = triage(raw, config)
-    with cached(condense(triaged, config)) as tally:
+    with cached(condense(triaged, config, positions_only="derived" not in pending)) as tally:
         counts = quality_counts(tally).first().asDict()
         announce_drops(counts["rows_dropped"], alert)
         if config.quarantine_path and counts["rows_dropped"]:
@@ -75,20 +74,22 @@ def run_batch(
     return LoadReport(pending, counts)
 
 
-def condense(triaged: DataFrame, config: Config, scope: Sequence[str] = ()) -> DataFrame:
+def condense(triaged: DataFrame, config: Config, scope: Sequence[str] = (), positions_only: bool = False) -> DataFrame:
     """Downsample triaged readings and count their ``rows`` per ``outcome`` in the same aggregation.
 
     Rows that go into no bin are tallied under a null time. Unlike metrics gathered on the side, these counts stay
     exact when tasks are run again. Readings that differ in a ``scope`` column are never combined.
+    ``positions_only`` gives the same bins without the values that the statistics do not need.
     """
+    needed = [name for name in config.fields if name in POSITION or not positions_only]
     is_binned = (F.col("outcome") == KEPT) & F.col("field").isin(*config.fields)
     place = {"time": bin_start("time", config.bin_width), **{name: F.col(name) for name in TRACK}}
     tally = (
         triaged.withColumn("_binned", is_binned)
         .groupBy(*(F.when(F.col("_binned"), value).alias(name) for name, value in place.items()), *scope, "outcome")
-        .agg(F.count("*").alias("rows"), *latest_values(config.fields))
+        .agg(F.count("*").alias("rows"), *latest_values(needed))
     )
-    return gather_slices(tally, [*scope, *RUN], config.file_span)
+    return in_file_pieces(tally, config, [*scope, *RUN])
 
 
 def store(
@@ -114,5 +115,6 @@ def runs_to_reprocess(history: DataFrame, late: DataFrame) -> DataFrame:
     Derivatives and distances depend on neighbouring readings, so a run is always processed with all its rows.
     """
     arrived = late.where(F.isnotnull("run_uuid")).select(*history.columns)
-    earlier = attach(history, arrived.select(*RUN).distinct(), RUN, "left_semi", spread=["time"])
+    minute = F.substring_index(F.col("time").cast("string"), ":", 2)
+    earlier = attach(history, arrived.select(*RUN).distinct(), RUN, "left_semi", spread=[minute])
     return earlier.unionByName(arrived)

@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presstrace.config import DEFAULTS, Config
-from presstrace.operators.quality import KEPT, AlertHook, announce_drops, dropped_rows, kept_rows, quality_counts, triage
+from presstrace.operators.quality import (
+    KEPT,
+    AlertHook,
+    announce_drops,
+    dropped_rows,
+    kept_rows,
+    quality_counts,
+    triage,
+)
 from presstrace.schema import READING
 from presstrace.sinks import parquet
 from presstrace.sources.csv_files import check_headers, parse_lines

@@ -4,22 +4,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from presstrace.config import DEFAULTS, Config, SettingsError
+from presstrace.files import SharedPath
 from presstrace.functions.text import named
-from presstrace.operators.ordered import SLICE, gather_slices
+from presstrace.operators.downsample import downsample
+from presstrace.operators.ordered import SLICE
+from presstrace.operators.quality import accepted_readings
 from presstrace.operators.reshape import unsquash_robots
+from presstrace.operators.travel import run_statistics
 from presstrace.schema import RUN, TRACK
 from presstrace.sinks import parquet
-from presstrace.sinks.dataset import LOAD_NO
+from presstrace.sinks.dataset import LOAD_NO, Dataset
 from presstrace.sinks.merge_table import MergeTable, by_run
-from presstrace.sinks.outputs import STATISTICS, Outputs
+from presstrace.sinks.outputs import STATISTICS, Outputs, in_file_pieces
 
 
-def deduplicate_statistics(outputs: Outputs, target_path: str) -> DataFrame:
-    """Write and return one stored row per run and robot, with the number of ``copies`` it stands for.
+def unique_statistics(outputs: Outputs) -> DataFrame:
+    """One stored statistics row per run and robot, with the number of ``copies`` it stands for.
 
     The row that saw most of the run wins: the latest stop, then the earliest start, then the greatest distance.
     """
-    return parquet.write_new(_best_statistics(outputs), target_path)
+    values = [name for name in STATISTICS.names if name not in TRACK]
+    extent = F.struct("stop_time", (-F.unix_micros("start_time")).alias("earliness"), "total_distance")
+    best = F.max_by(F.struct(*values), extent)
+    unique = outputs.statistics.read().groupBy(*TRACK).agg(best.alias("best"), F.count("*").alias("copies"))
+    return unique.select(*TRACK, "best.*", "copies")
+
+
+def export_statistics(outputs: Outputs, path: str) -> DataFrame:
+    """Write the :func:`unique_statistics` as one plain table, ready to be joined or loaded into a database."""
+    return parquet.write_new(unique_statistics(outputs), path)
+
+
+def deduplicate_statistics(source: Outputs, target: Outputs, load: str = "deduplicated") -> None:
+    """Store the :func:`unique_statistics` by run, so that the target can take the source's place for later loads."""
+    _require_apart(source.statistics, target.statistics)
+    target.store_statistics(unique_statistics(source), load)
 
 
 def deduplicate_derived(source: Outputs, target: Outputs, load: str = "deduplicated") -> DataFrame:
@@ -28,13 +48,12 @@ def deduplicate_derived(source: Outputs, target: Outputs, load: str = "deduplica
     The source is only read, so a clean-up that stops midway loses nothing and can be started again. Columns that
     only some loads have are kept, and cleaning a cleaned dataset changes no value.
     """
-    if source.derived.path == target.derived.path:
-        raise ValueError("the cleaned dataset needs a path of its own")
+    _require_apart(source.derived, target.derived)
     stored = source.derived.read(merge_schema=True, with_load_no=True).drop("bin_date")
     values = [name for name in stored.columns if name not in (*RUN, "time", "copies", LOAD_NO)]
     copies = F.coalesce("copies", F.lit(1)) if "copies" in stored.columns else F.lit(1)
     unique = (
-        gather_slices(stored, RUN, target.config.file_span)
+        in_file_pieces(stored, target.config)
         .groupBy(*RUN, SLICE, "time")
         .agg(F.max(F.struct(LOAD_NO, *map(named, values))).alias("latest"), F.sum(copies).alias("copies"))
         .select(*RUN, "time", "latest.*", "copies")
@@ -50,15 +69,19 @@ def statistics_table(spark: SparkSession, path: str, buckets: int = 16) -> Merge
     return MergeTable(spark, path, schema, TRACK, by_run(buckets))
 
 
-def upsert_statistics(table: MergeTable, statistics: DataFrame, load: str) -> DataFrame:
-    """Merge one load into a :func:`statistics_table`; return all rows, as ``inserted``, ``updated`` or ``kept`` by it."""
+def upsert_statistics(table: MergeTable, raw: DataFrame, load: str, config: Config = DEFAULTS) -> DataFrame:
+    """Merge the statistics of raw readings into a :func:`statistics_table`, unless this load is in it already.
+
+    Returns the whole table, each row with its ``outcome``: ``inserted``, ``updated`` or ``kept`` by this load.
+    """
 
     def combine(stored: DataFrame, updates: DataFrame) -> DataFrame:
         known = stored.select(*TRACK, F.lit("updated").alias("outcome"))
-        changed = updates.join(known, list(TRACK), "left").fillna({"outcome": "inserted"}).withColumn("load", F.lit(load))
-        return stored.join(updates, list(TRACK), "left_anti").unionByName(changed)
+        changed = updates.join(known, list(TRACK), "left").fillna({"outcome": "inserted"})
+        return stored.join(updates, list(TRACK), "left_anti").unionByName(changed.withColumn("load", F.lit(load)))
 
-    table.merge(statistics, combine, load)
+    bins = downsample(accepted_readings(raw, config), config.bin_width, config.fields)
+    table.merge(run_statistics(bins, config.distance), combine, load)
     outcome = F.when(F.col("load") == load, F.col("outcome")).otherwise("kept")
     return table.read().withColumn("outcome", outcome).drop("load")
 
@@ -73,7 +96,7 @@ def reconcile(outputs: Outputs) -> DataFrame:
     extents = present.groupBy(*TRACK).agg(
         F.count("*").alias("bins"), F.min("time").alias("derived_start"), F.max("time").alias("derived_stop")
     )
-    claims = _best_statistics(outputs).select(
+    claims = unique_statistics(outputs).select(
         *TRACK, F.col("start_time").alias("stored_start"), F.col("stop_time").alias("stored_stop")
     )
     agrees = (F.col("stored_start") == F.col("derived_start")) & (F.col("stored_stop") == F.col("derived_stop"))
@@ -81,9 +104,6 @@ def reconcile(outputs: Outputs) -> DataFrame:
     return extents.join(claims, list(TRACK), "left").withColumn("status", status)
 
 
-def _best_statistics(outputs: Outputs) -> DataFrame:
-    values = [name for name in STATISTICS.names if name not in TRACK]
-    extent = F.struct("stop_time", (-F.unix_micros("start_time")).alias("earliness"), "total_distance")
-    best = F.max_by(F.struct(*values), extent)
-    unique = outputs.statistics.read().groupBy(*TRACK).agg(best.alias("best"), F.count("*").alias("copies"))
-    return unique.select(*TRACK, "best.*", "copies")
+def _require_apart(source: Dataset, target: Dataset) -> None:
+    if SharedPath(source.spark, source.path).uri() == SharedPath(target.spark, target.path).uri():
+        raise SettingsError("the cleaned dataset needs a path of its own")

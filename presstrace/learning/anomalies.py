@@ -52,5 +52,6 @@ def _fit(samples: DataFrame, variables: Sequence[str], min_rows: int) -> DataFra
         rest = total([F.col(f"cov_{i}_{j}"), *(-F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}") for k in range(j))])
         fits = fits.withColumn(f"l_{i}_{j}", F.sqrt(rest) if i == j else F.try_divide(rest, f"l_{j}_{j}"))
     determinant = math.prod(F.try_divide(F.pow(f"l_{i}_{i}", 2), f"cov_{i}_{i}") for i in places)
-    usable = (F.col("rows") >= min_rows) & (F.col("constants") == 0) & (F.nanvl(determinant, F.lit(0.0)) >= _MIN_DETERMINANT)
+    invertible = (F.col("constants") == 0) & (F.nanvl(determinant, F.lit(0.0)) >= _MIN_DETERMINANT)
+    usable = (F.col("rows") >= min_rows) & invertible
     return fits.where(usable).select(*_GROUP, *(f"mean_{i}" for i in places), *(f"l_{i}_{j}" for i, j in lower_half))

@@ -1,5 +1,7 @@
 """Predicting from a run's own readings whether its workpiece will fail inspection."""
 
+import logging
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -12,14 +14,36 @@ from presstrace.learning.holdout import TEST, TRAIN, split
 from presstrace.operators import ordered
 from presstrace.operators.reshape import squash_robots
 from presstrace.schema import FIELDS, FORCE, POSITION, RUN
+from presstrace.sinks import parquet
 from presstrace.workspace import checkpoint
 
+log = logging.getLogger(__name__)
+
 FEATURES = ("chatter", "tool_gap", "force_level", "duration")
 
 # Added to the force, in N, before a change is taken relative to it, so that noise around zero is no chatter.
 _FORCE_FLOOR = 20.0
 
 
+def train(bins: DataFrame, verdicts: DataFrame, folder: str) -> DataFrame:
+    """Fit the model, and store it in a new ``folder`` as ``model``, beside its :func:`held_out_quality`.
+
+    Returns every run with its ``split``, its verdict ``failed`` and its ``fail_probability``.
+    """
+    runs = labelled_runs(bins, verdicts)
+    model = fit_failure_model(runs)
+    model.save(f"{folder}/model")
+    scored = score_runs(model, runs)
+    quality = parquet.write_new(held_out_quality(scored), f"{folder}/quality").first()
+    log.info("stored the failure model in %s; on the test runs: %s", folder, quality.asDict())
+    return scored.select(*RUN, "split", "failed", "fail_probability")
+
+
+def predict(bins: DataFrame, folder: str) -> DataFrame:
+    """The ``fail_probability`` of each run, by the model that :func:`train` stored in ``folder``."""
+    return score_runs(PipelineModel.load(f"{folder}/model"), run_features(bins)).select(*RUN, "fail_probability")
+
+
 def run_features(bins: DataFrame, robots: tuple[int, int] = (1, 2)) -> DataFrame:
     """Per run: its :data:`FEATURES`, null where it lacks the sensors. Logarithms and clipping blunt single spikes.
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presstrace.functions.instants import micros, micros_between
-from presstrace.functions.numeric import finite, norm
+from presstrace.functions.numeric import finite, is_finite, norm
 from presstrace.operators import ordered
 from presstrace.operators.ordered import HOME
 from presstrace.schema import FORCE, POSITION, TRACK
@@ -62,19 +62,25 @@ def _signals(bins: DataFrame) -> DataFrame:
         is_near = F.abs(F.col("instant") - F.lag("instant", back).over(inside)) <= micros(_PAUSE)
         return F.when(is_near, F.lag(name, back).over(inside))
 
-    def median(name: str) -> Column:
+    def sorted_neighbourhood(name: str) -> Column:
         return F.sort_array(F.array_compact(F.array(name, *(nearby(name, back) for back in (-2, -1, 1, 2)))))
 
-    seconds = micros_between("previous.time", "time") / 1e6
-    rate = {a: F.when(seconds <= _PAUSE.total_seconds(), (F.col(a) - F.col(f"previous.{a}")) / seconds) for a in POSITION}
-    raw = {"force": norm(*FORCE), "depth": -F.col("z"), "speed": norm(rate["x"], rate["y"]), "climb": rate["z"]}
+    def middle(name: str) -> Column:
+        return F.get(name, ((F.size(name) - 1) / 2).cast("int"))
+
+    def rate(axis: str) -> Column:
+        seconds = micros_between("previous.time", "time") / 1e6
+        return F.when(seconds <= _PAUSE.total_seconds(), (F.col(axis) - F.col(f"previous.{axis}")) / seconds)
+
+    raw = {"force": norm(*FORCE), "depth": -F.col("z"), "speed": norm(rate("x"), rate("y")), "climb": rate("z")}
     filtered = (
         ordered.overlapping_slices(bins, 2 * _PAUSE, _PAUSE)
-        .withColumns({"instant": F.unix_micros("time"), "point": F.when(finite(norm(*POSITION)).isNotNull(), F.struct("time", *POSITION))})
+        .withColumn("instant", F.unix_micros("time"))
+        .withColumn("point", F.when(is_finite(*POSITION), F.struct("time", *POSITION)))
         .withColumn("previous", ordered.nearest_before("point", inside))
         .withColumns({name: finite(value) for name, value in raw.items()})
-        .withColumns({name: median(name) for name in raw})
-        .withColumns({name: F.get(name, ((F.size(name) - 1) / 2).cast("int")) for name in raw})
+        .withColumns({name: sorted_neighbourhood(name) for name in raw})
+        .withColumns({name: middle(name) for name in raw})
     )
     recent_force = F.max("force").over(inside.rangeBetween(-micros(_PAUSE) // 4, 0))
     return filtered.withColumn("recent_force", recent_force).where(HOME).select(*TRACK, "time", *raw, "recent_force")

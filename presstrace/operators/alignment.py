@@ -16,13 +16,18 @@ from presstrace.operators.points import per_field, values_by_instant
 from presstrace.schema import CHANNEL, FORCE, POSITION, TRACK
 
 
-def fill_gaps(bins: DataFrame, longest: timedelta = timedelta(milliseconds=100), config: Config = DEFAULTS) -> DataFrame:
+def fill_gaps(
+    bins: DataFrame, longest: timedelta = timedelta(milliseconds=100), config: Config = DEFAULTS
+) -> DataFrame:
     """Per channel: its bins with a finite value, and the empty bins between two of them at most ``longest`` apart.
 
     A filled bin gets the earlier value as ``held`` and the straight line between the two as ``interpolated``.
     """
     width, inside = micros(config.bin_width), ordered.within_slice(TRACK)
-    known = {f"known_{f}": F.when(is_finite(named(f)), F.struct("time", named(f).alias("value"))) for f in config.fields}
+    known = {
+        f"known_{field}": F.when(is_finite(named(field)), F.struct("time", named(field).alias("value")))
+        for field in config.fields
+    }
     linked = (
         ordered.overlapping_slices(bins, longest)
         .withColumns(known)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from presstrace.config import DEFAULTS
-from presstrace.functions.instants import bin_number, bin_start, floor_div, micros, micros_between
+from presstrace.functions.instants import bin_start, floor_div, micros, micros_between
 from presstrace.functions.numeric import total
 from presstrace.functions.text import named
 from presstrace.operators import ordered
@@ -28,8 +28,8 @@ def reading_gaps(readings: DataFrame, fields: Sequence[str] = FIELDS) -> DataFra
     """Per channel and distinct time: its number of ``readings``, and ``gap_us`` since the time before, if any."""
     points = only_fields(readings, fields).groupBy(*CHANNEL, "time").agg(F.count("*").alias("readings"))
     sampled = ordered.gather_slices(points, CHANNEL).withColumn("point", F.struct("time", "readings"))
-    gap = micros_between("point_before.time", "time")
-    return ordered.with_neighbours(sampled, CHANNEL, ["point"]).select(*CHANNEL, "time", "readings", gap.alias("gap_us"))
+    linked = ordered.with_neighbours(sampled, CHANNEL, ["point"])
+    return linked.select(*CHANNEL, "time", "readings", micros_between("point_before.time", "time").alias("gap_us"))
 
 
 def channel_cadence(readings: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
@@ -70,34 +70,41 @@ def width_tradeoff(
 ) -> DataFrame:
     """Per candidate width: how many bins it gives, how complete they are and how many readings it discards.
 
-    The readings are first reduced to the cells that no candidate's boundary cuts, and only these are repeated per
-    width.
+    All widths are judged in one sorted pass. A bin is counted at its last instant, and it has the fields whose
+    latest reading by then lies inside it.
     """
-    numbers = {f"bin_{width}": bin_number("time", timedelta(milliseconds=width)) for width in widths_ms}
-    flags = [f"has_{place}" for place in range(len(fields))]
-    cells = (
-        only_fields(readings, fields)
-        .withColumns(numbers)
-        .groupBy(*TRACK, *numbers)
-        .agg(F.count("*").alias("readings"), *(F.bool_or(F.col("field") == f).alias(n) for f, n in zip(fields, flags)))
-    )
-    candidates = (F.struct(F.lit(w).alias("width_ms"), F.col(f"bin_{w}").alias("bin")) for w in widths_ms)
-    bins = (
-        cells.select(*TRACK, "readings", *flags, F.inline(F.array(*candidates)))
-        .groupBy("width_ms", *TRACK, "bin")
-        .agg(F.sum("readings").alias("readings"), total(F.bool_or(flag).cast("int") for flag in flags).alias("present"))
+    widest, inside = timedelta(milliseconds=max(widths_ms)), ordered.within_slice(TRACK)
+    last_seen = {
+        f"seen_{field}": F.max(F.when(named(f"n_{field}") > 0, F.col("time"))).over(ordered.so_far(inside))
+        for field in fields
+    }
+    width = F.col("width_ms").cast("bigint") * 1000
+    start = bin_start("time", width)
+    bin_goes_on = micros_between(start, "next_time") < width
+    fields_in_bin = total(F.when(named(seen) >= start, 1).otherwise(0) for seen in last_seen)
+    each_width = F.explode(F.lit(list(widths_ms)))
+    instants = (
+        ordered.overlapping_slices(counts_by_instant(readings, fields), widest, widest)
+        .withColumns(last_seen | {"next_time": F.lead("time").over(inside)})
+        .where(ordered.HOME)
+        .withColumn("width_ms", each_width)
+        .select(
+            "width_ms",
+            total(named(f"n_{field}") for field in fields).alias("readings"),
+            F.when(bin_goes_on, None).otherwise(fields_in_bin).alias("present"),
+        )
     )
     # A row without measures for each width makes it appear even when there are no readings.
-    listed = readings.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(widths_ms))).alias("width_ms"))
+    listed = readings.sparkSession.range(0, 1, 1, 1).select(each_width.alias("width_ms"))
     present = F.col("present")
     return (
-        bins.unionByName(listed, allowMissingColumns=True)
+        instants.unionByName(listed, allowMissingColumns=True)
         .groupBy("width_ms")
         .agg(
             F.count(present).alias("bins"),
             F.count_if(present == len(fields)).alias("complete_bins"),
             F.avg(len(fields) - present).alias("avg_null_field"),
-            F.coalesce(F.sum(F.col("readings") - present), F.lit(0)).alias("discarded"),
+            F.coalesce(F.sum("readings") - F.sum(present), F.lit(0)).alias("discarded"),
         )
     )
 
@@ -130,8 +137,8 @@ def _gap_histogram(instants: DataFrame, fields: Sequence[str]) -> DataFrame:
     """
     inside = ordered.within_slice(TRACK)
     instant = F.unix_micros("time")
-    marked = ordered.time_slices(instants).withColumns({f"at_{f}": F.when(named(f"n_{f}") > 0, instant) for f in fields})
-    linked = marked.withColumns(
+    marked = instants.withColumns({f"at_{field}": F.when(named(f"n_{field}") > 0, instant) for field in fields})
+    linked = ordered.time_slices(marked).withColumns(
         {f"before_{f}": ordered.nearest_before(f"at_{f}", inside) for f in fields}
         | {f"after_{f}": ordered.nearest_after(f"at_{f}", inside) for f in fields}
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from presstrace.functions.text import clean_text
-from presstrace.operators.joins import fits_broadcast
+from presstrace.operators.joins import Lookup
 from presstrace.operators.ordered import range_slices, with_neighbours
 
 _SENSOR = ("robot_id", "field")
@@ -20,14 +20,15 @@ def calibrate(readings: DataFrame, calibrations: DataFrame) -> DataFrame:
     The entry in force is that of the same robot and field with the latest ``valid_from`` not after the reading;
     ties go to the greatest id. Without an entry, a gain or a bias, that part of the correction is left out.
     """
-    history = (
+    entries = (
         calibrations.withColumn("field", clean_text(F.col("field")))
         .groupBy(*_SENSOR, "valid_from")
         .agg(F.max(F.struct(*_ENTRY)).alias("entry"))
     )
-    is_short = history.groupBy(*_SENSOR).count().where(F.col("count") > _SHORT_HISTORY).isEmpty()
-    look_up = _join_periods if is_short and fits_broadcast(history) else _merge_by_time
-    matched = look_up(readings.select("time", "run_uuid", *_SENSOR, "value"), history)
+    history = Lookup(entries, [*_SENSOR, "valid_from"])
+    long_histories = history.table.groupBy(*_SENSOR).count().where(F.col("count") > _SHORT_HISTORY)
+    look_up = _join_periods if history.is_small and long_histories.isEmpty() else _merge_by_time
+    matched = look_up(readings.select("time", "run_uuid", *_SENSOR, "value"), history.table)
     corrected = F.col("value") * F.coalesce("entry.gain", F.lit(1.0)) + F.coalesce("entry.bias", F.lit(0.0))
     return matched.select("time", "run_uuid", *_SENSOR, "value", "entry.calibration_id", corrected.alias("calibrated"))
 
@@ -46,7 +47,8 @@ def _join_periods(readings: DataFrame, history: DataFrame) -> DataFrame:
 
 def _merge_by_time(readings: DataFrame, history: DataFrame) -> DataFrame:
     """For a history of any size: sort its entries among the readings, and let each reading take the last one."""
-    changes = history.select(*_SENSOR, F.col("valid_from").alias("time"), F.struct("valid_from", "entry").alias("change"))
+    change = F.struct("valid_from", "entry").alias("change")
+    changes = history.select(*_SENSOR, F.col("valid_from").alias("time"), change)
     # Entries have no spread and so sort ahead of the readings at their time; the spread splits a crowded instant.
     spread = readings.withColumn("spread", F.xxhash64("run_uuid", "value"))
     order = ["time", "spread"]

@@ -17,12 +17,6 @@ _SALTS = 4096
 Spread = Sequence[Column | str] | None
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure the rows, text and arrays included, and compare their size with :data:`BROADCAST_LIMIT`."""
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return size <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_LIMIT)))
-
-
 class Lookup:
     """A table with one row per key, computed and measured once, to be joined to any number of large ones.
 
@@ -33,14 +27,17 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.table = checkpoint(table)
         self._keys = list(keys)
-        self._is_small = fits_broadcast(self.table)
+        # As JSON, text and arrays count with their real length, of which Spark's own estimate knows nothing.
+        size = self.table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+        self.is_empty = size == 0
+        self.is_small = size <= int(table.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_LIMIT)))
 
     def attach(self, rows: DataFrame, how: str = "inner", spread: Spread = None) -> DataFrame:
         """Join ``rows`` to the table in an inner, left, semi or anti join.
 
         The salt is a hash of ``spread``, by default of each row's run and minute.
         """
-        if self._is_small:
+        if self.is_small:
             return rows.join(F.broadcast(self.table), self._keys, how)
         spread = spread or ("run_uuid", bin_number("time", SLICE_WIDTH))
         salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(_SALTS)))

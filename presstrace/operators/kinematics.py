@@ -88,7 +88,9 @@ def _sample(fields: Sequence[str], suffix: str = "") -> Column:
     return F.when(any_known(values.values()), F.struct("time", *(value.alias(name) for name, value in values.items())))
 
 
-def _features(fields: Sequence[str], neighbours: Mapping[str, str], acceleration: Formula, suffix: str = "") -> list[Column]:
+def _features(
+    fields: Sequence[str], neighbours: Mapping[str, str], acceleration: Formula, suffix: str = ""
+) -> list[Column]:
     """The feature columns of one robot; ``neighbours`` names the sample column that serves each axis."""
     values = {field: named(field + suffix) for field in fields}
     clocks = {sample: _clock(sample, own_row_only=bool(suffix)) for sample in set(neighbours.values())}

@@ -93,7 +93,9 @@ def overlapping_slices(
     return rows.withColumn(SLICE, F.explode(reached)).withColumn(HOME, F.col(SLICE) == floor_div(instant, size))
 
 
-def with_neighbours(sliced: DataFrame, keys: Sequence[str], samples: Sequence[str], order: Order = BY_TIME) -> DataFrame:
+def with_neighbours(
+    sliced: DataFrame, keys: Sequence[str], samples: Sequence[str], order: Order = BY_TIME
+) -> DataFrame:
     """Add ``NAME_before`` and ``NAME_after`` for each sample column: its nearest non-null values in the series.
 
     A sample is a struct that begins with the order columns. The rows are read twice, for the window and for the
@@ -182,12 +184,19 @@ def stretches(
     merged = [
         F.min("start_time").alias("start_time"),
         F.sum("points").alias("points"),
-        *(F.max(name).alias(name) for name in ("stop_time", label, *maxima)),
+        *(F.max(name).alias(name) for name in ("stop_time", "_at_end", label, *maxima)),
     ]
     inside = within_slice(keys, by_start)
+    at_end, goes_on = F.col("_at_end"), F.col("_goes_on")
+    flags = {
+        "_at_end": F.lag("time").over(inside).isNull() | F.lead("time").over(inside).isNull(),
+        "_goes_on": adjoins(inside),
+        "_recurs": F.lead(label).over(inside) == F.col(label),
+    }
     points = sliced.withColumns({"start_time": F.col("time"), "stop_time": F.col("time"), "points": F.lit(1)})
-    pieces = points.withColumn("_at_end", F.lag("time").over(inside).isNull() | F.lead("time").over(inside).isNull())
-    local = join_pieces(pieces, [*keys, SLICE], by_start, adjoins, [*merged, F.max("_at_end").alias("_at_end")])
-    candidates = local.where(keep | F.col("_at_end")).withColumn("_inner", F.when(~F.col("_at_end"), F.col(SLICE)))
+    # Most points are a stretch of their own, and these can be judged before any grouping.
+    relevant = points.withColumns(flags).where(keep | at_end | goes_on | F.col("_recurs"))
+    local = join_pieces(relevant, [*keys, SLICE], by_start, lambda _: goes_on, merged)
+    candidates = local.where(keep | at_end).withColumn("_inner", F.when(~at_end, F.col(SLICE)))
     whole = join_pieces(candidates, [*keys, "_inner"], by_start, crosses, merged)
     return whole.where(keep).select(*keys, "start_time", "stop_time", "points", label, *maxima)

@@ -33,8 +33,9 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 def value_frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per listed column and distinct value, null included: the value as text and how often it occurs. One pass."""
-    cells = (F.struct(F.lit(name).alias("column_name"), named(name).cast("string").alias("value_text")) for name in columns)
-    return rows.select(F.inline(F.array(*cells))).groupBy("column_name", "value_text").agg(F.count("*").alias("row_count"))
+    cells = rows.select(*(named(name).cast("string").alias(name) for name in columns))
+    listed = cells.unpivot([], None, "column_name", "value_text")
+    return listed.groupBy("column_name", "value_text").agg(F.count("*").alias("row_count"))
 
 
 def group_counts(rows: DataFrame, keys: Sequence[str] = CHANNEL) -> DataFrame:

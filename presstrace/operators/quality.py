@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from presstrace.config import DEFAULTS, Config
 from presstrace.functions.text import named
-from presstrace.operators.cleaning import DROP_REASONS, drop_reason, normalise
+from presstrace.operators.cleaning import DROP_REASONS, drop_reason, normalise, valid_readings
 from presstrace.schema import require_schema
 from presstrace.sources.readings import typed
 
@@ -20,6 +20,15 @@ KEPT = "kept"
 AlertHook = Callable[[str, int], None]
 
 
+def accepted_readings(raw: DataFrame, config: Config = DEFAULTS) -> DataFrame:
+    """Type, check and clean raw readings, for callers that have no use for the dropped ones.
+
+    Raises:
+        SchemaError: A required column is missing or of the wrong type.
+    """
+    return valid_readings(require_schema(typed(raw, config.renames)), config.robots)
+
+
 def triage(
     raw: DataFrame, config: Config = DEFAULTS, evidence: Sequence[str] | None = None, problem: str | None = None
 ) -> DataFrame:

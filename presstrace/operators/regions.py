@@ -39,7 +39,8 @@ def label_regions(cells: DataFrame, keys: Sequence[str], tile_size: int = 256) -
         .applyInPandas(label_tile, schema)
         .withColumn("node", F.struct(*keys, "region_x", "region_y"))
     )
-    at_home = seen.where((F.col("tile_cell_x") == tile(F.col("cell_x"))) & (F.col("tile_cell_y") == tile(F.col("cell_y"))))
+    own_column, own_row = (F.col(f"tile_{name}") == tile(F.col(name)) for name in _CELL)
+    at_home = seen.where(own_column & own_row)
     links = (
         seen.groupBy(*keys, *_CELL)
         .agg(F.min("node").alias("low"), F.collect_set("node").alias("labels"))

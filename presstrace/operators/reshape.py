@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presstrace.functions.numeric import any_known
@@ -16,8 +16,11 @@ def squash_robots(
 
     Each robot may have one row per key.
     """
-    robot_id = F.col("robot_id")
-    cells = (F.max(F.when(robot_id == robot, named(name))).alias(f"{name}_{robot}") for robot in robots for name in columns)
+    cells = [
+        F.max(F.when(F.col("robot_id") == robot, named(name))).alias(f"{name}_{robot}")
+        for robot in robots
+        for name in columns
+    ]
     return rows.groupBy(*keys).agg(*cells)
 
 
@@ -25,8 +28,9 @@ def unsquash_robots(
     wide: DataFrame, columns: Sequence[str], robots: Sequence[int], keys: Sequence[str] = ("run_uuid", "time")
 ) -> DataFrame:
     """Undo :func:`squash_robots`: one row per key and robot that has any value there."""
-    per_robot = (
-        F.struct(F.lit(robot).cast("bigint").alias("robot_id"), *(named(f"{name}_{robot}").alias(name) for name in columns))
-        for robot in robots
-    )
-    return wide.select(*keys, F.inline(F.array(*per_robot))).where(any_known(map(named, columns)))
+
+    def row_of(robot: int) -> Column:
+        values = (named(f"{name}_{robot}").alias(name) for name in columns)
+        return F.struct(F.lit(robot).cast("bigint").alias("robot_id"), *values)
+
+    return wide.select(*keys, F.inline(F.array(*map(row_of, robots)))).where(any_known(map(named, columns)))

@@ -8,7 +8,7 @@ from presstrace.operators.cleaning import DROP_REASONS, clean
 from presstrace.operators.quality import dropped_rows, triage
 from presstrace.plans import statements as sql
 from presstrace.plans.tables import table
-from presstrace.schema import column_verdicts
+from presstrace.schema import schema_report
 from presstrace.sources.readings import typed
 from presstrace.workspace import new_folder
 
@@ -34,10 +34,8 @@ CLEAN_READINGS_SQL = f"SELECT {_READING} FROM {sql.VALID}"
 def schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each required column fares in the raw and legacy sources, after typing and after cleaning."""
     raw = table(spark, data_dir)
-    stages = {"raw": raw, "legacy": table(spark, data_dir, "legacy_readings"), "typed": typed(raw), "clean": clean(typed(raw))}
-    findings = [[source, *verdict] for source, rows in stages.items() for verdict in column_verdicts(rows.schema).items()]
-    listed = spark.range(0, 1, 1, 1).select(F.explode(F.lit(findings)).alias("finding"))
-    return listed.select(*(F.col("finding")[i].alias(name) for i, name in enumerate(["source", "column_name", "verdict"])))
+    legacy = table(spark, data_dir, "legacy_readings")
+    return schema_report(spark, {"raw": raw, "legacy": legacy, "typed": typed(raw), "clean": clean(typed(raw))})
 
 
 def dropped_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +83,7 @@ def ingest_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_csv(table(spark, data_dir, "csv_exports"), new_folder(spark, "exports")).readings
 
 
+_INTEGER_CELL = "CASE WHEN @ SIMILAR TO ' *[+-]?[0-9]+ *' THEN try_cast(@ AS BIGINT) END AS @"
 INGEST_CSV_EXPORTS_SQL = rf"""
 WITH lines AS (
     SELECT file_id, unnest(texts) AS line, generate_subscripts(texts, 1) AS line_no
@@ -96,7 +95,8 @@ WITH lines AS (
     ] AS cells FROM lines
 ), headers AS (
     SELECT file_id, [
-        regexp_replace(lower(replace(regexp_replace(cell, '^\s+|\s+$', '', 'g'), ' ', '_')), '^sensortype$', 'sensor_type')
+        cell.regexp_replace('^\s+|\s+$', '', 'g').replace(' ', '_').lower()
+            .regexp_replace('^sensortype$', 'sensor_type')
         FOR cell IN cells
     ] AS header FROM records WHERE line_no = 1
 ), texts AS (
@@ -105,7 +105,7 @@ WITH lines AS (
     WHERE line_no > 1 AND len(cells) = len(header) AND list_unique(header) = len(header)
 ), raw AS (
     SELECT file_id, time, field, sensor_type AS sensorType, try_cast(value AS DOUBLE) AS value,
-        {sql.each("CASE WHEN @ SIMILAR TO ' *[+-]?[0-9]+ *' THEN try_cast(@ AS BIGINT) END AS @", ["run_uuid", "robot_id"])}
+        {sql.each(_INTEGER_CELL, ["run_uuid", "robot_id"])}
     FROM texts
 )
 SELECT file_id, {_READING} FROM {sql.valid_from(sql.typed_from("raw"))}

@@ -9,13 +9,9 @@ from presstrace.config import DEFAULTS
 from presstrace.jobs import maintenance
 from presstrace.jobs.batch import run_batch, runs_to_reprocess
 from presstrace.jobs.deliveries import load_deliveries
-from presstrace.operators.cleaning import valid_readings
-from presstrace.operators.downsample import downsample
-from presstrace.operators.travel import run_statistics
 from presstrace.plans import statements as sql
 from presstrace.plans.tables import new_outputs, table
 from presstrace.schema import RUN
-from presstrace.sources.readings import typed
 from presstrace.workspace import new_folder
 
 
@@ -73,7 +69,7 @@ LEFT JOIN (
 
 
 def etl_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a load between its two writes and start it twice more; return the statistics with each run's feature rows."""
+    """Stop a load between its two writes and start it twice more; return the statistics and feature row counts."""
     raw, outputs = table(spark, data_dir), new_outputs(spark)
     run_batch(raw, outputs.config, load="initial", only=["derived"])
     run_batch(raw, outputs.config, load="initial")
@@ -117,7 +113,7 @@ def statistics_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = new_outputs(spark)
     for raw in _initial_and_rerun(spark, data_dir):
         run_batch(raw, outputs.config, only=["statistics"])
-    return maintenance.deduplicate_statistics(outputs, new_folder(spark, "statistics")).drop("total_runtime")
+    return maintenance.export_statistics(outputs, new_folder(spark, "statistics")).drop("total_runtime")
 
 
 STATISTICS_DEDUP_SQL = f"""
@@ -146,7 +142,7 @@ QUALIFY load_no = max(load_no) OVER (PARTITION BY run_uuid, time)
 def statistics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge two loads into a statistics table keyed by run and robot, and tell what the second did to each row."""
     keyed = maintenance.statistics_table(spark, new_folder(spark, "statistics"))
-    initial, rerun = (run_statistics(downsample(valid_readings(typed(raw)))) for raw in _initial_and_rerun(spark, data_dir))
+    initial, rerun = _initial_and_rerun(spark, data_dir)
     maintenance.upsert_statistics(keyed, initial, "initial")
     return maintenance.upsert_statistics(keyed, rerun, "rerun").drop("total_runtime")
 

@@ -40,18 +40,14 @@ def motion_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bin_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each bin's force and speed are for its design and robot."""
-    return anomaly_scores(motion_features(bins(spark, data_dir)), run_designs(table(spark, data_dir, "production_runs")))
+    designs = run_designs(table(spark, data_dir, "production_runs"))
+    return anomaly_scores(motion_features(bins(spark, data_dir)), designs)
 
 
 def inspection_failure_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's probability of failing inspection. The model is stored, and its held-out quality is logged."""
-    runs = inspection.labelled_runs(bins(spark, data_dir), run_verdicts(table(spark, data_dir, "run_inspections")))
-    model = inspection.fit_failure_model(runs)
-    path = new_folder(spark, "failure-model")
-    model.save(path)
-    scored = inspection.score_runs(model, runs)
-    log.info("stored the failure model in %s; held out: %s", path, inspection.held_out_quality(scored).first().asDict())
-    return scored.select("run_uuid", "split", "failed", "fail_probability")
+    """Each run's probability of failing inspection. The model is stored with its quality on the test runs."""
+    verdicts = run_verdicts(table(spark, data_dir, "run_inspections"))
+    return inspection.train(bins(spark, data_dir), verdicts, new_folder(spark, "failure-model"))
 
 
 def missing_force_imputation(spark: SparkSession, data_dir: str) -> DataFrame:

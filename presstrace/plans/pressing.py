@@ -168,4 +168,5 @@ GROUP BY ALL
 
 def run_warping_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each run's force curve is from that of the first run of its design, whatever their pace."""
-    return designs.distance_to_first_run(forces(spark, data_dir), run_designs(table(spark, data_dir, "production_runs")))
+    codes = run_designs(table(spark, data_dir, "production_runs"))
+    return designs.distance_to_first_run(forces(spark, data_dir), codes)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from presstrace.analytics import sensor_health
+from presstrace.analytics import baselines, sensor_health
 from presstrace.plans import statements as sql
 from presstrace.plans.tables import readings
 
@@ -37,7 +37,8 @@ def stuck_sensor_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 STUCK_SENSOR_SPANS_SQL = f"""
 SELECT run_uuid, robot_id, field, min(time) AS start_time, max(time) AS stop_time, count(*) AS points, value
 FROM (
-    SELECT *, row_number() OVER w - row_number() OVER (PARTITION BY run_uuid, robot_id, field, value ORDER BY time) AS span
+    SELECT *,
+        row_number() OVER w - row_number() OVER (PARTITION BY run_uuid, robot_id, field, value ORDER BY time) AS span
     FROM {_POINTS} {sql.ALONG_CHANNEL}
 )
 GROUP BY run_uuid, robot_id, field, value, span HAVING points >= 10
@@ -61,7 +62,7 @@ WHERE len(around) = 11 AND local_mad > 0 AND abs(value - local_median) > 10 * lo
 
 def sigma_clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each force channel's level and spread once values beyond three deviations are removed, up to ten times over."""
-    return sensor_health.clipped_baselines(readings(spark, data_dir))
+    return baselines.clipped_baselines(readings(spark, data_dir))
 
 
 SIGMA_CLIPPED_BASELINE_SQL = f"""

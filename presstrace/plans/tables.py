@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from presstrace.analytics.force import force_norms
 from presstrace.config import DEFAULTS, Config
-from presstrace.operators.cleaning import valid_readings
 from presstrace.operators.downsample import downsample
-from presstrace.schema import FIELDS, FORCE, require_schema
+from presstrace.operators.quality import accepted_readings
+from presstrace.schema import FIELDS, FORCE
 from presstrace.session import tune_scans
 from presstrace.sinks.outputs import Outputs
-from presstrace.sources.readings import typed
 from presstrace.workspace import new_folder
 
 
@@ -27,7 +26,7 @@ def table(spark: SparkSession, data_dir: str, name: str = "sensor_readings") ->
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid sensor readings."""
-    return valid_readings(require_schema(typed(table(spark, data_dir))))
+    return accepted_readings(table(spark, data_dir))
 
 
 def bins(spark: SparkSession, data_dir: str, fields: Sequence[str] = FIELDS) -> DataFrame:

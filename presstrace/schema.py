@@ -1,6 +1,9 @@
 """The declared shape of a reading, and checks of a DataFrame against a declared shape."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType, TimestampType
 
 # What a robot measures: tool position in mm and force in N.
@@ -58,6 +61,16 @@ def column_verdicts(actual: StructType, required: StructType = READING, check_nu
     return verdicts
 
 
+def schema_report(spark: SparkSession, sources: Mapping[str, DataFrame], required: StructType = READING) -> DataFrame:
+    """The :func:`column_verdicts` of several named sources, as one row per ``source`` and ``column_name``."""
+    findings = [
+        F.struct(F.lit(source).alias("source"), F.lit(name).alias("column_name"), F.lit(verdict).alias("verdict"))
+        for source, rows in sources.items()
+        for name, verdict in column_verdicts(rows.schema, required).items()
+    ]
+    return spark.tvf.inline(F.array(*findings))
+
+
 def require_schema(rows: DataFrame, required: StructType = READING, check_nullable: bool = False) -> DataFrame:
     """Return ``rows`` unchanged, or raise one :class:`SchemaError` that names every offending column."""
     offenders: dict[str, list[str]] = {}

@@ -34,7 +34,9 @@ class Journal:
 
     def has_any_finished(self) -> bool:
         """Whether any write to the folder has finished."""
-        return self.attempts() > len(self.unfinished())
+        unfinished = self.unfinished()
+        half_moved = sum((self._finished(name) / number).exists() for number, name in unfinished.items())
+        return self.attempts() > len(unfinished) + half_moved
 
     def begin(self, name: str) -> int:
         """Record a new attempt and return its number."""

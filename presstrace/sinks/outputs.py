@@ -1,7 +1,7 @@
 """The two outputs of the batch job, and SQL over them."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from functools import cached_property
 
@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from presstrace.config import Config
 from presstrace.functions.instants import micros, utc_date
 from presstrace.operators.kinematics import per_robot_features, wide_feature_names
+from presstrace.operators.ordered import SLICE, time_slices
 from presstrace.schema import RUN
 from presstrace.session import shuffle_width
 from presstrace.sinks.dataset import Dataset
@@ -29,6 +30,12 @@ STATISTICS = (
 )
 
 
+def in_file_pieces(bins: DataFrame, config: Config, keys: Sequence[str] = RUN) -> DataFrame:
+    """Bring together the bins that will share a file of the feature dataset: those of one run and ``file_span``."""
+    # The cost of a write lies in the number of files, so the width is fixed and not left to shrink with the bytes.
+    return time_slices(bins, config.file_span).repartition(shuffle_width(bins.sparkSession), *keys, SLICE)
+
+
 class Outputs:
     """``derived``, the wide feature dataset, and ``statistics``, one row per run and robot; both stored by run."""
 
@@ -51,13 +58,12 @@ class Outputs:
         return Dataset(self.spark, self.config.required("statistics_path"), STATISTICS, RUN)
 
     def store_derived(self, rows: DataFrame, load: str | None = None, replace: bool = False) -> None:
-        """Store feature rows. They should be partitioned by run and time slice, as ``wide_features`` leaves them."""
+        """Store feature rows. They should be computed from bins that are :func:`in_file_pieces`."""
         dated = rows.withColumn("bin_date", utc_date("time")) if self.config.by_date else rows
         (self.derived.replace if replace else self.derived.append)(dated, load)
 
     def store_statistics(self, rows: DataFrame, load: str | None = None, replace: bool = False) -> None:
         """Store statistics in one file per run."""
-        # The cost lies in the number of files, so the width is fixed and not left to shrink with the few bytes.
         by_run = rows.repartition(shuffle_width(self.spark), *RUN)
         (self.statistics.replace if replace else self.statistics.append)(by_run, load)
 
@@ -66,6 +72,9 @@ class Outputs:
 
         A filter on ``run_uuid`` reads only that run's files. ``merge_schema`` also shows columns that the settings
         do not name, such as those of a robot that was added for some loads.
+
+        Raises:
+            ParseException: The text is no query. Statements that write or drop anything are refused unexecuted.
         """
         views = {
             "derived": lambda: self.derived.read(merge_schema),
@@ -75,6 +84,7 @@ class Outputs:
         # Opening a dataset lists its files, so only those that the text mentions are opened.
         for name in views.keys() & re.findall(r"\w+", sql.lower()):
             views[name]().createOrReplaceTempView(name)
+        self.spark.sql(f"DESCRIBE QUERY {sql}", args=dict(args or {}))
         return self.spark.sql(sql, args=dict(args or {}))
 
     def derived_between(self, after: Column, until: Column) -> DataFrame:

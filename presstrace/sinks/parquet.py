@@ -84,5 +84,7 @@ def _stored_columns(spark: SparkSession, path: str) -> StructType:
 
 def _write(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
     writer = rows.write.mode(mode).options(partitionOverwriteMode="dynamic", **_NO_CHECKSUM_FILES)
+    # Measurements hardly ever repeat, so only a table with text gains from dictionaries.
+    writer.option("parquet.enable.dictionary", any(kind == "string" for _, kind in rows.drop(*partition_by).dtypes))
     with temporary_settings(rows.sparkSession, _TIMESTAMPS):
         writer.parquet(path, partitionBy=list(partition_by) or None)

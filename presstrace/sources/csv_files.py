@@ -1,16 +1,17 @@
 """Readings in hand-made CSV files, whose headers differ from file to file in order, case and spacing.
 
 Spark's CSV reader applies one header to all files, so these are taken as whole texts in a ``content`` column, as
-``spark.read.text(path, wholetext=True)`` gives them, and each line is matched to the header of its own file.
+:func:`read_files` gives them, and each line is matched to the header of its own file.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presstrace.config import DEFAULTS
 from presstrace.functions.evaluation import once
+from presstrace.functions.instants import floor_div
 from presstrace.functions.text import clean_name, clean_text
 from presstrace.operators.cleaning import REQUIRED
 from presstrace.schema import READING
@@ -19,6 +20,15 @@ from presstrace.schema import READING
 _CELL = r'("(?:[^"]++|"")*+"|[^,]*+),'
 # What counts as a number; the cast alone would also take text such as 1d or 0x1p3.
 _NUMBER = r"(?i)^\s*[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|inf|infinity)\s*$"
+# Lines are parsed in blocks of this many, so that one very long file does not hold up the job.
+_LINES_PER_BLOCK = 2048
+
+
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file at any depth below ``path``: its ``file_name``, a hash of it as ``file_id``, and ``content``."""
+    texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    name = F.col("_metadata.file_path")
+    return texts.select(F.xxhash64(name).alias("file_id"), name.alias("file_name"), F.col("value").alias("content"))
 
 
 def check_headers(files: DataFrame, renames: Mapping[str, str] = DEFAULTS.renames) -> DataFrame:
@@ -45,8 +55,8 @@ def parse_lines(checked: DataFrame) -> DataFrame:
     """One row per data line of the files that passed :func:`check_headers`.
 
     It has the file's other columns, ``line_no``, the ``line`` itself, the columns of a reading with the time still
-    as text, and ``problem``: ``wrong_cell_count`` if the line does not fit its header. Empty cells, and ids or values
-    that are no numbers, are null.
+    as text, and ``problem``: ``wrong_cell_count`` if the line does not fit its header. Empty cells, and ids or
+    values that are no numbers, are null.
     """
     about_file = [name for name in checked.columns if name not in ("content", "header", "problem")]
     places = {f"place_{name}": F.array_position("header", name).cast("int") - 1 for name in READING.names}
@@ -56,6 +66,7 @@ def parse_lines(checked: DataFrame) -> DataFrame:
         .withColumns(places | {"width": F.size("header")})
         .select(*about_file, "width", *places, F.posexplode(F.split(text, r"\r?\n")).alias("index", "line"))
         .where(F.col("index") > 0)
+        .repartition(*about_file, floor_div(F.col("index"), _LINES_PER_BLOCK))
         .withColumn("cells", once(_cells(F.col("line"))))
     )
     cells = {name: F.nullif(_unquote(F.get("cells", F.col(f"place_{name}"))), F.lit("")) for name in READING.names}

@@ -11,9 +11,9 @@ from presstrace.functions.evaluation import once
 from presstrace.functions.instants import parse_instant
 
 
-def read_source(spark: SparkSession, config: Config) -> DataFrame:
-    """The configured source files as they are stored."""
-    path = config.required("source_path")
+def read_source(spark: SparkSession, config: Config, path: str | None = None) -> DataFrame:
+    """The configured source files as they are stored, or those at another ``path`` in the same format."""
+    path = path or config.required("source_path")
     return spark.read.load(path, config.source_format, config.source_schema, **config.source_options)
 
 

@@ -18,10 +18,11 @@ from presstrace.operators.downsample import latest_sample
 from presstrace.operators.joins import Lookup
 from presstrace.operators.kinematics import wide_features
 from presstrace.operators.ordered import SLICE
+from presstrace.operators.quality import accepted_readings
 from presstrace.operators.travel import legs, statistics_of_legs
 from presstrace.schema import POSITION, RUN, TRACK
 from presstrace.sinks.merge_table import MergeTable
-from presstrace.sinks.outputs import STATISTICS, Outputs
+from presstrace.sinks.outputs import STATISTICS, Outputs, in_file_pieces
 from presstrace.streaming.job import MergingJob
 from presstrace.workspace import cached, checkpoint
 
@@ -35,7 +36,7 @@ class LiveBins(MergingJob):
     def absorb(self, batch: DataFrame, change: str) -> None:
         fields = self.config.fields
         updates = (
-            only_fields(self._valid_readings(batch), fields)
+            only_fields(accepted_readings(batch, self.config), fields)
             .groupBy(bin_start("time", self.config.bin_width).alias("time"), *TRACK)
             .agg(*(latest_sample(field).alias(field) for field in fields))
         )
@@ -121,8 +122,8 @@ class LiveFeatures(_LiveLegs):
 
         stale_bins = on_stale_dates(self._stored_bins(self._legs.parts_of(stale)))
         neighbours = current.select(*TRACK, F.inline(F.array("first", "last")))
-        features = wide_features(stale_bins.unionByName(neighbours, allowMissingColumns=True), self.config)
-        self.outputs.store_derived(on_stale_dates(features), change, replace=True)
+        bins = in_file_pieces(stale_bins.unionByName(neighbours, allowMissingColumns=True), self.config)
+        self.outputs.store_derived(on_stale_dates(wide_features(bins, self.config)), change, replace=True)
 
     def _mark_stale(self, all_legs: DataFrame, updates: DataFrame) -> DataFrame:
         """The legs of the updated runs, ``stale`` where their run and date has features to correct.

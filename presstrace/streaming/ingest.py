@@ -3,20 +3,28 @@
 from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from presstrace.config import DEFAULTS, Config
 from presstrace.functions.instants import bin_start, floor_div, micros, micros_between, utc_date
 from presstrace.jobs.ingest import triage_messages
-from presstrace.operators.quality import KEPT, dropped_rows, kept_rows, triage
+from presstrace.operators.quality import KEPT, AlertHook, announce_drops, dropped_rows, kept_rows, triage
 from presstrace.schema import CHANNEL, RAW_READING
 from presstrace.sinks import parquet
 from presstrace.sinks.merge_table import MergeTable
 from presstrace.streaming.job import MergingJob, StreamJob
 
-_MESSAGE_READING = ("time", *CHANNEL, "value")
+_UNIQUE_MESSAGE = """
+    message_id bigint, first_received_at timestamp,
+    time timestamp, run_uuid bigint, robot_id bigint, field string, value double
+"""
+_GATEWAY_HOUR = """
+    gateway string, hour_start timestamp,
+    messages bigint, malformed bigint, invalid bigint, kept bigint, delayed bigint, alert boolean
+"""
 # Consecutive ids share a part in blocks of this size, so that a batch of recent messages touches few parts.
 _ID_BLOCK = 1 << 14
 
@@ -39,25 +47,16 @@ class CleanIngest(StreamJob):
         return writer.option("path", f"{self.folder}/readings")
 
     def _stored(self) -> DataFrame:
-        schema = triage(parquet.no_rows(self.spark, StructType.fromDDL(RAW_READING))).schema
-        return parquet.read(self.spark, f"{self.folder}/readings", schema)
+        source = parquet.no_rows(self.spark, StructType.fromDDL(self.config.source_schema or RAW_READING))
+        return parquet.read(self.spark, f"{self.folder}/readings", triage(source, self.config).schema)
 
 
 class UniqueMessages(MergingJob):
     """Keeps one reading per ``message_id``: that of its earliest valid delivery, however late another one comes."""
 
-    @cached_property
-    def _table(self) -> MergeTable:
-        schema = (
-            "message_id bigint, first_received_at timestamp, "
-            "time timestamp, run_uuid bigint, robot_id bigint, field string, value double"
-        )
-        part = F.pmod(floor_div(F.col("message_id"), _ID_BLOCK), F.lit(self.parts.buckets))
-        return MergeTable(self.spark, f"{self.folder}/messages", schema, ["message_id"], part)
-
     def absorb(self, batch: DataFrame, change: str) -> None:
         def keep_earliest(stored: DataFrame, new: DataFrame) -> DataFrame:
-            earliest = F.min(F.struct("first_received_at", *_MESSAGE_READING)).alias("earliest")
+            earliest = F.min(F.struct("first_received_at", "time", *CHANNEL, "value")).alias("earliest")
             return stored.unionByName(new).groupBy("message_id").agg(earliest).select("message_id", "earliest.*")
 
         readings = kept_rows(triage_messages(batch, self.config)).withColumnRenamed("received_at", "first_received_at")
@@ -66,22 +65,24 @@ class UniqueMessages(MergingJob):
     def read(self) -> DataFrame:
         return self._table.read()
 
+    @cached_property
+    def _table(self) -> MergeTable:
+        part = F.pmod(floor_div(F.col("message_id"), _ID_BLOCK), F.lit(self.parts.buckets))
+        return MergeTable(self.spark, f"{self.folder}/messages", _UNIQUE_MESSAGE, ["message_id"], part)
+
 
 class GatewayQuality(MergingJob):
     """Counts per gateway and UTC hour of receipt the messages that are malformed, invalid, kept, or kept but delayed.
 
-    ``alert`` marks the hours in which any message was dropped.
+    The column ``alert`` marks the hours in which any message was dropped.
     """
 
     delay = timedelta(seconds=5)
 
-    @cached_property
-    def _table(self) -> MergeTable:
-        schema = (
-            "gateway string, hour_start timestamp, "
-            "messages bigint, malformed bigint, invalid bigint, kept bigint, delayed bigint, alert boolean"
-        )
-        return MergeTable(self.spark, f"{self.folder}/quality", schema, ["gateway", "hour_start"], utc_date("hour_start"))
+    def __init__(self, spark: SparkSession, folder: str, config: Config = DEFAULTS, alert: AlertHook | None = None):
+        """``alert`` is called after each batch that dropped messages; again if that batch has to be repeated."""
+        super().__init__(spark, folder, config)
+        self._alert = alert
 
     def absorb(self, batch: DataFrame, change: str) -> None:
         outcome = F.col("outcome")
@@ -98,8 +99,16 @@ class GatewayQuality(MergingJob):
             .groupBy("sender.gateway", bin_start("received_at", timedelta(hours=1)).alias("hour_start"))
             .agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))
         )
-        alert = F.sum("malformed") + F.sum("invalid") > 0
-        self._table.accumulate(counts, [*(F.sum(name).alias(name) for name in conditions), alert.alias("alert")], change)
+        dropped = F.sum("malformed") + F.sum("invalid")
+        totals = [*(F.sum(name).alias(name) for name in conditions), (dropped > 0).alias("alert")]
+        with cached(counts):
+            self._table.accumulate(counts, totals, change)
+            announce_drops(counts.agg(dropped).first()[0], self._alert)
 
     def read(self) -> DataFrame:
         return self._table.read()
+
+    @cached_property
+    def _table(self) -> MergeTable:
+        keys = ["gateway", "hour_start"]
+        return MergeTable(self.spark, f"{self.folder}/quality", _GATEWAY_HOUR, keys, utc_date("hour_start"))

@@ -7,12 +7,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from presstrace.config import DEFAULTS, Config
+from presstrace.config import DEFAULTS, Config, SettingsError
 from presstrace.functions.instants import DAY
-from presstrace.operators.cleaning import valid_readings
-from presstrace.schema import require_schema
 from presstrace.sinks import merge_table
-from presstrace.sources.readings import typed
 
 
 @dataclass(frozen=True)
@@ -30,9 +27,9 @@ class Parts:
 
     def __post_init__(self) -> None:
         if self.period <= timedelta(0) or DAY % self.period:
-            raise ValueError(f"the period must divide a day: {self.period}")
+            raise SettingsError(f"the period must divide a day: {self.period}")
         if self.buckets < 1:
-            raise ValueError("there must be at least one bucket")
+            raise SettingsError("there must be at least one bucket")
 
     def by_run(self) -> Column:
         """The part of a row that describes a whole run."""
@@ -67,7 +64,8 @@ class StreamJob(ABC):
         """The stored result as of the last batch."""
 
     @abstractmethod
-    def _writer(self, stream: DataFrame) -> DataStreamWriter: ...
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        """What to do with the stream; the trigger and the checkpoint are added by :meth:`start`."""
 
 
 class MergingJob(StreamJob):
@@ -85,8 +83,5 @@ class MergingJob(StreamJob):
     def absorb(self, batch: DataFrame, change: str) -> None:
         """Merge one batch. After a failure it is called again with the same rows and name, and must end the same."""
 
-    def _valid_readings(self, batch: DataFrame) -> DataFrame:
-        return valid_readings(require_schema(typed(batch, self.config.renames)), self.config.robots)
-
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(lambda batch, number: self.absorb(batch, f"batch {number}"))

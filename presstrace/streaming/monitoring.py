@@ -11,6 +11,7 @@ from presstrace.config import DEFAULTS, Config
 from presstrace.functions.instants import micros
 from presstrace.operators.cleaning import only_fields
 from presstrace.operators.joins import Lookup
+from presstrace.operators.quality import accepted_readings
 from presstrace.schema import FORCE, TRACK
 from presstrace.sinks.merge_table import MergeTable
 from presstrace.streaming.job import DEFAULT_PARTS, MergingJob, Parts
@@ -28,7 +29,7 @@ class LiveSessions(MergingJob):
         def extend(stored: DataFrame, spans: DataFrame) -> DataFrame:
             return join_sessions(stored.drop("duration_us").unionByName(spans))
 
-        self._table.merge(activity_spans(self._valid_readings(batch)), extend, change)
+        self._table.merge(activity_spans(accepted_readings(batch, self.config)), extend, change)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -64,7 +65,7 @@ class OverloadAlerts(MergingJob):
     def absorb(self, batch: DataFrame, change: str) -> None:
         windows = F.window("time", *(f"{micros(span)} microseconds" for span in (self.window, self.slide)))
         counts = (
-            self._limits.attach(only_fields(self._valid_readings(batch), FORCE))
+            self._limits.attach(only_fields(accepted_readings(batch, self.config), FORCE))
             .where(F.abs("value") > F.col("force_limit"))
             .groupBy(*TRACK, windows["start"].alias("window_start"))
             .agg(F.count("*").alias("excesses"), F.max(F.abs("value")).alias("peak_force"))

@@ -7,8 +7,8 @@ import random
 import numpy as np
 import pytest
 
+from presstrace.analytics.baselines import clipped_baselines
 from presstrace.analytics.force import smooth
-from presstrace.analytics.sensor_health import clipped_baselines
 from presstrace.operators.regions import label_regions
 from presstrace.operators.simplify import simplify_paths
 from presstrace.plans import features, pressing, profiles, sensors, statements, tables
