@@ -1,7 +1,6 @@
 """Typing, checking and cleaning raw readings, and taking them in from JSON messages and CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from presstrace.jobs.ingest import audit_quality, ingest_csv, ingest_messages
 from presstrace.operators.cleaning import DROP_REASONS, clean
