@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from presstrace.config import Config, SettingsError
 from presstrace.jobs import maintenance
-from presstrace.jobs.batch import run_batch, runs_to_reprocess
+from presstrace.jobs.batch import run_batch
 from presstrace.jobs.deliveries import load_deliveries
 from presstrace.jobs.ingest import audit_quality, ingest_csv, ingest_messages
+from presstrace.jobs.late_data import late_impact, runs_to_reprocess
 from presstrace.learning import inspection
 from presstrace.operators import cadence, profiling
-from presstrace.operators.downsample import downsample
+from presstrace.operators.downsample import downsample, downsampling_loss
 from presstrace.operators.quality import accepted_readings
 from presstrace.plans.catalog import QUERIES
 from presstrace.schema import RAW_READING, schema_report
@@ -35,6 +36,7 @@ PROFILES = {
     "coverage": lambda raw, config: profiling.coverage(accepted_readings(raw, config), config.fields),
     "cadence": lambda raw, config: cadence.channel_cadence(accepted_readings(raw, config), config.fields),
     "completeness": lambda raw, config: profiling.bin_completeness(_bins(raw, config), config.fields),
+    "loss": lambda raw, config: downsampling_loss(accepted_readings(raw, config), config.bin_width, config.fields),
     "duplicates": lambda raw, config: profiling.duplicates(accepted_readings(raw, config)),
 }
 
@@ -59,6 +61,11 @@ def run(spark: SparkSession, config: Config, args: Namespace) -> None:
         print(f"{name}: {count}")
 
 
+def impact(spark: SparkSession, config: Config, args: Namespace) -> None:
+    """Show which runs late readings would change, before anything is loaded again."""
+    _deliver(late_impact(read_source(spark, config), read_source(spark, config, args.late), config), args)
+
+
 def deliveries(spark: SparkSession, config: Config, args: Namespace) -> None:
     """Load each delivery_id of the source as an input of its own, and show the log."""
     _deliver(load_deliveries(read_source(spark, config), config, args.log, args.load, args.alert), args)
@@ -93,7 +100,7 @@ def bin_width(spark: SparkSession, config: Config, args: Namespace) -> None:
 
 def sql(spark: SparkSession, config: Config, args: Namespace) -> None:
     """Query derived, derived_per_robot and statistics."""
-    _deliver(Outputs(spark, config).query(args.text, args.merge_schema), args)
+    _deliver(Outputs(spark, config).query(args.text, args.merge_schema, runs=args.runs), args)
 
 
 def reconcile(spark: SparkSession, config: Config, args: Namespace) -> None:
@@ -143,7 +150,7 @@ def _stream_job(spark: SparkSession, config: Config, args: Namespace) -> StreamJ
         return CleanIngest(spark, args.folder, config)
     if args.job == "gateways":
         return GatewayQuality(spark, args.folder, config, args.alert)
-    parts = Parts(timedelta(minutes=args.period_minutes), args.buckets)
+    parts = Parts(timedelta(minutes=args.period_minutes), args.buckets, args.key_buckets)
     if args.job == "overloads":
         if not args.assignments:
             raise SettingsError("overloads needs --assignments")

@@ -30,6 +30,9 @@ def parser() -> ArgumentParser:
     run.add_argument("--late", metavar="PATH", help="late readings: process only their runs, with the source's rows")
     run.add_argument("--only", nargs="+", choices=OUTPUT_NAMES, default=OUTPUT_NAMES, help="the outputs to write")
 
+    impact = command(commands.impact, _settings_options, _result_options)
+    impact.add_argument("--late", required=True, metavar="PATH", help="the readings that came after the source")
+
     deliveries = command(commands.deliveries, _settings_options, _load_options, _alert_options, _result_options)
     deliveries.add_argument("--log", required=True, metavar="PATH", help="where the log is kept")
 
@@ -44,6 +47,7 @@ def parser() -> ArgumentParser:
     sql = command(commands.sql, _settings_options, _result_options)
     sql.add_argument("text")
     sql.add_argument("--merge-schema", action="store_true", help="read the columns of all files")
+    sql.add_argument("--runs", type=int, nargs="+", metavar="ID", help="open only these runs")
 
     command(commands.reconcile, _settings_options, _result_options)
     command(commands.dedup, _settings_options).add_argument("--into", required=True, help="a folder for the copies")
@@ -118,6 +122,7 @@ def _stream_options(command: ArgumentParser) -> None:
     parts = command.add_argument_group("parts", "How the stored tables are cut; keep it for the life of the folder.")
     parts.add_argument("--period-minutes", type=int, default=24 * 60, metavar="N", help="the time in one part")
     parts.add_argument("--buckets", type=int, default=16, metavar="N", help="parts per period")
+    parts.add_argument("--key-buckets", type=int, default=1024, metavar="N", help="parts of tables by run or message")
 
 
 def _report_options(command: ArgumentParser) -> None:

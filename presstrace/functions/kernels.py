@@ -10,27 +10,28 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def douglas_peucker(points: np.ndarray, tolerance: float) -> np.ndarray:
+def douglas_peucker(points: np.ndarray, tolerance: float, starts: Sequence[int] = (0,)) -> np.ndarray:
     """The positions of the points to keep, so that all others lie within ``tolerance`` of their segment.
 
-    All segments of one depth are split together, which keeps the number of NumPy calls small.
+    The points may be several paths, one after the other, that begin at ``starts``. All segments of one depth are
+    split together, so the number of NumPy calls does not depend on the number of paths.
     """
-    kept = np.unique([0, len(points) - 1])
-    undecided = np.arange(1, len(points) - 1)
+    kept = np.zeros(len(points), dtype=bool)
+    kept[np.asarray(starts)] = kept[np.asarray(starts) - 1] = True
+    undecided, ends = np.flatnonzero(~kept), np.flatnonzero(kept)
+    following = np.searchsorted(ends, undecided)
+    left, right = ends[following - 1], ends[following]
     while undecided.size:
-        segment = np.searchsorted(kept, undecided)
-        start = points[kept[segment - 1]]
-        chord, offset = points[kept[segment]] - start, points[undecided] - start
-        with np.errstate(all="ignore"):
-            along = np.nan_to_num((offset * chord).sum(axis=1) / (chord * chord).sum(axis=1)).clip(0, 1)
-            distance = np.nan_to_num(np.linalg.norm(offset - along[:, None] * chord, axis=1), nan=np.inf)
-        farthest = np.lexsort((-distance, segment))[np.flatnonzero(np.diff(segment, prepend=-1))]
-        splits = farthest[distance[farthest] > tolerance]
-        kept = np.union1d(kept, undecided[splits])
-        still_open = np.isin(segment, segment[splits])
-        still_open[splits] = False
-        undecided = undecided[still_open]
-    return kept
+        distance = _distance_to_segment(points[undecided], points[left], points[right])
+        firsts = np.flatnonzero(np.diff(left, prepend=-1))
+        sizes = np.diff(firsts, append=len(undecided))
+        worst = np.maximum.reduceat(distance, firsts).repeat(sizes)
+        split = np.minimum.reduceat(np.where(distance == worst, undecided, len(points)), firsts).repeat(sizes)
+        kept[split[worst > tolerance]] = True
+        left, right = np.where(undecided > split, split, left), np.where(undecided < split, split, right)
+        still_open = (worst > tolerance) & (undecided != split)
+        undecided, left, right = undecided[still_open], left[still_open], right[still_open]
+    return np.flatnonzero(kept)
 
 
 def warping_distances(curves: Sequence[np.ndarray], others: Sequence[np.ndarray]) -> np.ndarray:
@@ -75,6 +76,19 @@ def least_connected_cells(cells: Sequence[tuple[int, int]]) -> list[tuple[int, i
     return [least[cell] for cell in cells]
 
 
+def _distance_to_segment(points: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """How far each point is from its own segment; infinitely far where the arithmetic overflows."""
+
+    def dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,ij->i", left, right)
+
+    with np.errstate(all="ignore"):
+        chord, offset = stops - starts, points - starts
+        along = np.nan_to_num(dot(offset, chord) / dot(chord, chord)).clip(0, 1)
+        aside = offset - along[:, None] * chord
+        return np.nan_to_num(np.sqrt(dot(aside, aside)), nan=np.inf)
+
+
 def _padded(curves: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The curves as the columns of one matrix, and their lengths."""
     sizes = np.array([len(curve) for curve in curves])

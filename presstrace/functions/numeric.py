@@ -34,6 +34,11 @@ def finite(value: Column | str) -> Column:
     return F.when(is_finite(value), column(value))
 
 
+def clamp(value: Column, limit: float) -> Column:
+    """The value cut off at ``limit`` either side of zero. It must not be null."""
+    return F.greatest(F.lit(-limit), F.least(F.lit(limit), value))
+
+
 def any_known(values: Iterable[Column | str]) -> Column:
     """Whether at least one value is not null."""
     return reduce(operator.or_, (column(value).isNotNull() for value in values))

@@ -11,7 +11,6 @@ from presstrace.config import Config
 from presstrace.functions.instants import bin_start
 from presstrace.operators.cleaning import require_values
 from presstrace.operators.downsample import latest_values
-from presstrace.operators.joins import attach
 from presstrace.operators.kinematics import wide_features
 from presstrace.operators.quality import KEPT, AlertHook, announce_drops, dropped_rows, quality_counts, triage
 from presstrace.operators.travel import run_statistics
@@ -107,14 +106,3 @@ def store(
         outputs.store_derived(require_values(wide_features(bins, config, [*scope, *RUN]), ["time"]), load, replace)
     if "statistics" in names:
         outputs.store_statistics(run_statistics(bins, config.distance, [*scope, *TRACK]), load, replace)
-
-
-def runs_to_reprocess(history: DataFrame, late: DataFrame) -> DataFrame:
-    """All raw readings, old and late, of the runs that occur in ``late``.
-
-    Derivatives and distances depend on neighbouring readings, so a run is always processed with all its rows.
-    """
-    arrived = late.where(F.isnotnull("run_uuid")).select(*history.columns)
-    minute = F.substring_index(F.col("time").cast("string"), ":", 2)
-    earlier = attach(history, arrived.select(*RUN).distinct(), RUN, "left_semi", spread=[minute])
-    return earlier.unionByName(arrived)

@@ -19,11 +19,11 @@ from presstrace.operators.quality import (
     kept_rows,
     quality_counts,
     triage,
+    triage_messages,
 )
 from presstrace.schema import READING
 from presstrace.sinks import parquet
 from presstrace.sources.csv_files import check_headers, parse_lines
-from presstrace.sources.json_messages import parse_messages
 
 
 class Ingested(NamedTuple):
@@ -34,11 +34,6 @@ class Ingested(NamedTuple):
     rejected_files: DataFrame | None = None
 
 
-def triage_messages(messages: DataFrame, config: Config = DEFAULTS) -> DataFrame:
-    """Parse and triage JSON messages; a dropped one keeps its ``message_id`` and ``payload``."""
-    return triage(parse_messages(messages), config, ["message_id", "payload"], "problem")
-
-
 def ingest_messages(messages: DataFrame, folder: str, config: Config = DEFAULTS) -> Ingested:
     """Store the readings in a table of ``message_id`` and JSON ``payload``. Repeated messages stay."""
     return _store(triage_messages(messages, config), ["message_id"], folder)

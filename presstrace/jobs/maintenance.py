@@ -63,7 +63,7 @@ def deduplicate_derived(source: Outputs, target: Outputs, load: str = "deduplica
     return target.derived.read(merge_schema=True)
 
 
-def statistics_table(spark: SparkSession, path: str, buckets: int = 16) -> MergeTable:
+def statistics_table(spark: SparkSession, path: str, buckets: int) -> MergeTable:
     """Run statistics with the primary key run and robot, and the ``load`` and ``outcome`` of each row's last change."""
     schema = StructType([*STATISTICS, StructField("load", StringType()), StructField("outcome", StringType())])
     return MergeTable(spark, path, schema, TRACK, by_run(buckets))

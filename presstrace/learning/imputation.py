@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presstrace.functions.instants import micros, micros_between
-from presstrace.functions.numeric import is_finite, total
+from presstrace.functions.numeric import clamp, is_finite, total
 from presstrace.learning.holdout import TEST, TRAIN, split
 from presstrace.operators import ordered
 from presstrace.operators.reshape import squash_robots
@@ -31,7 +31,7 @@ def impute_opposing_force(bins: DataFrame, refits: int = 2) -> DataFrame:
     spikes would otherwise bend the line. Without training rows it predicts zero.
     """
     rows = checkpoint(_with_inputs(bins).withColumn("split", split(is_finite("fz_2"), "missing")))
-    training = rows.where(F.col("split") == TRAIN).withColumn("label", _plausible(F.col("fz_2")))
+    training = rows.where(F.col("split") == TRAIN).withColumn("label", clamp(F.col("fz_2"), _PLAUSIBLE))
     prediction = F.lit(0.0)
     if not training.isEmpty():
         prediction, error = _fit(training)
@@ -58,7 +58,7 @@ def _with_inputs(bins: DataFrame) -> DataFrame:
 
     def earlier(delay: int) -> Column:
         is_near = F.abs(micros_between(F.lag("time", delay).over(inside), "time")) <= micros(_REACH)
-        return _plausible(F.when(is_near, F.lag("fz_1", delay).over(inside)).otherwise(F.col("fz_1")))
+        return clamp(F.when(is_near, F.lag("fz_1", delay).over(inside)).otherwise(F.col("fz_1")), _PLAUSIBLE)
 
     recent = wide.withColumn("recent", F.array(*(earlier(delay) for delay in range(-1, len(_DELAYS) + 1))))
     inputs = (F.sort_array(F.slice("recent", delay + 1, 3))[1].alias(name) for delay, name in zip(_DELAYS, _INPUTS))
@@ -71,7 +71,3 @@ def _fit(training: DataFrame) -> tuple[Column, float]:
     model = LinearRegression(solver="normal", regParam=1e-3).fit(examples)
     terms = (float(weight) * F.col(name) for weight, name in zip(model.coefficients, _INPUTS))
     return total([F.lit(model.intercept), *terms]), model.summary.rootMeanSquaredError
-
-
-def _plausible(force: Column) -> Column:
-    return F.greatest(F.lit(-_PLAUSIBLE), F.least(F.lit(_PLAUSIBLE), force))

@@ -4,11 +4,11 @@ import math
 from datetime import timedelta
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from presstrace.functions.instants import micros, micros_between
-from presstrace.functions.numeric import finite, is_finite, norm
+from presstrace.functions.numeric import clamp, finite, is_finite, norm, total
 from presstrace.operators import ordered
 from presstrace.operators.ordered import HOME
 from presstrace.schema import FORCE, POSITION, TRACK
@@ -20,6 +20,8 @@ _PAUSE = timedelta(seconds=1)
 _CELLS_PER_UNIT = 16
 # Two classes of a signal count as different states only if their typical values differ by this factor.
 _MIN_CONTRAST = 4.0
+# The depth of contact is learned in steps of this many mm, and within this many mm of zero.
+_DEPTH_CELL, _GREATEST_DEPTH = 0.05, 1000.0
 
 
 def run_phases(bins: DataFrame) -> DataFrame:
@@ -29,12 +31,12 @@ def run_phases(bins: DataFrame) -> DataFrame:
     working plane that tells forming from holding still. In contact a robot is ``pressing`` or in ``dwell``; out of
     contact it is in ``approach`` while it descends and in ``retract`` while it rises. A phase changes where a
     median-filtered signal crosses its threshold, so spikes start none, and a long run may go through many cycles.
-    A track without a force sensor is in contact below the surface at z = 0.
+    Where force was not measured, a robot is in contact beyond the depth at which its other runs meet the workpiece.
     """
     signals = checkpoint(_signals(bins))
     contact_force = _threshold(signals, F.col("force"))
-    by_force = F.lit(None) if contact_force is None else F.col("force") > contact_force
-    in_contact = F.coalesce(by_force, F.col("depth") > 0, F.lit(False))
+    by_force = F.col("force") > F.lit(contact_force)
+    in_contact = F.coalesce(by_force, F.col("depth") > _contact_depth(signals, by_force), F.lit(False))
     holding_speed = _threshold(signals.where(in_contact), F.col("speed")) or 0.0
     phase = (
         F.when(in_contact & (F.col("speed") < holding_speed), "dwell")
@@ -63,10 +65,11 @@ def _signals(bins: DataFrame) -> DataFrame:
         return F.when(is_near, F.lag(name, back).over(inside))
 
     def sorted_neighbourhood(name: str) -> Column:
-        return F.sort_array(F.array_compact(F.array(name, *(nearby(name, back) for back in (-2, -1, 1, 2)))))
+        return F.sort_array(F.array(name, *(nearby(name, back) for back in (-2, -1, 1, 2))), asc=False)
 
     def middle(name: str) -> Column:
-        return F.get(name, ((F.size(name) - 1) / 2).cast("int"))
+        known = total(F.get(name, place).isNotNull().cast("int") for place in range(5))
+        return F.get(name, F.shiftright(known, 1))
 
     def rate(axis: str) -> Column:
         seconds = micros_between("previous.time", "time") / 1e6
@@ -86,6 +89,24 @@ def _signals(bins: DataFrame) -> DataFrame:
     return filtered.withColumn("recent_force", recent_force).where(HOME).select(*TRACK, "time", *raw, "recent_force")
 
 
+def _contact_depth(signals: DataFrame, by_force: Column) -> Column:
+    """The depth that best divides each robot's free travel from its contact; zero for a robot without any force.
+
+    The tools face each other across the workpiece, so the robots meet it at different depths.
+    """
+    cell = F.ceil(clamp(F.col("depth"), _GREATEST_DEPTH) / _DEPTH_CELL).alias("cell")
+    shallower = ordered.so_far(Window.partitionBy("robot_id").orderBy("cell"))
+    cuts = (
+        signals.where(by_force.isNotNull() & F.isnotnull("depth"))
+        .groupBy("robot_id", cell)
+        .agg(F.sum(F.when(by_force, -1).otherwise(1)).alias("free_surplus"))
+        .withColumn("free_surplus", F.sum("free_surplus").over(shallower))
+        .groupBy("robot_id")
+        .agg(F.max(F.struct("free_surplus", "cell"))["cell"] * _DEPTH_CELL)
+    )
+    return F.coalesce(*(F.when(F.col("robot_id") == robot, depth) for robot, depth in cuts.collect()), F.lit(0.0))
+
+
 def _threshold(rows: DataFrame, value: Column) -> float | None:
     """Otsu's threshold on a logarithmic scale, or None if the values do not fall into two clearly different classes."""
     cell = F.floor(F.log1p(value) * _CELLS_PER_UNIT)

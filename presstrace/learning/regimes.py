@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presstrace.functions.numeric import is_finite
+from presstrace.functions.numeric import clamp, is_finite
 from presstrace.schema import TRACK
 from presstrace.workspace import checkpoint
 
@@ -39,8 +39,7 @@ def _standardise(rows: DataFrame, axes: dict[str, Column]) -> DataFrame:
 
 def _histogram(points: DataFrame) -> np.ndarray:
     """Per occupied cell, in a fixed order: the mean of its points and their number."""
-    limit = F.lit(_OUTERMOST_CELL)
-    cell = F.array(*(F.greatest(-limit, F.least(limit, F.floor(F.col(axis) * _CELLS_PER_DEVIATION))) for axis in _AXES))
+    cell = F.array(*(clamp(F.floor(F.col(axis) * _CELLS_PER_DEVIATION), _OUTERMOST_CELL) for axis in _AXES))
     cells = points.groupBy(cell).agg(*map(F.avg, _AXES), F.count("*")).collect()
     return np.array([row[1:] for row in sorted(cells)], dtype=float)
 

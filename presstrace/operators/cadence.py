@@ -111,10 +111,8 @@ def width_tradeoff(
 
 def _cadence(instants: DataFrame, fields: Sequence[str]) -> DataFrame:
     by_length = Window.partitionBy(*CHANNEL).orderBy("gap")
-    whole = by_length.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = _gap_histogram(instants, fields).withColumns(
-        {"rank": F.sum("times").over(ordered.so_far(by_length)), "gaps": F.sum("times").over(whole)}
-    )
+    frames = {"rank": ordered.so_far(by_length), "gaps": ordered.throughout(by_length)}
+    ranked = _gap_histogram(instants, fields).withColumns({name: F.sum("times").over(f) for name, f in frames.items()})
 
     def percentile(percent: int) -> Column:
         return F.min(F.when(F.col("rank") >= _ceil_div(F.col("gaps") * percent, 100), F.col("gap")))

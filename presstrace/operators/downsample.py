@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presstrace.config import DEFAULTS, READINGS_LAYOUT, Layout
-from presstrace.functions.instants import micros
+from presstrace.functions.instants import bin_number, micros
+from presstrace.functions.numeric import is_finite
 from presstrace.functions.text import named
+from presstrace.schema import CHANNEL
 
 
 def latest_sample(field: str, layout: Layout = READINGS_LAYOUT) -> Column:
@@ -53,3 +55,34 @@ def with_bin_end(bins: DataFrame, width: timedelta = DEFAULTS.bin_width) -> Data
     end = F.window("time", f"{micros(width)} microseconds")["end"]
     columns.insert(bins.columns.index("time") + 1, end.alias("bin_end"))
     return bins.select(*columns)
+
+
+def downsampling_loss(
+    readings: DataFrame, width: timedelta = DEFAULTS.bin_width, fields: Sequence[str] = DEFAULTS.fields
+) -> DataFrame:
+    """Per channel: how far its finite readings are from the one value that their bin keeps.
+
+    ``discarded`` readings are all but one per bin. ``hidden_peak`` is how much the greatest magnitude among the
+    readings exceeds that among the bins, so a short overload that binning would hide shows here.
+    """
+    kept, count = F.col("kept"), F.col("readings")
+    bins = (
+        readings.where(F.col("field").isin(*fields) & is_finite("value"))
+        .groupBy(bin_number("time", width), *CHANNEL)
+        .agg(
+            F.max(F.struct("time", "value"))["value"].alias("kept"),
+            F.count("*").alias("readings"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+            F.avg("value").alias("mean"),
+            F.var_pop("value").alias("variance"),
+        )
+    )
+    squared_error = count * (F.col("variance") + F.pow(F.col("mean") - kept, 2))
+    return bins.groupBy(*CHANNEL).agg(
+        F.sum(count).alias("readings"),
+        F.sum(count - 1).alias("discarded"),
+        F.sqrt(F.sum(squared_error) / F.sum(count)).alias("rms_error"),
+        F.max(F.greatest(F.col("high") - kept, kept - F.col("low"))).alias("max_error"),
+        (F.max(F.greatest(F.abs("low"), F.abs("high"))) - F.max(F.abs(kept))).alias("hidden_peak"),
+    )

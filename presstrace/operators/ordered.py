@@ -47,6 +47,11 @@ def before_now(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def throughout(window: WindowSpec) -> WindowSpec:
+    """All rows, in the same pass as other frames of the ordered window."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def nearest_before(name: str, window: WindowSpec) -> Column:
     """The column's last non-null value before the current row."""
     return F.expr(f"lag(`{name}`) IGNORE NULLS").over(window)
@@ -120,13 +125,12 @@ def with_running_sums(sliced: DataFrame, keys: Sequence[str], terms: Mapping[str
     The terms must not be null.
     """
     across = across_slices(keys)
-    whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     subtotals = sliced.groupBy(*keys, SLICE).agg(*(F.sum(term).alias(name) for name, term in terms.items()))
     carried = subtotals.select(
         *keys,
         SLICE,
         *(F.coalesce(F.sum(name).over(before_now(across)), F.lit(0)).alias(f"{name}_offset") for name in terms),
-        *(F.sum(name).over(whole).alias(f"{name}_total") for name in terms),
+        *(F.sum(name).over(throughout(across)).alias(f"{name}_total") for name in terms),
     )
     inside = so_far(within_slice(keys, order))
     local = sliced.withColumns({name: F.sum(term).over(inside) for name, term in terms.items()})

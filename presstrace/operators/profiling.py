@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from presstrace.functions.instants import floor_div
+from presstrace.functions.instants import floor_div, micros
 from presstrace.functions.numeric import total
 from presstrace.functions.text import named
-from presstrace.operators.ordered import BY_TIME, time_slices, with_running_sums
+from presstrace.operators import ordered
+from presstrace.operators.ordered import SLICE
 from presstrace.schema import CHANNEL, FIELDS, TRACK
 
 _READING_ORDER = ("time", *CHANNEL, "value")
@@ -45,27 +46,39 @@ def group_counts(rows: DataFrame, keys: Sequence[str] = CHANNEL) -> DataFrame:
 
 
 def time_profile(readings: DataFrame, keys: Sequence[str] = CHANNEL) -> DataFrame:
-    """Per channel: the number, range, quartiles and mean of its times, exact and rounded down to the microsecond."""
-    points = readings.groupBy(*keys, "time").agg(F.count("*").alias("copies"))
-    ranked = with_running_sums(time_slices(points), keys, {"seen": F.col("copies")}, BY_TIME)
-    instant, count = F.unix_micros("time"), F.max("seen_total")
-
-    def quartile(number: int) -> Column:
-        below = floor_div((F.col("seen_total") - 1) * number, 4)
-        low, high = (F.min(F.when(F.col("seen") > below + step, instant)) for step in (0, 1))
-        quarters = (count - 1) * number % 4
+    """Per channel: the number, range, quartiles and mean of its times, exact and rounded down to the microsecond.
+
+    The sizes of a channel's time slices tell in which of them a quartile lies, and only those are sorted.
+    """
+
+    def place(quartile: int, step: int) -> Column:
+        return floor_div((F.col("readings") - 1) * quartile, 4) + step
+
+    def covers(wanted: Column) -> Column:
+        return (F.col("earlier") <= wanted) & (wanted < F.col("earlier") + F.col("copies"))
+
+    def quartile_time(quartile: int) -> Column:
+        low, high = (F.max(F.when(covers(place(quartile, step)), F.unix_micros("time"))) for step in (0, 1))
+        quarters = (F.col("readings") - 1) * quartile % 4
         return F.timestamp_micros(low + floor_div((F.coalesce(high, low) - low) * quarters, 4))
 
-    # A few thousand epoch microseconds already overflow a 64-bit sum.
-    summed = F.sum(instant.cast("decimal(19)") * F.col("copies").cast("decimal(18)"))
-    return ranked.groupBy(*keys).agg(
-        count.alias("readings"),
-        F.min("time").alias("first_time"),
-        quartile(1).alias("q1_time"),
-        quartile(2).alias("median_time"),
-        quartile(3).alias("q3_time"),
-        F.max("time").alias("last_time"),
-        F.timestamp_micros(floor_div(summed, count)).alias("mean_time"),
+    has_quartile = F.greatest(*(covers(place(quartile, step)) for quartile in (1, 2, 3) for step in (0, 1)))
+    points = ordered.gather_slices(readings.groupBy(*keys, "time").agg(F.count("*").alias("copies")), keys)
+    chosen = _slice_times(points, keys).where(has_quartile).drop("copies")
+    earlier_in_slice = F.sum("copies").over(ordered.so_far(ordered.within_slice(keys))) - F.col("copies")
+    return (
+        points.join(chosen.hint("shuffle_hash"), [*keys, SLICE])
+        .withColumn("earlier", F.col("earlier") + earlier_in_slice)
+        .where(has_quartile)
+        .groupBy(*keys, "readings")
+        .agg(
+            F.min("first_time").alias("first_time"),
+            quartile_time(1).alias("q1_time"),
+            quartile_time(2).alias("median_time"),
+            quartile_time(3).alias("q3_time"),
+            F.max("last_time").alias("last_time"),
+            F.max("mean_time").alias("mean_time"),
+        )
     )
 
 
@@ -103,6 +116,34 @@ def duplicates(readings: DataFrame) -> DataFrame:
     return groups.where(F.col("copies") > 1)
 
 
+def _slice_times(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per slice: its readings as ``copies``, the ``earlier`` ones, and the count, range and mean of its channel."""
+    width, copies = micros(ordered.SLICE_WIDTH), F.col("copies")
+    # A few thousand epoch microseconds overflow a 64-bit sum, and decimals are slow. So the readings add up their
+    # offsets in the slice, milliseconds and microseconds apart, and only the slices add up decimals.
+    offset = F.unix_micros("time") - F.col(SLICE) * width
+    milliseconds = F.sum(floor_div(offset, 1000) * copies).cast("decimal(19)")
+    starts = F.sum(copies).cast("decimal(18)") * (F.col(SLICE) * width).cast("decimal(18)")
+    slices = points.groupBy(*keys, SLICE).agg(
+        F.sum(copies).alias("copies"),
+        F.min("time").alias("first_time"),
+        F.max("time").alias("last_time"),
+        (starts + milliseconds * 1000 + F.sum(offset % 1000 * copies)).alias("summed"),
+    )
+    across = ordered.across_slices(keys)
+    channel = ordered.throughout(across)
+    return slices.select(
+        *keys,
+        SLICE,
+        copies,
+        (F.sum(copies).over(ordered.so_far(across)) - copies).alias("earlier"),
+        F.sum(copies).over(channel).alias("readings"),
+        F.min("first_time").over(channel).alias("first_time"),
+        F.max("last_time").over(channel).alias("last_time"),
+        F.timestamp_micros(floor_div(F.sum("summed").over(channel), F.sum(copies).over(channel))).alias("mean_time"),
+    )
+
+
 def _count_present(column: T.StructField) -> Column:
     value = named(column.name)
     if isinstance(column.dataType, T.DoubleType | T.FloatType):

@@ -10,6 +10,7 @@ from presstrace.config import DEFAULTS, Config
 from presstrace.functions.text import named
 from presstrace.operators.cleaning import DROP_REASONS, drop_reason, normalise, valid_readings
 from presstrace.schema import require_schema
+from presstrace.sources.json_messages import parse_messages
 from presstrace.sources.readings import typed
 
 log = logging.getLogger(__name__)
@@ -45,6 +46,15 @@ def triage(
     return judged.withColumn("delivered", F.when(F.col("outcome") != KEPT, F.col("delivered")))
 
 
+def triage_messages(messages: DataFrame, config: Config = DEFAULTS) -> DataFrame:
+    """Parse and :func:`triage` JSON messages; a dropped one keeps its ``message_id`` and ``payload``.
+
+    ``envelope`` holds a message's columns other than the payload, out of reach of the cleaning of text.
+    """
+    enveloped = messages.withColumn("envelope", F.struct(*map(named, messages.drop("payload").columns)))
+    return triage(parse_messages(enveloped), config, ["message_id", "payload"], "problem")
+
+
 def kept_rows(triaged: DataFrame) -> DataFrame:
     """The valid readings among triaged rows."""
     return triaged.where(F.col("outcome") == KEPT).drop("outcome", "delivered")

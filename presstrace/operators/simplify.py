@@ -21,7 +21,11 @@ def simplify_paths(bins: DataFrame, tolerance: float = 0.5, section_points: int
 
     @F.pandas_udf("array<int>")
     def places_to_keep(x: pd.Series, y: pd.Series, z: pd.Series) -> pd.Series:
-        return pd.Series([douglas_peucker(np.column_stack(axes), tolerance) for axes in zip(x, y, z)])
+        starts = np.cumsum([0, *map(len, x)])[:-1]
+        positions = np.column_stack([np.concatenate(axis.tolist()) for axis in (x, y, z)])
+        kept = douglas_peucker(positions, tolerance, starts)
+        per_section = np.split(kept, np.searchsorted(kept, starts[1:]))
+        return pd.Series([places - start for places, start in zip(per_section, starts)])
 
     points = bins.where(is_finite(*POSITION)).select(*TRACK, "time", *POSITION)
     return (

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from presstrace.analytics.feed import delivery_delays
 from presstrace.jobs.ingest import audit_quality, ingest_csv, ingest_messages
 from presstrace.operators.cleaning import DROP_REASONS, clean
 from presstrace.operators.quality import dropped_rows, triage
@@ -77,6 +78,22 @@ def ingest_json_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 INGEST_JSON_MESSAGES_SQL = f"SELECT message_id, {_READING} FROM {sql.valid_from(sql.TYPED_MESSAGES)}"
 
 
+def gateway_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each gateway takes to deliver a reading: the median, 90th and 99th percentile and the worst case."""
+    return delivery_delays(table(spark, data_dir, "gateway_messages"))
+
+
+GATEWAY_LATENCY_SQL = f"""
+SELECT gateway, count(*) AS messages, quantile_cont(delay, 0.5) AS median_ms, quantile_cont(delay, 0.9) AS p90_ms,
+    quantile_cont(delay, 0.99) AS p99_ms, max(delay) AS max_ms
+FROM (
+    SELECT gateway, message_id, min(epoch_us(received_at) - epoch_us(time)) / 1000 AS delay
+    FROM {sql.valid_from(sql.TYPED_MESSAGES)} GROUP BY ALL
+)
+GROUP BY ALL
+"""
+
+
 def ingest_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the valid readings in hand-made CSV files; bad files and lines are set aside."""
     return ingest_csv(table(spark, data_dir, "csv_exports"), new_folder(spark, "exports")).readings

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from presstrace.config import DEFAULTS
 from presstrace.jobs import maintenance
-from presstrace.jobs.batch import run_batch, runs_to_reprocess
+from presstrace.jobs.batch import run_batch
 from presstrace.jobs.deliveries import load_deliveries
+from presstrace.jobs.late_data import late_impact, runs_to_reprocess
 from presstrace.plans import statements as sql
-from presstrace.plans.tables import new_outputs, table
+from presstrace.plans.tables import new_outputs, parts_for, table
 from presstrace.schema import RUN
+from presstrace.sinks.outputs import Outputs
 from presstrace.workspace import new_folder
 
 
@@ -84,6 +86,29 @@ JOIN (SELECT run_uuid, count(DISTINCT time) AS derived_rows FROM {sql.BINS} GROU
 """
 
 
+def late_data_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bins that late readings add or change in each run, which tells the runs that are worth loading again."""
+    return late_impact(table(spark, data_dir), table(spark, data_dir, "late_readings"))
+
+
+LATE_DATA_IMPACT_SQL = f"""
+WITH compared AS (
+    SELECT run_uuid, robot_id, merged.time, initial.time IS NULL AS is_new,
+        {sql.each("merged.@ IS DISTINCT FROM initial.@", separator=" OR ")} AS differs
+    FROM {sql.BINS_WITH_LATE} merged LEFT JOIN {sql.BINS} initial USING (run_uuid, robot_id, time)
+), arrivals AS (
+    SELECT run_uuid, robot_id, count(*) AS readings FROM {sql.valid_from(sql.typed_from("late_readings"))}
+    WHERE {sql.IS_MEASUREMENT} GROUP BY ALL
+)
+SELECT run_uuid, robot_id,
+    CASE WHEN bool_and(is_new) THEN 'new' WHEN bool_or(differs) THEN 'changed' ELSE 'unchanged' END AS status,
+    readings AS late_readings, count(*) FILTER (is_new) AS new_bins,
+    count(*) FILTER (differs AND NOT is_new) AS changed_bins,
+    min(time) FILTER (differs) AS first_change, max(time) FILTER (differs) AS last_change
+FROM compared JOIN arrivals USING (run_uuid, robot_id) GROUP BY run_uuid, robot_id, readings
+"""
+
+
 def etl_append_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load everything, append the runs with late data again, and return the statistics of both loads."""
     outputs = new_outputs(spark)
@@ -141,7 +166,7 @@ QUALIFY load_no = max(load_no) OVER (PARTITION BY run_uuid, time)
 
 def statistics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge two loads into a statistics table keyed by run and robot, and tell what the second did to each row."""
-    keyed = maintenance.statistics_table(spark, new_folder(spark, "statistics"))
+    keyed = maintenance.statistics_table(spark, new_folder(spark, "statistics"), parts_for(spark, data_dir).key_buckets)
     initial, rerun = _initial_and_rerun(spark, data_dir)
     maintenance.upsert_statistics(keyed, initial, "initial")
     return maintenance.upsert_statistics(keyed, rerun, "rerun").drop("total_runtime")
@@ -178,8 +203,9 @@ def derived_schema_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append a load with a third robot to one without, and read position and speed of all three through SQL."""
     outputs = new_outputs(spark)
     run_batch(table(spark, data_dir), outputs.config, only=["derived"])
-    run_batch(table(spark, data_dir, "late_readings"), replace(outputs.config, robots=(1, 2, 3)), only=["derived"])
-    return outputs.query(f"SELECT run_uuid, time, {_MOTION_OF_THREE} FROM derived", merge_schema=True)
+    widened = Outputs(spark, replace(outputs.config, robots=(1, 2, 3)))
+    run_batch(table(spark, data_dir, "late_readings"), widened.config, only=["derived"])
+    return widened.query(f"SELECT run_uuid, time, {_MOTION_OF_THREE} FROM derived", merge_schema=True)
 
 
 _MOTION_OF_THREE = "x_1, y_1, z_1, v_1, x_2, y_2, z_2, v_2, x_3, y_3, z_3, v_3"

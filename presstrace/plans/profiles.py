@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from presstrace.operators import cadence, profiling, summaries
 from presstrace.operators.cleaning import only_fields
+from presstrace.operators.downsample import downsampling_loss
 from presstrace.plans import statements as sql
 from presstrace.plans.tables import bins, readings, table
 from presstrace.sources.readings import typed
@@ -204,6 +205,23 @@ WITH measured AS {sql.MEASURED} {sql.each(_TRADEOFF_AT_WIDTH, (5, 10, 12, 20, 50
 """
 
 
+def downsampling_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each channel's signal the 10 ms bins lose: the error of the kept values and the peaks they hide."""
+    return downsampling_loss(readings(spark, data_dir))
+
+
+DOWNSAMPLING_ERROR_SQL = f"""
+SELECT run_uuid, robot_id, field, count(*) AS readings, count(*) - count(DISTINCT bin) AS discarded,
+    sqrt(avg((value - kept) ** 2)) AS rms_error, max(abs(value - kept)) AS max_error,
+    max(abs(value)) - max(abs(kept)) AS hidden_peak
+FROM (
+    SELECT *, first(value) OVER (PARTITION BY run_uuid, robot_id, field, bin ORDER BY time DESC, value DESC) AS kept
+    FROM (SELECT *, {sql.floored("time", 10000)} AS bin FROM {sql.MEASURED} WHERE isfinite(value))
+)
+GROUP BY ALL
+"""
+
+
 def value_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated working range of each field of each robot, over all runs."""
     return summaries.working_ranges(readings(spark, data_dir))

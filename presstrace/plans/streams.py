@@ -2,21 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from presstrace.files import SharedPath
 from presstrace.plans import production
 from presstrace.plans import statements as sql
-from presstrace.plans.tables import table, table_path
+from presstrace.plans.tables import parts_for, table, table_path
 from presstrace.session import tune_scans
 from presstrace.sources.plant import force_limits
 from presstrace.streaming.arrivals import MESSAGE, replay
 from presstrace.streaming.features import LiveBins, LiveFeatures, LiveStatistics
 from presstrace.streaming.ingest import CleanIngest, GatewayQuality, UniqueMessages
-from presstrace.streaming.job import Parts
 from presstrace.streaming.monitoring import LiveSessions, OverloadAlerts
 from presstrace.workspace import new_folder
 
-_SOURCE_BYTES_PER_BUCKET = 16 << 30
-
 
 def stream_clean_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of cleaned readings that a stream of raw ones leaves behind."""
@@ -30,7 +26,7 @@ STREAM_CLEAN_INGEST_SQL = f"SELECT * FROM {sql.VALID}"
 
 def stream_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each robot's 10 ms bins, kept current while readings arrive out of order."""
-    job = LiveBins(spark, _job_folder(spark), parts=_parts_for(spark, data_dir))
+    job = LiveBins(spark, _job_folder(spark), parts=parts_for(spark, data_dir))
     replay(job, table_path(data_dir))
     return job.read()
 
@@ -40,7 +36,7 @@ STREAM_DOWNSAMPLE_SQL = f"SELECT * FROM {sql.BINS}"
 
 def stream_run_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run and robot's start, stop, runtime and distance, kept current while readings arrive."""
-    job = LiveStatistics(spark, _job_folder(spark), parts=_parts_for(spark, data_dir))
+    job = LiveStatistics(spark, _job_folder(spark), parts=parts_for(spark, data_dir))
     replay(job, table_path(data_dir))
     return job.read().drop("total_runtime")
 
@@ -50,7 +46,7 @@ STREAM_RUN_STATISTICS_SQL = f"SELECT * FROM {sql.STATISTICS}"
 
 def stream_derived_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature dataset, kept current while the readings and then the late readings arrive."""
-    job = LiveFeatures(spark, _job_folder(spark), parts=_parts_for(spark, data_dir))
+    job = LiveFeatures(spark, _job_folder(spark), parts=parts_for(spark, data_dir))
     replay(job, table_path(data_dir), batches=2)
     replay(job, table_path(data_dir, "late_readings"), batches=1)
     return job.read()
@@ -61,7 +57,7 @@ STREAM_DERIVED_DATASET_SQL = f"SELECT * FROM {sql.derived_from(sql.BINS_WITH_LAT
 
 def stream_run_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run and robot's working sessions, kept current while readings arrive."""
-    job = LiveSessions(spark, _job_folder(spark), parts=_parts_for(spark, data_dir))
+    job = LiveSessions(spark, _job_folder(spark), parts=parts_for(spark, data_dir))
     replay(job, table_path(data_dir))
     return job.read()
 
@@ -72,7 +68,7 @@ STREAM_RUN_SESSIONS_SQL = production.RUN_SESSIONS_SQL
 def stream_overload_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-second windows in which a robot's force exceeded its limit at least three times."""
     limits = force_limits(table(spark, data_dir, "run_assignments"))
-    job = OverloadAlerts(spark, _job_folder(spark), parts=_parts_for(spark, data_dir), limits=limits)
+    job = OverloadAlerts(spark, _job_folder(spark), parts=parts_for(spark, data_dir), limits=limits)
     replay(job, table_path(data_dir))
     return job.read()
 
@@ -87,7 +83,7 @@ WHERE field IN ('fx', 'fy', 'fz') AND abs(value) > force_limit GROUP BY ALL HAVI
 
 def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One reading per message of an at-least-once feed."""
-    job = UniqueMessages(spark, _job_folder(spark), parts=_parts_for(spark, data_dir, "gateway_messages"))
+    job = UniqueMessages(spark, _job_folder(spark), parts=parts_for(spark, data_dir, "gateway_messages"))
     replay(job, table_path(data_dir, "gateway_messages"), MESSAGE)
     return job.read()
 
@@ -124,8 +120,3 @@ GROUP BY 1, 2
 
 def _job_folder(spark: SparkSession) -> str:
     return new_folder(tune_scans(spark), "stream")
-
-
-def _parts_for(spark: SparkSession, data_dir: str, name: str = "sensor_readings") -> Parts:
-    """Daily parts in as many buckets as the size of the table calls for."""
-    return Parts(buckets=1 + SharedPath(spark, table_path(data_dir, name)).size() // _SOURCE_BYTES_PER_BUCKET)

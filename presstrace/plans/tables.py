@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from presstrace.analytics.force import force_norms
 from presstrace.config import DEFAULTS, Config
+from presstrace.files import SharedPath
 from presstrace.operators.downsample import downsample
 from presstrace.operators.quality import accepted_readings
 from presstrace.schema import FIELDS, FORCE
 from presstrace.session import tune_scans
 from presstrace.sinks.outputs import Outputs
+from presstrace.streaming.job import Parts
 from presstrace.workspace import new_folder
 
 
@@ -42,3 +44,8 @@ def forces(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_outputs(spark: SparkSession, config: Config = DEFAULTS) -> Outputs:
     """Empty outputs in the shared folder."""
     return Outputs(spark, config.stored_in(new_folder(spark, "outputs")))
+
+
+def parts_for(spark: SparkSession, data_dir: str, name: str = "sensor_readings") -> Parts:
+    """How to cut the merged tables that are fed from a table of this size."""
+    return Parts.for_volume(SharedPath(spark, table_path(data_dir, name)).size())

@@ -1,7 +1,7 @@
 """A Parquet dataset that is filled load by load."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,16 +52,23 @@ class Dataset:
         """
         self._write(parquet.replace_partitions, rows, load)
 
-    def read(self, merge_schema: bool = False, with_load_no: bool = False) -> DataFrame:
-        """The rows of all loads finished by now; ``merge_schema`` adds the columns that only some files have."""
+    def read(
+        self, merge_schema: bool = False, with_load_no: bool = False, only: Iterable[int] | None = None
+    ) -> DataFrame:
+        """The rows of all loads finished by now; ``merge_schema`` adds the columns that only some files have.
+
+        ``only`` names values of the first partition column. The folders of all others are then not even listed.
+        """
         latest = self._journal.attempts()
         load_no = F.col(LOAD_NO)
         finished = load_no <= latest
         if unfinished := list(self._journal.unfinished()):
             finished &= ~load_no.isin(unfinished)
         stored_schema = StructType([*self.schema, StructField(LOAD_NO, LongType())])
+        partitions = None if only is None else [f"{self._partition_by[0]}={value}" for value in set(only)]
+        stored = parquet.read(self.spark, self.path, stored_schema, merge_schema, partitions)
         # Files that another program put here have no load number and always show.
-        rows = parquet.read(self.spark, self.path, stored_schema, merge_schema).where(load_no.isNull() | finished)
+        rows = stored.where(load_no.isNull() | finished)
         return rows if with_load_no else rows.drop(LOAD_NO)
 
     def _write(self, store: Callable[[DataFrame, str, Sequence[str]], None], rows: DataFrame, load: str | None) -> None:

@@ -48,15 +48,13 @@ class MergeTable:
         self._journal = Journal(spark, path)
 
     def parts_of(self, rows: DataFrame) -> list[str]:
-        """The names of the parts into which ``rows`` fall."""
+        """The names of the parts into which ``rows`` fall. The layout bounds their number, whatever the rows."""
         return [row[0] for row in rows.select(self._part).distinct().collect()]
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """All stored rows, or those of the named parts; the folders of other parts are not even listed."""
-        if parts is None:
-            return parquet.read(self.spark, self.path, self.schema)
-        stored = {f"{PART}={part}" for part in parts}.intersection(SharedPath(self.spark, self.path).names())
-        return parquet.read_folders(self.spark, [f"{self.path}/{name}" for name in sorted(stored)], self.schema)
+        partitions = None if parts is None else [f"{PART}={part}" for part in parts]
+        return parquet.read(self.spark, self.path, self.schema, partitions=partitions)
 
     def upsert(self, updates: DataFrame, change: str) -> list[str]:
         """A :meth:`merge` that inserts new keys and replaces known ones. The updates have one row per key."""

@@ -67,19 +67,28 @@ class Outputs:
         by_run = rows.repartition(shuffle_width(self.spark), *RUN)
         (self.statistics.replace if replace else self.statistics.append)(by_run, load)
 
-    def query(self, sql: str, merge_schema: bool = False, args: Mapping[str, object] | None = None) -> DataFrame:
+    def query(
+        self,
+        sql: str,
+        merge_schema: bool = False,
+        args: Mapping[str, object] | None = None,
+        runs: Sequence[int] | None = None,
+    ) -> DataFrame:
         """Run SQL on ``derived``, ``statistics`` and ``derived_per_robot``, as of the loads finished by now.
 
-        A filter on ``run_uuid`` reads only that run's files. ``merge_schema`` also shows columns that the settings
-        do not name, such as those of a robot that was added for some loads.
+        Args:
+            sql: Any query. A filter on ``run_uuid`` reads only that run's files.
+            merge_schema: Also show columns that the settings do not name, such as those of a robot added later.
+            args: Values for the query's ``:name`` parameters.
+            runs: Let the query see only these runs, which spares listing the folders of all others.
 
         Raises:
             ParseException: The text is no query. Statements that write or drop anything are refused unexecuted.
         """
         views = {
-            "derived": lambda: self.derived.read(merge_schema),
-            "derived_per_robot": lambda: per_robot_features(self.derived.read(merge_schema), self.config),
-            "statistics": lambda: self.statistics.read(merge_schema),
+            "derived": lambda: self.derived.read(merge_schema, only=runs),
+            "derived_per_robot": lambda: per_robot_features(self.derived.read(merge_schema, only=runs), self.config),
+            "statistics": lambda: self.statistics.read(merge_schema, only=runs),
         }
         # Opening a dataset lists its files, so only those that the text mentions are opened.
         for name in views.keys() & re.findall(r"\w+", sql.lower()):
@@ -87,12 +96,12 @@ class Outputs:
         self.spark.sql(f"DESCRIBE QUERY {sql}", args=dict(args or {}))
         return self.spark.sql(sql, args=dict(args or {}))
 
-    def derived_between(self, after: Column, until: Column) -> DataFrame:
-        """The feature rows with ``after < time <= until``.
+    def derived_between(self, after: Column, until: Column, runs: Sequence[int] | None = None) -> DataFrame:
+        """The feature rows with ``after < time <= until``, of the listed runs or else of all.
 
         Files are sorted by time, so Parquet's statistics skip the rest; dated partitions are not even opened.
         """
-        return self._between(self.derived.read(), after, until)
+        return self._between(self.derived.read(only=runs), after, until)
 
     def latest_derived(self, span: timedelta) -> DataFrame:
         """The feature rows of the ``span`` that ends at the dataset's greatest time, its start excluded."""

@@ -1,6 +1,6 @@
 """The way every job writes and reads Parquet."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.errors import AnalysisException
@@ -38,26 +38,30 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
     _write(rows, path, partition_by, "overwrite")
 
 
-def read(spark: SparkSession, path: str, schema: StructType, merge_schema: bool = False) -> DataFrame:
+def read(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    merge_schema: bool = False,
+    partitions: Iterable[str] | None = None,
+) -> DataFrame:
     """Read a folder with a declared schema; a folder that is not there yet has no rows.
 
-    The schema keeps partition columns from being retyped after their values. With ``merge_schema``, the columns of
-    all files are read, also those that are not declared.
+    Args:
+        schema: Keeps partition columns from being retyped after their values.
+        merge_schema: Read the columns of all files, also those that are not declared.
+        partitions: Read only these subfolders, such as ``run_uuid=7``. Unlike a filter, this lists no others.
     """
-    if not SharedPath(spark, path).exists():
-        return no_rows(spark, schema)
-    if merge_schema:
-        found = _stored_columns(spark, path)
-        schema = StructType([*schema, *(column for column in found if column.name not in schema.names)])
-    return read_folders(spark, [path], schema)
-
-
-def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
-    """Read any number of existing folders with a declared schema."""
-    if not paths:
+    wanted = [path] if partitions is None else [f"{path}/{partition}" for partition in partitions]
+    folders = [folder for folder in wanted if SharedPath(spark, folder).exists()]
+    if not folders:
         return no_rows(spark, schema)
     with _batched_listing(spark):
-        return spark.read.schema(schema).options(**_VERIFY_PAGES).parquet(*paths).select(*map(named, schema.names))
+        if merge_schema:
+            found = _stored_columns(spark, folders)
+            schema = StructType([*schema, *(column for column in found if column.name not in schema.names)])
+        rows = spark.read.schema(schema).options(basePath=path, **_VERIFY_PAGES).parquet(*folders)
+    return rows.select(*map(named, schema.names))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -72,10 +76,9 @@ def _batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return temporary_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
-def _stored_columns(spark: SparkSession, path: str) -> StructType:
+def _stored_columns(spark: SparkSession, folders: Sequence[str]) -> StructType:
     try:
-        with _batched_listing(spark):
-            return spark.read.parquet(path, mergeSchema=True).schema
+        return spark.read.parquet(*folders, mergeSchema=True).schema
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise

@@ -24,7 +24,7 @@ from presstrace.schema import POSITION, RUN, TRACK
 from presstrace.sinks.merge_table import MergeTable
 from presstrace.sinks.outputs import STATISTICS, Outputs, in_file_pieces
 from presstrace.streaming.job import MergingJob
-from presstrace.workspace import cached, checkpoint
+from presstrace.workspace import cached
 
 _LEG = [*TRACK, "period"]
 _RUN_DATE = [*RUN, "bin_date"]
@@ -62,7 +62,7 @@ class LiveBins(MergingJob):
 
 
 class _LiveLegs(LiveBins):
-    """Also keeps one leg per track and period, in the same parts as the bins."""
+    """Also keeps one leg per track and period. Legs are stored by run, so those of a run are found without a scan."""
 
     @cached_property
     def _other_fields(self) -> list[str]:
@@ -73,13 +73,19 @@ class _LiveLegs(LiveBins):
         values = ", ".join(f"`{field}`: double" for field in (*POSITION, *self._other_fields))
         ends = f"first struct<time: timestamp, {values}>, last struct<time: timestamp, {values}>"
         schema = f"run_uuid bigint, robot_id bigint, period bigint, {ends}, inner_{self.config.distance} double"
-        return MergeTable(self.spark, f"{self.folder}/legs", schema, _LEG, self.parts.by_time("first.time"))
+        return MergeTable(self.spark, f"{self.folder}/legs", f"{schema}, change string", _LEG, self.parts.by_run())
 
-    def _refresh_legs(self, touched: Sequence[str]) -> DataFrame:
-        """Compute the legs of the touched parts anew from their bins, and return all legs."""
-        bins = self._with_period(self._stored_bins(touched))
-        self._legs.replace_parts(legs(bins, self.config.distance, _LEG, self._other_fields))
-        return self._legs.read()
+    def _refresh_legs(self, updates: DataFrame, touched: Sequence[str], change: str) -> DataFrame:
+        """Compute the legs with updated bins anew. Returns all legs of their runs, each marked ``changed`` or not."""
+        updated = self._with_period(updates).select(*_LEG).distinct()
+        fresh = legs(self._with_period(self._stored_bins(touched)), self.config.distance, _LEG, self._other_fields)
+        parts = self._legs.upsert(fresh.join(updated, _LEG, "left_semi").withColumn("change", F.lit(change)), change)
+        return (
+            self._legs.read(parts)
+            .withColumn("changed", F.col("change") == change)
+            .withColumn("run_changed", F.max("changed").over(Window.partitionBy(*RUN)))
+            .where("run_changed")
+        )
 
     def _with_period(self, bins: DataFrame) -> DataFrame:
         return bins.withColumn("period", bin_number("time", self.parts.period))
@@ -96,8 +102,7 @@ class LiveStatistics(_LiveLegs):
         return MergeTable(self.spark, f"{self.folder}/statistics", STATISTICS, TRACK, self.parts.by_run())
 
     def _follow_up(self, updates: DataFrame, touched: Sequence[str], change: str) -> None:
-        changed_tracks = updates.select(*TRACK).distinct()
-        their_legs = self._refresh_legs(touched).join(changed_tracks, list(TRACK)).withColumnRenamed("period", SLICE)
+        their_legs = self._refresh_legs(updates, touched, change).withColumnRenamed("period", SLICE)
         self._statistics.upsert(statistics_of_legs(their_legs, self.config.distance), change)
 
 
@@ -113,30 +118,25 @@ class LiveFeatures(_LiveLegs):
         return self.outputs.derived.read().drop("bin_date")
 
     def _follow_up(self, updates: DataFrame, touched: Sequence[str], change: str) -> None:
-        marked = checkpoint(self._mark_stale(self._refresh_legs(touched), updates))
+        marked = _mark_stale(self._refresh_legs(updates, touched, change))
         stale, current = marked.where("stale"), marked.where("NOT stale")
         stale_dates = Lookup(stale.select(*_RUN_DATE).distinct(), _RUN_DATE)
 
         def on_stale_dates(rows: DataFrame) -> DataFrame:
             return stale_dates.attach(rows.withColumn("bin_date", utc_date("time")), "left_semi").drop("bin_date")
 
-        stale_bins = on_stale_dates(self._stored_bins(self._legs.parts_of(stale)))
+        stale_bins = on_stale_dates(self._stored_bins(self._bins.parts_of(stale.select(*RUN, "first.time"))))
         neighbours = current.select(*TRACK, F.inline(F.array("first", "last")))
         bins = in_file_pieces(stale_bins.unionByName(neighbours, allowMissingColumns=True), self.config)
         self.outputs.store_derived(on_stale_dates(wide_features(bins, self.config)), change, replace=True)
 
-    def _mark_stale(self, all_legs: DataFrame, updates: DataFrame) -> DataFrame:
-        """The legs of the updated runs, ``stale`` where their run and date has features to correct.
 
-        These are the dates of the changed legs, and of the legs before and after them, whose outermost bins have
-        a neighbour in a changed one.
-        """
-        changed = self._with_period(updates).select(*_LEG).distinct().withColumn("changed", F.lit(True))
-        adjacent = Window.partitionBy(*TRACK).orderBy("period").rowsBetween(-1, 1)
-        return (
-            all_legs.join(changed, list(RUN), "left_semi")
-            .join(changed, _LEG, "left")
-            .repartition(*RUN)
-            .withColumns({"bin_date": utc_date("first.time"), "changed": F.max("changed").over(adjacent)})
-            .withColumn("stale", F.count("changed").over(Window.partitionBy(*_RUN_DATE)) > 0)
-        )
+def _mark_stale(run_legs: DataFrame) -> DataFrame:
+    """Mark as ``stale`` the legs whose run and date has features to correct.
+
+    These are the dates of the changed legs, and of the legs before and after them, whose outermost bins have a
+    neighbour in a changed one.
+    """
+    adjacent = Window.partitionBy(*TRACK).orderBy("period").rowsBetween(-1, 1)
+    widened = run_legs.withColumns({"bin_date": utc_date("first.time"), "changed": F.max("changed").over(adjacent)})
+    return widened.withColumn("stale", F.max("changed").over(Window.partitionBy(*_RUN_DATE)))

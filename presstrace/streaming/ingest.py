@@ -10,8 +10,15 @@ from pyspark.sql.types import StructType
 
 from presstrace.config import DEFAULTS, Config
 from presstrace.functions.instants import bin_start, floor_div, micros, micros_between, utc_date
-from presstrace.jobs.ingest import triage_messages
-from presstrace.operators.quality import KEPT, AlertHook, announce_drops, dropped_rows, kept_rows, triage
+from presstrace.operators.quality import (
+    KEPT,
+    AlertHook,
+    announce_drops,
+    dropped_rows,
+    kept_rows,
+    triage,
+    triage_messages,
+)
 from presstrace.schema import CHANNEL, RAW_READING
 from presstrace.sinks import parquet
 from presstrace.sinks.merge_table import MergeTable
@@ -68,7 +75,7 @@ class UniqueMessages(MergingJob):
 
     @cached_property
     def _table(self) -> MergeTable:
-        part = F.pmod(floor_div(F.col("message_id"), _ID_BLOCK), F.lit(self.parts.buckets))
+        part = F.pmod(floor_div(F.col("message_id"), _ID_BLOCK), F.lit(self.parts.key_buckets))
         return MergeTable(self.spark, f"{self.folder}/messages", _UNIQUE_MESSAGE, ["message_id"], part)
 
 
@@ -94,10 +101,9 @@ class GatewayQuality(MergingJob):
             "kept": outcome == KEPT,
             "delayed": (outcome == KEPT) & (micros_between("time", "received_at") > micros(self.delay)),
         }
-        # Inside a struct, the gateway's name is safe from the cleaning of text columns.
         counts = (
-            triage_messages(batch.withColumn("sender", F.struct("gateway")), self.config)
-            .groupBy("sender.gateway", bin_start("received_at", timedelta(hours=1)).alias("hour_start"))
+            triage_messages(batch, self.config)
+            .groupBy("envelope.gateway", bin_start("received_at", timedelta(hours=1)).alias("hour_start"))
             .agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))
         )
         dropped = F.sum("malformed") + F.sum("invalid")

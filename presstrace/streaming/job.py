@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import timedelta
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,29 +12,40 @@ from presstrace.config import DEFAULTS, Config, SettingsError
 from presstrace.functions.instants import DAY
 from presstrace.sinks import merge_table
 
+_BYTES_PER_BUCKET = 16 << 30
+_BYTES_PER_KEY_BUCKET = 256 << 20
+
 
 @dataclass(frozen=True)
 class Parts:
     """How a job's tables are cut into the parts that a batch rewrites. Keep it for the life of the job's folder.
 
     Attributes:
-        period: The time that one part covers. A batch rewrites the periods it has readings for, so on a busy feed
-            choose one of only a few trigger intervals.
-        buckets: The number of parts per period, among which runs or message ids are spread.
+        period: The time that one part of a table by time covers. A batch rewrites the periods it has readings for,
+            so on a busy feed choose one of only a few trigger intervals.
+        buckets: The number of parts per period, among which the runs are spread.
+        key_buckets: The number of parts of a table that is looked up by run or message alone. Such a table spans
+            all history, so choose enough that a part stays at a few megabytes.
     """
 
     period: timedelta = DAY
     buckets: int = 16
+    key_buckets: int = 1024
 
     def __post_init__(self) -> None:
         if self.period <= timedelta(0) or DAY % self.period:
             raise SettingsError(f"the period must divide a day: {self.period}")
-        if self.buckets < 1:
+        if min(self.buckets, self.key_buckets) < 1:
             raise SettingsError("there must be at least one bucket")
 
+    @classmethod
+    def for_volume(cls, source_bytes: int) -> Self:
+        """Daily parts in as many buckets as a feed calls for that delivers this much Parquet in all."""
+        return cls(DAY, 1 + source_bytes // _BYTES_PER_BUCKET, 1 + source_bytes // _BYTES_PER_KEY_BUCKET)
+
     def by_run(self) -> Column:
-        """The part of a row that describes a whole run."""
-        return merge_table.by_run(self.buckets)
+        """The part of a row that is looked up by its run."""
+        return merge_table.by_run(self.key_buckets)
 
     def by_time(self, time: str = "time") -> Column:
         """The part of a row that belongs to a run and a time."""
