@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from presstrace.config import Config
 from presstrace.jobs.batch import condense, store
-from presstrace.operators.quality import KEPT, AlertHook, rows_where, triage
+from presstrace.operators.quality import KEPT, AlertHook, hook_or_default, rows_where, triage
 from presstrace.schema import TRACK
 from presstrace.sinks.dataset import Dataset
 from presstrace.sinks.outputs import Outputs
@@ -33,7 +33,7 @@ def load_deliveries(
         if not log.has(load):
             store(tally, Outputs(spark, config), load=load, scope=_DELIVERY)
             with cached(lines):
-                _announce(lines, alert)
+                _announce(lines, hook_or_default(alert))
                 log.append(lines.hint("rebalance"), load)
     return log.read()
 
@@ -49,13 +49,12 @@ def _log_lines(tally: DataFrame) -> DataFrame:
     )
 
 
-def _announce(lines: DataFrame, alert: AlertHook | None) -> None:
+def _announce(lines: DataFrame, alert: AlertHook) -> None:
     def announce(line: Row) -> None:
         message = f"delivery {line.delivery_id}: {line.rows_dropped} of {line.rows_in} readings were left out"
         if line.status == "empty":
             message += ", so nothing is stored for it"
-        logging.getLogger(__name__).warning(message)
-        if alert is not None:
-            alert(message, line.rows_dropped)
+            logging.getLogger(__name__).warning(message)
+        alert(message, line.rows_dropped)
 
     lines.where(F.col("rows_dropped") > 0).foreach(announce)

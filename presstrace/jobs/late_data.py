@@ -20,7 +20,7 @@ def runs_to_reprocess(history: DataFrame, late: DataFrame) -> DataFrame:
     arrived = late.where(F.isnotnull("run_uuid")).select(*history.columns)
     minute = F.substring_index(F.col("time").cast("string"), ":", 2)
     earlier = attach(history, arrived.select(*RUN).distinct(), RUN, "left_semi", spread=[minute])
-    return earlier.unionByName(arrived)
+    return arrived.unionByName(earlier)
 
 
 def late_impact(history: DataFrame, late: DataFrame, config: Config = DEFAULTS) -> DataFrame:

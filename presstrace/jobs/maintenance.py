@@ -60,7 +60,7 @@ def deduplicate_derived(source: Outputs, target: Outputs, load: str = "deduplica
         .drop(LOAD_NO)
     )
     target.store_derived(unique, load)
-    return target.derived.read(merge_schema=True)
+    return target.derived.with_columns(unique.schema).read()
 
 
 def statistics_table(spark: SparkSession, path: str, buckets: int) -> MergeTable:

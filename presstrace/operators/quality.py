@@ -19,6 +19,8 @@ KEPT = "kept"
 
 # Called with a message for people and the number of dropped rows.
 AlertHook = Callable[[str, int], None]
+# Without a hook, alerts go to this logger, where a handler can pass them on by mail or pager.
+ALERT_LOGGER = "presstrace.alerts"
 
 
 def accepted_readings(raw: DataFrame, config: Config = DEFAULTS) -> DataFrame:
@@ -82,10 +84,14 @@ def rows_where(condition: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, F.col("rows"))), F.lit(0))
 
 
+def hook_or_default(alert: AlertHook | None) -> AlertHook:
+    """The given hook, or one that logs an error. Executors can run the latter without a copy of this package."""
+    return alert or (lambda message, dropped: logging.getLogger(ALERT_LOGGER).error("ALERT %s", message))
+
+
 def announce_drops(dropped: int, alert: AlertHook | None = None) -> None:
-    """Warn and call the hook if any rows were dropped."""
+    """Warn and alert if any rows were dropped."""
     if dropped:
         message = f"{dropped} readings failed validation and were left out"
         log.warning(message)
-        if alert is not None:
-            alert(message, dropped)
+        hook_or_default(alert)(message, dropped)

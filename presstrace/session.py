@@ -3,11 +3,12 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Readings compress to about ten bytes each, and the outputs have a small file per run. Spark's default of 4 MB would
 # leave cores idle on the former and start too many tasks on the latter.
 _SCAN = {"spark.sql.files.openCostInBytes": "1m"}
+_BYTES_PER_WRITER = 8 << 20
 
 # No result depends on these; they only make the jobs leaner and their printed times easier to read.
 _PREFERRED = {
@@ -16,6 +17,8 @@ _PREFERRED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of a stream generates more classes than the default of 100, and would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -48,6 +51,13 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(key, value)
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks that the session's owner chose for a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def write_width(rows: DataFrame) -> int:
+    """The number of tasks for a write with a file per run: every core, and more as the input grows.
+
+    Such a write pays for its files and not for its bytes, so Spark's own merging of small tasks would leave cores
+    idle. The session's shuffle width is the upper limit, and also applies where Spark cannot estimate the input.
+    """
+    spark = rows.sparkSession
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    wanted = max(spark.sparkContext.defaultParallelism, estimate // _BYTES_PER_WRITER)
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -34,9 +34,13 @@ class Dataset:
         self.path = path
         self.schema = schema
         self._partition_by = partition_by
-        self._order = [*partition_by, *sort_by]
+        self._sort_by = sort_by
         self._journal = Journal(spark, path)
 
+    def with_columns(self, schema: StructType) -> "Dataset":
+        """The same dataset, declared to have those columns of ``schema`` too that it lacks."""
+        return Dataset(self.spark, self.path, parquet.widened(self.schema, schema), self._partition_by, self._sort_by)
+
     def has(self, load: str | None) -> bool:
         """Whether the load of this name is completely stored."""
         return load is not None and self._journal.has_finished(load)
@@ -77,5 +81,6 @@ class Dataset:
         load = load or uuid.uuid4().hex
         number = self._journal.begin(load)
         stamped = rows.withColumn(LOAD_NO, F.lit(number).cast("bigint"))
-        store(stamped.sortWithinPartitions(*self._order) if self._order else stamped, self.path, self._partition_by)
+        order = [*self._partition_by, *self._sort_by]
+        store(stamped.sortWithinPartitions(*order) if order else stamped, self.path, self._partition_by)
         self._journal.finish(number, load)

@@ -14,7 +14,7 @@ from presstrace.functions.instants import micros, utc_date
 from presstrace.operators.kinematics import per_robot_features, wide_feature_names
 from presstrace.operators.ordered import SLICE, time_slices
 from presstrace.schema import RUN
-from presstrace.session import shuffle_width
+from presstrace.session import write_width
 from presstrace.sinks.dataset import Dataset
 
 # The runtime is stored twice, because programs other than Spark do not read an interval as one.
@@ -32,8 +32,7 @@ STATISTICS = (
 
 def in_file_pieces(bins: DataFrame, config: Config, keys: Sequence[str] = RUN) -> DataFrame:
     """Bring together the bins that will share a file of the feature dataset: those of one run and ``file_span``."""
-    # The cost of a write lies in the number of files, so the width is fixed and not left to shrink with the bytes.
-    return time_slices(bins, config.file_span).repartition(shuffle_width(bins.sparkSession), *keys, SLICE)
+    return time_slices(bins, config.file_span).repartition(write_width(bins), *keys, SLICE)
 
 
 class Outputs:
@@ -64,7 +63,7 @@ class Outputs:
 
     def store_statistics(self, rows: DataFrame, load: str | None = None, replace: bool = False) -> None:
         """Store statistics in one file per run."""
-        by_run = rows.repartition(shuffle_width(self.spark), *RUN)
+        by_run = rows.repartition(write_width(rows), *RUN)
         (self.statistics.replace if replace else self.statistics.append)(by_run, load)
 
     def query(

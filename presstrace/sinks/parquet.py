@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from presstrace.files import SharedPath
 from presstrace.functions.text import named
-from presstrace.session import shuffle_width, temporary_settings
+from presstrace.session import temporary_settings
 
 # Spark's default timestamp encoding has no usable statistics, so a time filter could skip nothing.
 _TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
@@ -18,6 +18,7 @@ _TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 # one per run. Parquet pages carry checksums of their own. HDFS and object stores ignore these options.
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 _VERIFY_PAGES = {"parquet.page.verify-checksum.enabled": "true"}
+_FEWEST_LISTING_TASKS = 8
 
 
 def write_new(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -58,12 +59,16 @@ def read(
         return no_rows(spark, schema)
     with _batched_listing(spark):
         if merge_schema:
-            found = _stored_columns(spark, folders)
-            schema = StructType([*schema, *(column for column in found if column.name not in schema.names)])
+            schema = widened(schema, _stored_columns(spark, folders))
         rows = spark.read.schema(schema).options(basePath=path, **_VERIFY_PAGES).parquet(*folders)
     return rows.select(*map(named, schema.names))
 
 
+def widened(schema: StructType, more: StructType) -> StructType:
+    """The columns of ``schema``, followed by those of ``more`` that it lacks."""
+    return StructType([*schema, *(column for column in more if column.name not in schema.names)])
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame with the given columns."""
     nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
@@ -72,7 +77,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def _batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Spark would list each partition folder in a task of its own."""
-    tasks = str(shuffle_width(spark))
+    tasks = str(max(spark.sparkContext.defaultParallelism, _FEWEST_LISTING_TASKS))
     return temporary_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 

@@ -11,8 +11,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from presstrace.files import SharedPath
+from presstrace.session import temporary_settings
 
 _SETTING = "spark.checkpoint.dir"
+# Without this, even the smallest cached result keeps one partition per shuffle task, and so do all files made from it.
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,7 +56,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
+    with temporary_settings(rows.sparkSession, _ADAPTIVE_CACHE):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()

@@ -40,10 +40,18 @@ def reading(micros: int, field: str = "x", value: float | None = 1.0, run: int |
     return (instant(MIDNIGHT + micros).isoformat(), run, field, robot, value, "encoder")
 
 
+def track(run: int, steps: int = 3, robot: int = 1) -> list[tuple]:
+    """The raw readings of a robot that moves 1 mm along each axis every 10 ms."""
+    return [reading(10 * MS * step, axis, float(step), run, robot) for step in range(steps) for axis in "xyz"]
+
+
+def arrow_table(schema: pa.Schema, rows: list[tuple]) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+
 def write_table(folder: Path, name: str, schema: pa.Schema | dict, rows: list[tuple]) -> None:
-    schema = pa.schema(schema)
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), folder / f"{name}.parquet")
+    pq.write_table(arrow_table(pa.schema(schema), rows), folder / f"{name}.parquet")
 
 
 def write_plant(folder: Path, seed: int = 7) -> Path:
@@ -102,7 +110,8 @@ def _readings(dice: random.Random) -> list[tuple]:
         rows += [reading(stop - gap, field, 700.0 + number, run=8) for field in FIELDS]
         rows += [reading(stop, field, 800.0 + number, run=8) for field in FIELDS[2:]]
         rows.append(reading(stop - gap // 2, "y", 5.0, run=8))
-    rows += [reading(10 * MS * k, f, math.inf if k == 2 else -math.inf if k == 3 else k, 9) for k in range(7) for f in FIELDS]
+    for step, value in enumerate([0, 1, math.inf, -math.inf, 4, 5, 6]):
+        rows += [reading(10 * MS * step, field, value, run=9) for field in FIELDS]
     rows += [reading(0, run=11), reading(0, "motor temp", run=12), reading(SECOND, "motor temp", math.inf, run=12)]
     return rows
 
@@ -113,12 +122,15 @@ def _dirty(rows: list[tuple], dice: random.Random) -> list[tuple]:
     for time, run, field, robot, value, _ in rows + dice.sample(rows, len(rows) // 25):
         moment = datetime.fromisoformat(time)
         zone = timezone(timedelta(minutes=dice.choice([330, -420])))
-        spelled = dice.choice([time.replace("+00:00", "Z"), moment.astimezone(zone).isoformat(), f" {moment:%Y-%m-%d %H:%M:%S.%f} "])
-        row = [spelled, run, dice.choice([field] * 8 + [f" {field.upper()} "]), robot, value, dice.choice([" Load  Cell", "", None])]
+        times = [time.replace("+00:00", "Z"), moment.astimezone(zone).isoformat(), f" {moment:%Y-%m-%d %H:%M:%S.%f} "]
+        names = [field] * 8 + [f" {field.upper()} "]
+        row = [dice.choice(times), run, dice.choice(names), robot, value, dice.choice([" Load  Cell", "", None])]
         result.append(tuple(row))
         if dice.random() < 0.05:
-            spoilers = [(0, "2025-02-30T08:00:00Z"), (0, "n/a"), (0, None), (1, None), (2, None), (2, ""), (2, "x\t"), (2, "É")]
-            place, spoiled = dice.choice([*spoilers, (3, None), (3, -1), (4, None), (4, math.nan), (4, value - 1), (4, value + 1)])
+            spoilers = [(0, "2025-02-30T08:00:00Z"), (0, "n/a"), (0, None), (1, None)]
+            spoilers += [(2, None), (2, ""), (2, "x\t"), (2, "É"), (3, None), (3, -1)]
+            spoilers += [(4, None), (4, math.nan), (4, value - 1), (4, value + 1)]
+            place, spoiled = dice.choice(spoilers)
             result.append((*row[:place], spoiled, *row[place + 1 :]))
     dice.shuffle(result)
     return result
@@ -149,12 +161,15 @@ def _write_legacy(folder: Path, dice: random.Random) -> None:
 def _write_messages(folder: Path, readings: list[tuple], dice: random.Random) -> None:
     payloads = [json.dumps(dict(zip(RAW.names, row))) for row in readings if row[4] is None or math.isfinite(row[4])]
     sound = dict(zip(RAW.names, reading(0, run=LONG_RUN)))
-    changes = [{"value": "1.5"}, {"value": "Infinity"}, {"value": 3}, {"robot_id": "1"}, {"run_uuid": 1.5}, {"more": {"a": [1]}}]
+    changes = [{"value": "1.5"}, {"value": "Infinity"}, {"value": 3}]
+    changes += [{"robot_id": "1"}, {"run_uuid": 1.5}, {"more": {"a": [1]}}]
     payloads += [json.dumps(sound | change) for change in changes]
     whole = json.dumps(sound)
-    payloads += [None, "", "42", "null", "{}", f"[{whole}]", whole[:-1], whole + "}", whole + whole, whole.upper(), f" {whole}\n"]
+    payloads += [None, "", "42", "null", "{}"]
+    payloads += [f"[{whole}]", whole[:-1], whole + "}", whole + whole, whole.upper(), f" {whole}\n"]
+    receipts = [instant(MIDNIGHT + seconds * SECOND) for seconds in (0, 5, 6, 7200)]
     rows = [
-        (dice.choice([number, number, 1, 10**12]), instant(MIDNIGHT + dice.choice([0, 5, 6, 7200]) * SECOND), gateway, payload)
+        (dice.choice([number, number, 1, 10**12]), dice.choice(receipts), gateway, payload)
         for number, payload in enumerate(payloads)
         for gateway in dice.sample(["North Gate", "north gate", None], dice.choice([1, 2]))
     ]
@@ -166,8 +181,10 @@ def _write_exports(folder: Path) -> None:
     header, line = "time,run_uuid,field,robot_id,value", "2025-11-02T00:00:00Z,9007199254740993,X,1,1.5"
     contents = [
         f"{header}\n{line}\n\n{line},surplus\n{header}\n{line}",
-        f'" Value ",Sensor Type,Run UUID, robot id ,FIELD,time,shift\r\n"2e3","a ""b"", c",5,2,"f x",2025-11-02,"x,y"\r\n',
-        f'{header},sensorType\n{line},""\n2025-11-02,1.0,x,1,1,\n2025-11-02,1,x,1,1d,\n2025-11-02,1,"",1,1,\n2025-11-02,1,x,1,NaN,\n',
+        '" Value ",Sensor Type,Run UUID, robot id ,FIELD,time,shift\r\n'
+        '"2e3","a ""b"", c",5,2,"f x",2025-11-02,"x,y"\r\n',
+        f'{header},sensorType\n{line},""\n2025-11-02,1.0,x,1,1,\n2025-11-02,1,x,1,1d,\n'
+        '2025-11-02,1,"",1,1,\n2025-11-02,1,x,1,NaN,\n',
         f"{header},sensorType,sensor_type\n{line},a,b\n",
         "time,run_uuid,field\n2025-11-02,1,x\n",
         header,
@@ -183,14 +200,16 @@ def _write_records(folder: Path, dice: random.Random) -> None:
     designs = ["Dome", " dome ", "dome", "rib", "RIB", "rib", "cone", " ", None, "dome"]
     materials = ["Soft Alloy", "soft alloy "] * 4 + ["", None]
     schema = {"run_uuid": pa.int64(), "design_code": pa.string(), "material": pa.string(), "thickness_mm": pa.float64()}
-    write_table(folder, "production_runs", schema, list(zip(runs, designs, materials, [1.0, 1.0, 0.8, math.nan, None] * 2)))
+    thicknesses = [1.0, 1.0, 0.8, math.nan, None] * 2
+    write_table(folder, "production_runs", schema, list(zip(runs, designs, materials, thicknesses)))
 
     def tied_time() -> datetime:
         return instant(MIDNIGHT + dice.choice([0, MINUTE, HOUR]))
 
     revisions = [(run, robot) for run in runs[:-2] + [99] for robot in (1, 2, 3) for _ in range(dice.choice([1, 3]))]
+    tools, limits = ["tip", "tip", "Tip", None], [400.0, 500.0, 500.0, None, math.nan]
     rows = [
-        (number, run, robot, dice.choice(["tip", "tip", "Tip", None]), dice.choice([400.0, 500.0, 500.0, None, math.nan]), tied_time())
+        (number, run, robot, dice.choice(tools), dice.choice(limits), tied_time())
         for number, (run, robot) in enumerate(dice.sample(revisions, len(revisions)))
     ]
     rows += [(1000 + n, run, 1, "tip", 450.0, instant(MIDNIGHT + DAY)) for n, run in enumerate([LONG_RUN, 7, 8])]
@@ -201,8 +220,9 @@ def _write_records(folder: Path, dice: random.Random) -> None:
     schema = {"inspection_id": pa.int64(), "run_uuid": pa.int64(), "inspected_at": INSTANT, "passed": pa.bool_()}
     write_table(folder, "run_inspections", schema, rows)
 
+    fields, gains, biases = ["x", " X", "fz"], [1.5, 0.0, None], [-2.0, None]
     rows = [
-        (number, dice.choice([1, 2]), dice.choice(["x", " X", "fz"]), tied_time(), dice.choice([1.5, 0.0, None]), dice.choice([-2.0, None]))
+        (number, dice.choice([1, 2]), dice.choice(fields), tied_time(), dice.choice(gains), dice.choice(biases))
         for number in range(20)
     ]
     schema = {"calibration_id": pa.int64(), "robot_id": pa.int64(), "field": pa.string(), "valid_from": INSTANT}

@@ -44,7 +44,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for name in left.column_names:
         if pa.types.is_floating(left[name].type):
             assert left[name].is_null().equals(right[name].is_null()), name
-            np.testing.assert_allclose(left[name].to_numpy(), right[name].to_numpy(), rtol=1e-9, atol=1e-10, err_msg=name)
+            values = (side[name].to_numpy() for side in (left, right))
+            np.testing.assert_allclose(*values, rtol=1e-9, atol=1e-10, err_msg=name)
         else:
             assert left[name].equals(right[name]), name
 

@@ -4,7 +4,6 @@ import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -50,7 +49,7 @@ def frame(spark) -> Callable[..., DataFrame]:
 
     def build(rows, schema: str = RAW_READING) -> DataFrame:
         columns = to_arrow_schema(StructType.fromDDL(schema))
-        return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns), schema)
+        return spark.createDataFrame(awkward.arrow_table(columns, rows), schema)
 
     return build
 

@@ -61,9 +61,11 @@ def test_regions_join_across_many_tiles(frame):
 
 def test_warping_distance_to_the_first_run_of_each_design(spark, awkward_dir):
     listing = f"SELECT * FROM {statements.FORCES} JOIN {statements.DESIGNS} USING (run_uuid) WHERE robot_id = 1"
+    in_order = as_frame(run_sql(listing, awkward_dir)).sort_values(["time", "run_uuid"])
     expected = []
-    for design, bins in as_frame(run_sql(listing, awkward_dir)).sort_values(["time", "run_uuid"]).groupby("design_code"):
-        curves = {run: f.groupby(50 * np.arange(len(f)) // len(f)).mean().tolist() for run, f in bins.groupby("run_uuid").f}
+    for design, bins in in_order.groupby("design_code"):
+        forces = bins.groupby("run_uuid").f
+        curves = {run: f.groupby(50 * np.arange(len(f)) // len(f)).mean().tolist() for run, f in forces}
         first = bins.run_uuid.iloc[0]
         for run, curve in curves.items():
             expected.append((run, design, first, pytest.approx(textbook.warping_distance(curve, curves[first]))))
@@ -81,7 +83,8 @@ def test_smoothing_remembers_a_huge_force_across_blocks_and_slices(frame):
     weight = math.exp(-70 / 50)
     expected = list(itertools.accumulate(forces, lambda level, force: weight * level + (1 - weight) * force))
     rows = [(1, 1, time * MS, force) for time, force in zip(times, forces)] + [(2, 1, time * MS, 0.1) for time in times]
-    smoothed = [row[-1] for row in as_tuples(smooth(frame(rows, "run_uuid bigint, robot_id bigint, time timestamp, f double")))]
+    bins = frame(rows, "run_uuid bigint, robot_id bigint, time timestamp, f double")
+    smoothed = [row[-1] for row in as_tuples(smooth(bins))]
     assert smoothed[: len(times)] == pytest.approx(expected, rel=1e-9)
     assert set(smoothed[len(times) :]) == {0.1}
 

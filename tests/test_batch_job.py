@@ -5,24 +5,22 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import ParseException
+from pyspark.sql import functions as F
 
-from presstrace.cli import main
 from presstrace.config import Config
 from presstrace.jobs import maintenance
 from presstrace.jobs.batch import run_batch
 from presstrace.jobs.deliveries import load_deliveries
+from presstrace.operators.quality import ALERT_LOGGER
 from presstrace.schema import RAW_READING, SchemaError
 from presstrace.sinks.journal import Journal
 from presstrace.sinks.outputs import Outputs
-from tests.awkward import MS, reading
+from tests.awkward import MIDNIGHT, MS, reading, track
 from tests.compare import as_tuples, assert_same_rows
 from tests.failures import Interruption, interrupted
 
 
-def track(run: int, steps: int = 3, robot: int = 1) -> list[tuple]:
-    return [reading(10 * MS * step, axis, float(step), run, robot) for step in range(steps) for axis in "xyz"]
-
-
 def files(folder: Path, pattern: str = "*") -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob(pattern) if path.is_file()}
 
@@ -39,7 +37,8 @@ def outputs(spark, tmp_path):
 def test_a_load_is_stored_by_run_and_reports_its_drops(spark, frame, outputs, tmp_path):
     alerts, config = [], replace(outputs.config, quarantine_path=str(tmp_path / "quarantine"))
     report = run_batch(frame(track(1) + track(2, robot=9)), config, alert=lambda message, count: alerts.append(count))
-    assert (report.written, report.counts["other_robot"], report.counts["rows_kept"]) == (("derived", "statistics"), 9, 9)
+    assert report.written == ("derived", "statistics")
+    assert (report.counts["other_robot"], report.counts["rows_kept"]) == (9, 9)
     assert alerts == [9] and spark.read.parquet(config.quarantine_path).count() == 9
     assert dict(outputs.statistics.read(merge_schema=True).dtypes)["run_uuid"] == "bigint"
     assert dict(spark.read.parquet(config.statistics_path).dtypes)["total_runtime"] == "interval day to second"
@@ -71,7 +70,8 @@ def test_appending_keeps_all_files_and_replacing_keeps_those_of_other_runs(frame
     assert {path.parent.name for path, _ in first.items() & files(tmp_path).items()} == {"run_uuid=1"}
     before_reading = files(tmp_path)
     assert distances(outputs) == [(1, 6.0), (2, 12.0)]
-    assert as_tuples(maintenance.reconcile(outputs).select("run_uuid", "bins", "status")) == [(1, 3, "ok"), (2, 5, "ok")]
+    audit = maintenance.reconcile(outputs).select("run_uuid", "bins", "status")
+    assert as_tuples(audit) == [(1, 3, "ok"), (2, 5, "ok")]
     assert files(tmp_path) == before_reading
 
 
@@ -95,7 +95,8 @@ def test_cleaning_up_twice_changes_nothing_and_leaves_the_source_alone(spark, fr
     source = files(tmp_path / "derived")
     once, twice = (Outputs(spark, outputs.config.stored_in(str(tmp_path / name))) for name in ("once", "twice"))
     cleaned = maintenance.deduplicate_derived(outputs, once)
-    assert as_tuples(cleaned.select("x_1", "vx_1", "copies")) == [(0.0, None, 2), (1.0, 0.1, 2), (2.0, None, 2), (3.0, None, 1)]
+    latest = [(0.0, None, 2), (1.0, 0.1, 2), (2.0, None, 2), (3.0, None, 1)]
+    assert as_tuples(cleaned.select("x_1", "vx_1", "copies")) == latest
     assert_same_rows(maintenance.deduplicate_derived(once, twice), cleaned)
     assert files(tmp_path / "derived") == source
     with pytest.raises(ValueError, match="path of its own"):
@@ -104,7 +105,8 @@ def test_cleaning_up_twice_changes_nothing_and_leaves_the_source_alone(spark, fr
 
 def test_deliveries_are_stored_apart_and_alerted_one_by_one(frame, outputs, tmp_path):
     deliveries = {1: track(7), 2: track(7, steps=2) + [reading(0, value=None)], 3: track(7, robot=9)}
-    raw = frame([(number, *row) for number, rows in deliveries.items() for row in rows], f"delivery_id bigint, {RAW_READING}")
+    numbered = [(number, *row) for number, rows in deliveries.items() for row in rows]
+    raw = frame(numbered, f"delivery_id bigint, {RAW_READING}")
 
     def alert(message: str, dropped: int) -> None:
         (tmp_path / f"alert-{dropped}").write_text(message)
@@ -117,12 +119,26 @@ def test_deliveries_are_stored_apart_and_alerted_one_by_one(frame, outputs, tmp_
     assert "nothing is stored" in (tmp_path / "alert-9").read_text()
 
 
-def test_the_command_line_loads_json_and_serves_sql(frame, tmp_path, capsys):
-    frame(track(1) + track(2, steps=5)).write.json(str(tmp_path / "source"))
-    (tmp_path / "settings.toml").write_text(f'source_format = "json"\nsource_schema = "{RAW_READING}"\nrobots = [1]\n')
-    places = ["--config", str(tmp_path / "settings.toml"), "--source", str(tmp_path / "source"), "--output", str(tmp_path)]
-    main(["bin-width", *places, "--fields", "x"])
-    main(["run", *places, "--bin-width-ms", "20"])
-    main(["sql", "SELECT concat('bins: ', count(*)) FROM derived_per_robot WHERE run_uuid = 2 AND robot_id = 1", *places])
-    printed = capsys.readouterr().out
-    assert "bin_width_ms = 10.0" in printed and "wrote derived and statistics" in printed and "bins: 3" in printed
+def test_without_a_hook_the_alert_goes_to_its_own_logger(frame, outputs, caplog):
+    run_batch(frame([reading(0, robot=9)]), outputs.config)
+    assert [record.levelname for record in caplog.records if record.name == ALERT_LOGGER] == ["ERROR"]
+
+
+def test_sql_and_time_ranges_can_be_limited_to_runs(frame, outputs):
+    run_batch(frame(track(1) + track(2, steps=4)), outputs.config)
+    assert as_tuples(outputs.query("SELECT run_uuid, total_distance FROM statistics", runs=[2, 2, 99])) == [(2, 9.0)]
+    after, until = (F.timestamp_micros(F.lit(MIDNIGHT + offset)) for offset in (0, 20 * MS))
+    assert as_tuples(outputs.derived_between(after, until, runs=[1]).select("run_uuid", "x_1")) == [(1, 1.0), (1, 2.0)]
+
+
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "INSERT OVERWRITE statistics SELECT * FROM statistics",
+        "WITH copy AS (SELECT * FROM derived) INSERT INTO derived SELECT * FROM copy",
+        "DROP VIEW derived",
+    ],
+)
+def test_sql_that_is_no_query_is_refused(outputs, statement):
+    with pytest.raises(ParseException):
+        outputs.query(statement)

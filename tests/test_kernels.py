@@ -26,6 +26,16 @@ def test_douglas_peucker(seed, length):
     assert kernels.douglas_peucker(points, 0.5).tolist() == textbook.douglas_peucker(points, 0.5)
 
 
+@examples
+@given(st.integers(0, 2**32), st.lists(st.integers(1, 30), min_size=1, max_size=5))
+def test_paths_simplified_together_do_not_affect_each_other(seed, lengths):
+    random = np.random.default_rng(seed)
+    paths = [random.normal(0, 0.4, (length, 3)).cumsum(axis=0) for length in lengths]
+    starts = np.cumsum([0, *lengths[:-1]])
+    expected = [start + place for start, path in zip(starts, paths) for place in textbook.douglas_peucker(path, 0.5)]
+    assert kernels.douglas_peucker(np.concatenate(paths), 0.5, starts).tolist() == expected
+
+
 def test_a_path_that_returns_to_its_start_keeps_its_turn():
     there_and_back = np.array([[x, 0.0, 0.0] for x in (0, 1, 2, 1, 0)])
     assert kernels.douglas_peucker(there_and_back, 0.5).tolist() == [0, 2, 4]

@@ -1,5 +1,6 @@
 """Merged tables and the streaming jobs on top of them must lose and repeat nothing."""
 
+import json
 import shutil
 
 import pytest
@@ -10,9 +11,9 @@ from presstrace.config import Config
 from presstrace.sinks import parquet
 from presstrace.sinks.journal import Journal
 from presstrace.sinks.merge_table import MergeTable
-from presstrace.streaming.arrivals import arriving_files
+from presstrace.streaming.arrivals import MESSAGE, arriving_files
 from presstrace.streaming.features import LiveFeatures, LiveStatistics
-from presstrace.streaming.ingest import CleanIngest
+from presstrace.streaming.ingest import CleanIngest, GatewayQuality
 from presstrace.streaming.monitoring import LiveSessions
 from tests.awkward import DAY, MIDNIGHT, MS, RAW, SECOND, reading, write_table
 from tests.compare import as_tuples
@@ -88,11 +89,12 @@ def test_a_late_reading_joins_two_sessions_and_a_repeated_batch_counts_once(spar
     assert as_tuples(job.read().select("duration_us", "readings")) == [(0, 1), (2 * SECOND, 3)]
 
 
-def test_a_late_bin_splits_a_step_even_if_its_batch_fails_halfway(spark, deliver, tmp_path):
+@pytest.mark.parametrize("at_call", [1, 2], ids=["before_legs", "before_statistics"])
+def test_a_late_bin_splits_a_step_even_if_its_batch_fails_halfway(spark, deliver, tmp_path, at_call):
     job = LiveStatistics(spark, str(tmp_path / "job"), POSITIONS_ONLY)
     deliver(job, "first", point(0, 0.0) + point(4 * DAY, 1.0))
     assert as_tuples(job.read().select("total_distance")) == [(1.0,)]
-    with interrupted(MergeTable, "upsert"), pytest.raises(StreamingQueryException):
+    with interrupted(MergeTable, "upsert", at_call), pytest.raises(StreamingQueryException):
         deliver(job, "second", point(2 * DAY, 5.0))
     deliver(job)
     assert as_tuples(job.read().select("total_runtime_us", "total_distance")) == [(4 * DAY, 9.0)]
@@ -104,4 +106,28 @@ def test_a_late_bin_rewrites_only_the_days_beside_it(spark, deliver, tmp_path):
     before = set((tmp_path / "job" / "derived").rglob("*.parquet"))
     deliver(job, "second", point(5 * DAY, 4.0 * DAY / MS))
     assert [path.parent.name for path in before if not path.exists()] == ["bin_date=2025-11-05"]
-    assert [vx for _, vx in as_tuples(job.read().where("run_uuid = 1").select("time", "vx_1"))] == [None, 0.0, 1.0, None]
+    velocities = as_tuples(job.read().where("run_uuid = 1").select("time", "vx_1"))
+    assert [vx for _, vx in velocities] == [None, 0.0, 1.0, None]
+
+
+def test_a_batch_opens_no_file_of_other_runs(spark, deliver, tmp_path):
+    job = LiveStatistics(spark, str(tmp_path / "job"), POSITIONS_ONLY)
+    deliver(job, "first", point(0, 0.0) + point(SECOND, 1.0))
+    stored = {path: path.read_bytes() for path in (tmp_path / "job").rglob("*.parquet")}
+    # Made up for the test: files that would fail any batch that read them.
+    for path in stored:
+        path.write_text("unreadable")
+    deliver(job, "second", point(DAY, 0.0, run=2) + point(DAY + SECOND, 2.0, run=2))
+    for path, content in stored.items():
+        path.write_bytes(content)
+    assert as_tuples(job.read().select("run_uuid", "total_distance")) == [(1, 1.0), (2, 2.0)]
+
+
+def test_the_gateway_watch_alerts_for_each_batch_with_dropped_messages(spark, frame, tmp_path):
+    alerts = []
+    job = GatewayQuality(spark, str(tmp_path), alert=lambda message, dropped: alerts.append(dropped))
+    sound = json.dumps(dict(zip(RAW.names, reading(0))))
+    for number, payloads in enumerate([[sound, "{}", None], [sound]]):
+        job.absorb(frame([(1, MIDNIGHT, "North", payload) for payload in payloads], MESSAGE), f"batch {number}")
+    assert alerts == [2]
+    assert as_tuples(job.read()) == [("North", MIDNIGHT, 4, 1, 1, 2, 0, True)]

@@ -53,7 +53,8 @@ def test_neighbours(rows, width):
 def test_running_sums(rows, like_a_large_table, width):
     sliced = ordered.time_slices(rows, width) if width else ordered.range_slices(rows, KEYS, ["time"])
     actual = ordered.with_running_sums(sliced, KEYS, {"sum": F.col("label")}, ["time"])
-    expected = rows.withColumns({"sum": F.sum("label").over(whole_series()), "sum_total": F.sum("label").over(Window.partitionBy(*KEYS))})
+    windows = {"sum": whole_series(), "sum_total": Window.partitionBy(*KEYS)}
+    expected = rows.withColumns({name: F.sum("label").over(window) for name, window in windows.items()})
     assert_same_rows(actual.select(expected.columns), expected)
 
 
@@ -76,7 +77,8 @@ def test_stretches(rows, points, width):
             found.append([point])
     expected = [(run[0][0], run[0][1], run[-1][1], len(run), run[0][2]) for run in found if len(run) >= 3]
     sliced = ordered.time_slices(rows, width)
-    assert as_tuples(ordered.stretches(sliced, KEYS, "label", F.col("points") >= 3, timedelta(microseconds=5))) == expected
+    actual = ordered.stretches(sliced, KEYS, "label", F.col("points") >= 3, timedelta(microseconds=5))
+    assert as_tuples(actual) == expected
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

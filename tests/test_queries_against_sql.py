@@ -1,8 +1,12 @@
 """Every query that has a DuckDB statement beside it must return what the statement returns."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from presstrace.plans.catalog import QUERIES, STATEMENTS
+from tests.awkward import write_table
 from tests.compare import assert_same_rows, run_sql
 
 # Between them, these read each of the plant's tables.
@@ -23,6 +27,8 @@ SIZE_DEPENDENT = [
     "design_force_envelope",
     "downsample_auto_width",
     "force_overload_episodes",
+    "gateway_latency",
+    "late_data_impact",
     "robot_run_switches",
     "sql_over_statistics",
     "statistics_upsert",
@@ -30,6 +36,14 @@ SIZE_DEPENDENT = [
 ]
 
 
+@pytest.fixture(scope="module")
+def empty_dir(awkward_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for path in Path(awkward_dir).glob("*.parquet"):
+        write_table(folder, path.stem, pq.read_schema(path), [])
+    return str(folder)
+
+
 def check(spark, name, data_dir):
     expected = run_sql(STATEMENTS[name], data_dir)
     assert expected.num_rows > 0
@@ -46,6 +60,15 @@ def test_on_plant_data(spark, data_root, name):
     check(spark, name, data_root / "sf0.001")
 
 
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, empty_dir, name):
+    result = QUERIES[name](spark, empty_dir)
+    if name in STATEMENTS:
+        assert_same_rows(result, run_sql(STATEMENTS[name], empty_dir))
+    else:
+        assert result.isEmpty() == (name != "schema_check")
+
+
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_on_the_paths_for_large_data(spark, awkward_dir, like_a_large_table, name):
     check(spark, name, awkward_dir)

@@ -15,7 +15,8 @@ from presstrace.operators.joins import attach
 from presstrace.operators.kinematics import motion_features
 from presstrace.plans import features, pressing, production, profiles, sensors
 from presstrace.plans.tables import new_outputs
-from presstrace.workspace import new_folder, shared_folder
+from presstrace.session import temporary_settings, write_width
+from presstrace.workspace import cached, new_folder, shared_folder
 from tests.awkward import DAY, reading
 
 
@@ -52,13 +53,11 @@ def test_sliced_queries_read_the_source_once_and_stay_in_the_jvm(spark, awkward_
 
 @pytest.fixture
 def one_long_run(spark):
-    return spark.range(20_000).select(
-        F.lit(1).alias("run_uuid"), F.lit(1).alias("robot_id"), F.timestamp_seconds("id").alias("time"), F.sin("id").alias("x")
-    )
+    return spark.sql("SELECT 1 run_uuid, 1 robot_id, timestamp_seconds(id) AS time, sin(id) x FROM range(20000)")
 
 
 def largest_share(rows: DataFrame) -> float:
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).agg(F.count(rows.columns[-1]).alias("count")).collect()]
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).agg(F.count(rows.columns[-1])).collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -74,7 +73,9 @@ def test_a_lookup_too_large_to_broadcast_spreads_a_hot_key(one_long_run, frame,
 
 def test_filters_on_stored_features_reach_partitions_and_files(spark, frame):
     outputs = new_outputs(spark, replace(DEFAULTS, by_date=True))
-    run_batch(frame([reading(day * DAY, run=run) for day in (0, 9) for run in (1, 2)]), outputs.config, only=["derived"])
+    raw = frame([reading(day * DAY, run=run) for day in (0, 9) for run in (1, 2)])
+    run_batch(raw, outputs.config, only=["derived"])
+    assert all("run_uuid=2/" in path for path in outputs.query("SELECT * FROM derived", runs=[2]).inputFiles())
     by_run = executed_plan(outputs.query("SELECT x_1 FROM derived WHERE run_uuid = :run", args={"run": 2}))
     assert re.search(r"PartitionFilters: \[[^]]*run_uuid#\d+L = 2", by_run)
     by_time = executed_plan(outputs.latest_derived(timedelta(days=1)))
@@ -82,6 +83,14 @@ def test_filters_on_stored_features_reach_partitions_and_files(spark, frame):
     assert re.search(r"PushedFilters: \[[^]]*GreaterThan\(time", by_time)
 
 
+def test_small_work_does_not_fan_out_to_a_wide_shuffle(spark, one_long_run):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        assert write_width(one_long_run) == spark.sparkContext.defaultParallelism
+        assert write_width(spark.range(10**12)) == 500
+        with cached(one_long_run.groupBy("time").count()) as counts:
+            assert counts.select(F.spark_partition_id()).distinct().count() == 1
+
+
 def test_working_folders_lie_under_the_configured_one(spark):
     assert new_folder(spark, "trial").startswith(f"file:{spark.conf.get('spark.checkpoint.dir')}/")
 
