@@ -75,16 +75,23 @@ def activity_spans(readings: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
 def join_sessions(spans: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Join the spans of a track that overlap or lie at most ``gap`` apart into working sessions.
 
-    Spans are joined per hour first. What then meets in one group per track is one row per pause and per hour.
+    Spans are joined within each hour that they touch. Only a session near an end of its hour can go on in another,
+    so only these, at most two per hour, meet in one group per track.
     """
 
     def follows_on(window: WindowSpec) -> Column:
         return micros_between(F.max("stop_time").over(ordered.before_now(window)), "start_time") <= micros(gap)
 
+    def hour(time: str, shift: timedelta = timedelta(0)) -> Column:
+        return floor_div(F.unix_micros(time) + micros(shift), micros(timedelta(hours=1)))
+
     order = ["start_time", "stop_time"]
-    sliced = ordered.time_slices(spans, timedelta(hours=1), "start_time")
+    copies = spans.withColumn(SLICE, F.explode(F.sequence(hour("start_time"), hour("stop_time"))))
+    counted_once = F.when(F.col(SLICE) == hour("start_time"), F.col("readings")).otherwise(0)
+    sliced = copies.withColumn("readings", counted_once)
     hourly = ordered.join_pieces(sliced, [*TRACK, SLICE], order, follows_on, _span_aggregates())
-    sessions = ordered.join_pieces(hourly, TRACK, order, follows_on, _span_aggregates())
+    judged = hourly.withColumn("_inner", F.when(hour("start_time", -gap) == hour("stop_time", gap), F.col(SLICE)))
+    sessions = ordered.join_pieces(judged, [*TRACK, "_inner"], order, follows_on, _span_aggregates())
     return sessions.select(*TRACK, *order, micros_between(*order).alias("duration_us"), "readings")
 
 

@@ -36,7 +36,7 @@ class Config:
         source_schema: DDL text for formats that carry no schema of their own.
         quarantine_path: If set, the batch job also keeps the rows that it drops.
         by_date: Partition the feature dataset by UTC date below the run.
-        file_span: A run is worked on and written in pieces of this length, so a long run spreads over many tasks.
+        file_span: A large run is worked on and written in pieces of this length, which spreads it over many tasks.
     """
 
     robots: tuple[int, ...] = (1, 2)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -83,12 +84,11 @@ def condense(triaged: DataFrame, config: Config, scope: Sequence[str] = (), posi
     needed = [name for name in config.fields if name in POSITION or not positions_only]
     is_binned = (F.col("outcome") == KEPT) & F.col("field").isin(*config.fields)
     place = {"time": bin_start("time", config.bin_width), **{name: F.col(name) for name in TRACK}}
-    tally = (
+    return (
         triaged.withColumn("_binned", is_binned)
         .groupBy(*(F.when(F.col("_binned"), value).alias(name) for name, value in place.items()), *scope, "outcome")
         .agg(F.count("*").alias("rows"), *latest_values(needed))
     )
-    return in_file_pieces(tally, config, [*scope, *RUN])
 
 
 def store(
@@ -99,10 +99,11 @@ def store(
     replace: bool = False,
     scope: Sequence[str] = (),
 ) -> None:
-    """Compute the named outputs from the bins of :func:`condense` and store them."""
-    config = outputs.config
-    bins = tally.where(F.isnotnull("time"))
-    if "derived" in names:
-        outputs.store_derived(require_values(wide_features(bins, config, [*scope, *RUN]), ["time"]), load, replace)
-    if "statistics" in names:
-        outputs.store_statistics(run_statistics(bins, config.distance, [*scope, *TRACK]), load, replace)
+    """Compute the named outputs from the bins of :func:`condense` and store them. One shuffle serves both."""
+    config, run = outputs.config, [*scope, *RUN]
+    binned = tally.where(F.isnotnull("time")).drop("outcome", "rows")
+    with cached(in_file_pieces(binned, config, run)) if "derived" in names else nullcontext(binned) as bins:
+        if "derived" in names:
+            outputs.store_derived(require_values(wide_features(bins, config, run), ["time"]), load, replace)
+        if "statistics" in names:
+            outputs.store_statistics(run_statistics(bins, config.distance, [*scope, *TRACK]), load, replace)

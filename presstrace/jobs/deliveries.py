@@ -24,15 +24,16 @@ def load_deliveries(
     The outcome is that of one batch job per delivery, but the delivery is just one more key in a single pass, so
     the cost does not depend on their number. Stored rows keep their ``delivery_id``, and a delivery without a
     valid row stores none. There can be very many deliveries, so the executors warn and call ``alert``; if a task
-    is run again, an alert may come twice.
+    is run again, an alert may come twice. Rows without an id form delivery -1.
     """
     spark = raw.sparkSession
-    with cached(condense(triage(raw, config), config, _DELIVERY)) as tally:
+    numbered = raw.withColumn("delivery_id", F.coalesce("delivery_id", F.lit(-1)))
+    with cached(condense(triage(numbered, config), config, _DELIVERY)) as tally:
         lines = _log_lines(tally)
         log = Dataset(spark, log_path, lines.schema)
         if not log.has(load):
             store(tally, Outputs(spark, config), load=load, scope=_DELIVERY)
-            with cached(lines):
+            with cached(lines) as lines:
                 _announce(lines, hook_or_default(alert))
                 log.append(lines.hint("rebalance"), load)
     return log.read()

@@ -75,7 +75,7 @@ class MergeTable:
     def merge(self, updates: DataFrame, combine: Combine, change: str) -> list[str]:
         """Apply the change of this name, unless it was applied before, and return the parts that it touches."""
         self._complete_staged_changes()
-        with cached(updates):
+        with cached(updates) as updates:
             parts = self.parts_of(updates)
             if self._journal.has_finished(change):
                 return parts

@@ -1,6 +1,7 @@
 """The two outputs of the batch job, and SQL over them."""
 
 import re
+import threading
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from functools import cached_property
@@ -29,10 +30,24 @@ STATISTICS = (
     .add("total_distance", T.DoubleType())
 )
 
+_CUT_RUNS_PER_TASK = 2
+# View names belong to the session, so a query must be resolved before another thread points them elsewhere.
+_VIEW_NAMES = threading.Lock()
+
 
 def in_file_pieces(bins: DataFrame, config: Config, keys: Sequence[str] = RUN) -> DataFrame:
-    """Bring together the bins that will share a file of the feature dataset: those of one run and ``file_span``."""
-    return time_slices(bins, config.file_span).repartition(write_width(bins), *keys, SLICE)
+    """Bring together the bins that will share a file of the feature dataset. They are read twice, once to count.
+
+    Most runs get one file, however often they pause. The largest, a fixed number per task, are cut into pieces of
+    ``file_span`` instead. So a run that stays whole is only a fraction of a task's share.
+    """
+    width = write_width(bins)
+    known = bins.where(F.isnotnull("run_uuid"))
+    sizes = known.groupBy(*RUN).agg(F.count("*").alias("_size"))
+    largest = sizes.orderBy(F.desc("_size"), *RUN).limit(_CUT_RUNS_PER_TASK * width)
+    marked = time_slices(known, config.file_span).join(F.broadcast(largest), list(RUN), "left")
+    pieces = marked.withColumn(SLICE, F.when(F.isnull("_size"), 0).otherwise(F.col(SLICE))).drop("_size")
+    return pieces.repartition(width, *keys, SLICE)
 
 
 class Outputs:
@@ -90,10 +105,12 @@ class Outputs:
             "statistics": lambda: self.statistics.read(merge_schema, only=runs),
         }
         # Opening a dataset lists its files, so only those that the text mentions are opened.
-        for name in views.keys() & re.findall(r"\w+", sql.lower()):
-            views[name]().createOrReplaceTempView(name)
-        self.spark.sql(f"DESCRIBE QUERY {sql}", args=dict(args or {}))
-        return self.spark.sql(sql, args=dict(args or {}))
+        opened = {name: views[name]() for name in views.keys() & re.findall(r"\w+", sql.lower())}
+        with _VIEW_NAMES:
+            for name, rows in opened.items():
+                rows.createOrReplaceTempView(name)
+            self.spark.sql(f"DESCRIBE QUERY {sql}", args=dict(args or {}))
+            return self.spark.sql(sql, args=dict(args or {}))
 
     def derived_between(self, after: Column, until: Column, runs: Sequence[int] | None = None) -> DataFrame:
         """The feature rows with ``after < time <= until``, of the listed runs or else of all.

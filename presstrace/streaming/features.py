@@ -35,12 +35,12 @@ class LiveBins(MergingJob):
 
     def absorb(self, batch: DataFrame, change: str) -> None:
         fields = self.config.fields
-        updates = (
+        bins = (
             only_fields(accepted_readings(batch, self.config), fields)
             .groupBy(bin_start("time", self.config.bin_width).alias("time"), *TRACK)
             .agg(*(latest_sample(field).alias(field) for field in fields))
         )
-        with cached(updates):
+        with cached(bins) as updates:
             touched = self._bins.accumulate(updates, [F.max(named(field)).alias(field) for field in fields], change)
             self._follow_up(updates, touched, change)
 

@@ -108,7 +108,7 @@ class GatewayQuality(MergingJob):
         )
         dropped = F.sum("malformed") + F.sum("invalid")
         totals = [*(F.sum(name).alias(name) for name in conditions), (dropped > 0).alias("alert")]
-        with cached(counts):
+        with cached(counts) as counts:
             self._table.accumulate(counts, totals, change)
             announce_drops(counts.agg(dropped).first()[0], self._alert)
 

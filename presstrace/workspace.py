@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from presstrace.files import SharedPath
 from presstrace.session import temporary_settings
@@ -52,13 +53,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the length of a block. What a lost executor held is computed again."""
+    """Give a block its own copy of ``rows`` on the executors. What a lost executor held is computed again.
+
+    Spark can take a cache for empty while another job fills or drops it. So the copy is filled before its first
+    use, and a filter that passes every row keeps it from being shared with an equal plan in another thread.
+    """
     if rows.is_cached:
         yield rows
         return
     with temporary_settings(rows.sparkSession, _ADAPTIVE_CACHE):
-        rows.persist()
+        copy = rows.where(F.lit(uuid.uuid4().hex).isNotNull()).persist()
     try:
-        yield rows
+        copy.count()
+        yield copy
     finally:
-        rows.unpersist()
+        copy.unpersist()

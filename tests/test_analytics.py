@@ -9,11 +9,12 @@ import pytest
 
 from presstrace.analytics.baselines import clipped_baselines
 from presstrace.analytics.force import smooth
+from presstrace.analytics.usage import join_sessions
 from presstrace.operators.regions import label_regions
 from presstrace.operators.simplify import simplify_paths
 from presstrace.plans import features, pressing, profiles, sensors, statements, tables
 from tests import textbook
-from tests.awkward import MS
+from tests.awkward import HOUR, MINUTE, MS, SECOND
 from tests.compare import as_frame, as_tuples, assert_same_rows, run_sql
 
 
@@ -89,6 +90,15 @@ def test_smoothing_remembers_a_huge_force_across_blocks_and_slices(frame):
     assert set(smoothed[len(times) :]) == {0.1}
 
 
+def test_sessions_join_across_hours_and_swallow_spans_inside_them(frame):
+    long, inside, adjoining = (HOUR - 1, 3 * HOUR - 1), (HOUR + MINUTE, HOUR + MINUTE), (3 * HOUR + SECOND - 1,) * 2
+    apart = [(0, 0), (MINUTE, MINUTE + 5), (3 * HOUR + 2 * SECOND,) * 2]
+    spans = [(1, 1, *span, 1) for span in (long, inside, adjoining, *apart)]
+    columns = "run_uuid bigint, robot_id bigint, start_time timestamp, stop_time timestamp, readings bigint"
+    sessions = join_sessions(frame(spans, columns)).select("start_time", "stop_time", "readings")
+    assert as_tuples(sessions) == sorted([(long[0], adjoining[1], 3), *((*span, 1) for span in apart)])
+
+
 def test_estimated_quantiles_are_within_a_thousandth_of_their_rank(spark, data_root):
     folder = data_root / "sf0.1"
     listing = f"SELECT robot_id, field, value FROM {statements.MEASURED} WHERE isfinite(value)"

@@ -1,5 +1,6 @@
 """What the batch job leaves on disk, also when it is repeated or interrupted."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 
@@ -119,6 +120,18 @@ def test_deliveries_are_stored_apart_and_alerted_one_by_one(frame, outputs, tmp_
     assert "nothing is stored" in (tmp_path / "alert-9").read_text()
 
 
+def test_equal_loads_running_side_by_side_all_store_their_rows(spark, frame, outputs, tmp_path):
+    raw = frame(track(1))
+
+    def load(number: int) -> list[tuple]:
+        config = outputs.config.stored_in(str(tmp_path / str(number)))
+        run_batch(raw, config)
+        return as_tuples(Outputs(spark, config).query("SELECT count(*) FROM derived JOIN statistics USING (run_uuid)"))
+
+    with ThreadPoolExecutor(4) as threads:
+        assert list(threads.map(load, range(4))) == [[(3,)]] * 4
+
+
 def test_without_a_hook_the_alert_goes_to_its_own_logger(frame, outputs, caplog):
     run_batch(frame([reading(0, robot=9)]), outputs.config)
     assert [record.levelname for record in caplog.records if record.name == ALERT_LOGGER] == ["ERROR"]

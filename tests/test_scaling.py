@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from presstrace.config import DEFAULTS
 from presstrace.jobs.batch import run_batch
 from presstrace.operators.joins import attach
-from presstrace.operators.kinematics import motion_features
+from presstrace.operators.kinematics import motion_features, wide_features
 from presstrace.plans import features, pressing, production, profiles, sensors
 from presstrace.plans.tables import new_outputs
 from presstrace.session import temporary_settings, write_width
+from presstrace.sinks.outputs import in_file_pieces
 from presstrace.workspace import cached, new_folder, shared_folder
 from tests.awkward import DAY, reading
 
@@ -65,6 +66,16 @@ def test_the_derivatives_of_one_run_are_spread_over_all_tasks(one_long_run, like
     assert largest_share(motion_features(one_long_run, ["x"])) < 0.2
 
 
+def test_a_large_run_is_written_by_all_tasks_and_a_small_one_by_one(spark, one_long_run):
+    paused_runs = spark.sql("SELECT 2 + id % 100 run_uuid, 1 robot_id, timestamp_seconds(60 * id), 0D FROM range(500)")
+    config = replace(DEFAULTS, fields=("x",), file_span=timedelta(minutes=1))
+    rows = wide_features(in_file_pieces(one_long_run.union(paused_runs), config), config)
+    assert "ReusedExchange" in executed_plan(rows)
+    placed = rows.withColumn("task", F.spark_partition_id()).toPandas()
+    tasks = placed.groupby("run_uuid").task.nunique()
+    assert (tasks[1], tasks.median()) == (placed.task.nunique(), 1)
+
+
 def test_a_lookup_too_large_to_broadcast_spreads_a_hot_key(one_long_run, frame, like_a_large_table):
     joined = attach(one_long_run, frame([(1, "dome")], "run_uuid int, design string"), ["run_uuid"])
     assert "Broadcast" not in executed_plan(joined)
@@ -91,6 +102,13 @@ def test_small_work_does_not_fan_out_to_a_wide_shuffle(spark, one_long_run):
             assert counts.select(F.spark_partition_id()).distinct().count() == 1
 
 
+def test_equal_plans_get_caches_of_their_own(one_long_run):
+    with cached(one_long_run.select("x")) as first:
+        with cached(one_long_run.select("x")) as second:
+            assert not first.sameSemantics(second)
+        assert first.storageLevel.useMemory and not second.storageLevel.useMemory
+
+
 def test_working_folders_lie_under_the_configured_one(spark):
     assert new_folder(spark, "trial").startswith(f"file:{spark.conf.get('spark.checkpoint.dir')}/")
 
