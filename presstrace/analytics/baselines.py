@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from presstrace.functions.instants import floor_div
 from presstrace.functions.kernels import sigma_clip
 from presstrace.functions.numeric import is_finite
 from presstrace.operators.cleaning import only_fields
@@ -31,26 +32,33 @@ def clipped_baselines(
         raise ValueError("fewer than one deviation could remove every value")
     # A value that lies exactly on the limit stays, whichever way the arithmetic rounds.
     limit = deviations * (1 + 1e-12)
-    values = checkpoint(only_fields(readings, fields).where(is_finite("value")).select(*CHANNEL, "value"))
-    sizes = values.groupBy(*CHANNEL).count()
-    long_channels = Lookup(sizes.where(F.col("count") > task_limit).select(*CHANNEL), CHANNEL)
+    packs = checkpoint(_packed(only_fields(readings, fields).where(is_finite("value")), task_limit))
+    sizes = packs.groupBy(*CHANNEL).agg(F.sum("readings").alias("readings"))
+    long_channels = Lookup(sizes.where(F.col("readings") > task_limit).select(*CHANNEL), CHANNEL)
     if long_channels.is_empty:
-        return _clip_in_tasks(values, limit, most_passes)
-    short = long_channels.attach(values, "left_anti", spread=["value"])
-    long = checkpoint(long_channels.attach(values, "left_semi", spread=["value"]))
+        return _clip_in_tasks(packs, limit, most_passes)
+    short = long_channels.attach(packs, "left_anti", spread=["pack"])
+    long = checkpoint(long_channels.attach(packs, "left_semi", spread=["pack"]))
     return _clip_in_tasks(short, limit, most_passes).unionByName(_clip_by_aggregation(long, limit, most_passes))
 
 
-def _clip_in_tasks(values: DataFrame, deviations: float, most_passes: int) -> DataFrame:
+def _packed(readings: DataFrame, size: int) -> DataFrame:
+    """Each channel's ``values`` in arrays of at most ``size``, which are far cheaper to store and join than rows."""
+    numbered = readings.withColumn("row", F.monotonically_increasing_id())
+    packs = numbered.groupBy(*CHANNEL, floor_div(F.col("row"), size).alias("pack"))
+    return packs.agg(F.count("*").alias("readings"), F.collect_list("value").alias("values"))
+
+
+def _clip_in_tasks(packs: DataFrame, deviations: float, most_passes: int) -> DataFrame:
     @F.pandas_udf("kept bigint, rounds int, clipped_mean double, clipped_stddev double")
     def clip(channels: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([sigma_clip(channel, deviations, most_passes) for channel in channels])
 
-    packed = values.groupBy(*CHANNEL).agg(F.count("*").alias("readings"), F.collect_list("value").alias("values"))
-    return packed.withColumn("baseline", clip("values")).select(*CHANNEL, "readings", "baseline.*")
+    whole = packs.groupBy(*CHANNEL).agg(F.sum("readings").alias("readings"), F.collect_list("values").alias("packs"))
+    return whole.withColumn("baseline", clip(F.flatten("packs"))).select(*CHANNEL, "readings", "baseline.*")
 
 
-def _clip_by_aggregation(values: DataFrame, deviations: float, most_passes: int) -> DataFrame:
+def _clip_by_aggregation(packs: DataFrame, deviations: float, most_passes: int) -> DataFrame:
     """What is kept is always a range of values, so a pass only has to narrow ``low`` and ``high`` per channel."""
     moments = [
         F.count("*").alias("kept"),
@@ -64,13 +72,14 @@ def _clip_by_aggregation(values: DataFrame, deviations: float, most_passes: int)
     has_outliers = (low < high) & ((low < floor) | (high > ceiling)) & is_finite(floor, ceiling)
     narrower = {"low": F.greatest(low, floor), "high": F.least(high, ceiling)}
 
-    unclipped = values.groupBy(*CHANNEL).agg(F.count("*").alias("readings"), F.lit(0).alias("rounds"), *moments)
-    state = checkpoint(unclipped)
+    values = packs.withColumn("value", F.explode("values"))
+    state = checkpoint(values.groupBy(*CHANNEL).agg(F.count("*").alias("readings"), F.lit(0).alias("rounds"), *moments))
     for number in range(1, most_passes + 1):
         ranges = Lookup(state.where(has_outliers).withColumns(narrower), CHANNEL)
         if ranges.is_empty:
             break
-        inside = ranges.attach(values, spread=["value"]).where(F.col("value").between(low, high))
+        pending = ranges.attach(packs.drop("readings"), spread=["pack"]).withColumn("value", F.explode("values"))
+        inside = pending.where(F.col("value").between(low, high))
         clipped = inside.groupBy(*CHANNEL, "readings").agg(F.lit(number).alias("rounds"), *moments)
         state = checkpoint(state.where(~has_outliers).unionByName(clipped))
     return state.drop("low", "high")

@@ -104,8 +104,11 @@ def sql(spark: SparkSession, config: Config, args: Namespace) -> None:
 
 
 def reconcile(spark: SparkSession, config: Config, args: Namespace) -> None:
-    """List the statistics that are missing or stale."""
-    _deliver(maintenance.reconcile(Outputs(spark, config)).where("status <> 'ok'"), args)
+    """List the statistics that are missing or stale, or repair them."""
+    outputs = Outputs(spark, config)
+    if args.repair:
+        maintenance.repair_statistics(outputs)
+    _deliver(maintenance.reconcile(outputs).where("status <> 'ok'"), args)
 
 
 def dedup(spark: SparkSession, config: Config, args: Namespace) -> None:

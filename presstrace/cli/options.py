@@ -49,7 +49,8 @@ def parser() -> ArgumentParser:
     sql.add_argument("--merge-schema", action="store_true", help="read the columns of all files")
     sql.add_argument("--runs", type=int, nargs="+", metavar="ID", help="open only these runs")
 
-    command(commands.reconcile, _settings_options, _result_options)
+    reconcile = command(commands.reconcile, _settings_options, _result_options)
+    reconcile.add_argument("--repair", action="store_true", help="first compute them anew from the stored features")
     command(commands.dedup, _settings_options).add_argument("--into", required=True, help="a folder for the copies")
 
     upsert = command(commands.upsert, _settings_options)

@@ -34,10 +34,6 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
-    def file_count(self) -> int:
-        """The number of files at any depth below this folder."""
-        return self._system.getContentSummary(self._path).getFileCount() if self.exists() else 0
-
     def size(self) -> int:
         """The bytes stored at or below this path."""
         return self._system.getContentSummary(self._path).getLength()

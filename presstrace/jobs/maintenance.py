@@ -8,6 +8,7 @@ from presstrace.config import DEFAULTS, Config, SettingsError
 from presstrace.files import SharedPath
 from presstrace.functions.text import named
 from presstrace.operators.downsample import downsample
+from presstrace.operators.joins import Lookup
 from presstrace.operators.ordered import SLICE
 from presstrace.operators.quality import accepted_readings
 from presstrace.operators.reshape import unsquash_robots
@@ -104,6 +105,26 @@ def reconcile(outputs: Outputs) -> DataFrame:
     return extents.join(claims, list(TRACK), "left").withColumn("status", status)
 
 
+def repair_statistics(outputs: Outputs) -> None:
+    """Replace the statistics of every run that :func:`reconcile` finds missing or stale. Other runs stay untouched.
+
+    They are computed from the latest load's positions in the feature dataset, so the source is not needed.
+    """
+    config = outputs.config
+    faulty = Lookup(reconcile(outputs).where(F.col("status") != "ok").select(*RUN).distinct(), RUN)
+    if faulty.is_empty:
+        return
+    measured = (named(f"{field}_{robot}") for robot in config.robots for field in config.fields)
+    latest = (
+        faulty.attach(outputs.derived.read(with_load_no=True), "left_semi")
+        .groupBy("time", *RUN)
+        .agg(F.max(F.struct(LOAD_NO, *measured)).alias("latest"))
+        .select(*RUN, "time", "latest.*")
+    )
+    bins = unsquash_robots(latest, config.fields, config.robots)
+    outputs.store_statistics(run_statistics(bins, config.distance), replace=True)
+
+
 def _require_apart(source: Dataset, target: Dataset) -> None:
     if SharedPath(source.spark, source.path).uri() == SharedPath(target.spark, target.path).uri():
         raise SettingsError("the cleaned dataset needs a path of its own")

@@ -15,7 +15,6 @@ from presstrace.functions.instants import bin_start, floor_div, micros, micros_b
 from presstrace.functions.numeric import total
 from presstrace.functions.text import named
 from presstrace.operators import ordered
-from presstrace.operators.cleaning import only_fields
 from presstrace.operators.joins import attach
 from presstrace.operators.points import counts_by_instant, greatest_values, per_field
 from presstrace.schema import CHANNEL, FIELDS, RUN, TRACK
@@ -26,10 +25,14 @@ CANDIDATE_WIDTHS_MS = (5, 10, 12, 20, 50, 100, 5000)
 
 def reading_gaps(readings: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """Per channel and distinct time: its number of ``readings``, and ``gap_us`` since the time before, if any."""
-    points = only_fields(readings, fields).groupBy(*CHANNEL, "time").agg(F.count("*").alias("readings"))
-    sampled = ordered.gather_slices(points, CHANNEL).withColumn("point", F.struct("time", "readings"))
-    linked = ordered.with_neighbours(sampled, CHANNEL, ["point"])
-    return linked.select(*CHANNEL, "time", "readings", micros_between("point_before.time", "time").alias("gap_us"))
+
+    def point(field: str) -> dict[str, Column]:
+        return {"readings": named(f"n_{field}"), "gap_us": micros_between(named(f"at_{field}_before")["time"], "time")}
+
+    samples = {f"at_{f}": F.when(named(f"n_{f}") > 0, F.struct("time")) for f in fields}
+    sampled = ordered.gather_slices(counts_by_instant(readings, fields), TRACK).withColumns(samples)
+    points = ordered.with_neighbours(sampled, TRACK, list(samples)).select(*TRACK, "time", per_field(fields, point))
+    return points.where(F.col("readings") > 0).select(*CHANNEL, "time", "readings", "gap_us")
 
 
 def channel_cadence(readings: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:

@@ -181,11 +181,7 @@ FROM {sql.statistics_from(sql.BINS_WITH_LATE)} merged LEFT JOIN {sql.STATISTICS}
 
 def outputs_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the outputs after a load that replaced its features and never got to its statistics."""
-    outputs = new_outputs(spark)
-    initial, rerun = _initial_and_rerun(spark, data_dir)
-    run_batch(initial, outputs.config)
-    run_batch(rerun, outputs.config, replace=True, only=["derived"])
-    return maintenance.reconcile(outputs)
+    return maintenance.reconcile(_half_reloaded(spark, data_dir))
 
 
 OUTPUTS_RECONCILE_SQL = f"""
@@ -199,6 +195,20 @@ FROM (
 """
 
 
+def statistics_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild from the stored features the statistics that a half-finished load left missing or stale."""
+    outputs = _half_reloaded(spark, data_dir)
+    maintenance.repair_statistics(outputs)
+    return outputs.statistics.read().drop("total_runtime")
+
+
+STATISTICS_REPAIR_SQL = f"""
+WITH faulty AS (SELECT run_uuid FROM ({OUTPUTS_RECONCILE_SQL}) WHERE status <> 'ok')
+SELECT * FROM {sql.STATISTICS} ANTI JOIN faulty USING (run_uuid)
+UNION ALL SELECT * FROM {sql.statistics_from(sql.BINS_WITH_LATE)} SEMI JOIN faulty USING (run_uuid)
+"""
+
+
 def derived_schema_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append a load with a third robot to one without, and read position and speed of all three through SQL."""
     outputs = new_outputs(spark)
@@ -220,3 +230,12 @@ def _initial_and_rerun(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     """The inputs of two loads: all readings on time, then all readings of the runs that got late ones."""
     raw = table(spark, data_dir)
     return raw, runs_to_reprocess(raw, table(spark, data_dir, "late_readings"))
+
+
+def _half_reloaded(spark: SparkSession, data_dir: str) -> Outputs:
+    """Outputs in which the runs with late data have their new features and still their old statistics."""
+    outputs = new_outputs(spark)
+    initial, rerun = _initial_and_rerun(spark, data_dir)
+    run_batch(initial, outputs.config)
+    run_batch(rerun, outputs.config, replace=True, only=["derived"])
+    return outputs

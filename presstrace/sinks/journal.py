@@ -10,8 +10,9 @@ from presstrace.files import SharedPath
 class Journal:
     """Numbers each attempt at a named write, as an empty file that moves from ``open`` to ``finished``.
 
-    It lies in ``_journal`` inside the folder, where Parquet readers ignore it. As with any Spark file output, a
-    folder may have only one writer at a time.
+    It lies in ``_journal`` inside the folder, where Parquet readers ignore it. One file in ``latest`` is named after
+    the last number, so no step has to list the past. As with any Spark file output, a folder may have only one
+    writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -19,7 +20,7 @@ class Journal:
 
     def attempts(self) -> int:
         """The number of the latest attempt; 0 before the first."""
-        return self._root.file_count()
+        return max([0, *map(int, (self._root / "latest").names()), *self.unfinished()])
 
     def unfinished(self) -> dict[int, str]:
         """The attempts that were begun and never finished, with the names of their writes."""
@@ -34,14 +35,17 @@ class Journal:
 
     def has_any_finished(self) -> bool:
         """Whether any write to the folder has finished."""
-        unfinished = self.unfinished()
-        half_moved = sum((self._finished(name) / number).exists() for number, name in unfinished.items())
-        return self.attempts() > len(unfinished) + half_moved
+        return self.attempts() > len(self.unfinished())
 
     def begin(self, name: str) -> int:
         """Record a new attempt and return its number."""
         number = self.attempts() + 1
         self._open(number, name).create()
+        latest = self._root / "latest"
+        if earlier := latest.names():
+            (latest / earlier[0]).move_to(latest / number)
+        else:
+            (latest / number).create()
         return number
 
     def finish(self, number: int, name: str) -> None:

@@ -27,9 +27,9 @@ def write_new(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return read(rows.sparkSession, path, rows.schema)
 
 
-def append(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def append(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> None:
     """Add files and leave the present ones alone."""
-    _write(rows, path, partition_by, "append")
+    _write(rows, path, partition_by, "append", **options)
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -90,8 +90,8 @@ def _stored_columns(spark: SparkSession, folders: Sequence[str]) -> StructType:
         return StructType()
 
 
-def _write(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
-    writer = rows.write.mode(mode).options(partitionOverwriteMode="dynamic", **_NO_CHECKSUM_FILES)
+def _write(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str, **options: str) -> None:
+    writer = rows.write.mode(mode).options(partitionOverwriteMode="dynamic", **_NO_CHECKSUM_FILES, **options)
     # Measurements hardly ever repeat, so only a table with text gains from dictionaries.
     writer.option("parquet.enable.dictionary", any(kind == "string" for _, kind in rows.drop(*partition_by).dtypes))
     with temporary_settings(rows.sparkSession, _TIMESTAMPS):

@@ -14,6 +14,8 @@ from presstrace.streaming.job import StreamJob
 
 # A message as the gateways hand it over.
 MESSAGE = "message_id bigint, received_at timestamp, gateway string, payload string"
+# A delivery has only a share of the table's files. Small row groups still let all cores read it.
+_SPLITTABLE = {"parquet.block.size": str(1 << 20)}
 
 
 def arriving_files(
@@ -36,7 +38,8 @@ def replay(job: StreamJob, path: str, schema: str = RAW_READING, batches: int =
     name = uuid.uuid4().hex[:12]
     waiting = SharedPath(job.spark, f"{job.folder}/waiting/{name}")
     arrived = SharedPath(job.spark, f"{job.folder}/arrived")
-    parquet.append(table.withColumn("batch", floor_div(position * batches, longest_file)), str(waiting), ["batch"])
+    numbered = table.withColumn("batch", floor_div(position * batches, longest_file))
+    parquet.append(numbered, str(waiting), ["batch"], **_SPLITTABLE)
     for number in range(batches):
         if (delivery := waiting / f"batch={number}").exists():
             delivery.move_to(arrived / f"{name}-{number}")

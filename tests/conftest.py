@@ -14,13 +14,20 @@ from presstrace.schema import RAW_READING
 from presstrace.session import start_session, temporary_settings
 from tests import awkward
 
+# Take the paths meant for large data: no lookup is broadcast, and small partitions are not merged.
+LIKE_A_LARGE_TABLE = {
+    BROADCAST_LIMIT: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     """A session whose zone has daylight saving, so that any dependence on the zone shows."""
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "2g",
+        "spark.driver.memory": "4g",
         # The tests run thousands of tiny plans, for which the optimising JIT compiler costs more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "ERROR",
@@ -56,11 +63,5 @@ def frame(spark) -> Callable[..., DataFrame]:
 
 @pytest.fixture
 def like_a_large_table(spark) -> Iterator[None]:
-    """Take the paths meant for large data: nothing is broadcast, and small partitions are not merged."""
-    settings = {
-        BROADCAST_LIMIT: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with temporary_settings(spark, settings):
+    with temporary_settings(spark, LIKE_A_LARGE_TABLE):
         yield

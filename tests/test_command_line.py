@@ -49,6 +49,13 @@ def test_late_readings_are_judged_appended_audited_and_cleaned_up(command, sourc
     assert "|1|15.0|" in command("sql", listing, "--output", tmp_path / "clean", "--runs", 1)
 
 
+def test_missing_statistics_are_repaired_from_the_features(command, source, tmp_path):
+    output = ["--output", tmp_path / "output"]
+    command("run", *source, *output, "--only", "derived")
+    assert "missing" not in command("reconcile", *source, *output, "--repair")
+    assert "|18.0|" in command("sql", "SELECT sum(total_distance) FROM statistics", *output)
+
+
 def test_an_upsert_tells_what_it_did(command, source, tmp_path):
     assert "|inserted|2|" in command("upsert", *source, "--table", tmp_path / "table", "--load", "first")
     assert "|updated|2|" in command("upsert", *source, "--table", tmp_path / "table", "--load", "second")

@@ -110,6 +110,13 @@ def test_a_late_bin_rewrites_only_the_days_beside_it(spark, deliver, tmp_path):
     assert [vx for _, vx in velocities] == [None, 0.0, 1.0, None]
 
 
+def test_a_batch_without_a_valid_reading_changes_nothing(spark, deliver, tmp_path):
+    job = LiveFeatures(spark, str(tmp_path / "job"), POSITIONS_ONLY)
+    deliver(job, "first", point(0, 3.0))
+    deliver(job, "second", [reading(0, robot=9)])
+    assert as_tuples(job.read().select("run_uuid", "x_1")) == [(1, 3.0)]
+
+
 def test_a_batch_opens_no_file_of_other_runs(spark, deliver, tmp_path):
     job = LiveStatistics(spark, str(tmp_path / "job"), POSITIONS_ONLY)
     deliver(job, "first", point(0, 0.0) + point(SECOND, 1.0))

@@ -1,13 +1,16 @@
 """Every query that has a DuckDB statement beside it must return what the statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from presstrace.plans.catalog import QUERIES, STATEMENTS
+from presstrace.session import temporary_settings
 from tests.awkward import write_table
 from tests.compare import assert_same_rows, run_sql
+from tests.conftest import LIKE_A_LARGE_TABLE
 
 # Between them, these read each of the plant's tables.
 ON_PLANT_DATA = [
@@ -26,6 +29,7 @@ SIZE_DEPENDENT = [
     "calibrated_readings",
     "design_force_envelope",
     "downsample_auto_width",
+    "etl_replace_runs",
     "force_overload_episodes",
     "gateway_latency",
     "late_data_impact",
@@ -35,40 +39,47 @@ SIZE_DEPENDENT = [
     "tool_odometer",
 ]
 
+CASES = [
+    *(("awkward", name) for name in STATEMENTS),
+    *(("plant", name) for name in ON_PLANT_DATA),
+    *(("as_if_large", name) for name in SIZE_DEPENDENT),
+]
+
 
 @pytest.fixture(scope="module")
-def empty_dir(awkward_dir, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
+def folders(awkward_dir, data_root, tmp_path_factory):
+    empty = tmp_path_factory.mktemp("empty")
     for path in Path(awkward_dir).glob("*.parquet"):
-        write_table(folder, path.stem, pq.read_schema(path), [])
-    return str(folder)
+        write_table(empty, path.stem, pq.read_schema(path), [])
+    return {"awkward": awkward_dir, "as_if_large": awkward_dir, "plant": data_root / "sf0.001", "empty": empty}
 
 
-def check(spark, name, data_dir):
-    expected = run_sql(STATEMENTS[name], data_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, str(data_dir)), expected)
+@pytest.fixture(scope="module")
+def runs(request, spark, folders):
+    """A future for each selected case. On such small tables a query uses one core, so several run side by side."""
 
+    def run(tables: str, name: str):
+        session = spark.newSession()
+        with temporary_settings(session, LIKE_A_LARGE_TABLE if tables == "as_if_large" else {}):
+            return QUERIES[name](session, str(folders[tables])).toArrow()
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    threads = ThreadPoolExecutor(6)
+    yield {(case["tables"], case["name"]): threads.submit(run, **case) for case in selected}
+    threads.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", ON_PLANT_DATA)
-def test_on_plant_data(spark, data_root, name):
-    check(spark, name, data_root / "sf0.001")
+@pytest.mark.parametrize("tables, name", CASES)
+def test_the_query_returns_what_its_statement_returns(runs, folders, tables, name):
+    expected = run_sql(STATEMENTS[name], folders[tables])
+    assert expected.num_rows > 0
+    assert_same_rows(runs[tables, name].result(), expected)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
+@pytest.mark.parametrize("tables, name", [("empty", name) for name in QUERIES])
+def test_the_query_copes_without_rows(runs, folders, tables, name):
+    result = runs[tables, name].result()
     if name in STATEMENTS:
-        assert_same_rows(result, run_sql(STATEMENTS[name], empty_dir))
+        assert_same_rows(result, run_sql(STATEMENTS[name], folders[tables]))
     else:
-        assert result.isEmpty() == (name != "schema_check")
-
-
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_on_the_paths_for_large_data(spark, awkward_dir, like_a_large_table, name):
-    check(spark, name, awkward_dir)
+        assert result.num_rows == (24 if name == "schema_check" else 0)

@@ -41,9 +41,11 @@ def test_downsampling_is_one_pruned_scan_and_one_shuffle(spark, awkward_dir):
         features.step_distance,
         profiles.profile_time,
         profiles.cadence_by_channel,
+        profiles.reading_gaps,
         sensors.reading_spikes,
         pressing.run_load_summary,
         production.robot_daily_utilisation,
+        production.run_sessions,
     ],
 )
 def test_sliced_queries_read_the_source_once_and_stay_in_the_jvm(spark, awkward_dir, query):
