@@ -11,7 +11,7 @@ from presstrace.functions.instants import micros, micros_between
 from presstrace.functions.numeric import total
 from presstrace.functions.text import named
 from presstrace.operators import ordered
-from presstrace.operators.ordered import HOME, SLICE
+from presstrace.operators.ordered import HOME, INSTANT_SLICE_WIDTH, SLICE
 from presstrace.operators.points import channel_points, counts_by_instant, per_field
 from presstrace.schema import CHANNEL, FIELDS, TRACK
 
@@ -31,7 +31,7 @@ def dropouts(
     here = total(named(f"n_{field}") for field in fields)
     marks = {f"mark_{f}": F.when(named(f"n_{f}") > 0, F.struct("time", "seen")) for f in fields}
     linked = (
-        ordered.overlapping_slices(counts_by_instant(readings, fields), pause)
+        ordered.overlapping_slices(counts_by_instant(readings, fields), pause, width=INSTANT_SLICE_WIDTH)
         .withColumn("seen", F.sum(here).over(ordered.so_far(inside)))
         .withColumns(marks)
         .withColumns({name: F.when(named(name).isNotNull(), ordered.nearest_before(name, inside)) for name in marks})

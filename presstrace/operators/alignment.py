@@ -11,7 +11,7 @@ from presstrace.functions.instants import floor_div, micros, micros_between
 from presstrace.functions.numeric import any_known, interpolate, is_finite
 from presstrace.functions.text import named
 from presstrace.operators import ordered
-from presstrace.operators.ordered import HOME, SLICE
+from presstrace.operators.ordered import HOME, INSTANT_SLICE_WIDTH, SLICE
 from presstrace.operators.points import per_field, values_by_instant
 from presstrace.schema import CHANNEL, FORCE, POSITION, TRACK
 
@@ -63,12 +63,13 @@ def match_as_of(
 
     A following value is never later than the row and at most ``tolerance`` older.
     """
-    instants = ordered.overlapping_slices(values_by_instant(readings, [*leading, *following]), tolerance)
+    instants = values_by_instant(readings, [*leading, *following])
+    sliced = ordered.overlapping_slices(instants, tolerance, width=INSTANT_SLICE_WIDTH)
     history = ordered.so_far(ordered.within_slice(TRACK))
     recent = {}
     for field in following:
         seen_at = F.max(F.when(named(field).isNotNull(), F.col("time"))).over(history)
         value = F.last(named(field), ignorenulls=True).over(history)
         recent[field] = F.when(micros_between(seen_at, "time") <= micros(tolerance), value)
-    matched = instants.withColumns(recent).where(F.col(HOME) & any_known(map(named, leading)))
+    matched = sliced.withColumns(recent).where(F.col(HOME) & any_known(map(named, leading)))
     return matched.drop(SLICE, HOME)

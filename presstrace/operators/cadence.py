@@ -16,6 +16,7 @@ from presstrace.functions.numeric import total
 from presstrace.functions.text import named
 from presstrace.operators import ordered
 from presstrace.operators.joins import attach
+from presstrace.operators.ordered import INSTANT_SLICE_WIDTH
 from presstrace.operators.points import counts_by_instant, greatest_values, per_field
 from presstrace.schema import CHANNEL, FIELDS, RUN, TRACK
 from presstrace.workspace import checkpoint
@@ -30,8 +31,9 @@ def reading_gaps(readings: DataFrame, fields: Sequence[str] = FIELDS) -> DataFra
         return {"readings": named(f"n_{field}"), "gap_us": micros_between(named(f"at_{field}_before")["time"], "time")}
 
     samples = {f"at_{f}": F.when(named(f"n_{f}") > 0, F.struct("time")) for f in fields}
-    sampled = ordered.gather_slices(counts_by_instant(readings, fields), TRACK).withColumns(samples)
-    points = ordered.with_neighbours(sampled, TRACK, list(samples)).select(*TRACK, "time", per_field(fields, point))
+    sliced = ordered.gather_slices(counts_by_instant(readings, fields), TRACK, INSTANT_SLICE_WIDTH)
+    linked = ordered.with_neighbours(sliced.withColumns(samples), TRACK, list(samples))
+    points = linked.select(*TRACK, "time", per_field(fields, point))
     return points.where(F.col("readings") > 0).select(*CHANNEL, "time", "readings", "gap_us")
 
 
@@ -74,9 +76,10 @@ def width_tradeoff(
     """Per candidate width: how many bins it gives, how complete they are and how many readings it discards.
 
     All widths are judged in one sorted pass. A bin is counted at its last instant, and it has the fields whose
-    latest reading by then lies inside it.
+    latest reading by then lies inside it. Slices overlap only by as much as a bin can straddle their boundary.
     """
-    widest, inside = timedelta(milliseconds=max(widths_ms)), ordered.within_slice(TRACK)
+    straddling = [width for width in widths_ms if INSTANT_SLICE_WIDTH % timedelta(milliseconds=width)]
+    reach, inside = timedelta(milliseconds=max(straddling, default=0)), ordered.within_slice(TRACK)
     last_seen = {
         f"seen_{field}": F.max(F.when(named(f"n_{field}") > 0, F.col("time"))).over(ordered.so_far(inside))
         for field in fields
@@ -87,7 +90,7 @@ def width_tradeoff(
     fields_in_bin = total(F.when(named(seen) >= start, 1).otherwise(0) for seen in last_seen)
     each_width = F.explode(F.lit(list(widths_ms)))
     instants = (
-        ordered.overlapping_slices(counts_by_instant(readings, fields), widest, widest)
+        ordered.overlapping_slices(counts_by_instant(readings, fields), reach, reach, INSTANT_SLICE_WIDTH)
         .withColumns(last_seen | {"next_time": F.lead("time").over(inside)})
         .where(ordered.HOME)
         .withColumn("width_ms", each_width)
@@ -139,7 +142,7 @@ def _gap_histogram(instants: DataFrame, fields: Sequence[str]) -> DataFrame:
     inside = ordered.within_slice(TRACK)
     instant = F.unix_micros("time")
     marked = instants.withColumns({f"at_{field}": F.when(named(f"n_{field}") > 0, instant) for field in fields})
-    linked = ordered.time_slices(marked).withColumns(
+    linked = ordered.time_slices(marked, INSTANT_SLICE_WIDTH).withColumns(
         {f"before_{f}": ordered.nearest_before(f"at_{f}", inside) for f in fields}
         | {f"after_{f}": ordered.nearest_after(f"at_{f}", inside) for f in fields}
     )

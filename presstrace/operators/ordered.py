@@ -22,6 +22,8 @@ HOME = "_home"
 
 # A minute holds at most 6,000 bins of 10 ms, and a run that works for a month has 43,200 such slices.
 SLICE_WIDTH = timedelta(minutes=1)
+# Times that are not binned can lie a microsecond apart, so they get narrower slices.
+INSTANT_SLICE_WIDTH = timedelta(seconds=10)
 
 Order = Sequence[Column | str]
 BY_TIME = ("time",)

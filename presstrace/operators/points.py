@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from presstrace.functions.numeric import is_finite
 from presstrace.functions.text import named
 from presstrace.operators.cleaning import only_fields
-from presstrace.operators.ordered import SLICE, gather_slices
+from presstrace.operators.ordered import INSTANT_SLICE_WIDTH, SLICE, gather_slices
 from presstrace.schema import FIELDS, TRACK
 
 
@@ -34,7 +34,7 @@ def greatest_values(fields: Sequence[str]) -> list[Column]:
 
 def channel_points(readings: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """Per channel and time: the greatest finite ``value``, gathered in time slices."""
-    wide = gather_slices(values_by_instant(readings.where(is_finite("value")), fields), TRACK)
+    wide = gather_slices(values_by_instant(readings.where(is_finite("value")), fields), TRACK, INSTANT_SLICE_WIDTH)
     points = wide.select(*TRACK, SLICE, "time", per_field(fields, lambda field: {"value": named(field)}))
     return points.where(F.isnotnull("value"))
 

@@ -10,7 +10,7 @@ from presstrace.functions.instants import floor_div, micros
 from presstrace.functions.numeric import total
 from presstrace.functions.text import named
 from presstrace.operators import ordered
-from presstrace.operators.ordered import SLICE
+from presstrace.operators.ordered import INSTANT_SLICE_WIDTH, SLICE
 from presstrace.schema import CHANNEL, FIELDS, TRACK
 
 _READING_ORDER = ("time", *CHANNEL, "value")
@@ -63,7 +63,8 @@ def time_profile(readings: DataFrame, keys: Sequence[str] = CHANNEL) -> DataFram
         return F.timestamp_micros(low + floor_div((F.coalesce(high, low) - low) * quarters, 4))
 
     has_quartile = F.greatest(*(covers(place(quartile, step)) for quartile in (1, 2, 3) for step in (0, 1)))
-    points = ordered.gather_slices(readings.groupBy(*keys, "time").agg(F.count("*").alias("copies")), keys)
+    instants = readings.groupBy(*keys, "time").agg(F.count("*").alias("copies"))
+    points = ordered.gather_slices(instants, keys, INSTANT_SLICE_WIDTH)
     chosen = _slice_times(points, keys).where(has_quartile).drop("copies")
     earlier_in_slice = F.sum("copies").over(ordered.so_far(ordered.within_slice(keys))) - F.col("copies")
     return (
@@ -118,7 +119,7 @@ def duplicates(readings: DataFrame) -> DataFrame:
 
 def _slice_times(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per slice: its readings as ``copies``, the ``earlier`` ones, and the count, range and mean of its channel."""
-    width, copies = micros(ordered.SLICE_WIDTH), F.col("copies")
+    width, copies = micros(INSTANT_SLICE_WIDTH), F.col("copies")
     # A few thousand epoch microseconds overflow a 64-bit sum, and decimals are slow. So the readings add up their
     # offsets in the slice, milliseconds and microseconds apart, and only the slices add up decimals.
     offset = F.unix_micros("time") - F.col(SLICE) * width

@@ -120,6 +120,18 @@ def test_deliveries_are_stored_apart_and_alerted_one_by_one(frame, outputs, tmp_
     assert "nothing is stored" in (tmp_path / "alert-9").read_text()
 
 
+def test_a_load_survives_the_loss_of_its_cached_bins(spark, frame, outputs):
+    lost = []
+
+    def lose_all_cached_blocks(message: str, dropped: int) -> None:
+        for number in spark._jsc.getPersistentRDDs():
+            spark._jsc.sc().env().blockManager().master().removeRdd(number, True)
+            lost.append(number)
+
+    run_batch(frame(track(1) + track(2, robot=9)), outputs.config, alert=lose_all_cached_blocks)
+    assert lost and distances(outputs) == [(1, 6.0)] and outputs.derived.read().count() == 3
+
+
 def test_equal_loads_running_side_by_side_all_store_their_rows(spark, frame, outputs, tmp_path):
     raw = frame(track(1))
 

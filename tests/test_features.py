@@ -116,6 +116,12 @@ def test_every_candidate_width_is_listed_without_readings(frame):
     assert as_tuples(cadence.width_tradeoff(typed(frame([])), [5, 12])) == [(5, 0, 0, None, 0), (12, 0, 0, None, 0)]
 
 
+def test_a_bin_that_straddles_two_slices_counts_once(frame):
+    readings = typed(frame([reading(9_999 * MS, "x"), reading(10_001 * MS, "y")]))
+    compared = cadence.width_tradeoff(readings, [10, 12, 3000], ["x", "y"])
+    assert as_tuples(compared) == [(10, 2, 0, 1.0, 0), (12, 1, 1, 0.0, 0), (3000, 1, 1, 0.0, 0)]
+
+
 def test_rollup_widths_must_nest(frame):
     with pytest.raises(ValueError, match="multiple"):
         summaries.rollups(typed(frame([])), [100, 250])
