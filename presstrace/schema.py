@@ -80,3 +80,11 @@ def require_schema(rows: DataFrame, required: StructType = READING, check_nullab
     if offenders:
         raise SchemaError("; ".join(f"{complaint}: {', '.join(names)}" for complaint, names in offenders.items()))
     return rows
+
+
+def unused_name(rows: DataFrame, wish: str) -> str:
+    """A name for a working column that no column of ``rows`` has, in any letter case."""
+    taken = {name.lower() for name in rows.columns}
+    while wish.lower() in taken:
+        wish = f"_{wish}"
+    return wish
