@@ -12,8 +12,10 @@ least one. Each cell gets its own tree, whose bound leaves few pairs, and these
 4. Sets that this has not joined to the largest class of their cell also probe the trees of its other tiles.
 """
 
+from collections.abc import Iterator
 from hashlib import blake2b
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,8 @@ TILE_WEIGHT = 1 << 20
 # A set weighs its shared shingles plus this, so that a tile's weight bounds both its memory and its number of sets.
 _SET_WEIGHT = 256
 _NO_ID = (1 << 63) - 1
+_NODE = "struct<id: bigint, text_hash: bigint>"
+_TASK = ("cell", "tile", "lane")
 _PROFILE = pa.schema(
     {
         "id": pa.int64(),
@@ -67,32 +71,64 @@ def near_duplicate_classes(
     rows are all returned. A null id takes part but names no component, unless there is no other. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    classes = _classes(docs, shingle_words, percent, id_col, text_col, tile_weight, block_bytes)
-    return repeat_rows(classes, "copies", "copy").select(
-        F.nullif("id", F.lit(_NO_ID)).alias(id_col),
-        F.col("size").alias("n_shingles"),
-        F.nullif("component.id", F.lit(_NO_ID)).alias("component_id"),
-    )
+    profiles, sets = _distinct_sets(docs, shingle_words, percent, id_col, text_col, block_bytes)
+    return _per_input_row(_with_classes(profiles, sets, percent, tile_weight), id_col, "component_id")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Of each component of :func:`near_duplicate_classes`, one row with the smallest id, with all its columns."""
-    classes = _classes(docs, shingle_words, percent, id_col, text_col, TILE_WEIGHT, BLOCK_BYTES)
-    first = classes.where(F.col("component") == F.struct("id", "text_hash")).select("component")
+    classes = _with_classes(*_distinct_sets(docs, shingle_words, percent, id_col, text_col), percent, TILE_WEIGHT)
+    first = classes.where(F.col("node") == F.struct("id", "text_hash")).select("node")
     return keep_one_per_key(docs, F.struct(*_identity(id_col, text_col)), first)
 
 
+class SimilarPairs(NamedTuple):
+    """The result of a join, in which all documents with the same set are represented by their smallest id."""
+
+    pairs: DataFrame
+    members: DataFrame
+
+
+def similar_pairs(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 80,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    tile_weight: int = TILE_WEIGHT // 4,
+) -> SimilarPairs:
+    """The links themselves, for the same sets and with the same rules as :func:`near_duplicate_classes`.
+
+    ``pairs`` holds each link between two different sets once, as ``set_id``, ``other_set_id`` and ``jaccard``.
+    ``members`` holds each input row's id, ``n_shingles`` and ``set_id``. Equal sets are not expanded into pairs, but a
+    group of different near copies can have a link for each two. To remove duplicates, use the classes instead.
+    """
+    profiles, sets = _distinct_sets(docs, shingle_words, percent, id_col, text_col)
+    members = _tiled_cells(sets, tile_weight).withColumnRenamed("tile", "own")
+    # Each two tiles of a cell meet once: the earlier is indexed, and the later probes it.
+    own, other = F.col("own"), F.col("other")
+    meetings = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).withColumns(
+        {"tile": F.least(own, other), "lane": F.greatest(own, other), "indexed": own <= other, "probing": own >= other}
+    )
+    links = _all_links(meetings.join(sets.drop("digest", "rare"), "rank"), percent)
+    ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
+    ids = _id_or_null("node.id").alias("set_id"), _id_or_null("other.id").alias("other_set_id")
+    pairs = links.select(*ends, "jaccard").distinct().select(*ids, "jaccard")
+    return SimilarPairs(pairs, _per_input_row(_with_nodes(profiles, sets.select("digest", "node")), id_col, "set_id"))
+
+
 def _identity(id_col: str, text_col: str) -> list[Column]:
     """What tells documents apart and orders them: the id, nulls last, and for equal ids a hash of the text."""
     number = F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID))
     return [number.alias("id"), F.xxhash64(text_or_empty(text_col)).alias("text_hash")]
 
 
-def _classes(
-    docs: DataFrame, shingle_words: int, percent: int, id_col: str, text_col: str, tile_weight: int, block_bytes: int
-) -> DataFrame:
+def _distinct_sets(
+    docs: DataFrame, shingle_words: int, percent: int, id_col: str, text_col: str, block_bytes: int = BLOCK_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """The profile of each distinct row, and each distinct set that may have a partner, with its first row as ``node``."""
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingles need at least one word, and the similarity must lie in 1 to 100 percent")
     texts = docs.select(*_identity(id_col, text_col), text_or_empty(text_col).alias("text"))
@@ -105,13 +141,29 @@ def _classes(
             block_bytes,
         )
     )
-    itself = F.struct("id", "text_hash")
     alike = (F.first(name).alias(name) for name in ("size", "rank", "rare", "shared"))
-    candidates = profiles.where(F.col("rank").isNotNull())
-    sets = materialize(candidates.groupBy("digest").agg(F.min(itself).alias("node"), *alike))
-    named = materialize(_relabel(sets.select("digest", "node"), _join(sets, percent, tile_weight)))
+    equal_sets = profiles.where(F.col("rank").isNotNull()).groupBy("digest")
+    return profiles, materialize(equal_sets.agg(F.min(F.struct("id", "text_hash")).alias("node"), *alike))
+
+
+def _with_classes(profiles: DataFrame, sets: DataFrame, percent: int, tile_weight: int) -> DataFrame:
+    """Each distinct row with the first row of its component as ``node``."""
+    return _with_nodes(profiles, materialize(_relabel(sets.select("digest", "node"), _join(sets, percent, tile_weight))))
+
+
+def _with_nodes(profiles: DataFrame, named: DataFrame) -> DataFrame:
+    """Each distinct row with the ``node`` that stands for its set, and else with itself."""
     rows = profiles.select("id", "text_hash", "copies", "size", "digest").join(named, "digest", "left")
-    return rows.withColumn("component", F.coalesce("node", itself))
+    return rows.withColumn("node", F.coalesce("node", F.struct("id", "text_hash")))
+
+
+def _per_input_row(rows: DataFrame, id_col: str, node_col: str) -> DataFrame:
+    columns = _id_or_null("id").alias(id_col), F.col("size").alias("n_shingles"), _id_or_null("node.id").alias(node_col)
+    return repeat_rows(rows, "copies", "copy").select(*columns)
+
+
+def _id_or_null(name: str) -> Column:
+    return F.nullif(name, F.lit(_NO_ID))
 
 
 def _shingle_sets(block: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -161,12 +213,12 @@ def _join(sets: DataFrame, percent: int, tile_weight: int) -> DataFrame:
     placed = members.select("cell", "rank", F.explode(tiles).alias("tile"))
     payload = sets.select("rank", "node", "size", "shared")
     roles = {"lane": F.lit(0), "indexed": F.lit(True), "probing": F.lit(True)}
-    labels = connected_components(_search(placed.join(payload, "rank").withColumns(roles), percent))
+    labels = connected_components(_spanning_links(placed.join(payload, "rank").withColumns(roles), percent))
 
     crowded = members.where(F.col("tiles") > 1)
     if crowded.count() == 0:
         return labels
-    late_links = _search(_across_tiles(crowded, payload, labels, percent, tile_weight), percent)
+    late_links = _spanning_links(_across_tiles(crowded, payload, labels, percent, tile_weight), percent)
     return connected_components(labels.union(late_links))
 
 
@@ -214,26 +266,52 @@ def _relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.join(labels, "node", "left").withColumn("node", F.coalesce("component", "node")).drop("component")
 
 
-def _search(visits: DataFrame, percent: int) -> DataFrame:
+class _Tile:
+    """The sets that meet in one task, of which the ``indexed`` go into a tree and the ``probing`` search it."""
+
+    def __init__(self, visits: pa.Table):
+        self.nodes, self.sizes = visits["node"].combine_chunks(), visits["size"].to_numpy()
+        self._tokens, self._bounds = unpack(visits["shared"], np.uint64)
+        self._members, self._probes = (np.flatnonzero(visits[role].to_numpy()) for role in ("indexed", "probing"))
+
+    def matches(self, classes: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Indexed sets with the similar probing sets of other classes, and their verified overlaps."""
+        if not (len(self._members) and len(self._probes)):
+            return
+        sets, lengths = np.split(self._tokens, self._bounds[1:-1]), np.diff(self._bounds)
+        tree = CountTree(self._tokens, self._bounds, self.sizes, self._members)
+        for member, survivors in tree.search(self._probes, classes, percent):
+            common, _ = find(sets[member], np.concatenate([sets[other] for other in survivors]))
+            overlaps = np.diff(kept_bounds(np.concatenate(([0], lengths[survivors].cumsum())), common))
+            verified = similar(overlaps, self.sizes[survivors], self.sizes[member], percent)
+            yield member, survivors[verified], overlaps[verified]
+
+
+def _spanning_links(visits: DataFrame, percent: int) -> DataFrame:
     """Links that connect the same nodes as all similar pairs of a probing and an indexed set in a tile would."""
 
-    def spanning_links(tile: pa.Table) -> pa.Table:
-        nodes = tile["node"].combine_chunks()
-        names = np.rec.fromarrays([field.to_numpy() for field in nodes.flatten()])
+    def forest(rows: pa.Table) -> pa.Table:
+        tile = _Tile(rows)
+        names = np.rec.fromarrays([field.to_numpy() for field in tile.nodes.flatten()])
         _, named_by, classes = np.unique(names, return_index=True, return_inverse=True)
-        tokens, bounds = unpack(tile["shared"], np.uint64)
-        sets, sizes = np.split(tokens, bounds[1:-1]), tile["size"].to_numpy()
-        members, probes = (np.flatnonzero(tile[role].to_numpy()) for role in ("indexed", "probing"))
-        if len(members) and len(probes):
-            for member, survivors in CountTree(tokens, bounds, sizes, members).search(probes, classes, percent):
-                common, _ = find(sets[member], np.concatenate([sets[other] for other in survivors]))
-                ends = np.concatenate(([0], np.diff(bounds)[survivors].cumsum()))
-                partners = survivors[similar(np.diff(kept_bounds(ends, common)), sizes[survivors], sizes[member], percent)]
-                merged = classes[np.append(partners, member)]
-                classes[np.isin(classes, merged)] = merged.min()
+        for member, partners, _ in tile.matches(classes, percent):
+            merged = classes[np.append(partners, member)]
+            classes[np.isin(classes, merged)] = merged.min()
         roots = named_by[classes[named_by]]
         moved = roots != named_by
-        return pa.table({"node": nodes.take(named_by[moved]), "component": nodes.take(roots[moved])})
+        return pa.table({"node": tile.nodes.take(named_by[moved]), "component": tile.nodes.take(roots[moved])})
+
+    return visits.groupBy(*_TASK).applyInArrow(forest, f"node {_NODE}, component {_NODE}")
+
+
+def _all_links(visits: DataFrame, percent: int) -> DataFrame:
+    """Every similar pair of a probing and an indexed set in a tile, once for each tile in which they meet."""
+
+    def listing(rows: pa.Table) -> pa.Table:
+        tile = _Tile(rows)
+        found = (np.stack(np.broadcast_arrays(*match)) for match in tile.matches(np.arange(len(rows)), percent))
+        one, other, overlap = np.hstack([np.empty((3, 0), np.int64), *found])
+        jaccard = overlap / (tile.sizes[one] + tile.sizes[other] - overlap)
+        return pa.table({"node": tile.nodes.take(one), "other": tile.nodes.take(other), "jaccard": jaccard})
 
-    links = visits.select("node", F.col("node").alias("component")).schema
-    return visits.groupBy("cell", "tile", "lane").applyInArrow(spanning_links, links)
+    return visits.groupBy(*_TASK).applyInArrow(listing, f"node {_NODE}, other {_NODE}, jaccard double")

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from presstrace.llm.jaccard import drop_near_duplicates, near_duplicate_classes
+from presstrace.llm.jaccard import drop_near_duplicates, near_duplicate_classes, similar_pairs
 from tests.llm.corpus import DOCS, WORKING_NAMES, bag, edited, folded, odd_documents, prose, with_working_names, words_of
 
 
@@ -51,6 +51,18 @@ def test_partners_in_different_tiles_find_each_other(frame):
     assert bag(near_duplicate_classes(frame(rows, DOCS), shingle_words=1, percent=70, tile_weight=1500)) == expected
 
 
+def test_every_link_between_different_sets_is_listed_once(frame):
+    dice = random.Random(9)
+    rows = [(number, " ".join(map(str, dice.sample(range(9), dice.randint(0, 6))))) for number in range(120)]
+    sets = [frozenset(text.split()) for _, text in rows]
+    set_ids = [sets.index(words) if words else number for number, words in enumerate(sets)]
+    distinct = sorted({set_id for set_id in set_ids if sets[set_id]})
+    scored = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in itertools.combinations(distinct, 2)]
+    pairs, members = similar_pairs(frame(rows, DOCS), shingle_words=1, percent=60, tile_weight=3000)
+    assert bag(pairs) == Counter(pair for pair in scored if pair[2] >= 0.6)
+    assert bag(members) == Counter(zip(range(120), map(len, sets), set_ids))
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(frame):
     base = prose(9, 200)
     stay = [(1, edited(base, 1, 1)), (4, None), (5, ""), (1, "another text with the same id"), (None, "no id")]
@@ -61,6 +73,7 @@ def test_one_row_of_each_group_stays_with_all_its_columns(frame):
 
 def test_an_empty_table_has_no_classes(frame):
     assert near_duplicate_classes(frame([], DOCS)).isEmpty()
+    assert all(rows.isEmpty() for rows in similar_pairs(frame([], DOCS)))
 
 
 def test_a_similarity_of_zero_is_refused(frame):
