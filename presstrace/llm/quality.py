@@ -40,8 +40,8 @@ class Training:
     l2: float = 0.01
 
     def __post_init__(self) -> None:
-        if not (1 <= self.bits <= 22 and 1 <= self.max_examples <= 2_000_000):
-            raise ValueError("weights and sampled ids are broadcast: use at most 22 bits and 2,000,000 examples")
+        if not (2 <= self.bits <= 22 and 1 <= self.max_examples <= 2_000_000):
+            raise ValueError("weights and sampled ids are broadcast: use 2 to 22 bits and 1 to 2,000,000 examples")
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         """The regularised leader: the best weights, given the adjusted sums of gradients and of their squares."""
@@ -150,20 +150,22 @@ def _sparse_vectors(texts: Values, longest_ngram: int, size: int) -> Iterator[tu
 
     N-grams are taken both of the words and of their shapes, which carry over to words never seen. A feature's value
     is the root of its share of the text's n-grams, so all texts have vectors of one length. Feature 0 is the bias.
+    Feature 1 marks the start and the end of a text with words, and so weighs most where there is little else to go by.
     """
     for piece in pieces(texts):
         words = Words(texts[piece])
         hashes, left, origins = words.hashes(), remaining(words.bounds), owners(words.bounds) * size
-        keys = [np.arange(len(words.bounds) - 1) * size]
+        keys = [np.arange(len(words.bounds) - 1) * size, np.flatnonzero(np.diff(words.bounds)).repeat(2) * size + 1]
         for tokens in (hashes, _shapes(words, hashes)):
             for length in range(1, longest_ngram + 1):
-                features = np.maximum(ngrams(tokens, length) & (size - 1), 1).view(np.int64)
+                features = np.maximum(ngrams(tokens, length) & (size - 1), 2).view(np.int64)
                 keys.append((origins + features)[left >= length])
         ordered = np.sort(np.concatenate(keys))
         runs = run_bounds(ordered)
         features, counts = ordered[runs[:-1]] & (size - 1), np.diff(runs)
         bounds = np.append(np.flatnonzero(features == 0), len(features))
-        values = np.sqrt(counts / np.diff(runs[bounds]).repeat(np.diff(bounds)))
+        without_bias = np.maximum(np.diff(runs[bounds]) - 1, 1)
+        values = np.sqrt(counts / without_bias.repeat(np.diff(bounds)))
         values[bounds[:-1]] = 1
         yield features, values, bounds
 

@@ -68,7 +68,8 @@ def test_averaged_shards_learn_the_same_in_any_row_order(docs, labels, monkeypat
 def test_one_example_moves_its_features_as_the_update_rule_says(frame):
     training = Training(max_examples=1, longest_ngram=1, epochs=1, alpha=2.0, beta=1.0, l1=0.1, l2=0.5)
     model = train_classifier(frame([(1, "one"), (2, "two")], DOCS), frame([(1, 1), (2, 1)], LABELS), training)
-    gradients = [0.5 * np.sqrt(1 / 3)] * 2 + [0.5]
+    # The word, its shape, the two ends of the text, and the bias.
+    gradients = [0.5 * np.sqrt(share) for share in (1 / 4, 1 / 4, 2 / 4, 1)]
     assert sorted(model.weights[model.weights != 0]) == pytest.approx([(g - 0.1) / ((1 + g) / 2 + 0.5) for g in gradients])
 
 
