@@ -6,6 +6,10 @@ were given, whatever these are named. A null text counts as empty, ids and sourc
 length are read whole, and an empty table passes through every stage.
 """
 
+import logging
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +18,21 @@ from presstrace.llm.exact import drop_exact_duplicates
 from presstrace.llm.jaccard import drop_near_duplicates
 from presstrace.llm.mixing import Mixer
 from presstrace.llm.queries import GOOD_SCORE, MIX_BUDGET, corpus_table, quality_model, standard_mix, standard_vocabulary
+from presstrace.session import start_session
 from presstrace.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on the folder's labels rejects. Repeated rows share their fate."""
+    """Drop the documents that a classifier trained on the folder's labels rejects. Repeated rows share their fate.
+
+    If no document has a label to learn from, there are no grounds to reject any, and all stay with a warning.
+    """
     model = quality_model(docs, corpus_table(spark, sf_dir, "labels"))
+    if not model.weights.any():
+        log.warning("no document in %s has a quality label to learn from, so none is rejected", sf_dir)
+        return docs
     return docs.where(model.score() >= GOOD_SCORE)
 
 
@@ -58,11 +71,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is stored as Parquet in the shared folder and read back."""
-    docs, folder = corpus_table(spark, sf_dir), new_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents in ``sf_dir``, and return the tokens.
+
+    Each stage's result is stored as Parquet under its name in a new ``folder``, by default in the shared one, and the
+    next stage reads it from there.
+    """
+    docs, folder = corpus_table(spark, sf_dir), folder or new_folder(spark, "corpus")
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line or through ``spark-submit``."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, metavar="PATH", help="the folder of the documents and their labels")
+    parser.add_argument("--output", required=True, metavar="PATH", help="a new folder for the result of each stage")
+    args = parser.parse_args(argv)
+    tokens = run(SparkSession.getActiveSession() or start_session("corpus"), args.tables, args.output)
+    documents, total = tokens.agg(F.count("*"), F.sum("n_tokens")).first()
+    print(f"encoded {documents} documents into {total or 0} tokens")
+
+
+if __name__ == "__main__":
+    main()
