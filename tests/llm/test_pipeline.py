@@ -28,9 +28,8 @@ def folder(tmp_path_factory, tokenizer_dir):
     return str(path)
 
 
-def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, folder, tokenizer, tmp_path, monkeypatch):
-    monkeypatch.setattr(corpus_pipeline, "new_folder", lambda spark, purpose: str(tmp_path))
-    tokens = corpus_pipeline.run(spark, folder).collect()
+def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, folder, tokenizer, tmp_path):
+    tokens = corpus_pipeline.run(spark, folder, str(tmp_path)).collect()
     stored = [spark.read.parquet(str(tmp_path / name)) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(rows.dtypes == corpus_table(spark, folder).dtypes for rows in stored)
     good, unique, distinct, mixed = (Counter(row.doc_id for row in rows.collect()) for rows in stored)
@@ -53,7 +52,13 @@ def test_a_stage_passes_odd_rows_on_unchanged(spark, frame, folder, name, stage)
     assert kept <= {(*row, *WORKING_NAMES) for row in rows} and {910, 911, None} <= {row[0] for row in kept}
 
 
-def test_empty_tables_pass_through_all_stages(spark, tokenizer_dir, tmp_path):
+def test_without_a_label_to_learn_from_no_document_is_rejected(spark, frame, folder):
+    unlabelled = frame([(9000, "never labelled", "a"), (9001, None, "a")], "doc_id bigint, text string, source string")
+    assert corpus_pipeline.keep_good_documents(spark, unlabelled, folder).count() == 2
+
+
+def test_empty_tables_pass_through_all_stages_of_the_command(spark, tokenizer_dir, tmp_path, capsys):
     write_table(tmp_path, "documents", DOCUMENTS, [])
     write_table(tmp_path, "labels", LABELS, [])
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    corpus_pipeline.main(["--tables", str(tmp_path), "--output", str(tmp_path / "output")])
+    assert "encoded 0 documents" in capsys.readouterr().out
