@@ -1,13 +1,12 @@
 """The level and spread that a channel has once its outliers are removed."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from presstrace.functions.instants import floor_div
-from presstrace.functions.kernels import sigma_clip
 from presstrace.functions.numeric import is_finite
 from presstrace.operators.cleaning import only_fields
 from presstrace.operators.joins import Lookup
@@ -20,66 +19,69 @@ def clipped_baselines(
     deviations: float = 3.0,
     most_passes: int = 10,
     fields: Sequence[str] = FORCE,
-    task_limit: int = 100_000,
+    pack_size: int = 10_000,
 ) -> DataFrame:
     """Per channel: the mean and deviation of its finite values after repeatedly removing the outliers.
 
     A pass removes the values more than ``deviations`` population deviations from the mean; ``rounds`` counts the
-    passes that removed any. A channel of up to ``task_limit`` values is finished in one task. Longer ones are never
-    gathered: each pass over them is an aggregation.
+    passes that removed any. No channel is gathered, whatever its length. What is kept is always a range of values, so
+    a pass is one aggregation over the channels that still have outliers. ``pack_size`` changes no result.
     """
     if deviations < 1:
         raise ValueError("fewer than one deviation could remove every value")
-    # A value that lies exactly on the limit stays, whichever way the arithmetic rounds.
-    limit = deviations * (1 + 1e-12)
-    packs = checkpoint(_packed(only_fields(readings, fields).where(is_finite("value")), task_limit))
-    sizes = packs.groupBy(*CHANNEL).agg(F.sum("readings").alias("readings"))
-    long_channels = Lookup(sizes.where(F.col("readings") > task_limit).select(*CHANNEL), CHANNEL)
-    if long_channels.is_empty:
-        return _clip_in_tasks(packs, limit, most_passes)
-    short = long_channels.attach(packs, "left_anti", spread=["pack"])
-    long = checkpoint(long_channels.attach(packs, "left_semi", spread=["pack"]))
-    return _clip_in_tasks(short, limit, most_passes).unionByName(_clip_by_aggregation(long, limit, most_passes))
+
+    def is_outlier(value: Column) -> Column:
+        # Measured from the least value, the comparison is exact to a share of the spread and not of the level. The
+        # margin lets a value that lies on the limit stay, whichever way the arithmetic rounds.
+        allowed = deviations * (1 + 1e-9) * F.col("clipped_stddev")
+        return is_finite("excess") & (F.abs(value - F.col("low") - F.col("excess")) > allowed)
+
+    def stays(value: Column) -> Column:
+        return value.between(F.col("low"), F.col("high")) & ~is_outlier(value)
+
+    packs = checkpoint(_packed(only_fields(readings, fields).where(is_finite("value")), pack_size))
+    state = checkpoint(_moments(packs, CHANNEL).withColumns({"readings": F.col("kept"), "rounds": F.lit(0)}))
+    has_outliers, settled = is_outlier(F.col("low")) | is_outlier(F.col("high")), []
+    for number in range(1, most_passes + 1):
+        unsettled = Lookup(state.where(has_outliers), CHANNEL)
+        if unsettled.is_empty:
+            break
+        settled.append(state.where(~has_outliers))
+        clipped = unsettled.attach(packs, spread=["pack"]).withColumn("values", F.filter("values", stays))
+        state = checkpoint(_moments(clipped, [*CHANNEL, "readings"]).withColumn("rounds", F.lit(number)))
+    mean = (F.col("low") + F.col("excess")).alias("clipped_mean")
+    channels = reduce(DataFrame.unionByName, settled, state)
+    return channels.select(*CHANNEL, "readings", "kept", "rounds", mean, "clipped_stddev")
 
 
 def _packed(readings: DataFrame, size: int) -> DataFrame:
     """Each channel's ``values`` in arrays of at most ``size``, which are far cheaper to store and join than rows."""
     numbered = readings.withColumn("row", F.monotonically_increasing_id())
     packs = numbered.groupBy(*CHANNEL, floor_div(F.col("row"), size).alias("pack"))
-    return packs.agg(F.count("*").alias("readings"), F.collect_list("value").alias("values"))
-
+    return packs.agg(F.collect_list("value").alias("values"))
 
-def _clip_in_tasks(packs: DataFrame, deviations: float, most_passes: int) -> DataFrame:
-    @F.pandas_udf("kept bigint, rounds int, clipped_mean double, clipped_stddev double")
-    def clip(channels: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([sigma_clip(channel, deviations, most_passes) for channel in channels])
 
-    whole = packs.groupBy(*CHANNEL).agg(F.sum("readings").alias("readings"), F.collect_list("values").alias("packs"))
-    return whole.withColumn("baseline", clip(F.flatten("packs"))).select(*CHANNEL, "readings", "baseline.*")
-
-
-def _clip_by_aggregation(packs: DataFrame, deviations: float, most_passes: int) -> DataFrame:
-    """What is kept is always a range of values, so a pass only has to narrow ``low`` and ``high`` per channel."""
-    moments = [
-        F.count("*").alias("kept"),
-        F.avg("value").alias("clipped_mean"),
-        F.stddev_pop("value").alias("clipped_stddev"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-    ]
-    low, high, allowed = F.col("low"), F.col("high"), deviations * F.col("clipped_stddev")
-    floor, ceiling = F.col("clipped_mean") - allowed, F.col("clipped_mean") + allowed
-    has_outliers = (low < high) & ((low < floor) | (high > ceiling)) & is_finite(floor, ceiling)
-    narrower = {"low": F.greatest(low, floor), "high": F.least(high, ceiling)}
-
-    values = packs.withColumn("value", F.explode("values"))
-    state = checkpoint(values.groupBy(*CHANNEL).agg(F.count("*").alias("readings"), F.lit(0).alias("rounds"), *moments))
-    for number in range(1, most_passes + 1):
-        ranges = Lookup(state.where(has_outliers).withColumns(narrower), CHANNEL)
-        if ranges.is_empty:
-            break
-        pending = ranges.attach(packs.drop("readings"), spread=["pack"]).withColumn("value", F.explode("values"))
-        inside = pending.where(F.col("value").between(low, high))
-        clipped = inside.groupBy(*CHANNEL, "readings").agg(F.lit(number).alias("rounds"), *moments)
-        state = checkpoint(state.where(~has_outliers).unionByName(clipped))
-    return state.drop("low", "high")
+def _moments(packs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per channel: the values ``kept``, their range, their deviation, and the ``excess`` of their mean over ``low``."""
+    above_least = F.col("value") - F.col("least")
+    summaries = (
+        packs.withColumn("least", F.array_min("values"))
+        .select(*keys, "pack", "least", F.explode("values").alias("value"))
+        .groupBy(*keys, "pack", "least")
+        .agg(
+            F.count("*").alias("count"),
+            F.avg(above_least).alias("mean"),
+            F.var_pop(above_least).alias("variance"),
+            F.max("value").alias("high"),
+        )
+    )
+    channel, count = Window.partitionBy(*keys), F.col("count")
+    based = summaries.withColumn("low", F.min("least").over(channel))
+    based = based.withColumn("mean", F.col("least") - F.col("low") + F.col("mean"))
+    centred = based.withColumn("excess", F.sum(count * F.col("mean")).over(channel) / F.sum(count).over(channel))
+    squares = F.sum(count * (F.col("variance") + F.pow(F.col("mean") - F.col("excess"), 2)))
+    return centred.groupBy(*keys).agg(
+        F.sum(count).alias("kept"),
+        *(F.max(name).alias(name) for name in ("low", "high", "excess")),
+        F.sqrt(squares / F.sum(count)).alias("clipped_stddev"),
+    )

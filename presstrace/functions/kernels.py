@@ -51,19 +51,6 @@ def warping_distances(curves: Sequence[np.ndarray], others: Sequence[np.ndarray]
     return distances
 
 
-def sigma_clip(values: np.ndarray, deviations: float, most_passes: int) -> tuple[int, int, float, float]:
-    """Remove outliers repeatedly; give the values left, the passes that removed any, and their mean and deviation."""
-    passes = 0
-    while True:
-        # Measured from one of the values, a constant channel has a deviation of exactly zero.
-        shifted = values - values[0]
-        mean, spread = shifted.mean(), shifted.std()
-        outside = np.abs(shifted - mean) > deviations * spread
-        if passes == most_passes or not outside.any():
-            return len(values), passes, values[0] + mean, spread
-        values, passes = values[~outside], passes + 1
-
-
 def least_connected_cells(cells: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
     """For each grid cell, the least cell that it is connected with through edges and corners."""
     unvisited, least = set(cells), {}

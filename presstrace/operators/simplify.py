@@ -1,23 +1,92 @@
 """Compressing tool paths."""
 
+from functools import reduce
+from itertools import count
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presstrace.functions.instants import floor_div
 from presstrace.functions.kernels import douglas_peucker
-from presstrace.functions.numeric import is_finite
+from presstrace.functions.numeric import is_finite, norm, total
+from presstrace.operators.joins import Lookup
 from presstrace.operators.ordered import time_slices, with_places
 from presstrace.schema import POSITION, TRACK
+from presstrace.workspace import checkpoint
+
+# For this many passes, a long segment is split only where the method itself splits it, however unevenly.
+_UNFORCED_PASSES = 4
 
 
 def simplify_paths(bins: DataFrame, tolerance: float = 0.5, section_points: int = 20_000) -> DataFrame:
     """Keep as few of each track's finite positions as leave every other within ``tolerance`` of the kept path.
 
-    A path is cut into sections of ``section_points``, which are simplified independently by the Douglas-Peucker
-    method. A section keeps both its ends, so the tolerance holds everywhere and a cut costs two points.
+    The Douglas-Peucker method splits a segment at its farthest point until all are near enough. For a segment of more
+    than ``section_points``, that point is found by an aggregation; shorter ones are finished in a task. So a straight
+    or resting path keeps only its ends, whatever its length. Where long segments keep splitting near an end, they are
+    also cut in the middle. That bounds the passes by a logarithm, and adds fewer points than the splits themselves.
     """
+    finite = bins.where(is_finite(*POSITION)).select(*TRACK, "time", *POSITION)
+    point = F.struct("place", "time", *POSITION).alias("point")
+    points = checkpoint(with_places(time_slices(finite), TRACK).select(*TRACK, point, "place_total"))
+    is_short = F.col("place_total") <= section_points
+    long_paths = points.where(~is_short).withColumn("chunk", floor_div(F.col("point.place"), section_points))
+    sections, corners = [points.where(is_short).select(*TRACK, F.lit(1).cast("bigint").alias("start"), "point")], []
+
+    def points_of(segments: DataFrame) -> DataFrame:
+        chunks = F.sequence(*(floor_div(F.col(f"{end}.place"), section_points) for end in ("first", "last")))
+        near = Lookup(segments.withColumn("chunk", F.explode(chunks)), [*TRACK, "chunk"])
+        inside = F.col("point.place").between(F.col("first.place"), F.col("last.place"))
+        return near.attach(long_paths, spread=["chunk"]).where(inside)
+
+    segments = long_paths.groupBy(*TRACK).agg(F.min("point").alias("first"), F.max("point").alias("last"))
+    is_long, short_segments = F.col("last.place") - F.col("first.place") >= section_points, []
+    for number in count():
+        if segments.isEmpty():
+            break
+        pieces = checkpoint(_split(points_of(segments), tolerance, forced=number >= _UNFORCED_PASSES))
+        corners.append(pieces.where("straight"))
+        short_segments.append(pieces.where(~F.col("straight") & ~is_long))
+        segments = pieces.where(~F.col("straight") & is_long)
+
+    start = F.col("first.place").alias("start")
+    if short_segments:
+        sections.append(points_of(reduce(DataFrame.union, short_segments)).select(*TRACK, start, "point"))
+    ends = (straight.select(*TRACK, start, F.explode(F.array("first", "last"))) for straight in corners)
+    kept = reduce(DataFrame.union, ends, _finish(reduce(DataFrame.union, sections), tolerance))
+    # A segment shares its first point with the one before it.
+    own = kept.where((F.col("point.place") > F.col("start")) | (F.col("start") == 1))
+    return own.select(*TRACK, "point.*").drop("place")
+
+
+def _split(points: DataFrame, tolerance: float, forced: bool) -> DataFrame:
+    """One step of the method: each segment as it is if it is ``straight`` enough, and else its pieces."""
+    place, first, last = (F.col(f"{name}.place") for name in ("point", "first", "last"))
+    inner = F.when((place > first) & (place < last), F.struct(_deviation().alias("distance"), -place, "point"))
+    judged = points.groupBy(*TRACK, "first", "last").agg(
+        F.max(inner).alias("farthest"), F.max(F.when(place == floor_div(first + last, 2), F.col("point"))).alias("middle")
+    )
+    straight = F.coalesce(F.col("farthest.distance") <= tolerance, F.lit(True))
+    lopsided = F.lit(forced) & (4 * F.abs(F.col("farthest.point.place") - F.col("middle.place")) > last - first)
+    cuts = F.when(~straight, F.col("farthest.point")), F.when(~straight & lopsided, F.col("middle"))
+    stops = F.sort_array(F.array_compact(F.array("first", *cuts, "last")))
+    listed = judged.select(*TRACK, straight.alias("straight"), stops.alias("stops"), F.posexplode(stops))
+    first_point = F.get("stops", F.col("pos") - 1).alias("first")
+    return listed.where(F.col("pos") > 0).select(*TRACK, "straight", first_point, F.col("col").alias("last"))
+
+
+def _deviation() -> Column:
+    """How far ``point`` is from the segment between ``first`` and ``last``."""
+    chord, offset = ([F.col(f"{to}.{axis}") - F.col(f"first.{axis}") for axis in POSITION] for to in ("last", "point"))
+    share = F.try_divide(total(a * b for a, b in zip(offset, chord)), total(a * a for a in chord))
+    along = F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
+    return norm(*(a - along * b for a, b in zip(offset, chord)))
+
+
+def _finish(sections: DataFrame, tolerance: float) -> DataFrame:
+    """Apply the whole method to each section, given as its points."""
 
     @F.pandas_udf("array<int>")
     def places_to_keep(x: pd.Series, y: pd.Series, z: pd.Series) -> pd.Series:
@@ -27,11 +96,9 @@ def simplify_paths(bins: DataFrame, tolerance: float = 0.5, section_points: int
         per_section = np.split(kept, np.searchsorted(kept, starts[1:]))
         return pd.Series([places - start for places, start in zip(per_section, starts)])
 
-    points = bins.where(is_finite(*POSITION)).select(*TRACK, "time", *POSITION)
     return (
-        with_places(time_slices(points), TRACK)
-        .groupBy(*TRACK, floor_div(F.col("place") - 1, section_points))
-        .agg(F.sort_array(F.collect_list(F.struct("time", *POSITION))).alias("points"))
+        sections.groupBy(*TRACK, "start")
+        .agg(F.sort_array(F.collect_list("point")).alias("points"))
         .withColumn("kept", places_to_keep(*(f"points.{axis}" for axis in POSITION)))
-        .select(*TRACK, F.inline(F.transform("kept", lambda place: F.get("points", place))))
+        .select(*TRACK, "start", F.explode(F.transform("kept", lambda place: F.get("points", place))).alias("point"))
     )

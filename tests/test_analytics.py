@@ -36,7 +36,17 @@ def test_simplified_paths_stay_within_tolerance_with_few_points(spark, awkward_d
         for start, stop in itertools.pairwise(places):
             assert all(textbook.distance_to_segment(p, points[start], points[stop]) <= 0.5 for p in points[start:stop])
         needed += len(textbook.douglas_peucker(points, 0.5))
-    assert len(kept) <= needed + (2 * len(recorded) / section_points if section_points else 0)
+    assert len(kept) <= (1.05 * needed if section_points else needed)
+
+
+@pytest.mark.parametrize(
+    "x, y, corners",
+    [("id / 100", "id / 300", []), ("5D", "5D", []), ("least(id, 90000) / 100", "greatest(id, 90000) / 100", [90_000])],
+    ids=["straight", "resting", "one_corner"],
+)
+def test_a_long_path_keeps_only_its_ends_and_corners(spark, x, y, corners):
+    path = spark.sql(f"SELECT 1 run_uuid, 1 robot_id, timestamp_millis(10 * id) time, {x} x, {y} y, 0D z FROM range(100000)")
+    assert [time // (10 * MS) for (time,) in as_tuples(simplify_paths(path).select("time"))] == [0, *corners, 99_999]
 
 
 def test_hotspots_are_the_connected_hot_cells(spark, awkward_dir):
@@ -73,11 +83,30 @@ def test_warping_distance_to_the_first_run_of_each_design(spark, awkward_dir):
     assert as_tuples(pressing.run_warping_distance(spark, awkward_dir)) == sorted(expected)
 
 
-def test_long_channels_are_clipped_like_short_ones(spark, awkward_dir):
-    baselines = clipped_baselines(tables.readings(spark, awkward_dir), task_limit=100)
+def test_channels_in_many_packs_are_clipped_like_whole_ones(spark, awkward_dir):
+    baselines = clipped_baselines(tables.readings(spark, awkward_dir), pack_size=100)
     assert_same_rows(baselines, run_sql(sensors.SIGMA_CLIPPED_BASELINE_SQL, awkward_dir))
 
 
+def test_values_exactly_on_the_limit_stay_in_channels_of_any_length(spark):
+    # A tenth of the values at one level and the rest at another lie exactly three deviations from the mean.
+    readings = spark.sql(
+        """SELECT size AS run_uuid, 1 robot_id, 'fz' field, if(id % 10 = 0, 812.301D, 812.3D) value
+        FROM range(300000) LATERAL VIEW explode(array(10, 100000, 100010, 300000)) AS size WHERE id < size"""
+    )
+    baselines = clipped_baselines(readings).select("readings", "kept", "rounds", "clipped_mean", "clipped_stddev")
+    moments = pytest.approx(812.3001, abs=1e-9), pytest.approx(0.0003)
+    assert as_tuples(baselines) == [(size, size, 0, *moments) for size in (10, 100_000, 100_010, 300_000)]
+
+
+def test_clipping_stops_after_the_last_allowed_pass_and_spares_a_constant_channel(frame):
+    channels = {"fx": [0.0, 1.0] * 20 + [1e2, 1e4, 1e6, 1e8], "fy": [0.0, 1.0] * 20 + [1e2, 1e4], "fz": [0.1] * 7}
+    rows = [(1, 1, field, value) for field, values in channels.items() for value in values]
+    readings = frame(rows, "run_uuid bigint, robot_id bigint, field string, value double")
+    stopped, settled, constant = (row[4:] for row in as_tuples(clipped_baselines(readings, most_passes=3)))
+    assert stopped[:2] == (41, 3) and settled == pytest.approx((40, 2, 0.5, 0.5)) and constant == (7, 0, 0.1, 0.0)
+
+
 def test_smoothing_remembers_a_huge_force_across_blocks_and_slices(frame):
     times = range(280_000, 320_000, 70)
     forces = [1e150 if place == 100 else 5.0 + place % 3 for place in range(len(times))]

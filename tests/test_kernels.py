@@ -1,7 +1,6 @@
 """The array routines against textbook versions."""
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -45,13 +44,3 @@ def test_a_path_that_returns_to_its_start_keeps_its_turn():
 @given(st.lists(st.tuples(st.integers(-6, 6), st.integers(-6, 6)), unique=True, max_size=60))
 def test_least_connected_cells(cells):
     assert dict(zip(cells, kernels.least_connected_cells(cells))) == textbook.regions(cells)
-
-
-def test_sigma_clip_stops_after_the_last_allowed_pass():
-    values = np.array([0.0, 1.0] * 20 + [100.0**power for power in range(1, 13)])
-    assert kernels.sigma_clip(values, 3, 10)[:2] == (42, 10)
-    assert kernels.sigma_clip(values, 3, 99) == pytest.approx((40, 12, 0.5, 0.5))
-
-
-def test_a_constant_channel_loses_nothing():
-    assert kernels.sigma_clip(np.full(7, 0.1), 3, 10) == (7, 0, 0.1, 0.0)
