@@ -1,5 +1,6 @@
 """Estimating robot 2's pressing force from robot 1's, for the bins in which it was not measured."""
 
+import logging
 from datetime import timedelta
 
 from pyspark.ml.feature import VectorAssembler
@@ -8,19 +9,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presstrace.functions.instants import micros, micros_between
-from presstrace.functions.numeric import clamp, is_finite, total
+from presstrace.functions.numeric import is_finite, total
 from presstrace.learning.holdout import TEST, TRAIN, split
 from presstrace.operators import ordered
 from presstrace.operators.reshape import squash_robots
 from presstrace.schema import RUN
+from presstrace.sinks import parquet
 from presstrace.workspace import checkpoint
 
+log = logging.getLogger(__name__)
+
 # Robot 2 trails robot 1 by a few bins, so the model sees robot 1's force this many bins back.
 _DELAYS = range(4)
 _INPUTS = [f"input_{delay}" for delay in _DELAYS]
 _REACH = timedelta(milliseconds=100)
-# Forces are cut off at this magnitude, in N, so that no sum of squares overflows.
-_PLAUSIBLE = 1e9
+
+
+def impute_and_report(bins: DataFrame, folder: str) -> DataFrame:
+    """Return :func:`impute_opposing_force`, and store its :func:`held_out_error` in a new ``folder`` as ``quality``."""
+    imputed = impute_opposing_force(bins)
+    quality = parquet.write_new(held_out_error(imputed), f"{folder}/quality").first()
+    log.info("stored the error of the estimated force in %s; on the test rows: %s", folder, quality.asDict())
+    return imputed
 
 
 def impute_opposing_force(bins: DataFrame, refits: int = 2) -> DataFrame:
@@ -31,7 +41,7 @@ def impute_opposing_force(bins: DataFrame, refits: int = 2) -> DataFrame:
     spikes would otherwise bend the line. Without training rows it predicts zero.
     """
     rows = checkpoint(_with_inputs(bins).withColumn("split", split(is_finite("fz_2"), "missing")))
-    training = rows.where(F.col("split") == TRAIN).withColumn("label", clamp(F.col("fz_2"), _PLAUSIBLE))
+    training = rows.where(F.col("split") == TRAIN).withColumn("label", F.col("fz_2"))
     prediction = F.lit(0.0)
     if not training.isEmpty():
         prediction, error = _fit(training)
@@ -58,7 +68,7 @@ def _with_inputs(bins: DataFrame) -> DataFrame:
 
     def earlier(delay: int) -> Column:
         is_near = F.abs(micros_between(F.lag("time", delay).over(inside), "time")) <= micros(_REACH)
-        return clamp(F.when(is_near, F.lag("fz_1", delay).over(inside)).otherwise(F.col("fz_1")), _PLAUSIBLE)
+        return F.when(is_near, F.lag("fz_1", delay).over(inside)).otherwise(F.col("fz_1"))
 
     recent = wide.withColumn("recent", F.array(*(earlier(delay) for delay in range(-1, len(_DELAYS) + 1))))
     inputs = (F.sort_array(F.slice("recent", delay + 1, 3))[1].alias(name) for delay, name in zip(_DELAYS, _INPUTS))
@@ -66,8 +76,15 @@ def _with_inputs(bins: DataFrame) -> DataFrame:
 
 
 def _fit(training: DataFrame) -> tuple[Column, float]:
-    """The fitted line as an expression, and its root mean squared error. A slight penalty keeps it solvable."""
-    examples = VectorAssembler(inputCols=_INPUTS, outputCol="features").transform(training)
-    model = LinearRegression(solver="normal", regParam=1e-3).fit(examples)
-    terms = (float(weight) * F.col(name) for weight, name in zip(model.coefficients, _INPUTS))
-    return total([F.lit(model.intercept), *terms]), model.summary.rootMeanSquaredError
+    """The fitted line as an expression, and its root mean squared error. A slight penalty keeps it solvable.
+
+    Each column is measured in units of its greatest magnitude, so that no sum of squares can overflow.
+    """
+    names = [*_INPUTS, "label"]
+    units = {name: most or 1.0 for name, most in zip(names, training.agg(*(F.max(F.abs(n)) for n in names)).first())}
+    scaled = training.select(*((F.col(name) / unit).alias(name) for name, unit in units.items()))
+    examples = VectorAssembler(inputCols=_INPUTS, outputCol="features").transform(scaled)
+    model = LinearRegression(solver="normal", regParam=1e-6).fit(examples)
+    terms = (float(weight) * (F.col(name) / units[name]) for weight, name in zip(model.coefficients, _INPUTS))
+    unit = units["label"]
+    return unit * total([F.lit(model.intercept), *terms]), unit * model.summary.rootMeanSquaredError

@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presstrace.functions.numeric import finite, norm
@@ -47,24 +47,24 @@ def predict(bins: DataFrame, folder: str) -> DataFrame:
 def run_features(bins: DataFrame, robots: tuple[int, int] = (1, 2)) -> DataFrame:
     """Per run: its :data:`FEATURES`, null where it lacks the sensors. Logarithms and clipping blunt single spikes.
 
-    ``chatter`` is the relative change of the pressing force from bin to bin within each minute, and ``tool_gap`` the
-    distance between the two tools.
+    ``chatter`` is the relative change of the pressing force from bin to bin, and ``tool_gap`` the distance between the
+    two tools.
     """
     wide = squash_robots(ordered.gather_slices(bins, RUN), FIELDS, robots, [*RUN, ordered.SLICE, "time"])
-    changes, forces = [], []
-    for robot in robots:
-        pressing = F.col(f"fz_{robot}")
-        change = finite((pressing - F.lag(pressing).over(ordered.within_slice(RUN))) / (F.abs(pressing) + _FORCE_FLOOR))
-        changes.append(F.log(F.tanh(F.abs(change)) + 0.01))
-        forces.append(finite(norm(*(f"{axis}_{robot}" for axis in FORCE))))
     gap = finite(norm(*(F.col(f"{axis}_{robots[0]}") - F.col(f"{axis}_{robots[1]}") for axis in POSITION)))
+    force = F.coalesce(*(finite(norm(*(f"{axis}_{robot}" for axis in FORCE))) for robot in robots))
+    sample = F.struct("time", *(f"fz_{robot}" for robot in robots), gap.alias("gap"), force.alias("force"))
+    changes = []
+    for robot in robots:
+        pressing, before = F.col(f"bin.fz_{robot}"), F.col(f"bin_before.fz_{robot}")
+        changes.append(F.log(F.tanh(F.abs(finite((pressing - before) / (F.abs(pressing) + _FORCE_FLOOR)))) + 0.01))
     return (
-        wide.withColumn("change", F.coalesce(*changes))
+        ordered.with_neighbours(wide.withColumn("bin", sample), RUN, ["bin"])
         .groupBy(*RUN)
         .agg(
-            F.avg("change").alias("chatter"),
-            F.avg(F.log1p(gap)).alias("tool_gap"),
-            F.avg(F.log1p(F.coalesce(*forces))).alias("force_level"),
+            F.avg(F.coalesce(*changes)).alias("chatter"),
+            F.avg(F.log1p("bin.gap")).alias("tool_gap"),
+            F.avg(F.log1p("bin.force")).alias("force_level"),
             F.log(F.count("*")).alias("duration"),
         )
     )
@@ -103,21 +103,20 @@ def score_runs(model: PipelineModel, runs: DataFrame) -> DataFrame:
 
 
 def held_out_quality(scored: DataFrame) -> DataFrame:
-    """One row on the ``test`` runs: their number, failures, Brier score and the area under the ROC curve.
-
-    For the area, probabilities count as equal at four decimals, which bounds the rows to be ranked at 10,001.
-    """
+    """One row on the ``test`` runs: their number, failures, Brier score and the exact area under the ROC curve."""
     failed = F.col("failed")
-    levels = (
+    counted = (
         scored.where(F.col("split") == TEST)
-        .groupBy(F.round("fail_probability", 4).alias("level"))
+        .groupBy(F.col("fail_probability").alias("level"))
         .agg(
             F.count_if(failed).alias("bad"),
             F.count_if(~failed).alias("good"),
             F.sum(F.pow(F.col("fail_probability") - failed.cast("double"), 2)).alias("error"),
         )
-        .withColumn("outranked", F.sum("good").over(ordered.so_far(Window.orderBy("level"))) - F.col("good") / 2)
     )
+    ranked = ordered.range_slices(counted, [], ["level"])
+    summed = ordered.with_running_sums(ranked, [], {"good_so_far": F.col("good")}, ["level"])
+    levels = summed.withColumn("outranked", F.col("good_so_far") - F.col("good") / 2)
     bad, good = (F.coalesce(F.sum(name), F.lit(0)) for name in ("bad", "good"))
     return levels.agg(
         (bad + good).alias("test_runs"),

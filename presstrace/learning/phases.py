@@ -4,11 +4,11 @@ import math
 from datetime import timedelta
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presstrace.functions.instants import micros, micros_between
-from presstrace.functions.numeric import clamp, finite, is_finite, norm, total
+from presstrace.functions.numeric import finite, is_finite, norm, total
 from presstrace.operators import ordered
 from presstrace.operators.ordered import HOME
 from presstrace.schema import FORCE, POSITION, TRACK
@@ -20,8 +20,6 @@ _PAUSE = timedelta(seconds=1)
 _CELLS_PER_UNIT = 16
 # Two classes of a signal count as different states only if their typical values differ by this factor.
 _MIN_CONTRAST = 4.0
-# The depth of contact is learned in steps of this many mm, and within this many mm of zero.
-_DEPTH_CELL, _GREATEST_DEPTH = 0.05, 1000.0
 
 
 def run_phases(bins: DataFrame) -> DataFrame:
@@ -94,17 +92,15 @@ def _contact_depth(signals: DataFrame, by_force: Column) -> Column:
 
     The tools face each other across the workpiece, so the robots meet it at different depths.
     """
-    cell = F.ceil(clamp(F.col("depth"), _GREATEST_DEPTH) / _DEPTH_CELL).alias("cell")
-    shallower = ordered.so_far(Window.partitionBy("robot_id").orderBy("cell"))
-    cuts = (
+    robot, order = ["robot_id"], ["depth"]
+    votes = (
         signals.where(by_force.isNotNull() & F.isnotnull("depth"))
-        .groupBy("robot_id", cell)
-        .agg(F.sum(F.when(by_force, -1).otherwise(1)).alias("free_surplus"))
-        .withColumn("free_surplus", F.sum("free_surplus").over(shallower))
-        .groupBy("robot_id")
-        .agg(F.max(F.struct("free_surplus", "cell"))["cell"] * _DEPTH_CELL)
+        .groupBy(*robot, "depth")
+        .agg(F.sum(F.when(by_force, -1).otherwise(1)).alias("free"))
     )
-    return F.coalesce(*(F.when(F.col("robot_id") == robot, depth) for robot, depth in cuts.collect()), F.lit(0.0))
+    summed = ordered.with_running_sums(ordered.range_slices(votes, robot, order), robot, {"surplus": F.col("free")}, order)
+    cuts = summed.groupBy(*robot).agg(F.max(F.struct("surplus", "depth"))["depth"])
+    return F.coalesce(*(F.when(F.col("robot_id") == which, depth) for which, depth in cuts.collect()), F.lit(0.0))
 
 
 def _threshold(rows: DataFrame, value: Column) -> float | None:

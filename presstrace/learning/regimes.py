@@ -15,12 +15,15 @@ _OUTERMOST_CELL = 64
 _STARTS = 16
 
 
-def motion_regimes(features: DataFrame, regimes: int = 4, settled: float = 0.002, most_passes: int = 50) -> DataFrame:
+def motion_regimes(features: DataFrame, regimes: int = 4, settled: float = 0.002, most_passes: int = 500) -> DataFrame:
     """Give each bin with a finite speed ``v`` and force ``f`` a ``regime`` from 0, numbered by rising force.
 
     The points are the standardised logarithms of speed in mm/s and of force. Random starting points would depend on
     how the rows are partitioned, so the start is the best clustering of a small histogram instead, and the grouping
     is repeatable. Passes over all bins then refine it until at most the share ``settled`` would still change.
+
+    Raises:
+        RuntimeError: That has not happened after ``most_passes``.
     """
     bins = checkpoint(features.where(is_finite("v", "f")).select(*TRACK, "time", "v", "f"))
     points = _standardise(bins, dict(zip(_AXES, [F.log1p(1000 * F.col("v")), F.log1p("f")])))
@@ -100,7 +103,7 @@ def _refine(points: DataFrame, centres: np.ndarray, settled: float, most_passes:
         before = centres.copy()
         for cluster in clusters:
             centres[cluster.regime] = cluster.mean
-    return centres
+    raise RuntimeError(f"the regimes have not settled after {most_passes} passes")
 
 
 def _nearest(centres: np.ndarray) -> Column:

@@ -1,7 +1,5 @@
 """Models of the pressing process, fitted to the bins."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from presstrace.learning import imputation, inspection
@@ -15,8 +13,6 @@ from presstrace.plans.tables import bins, table
 from presstrace.sources.plant import run_designs, run_sheets, run_verdicts
 from presstrace.workspace import new_folder
 
-log = logging.getLogger(__name__)
-
 
 def force_depth_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line along which robot 1's force grows with depth, per material and sheet thickness."""
@@ -51,10 +47,8 @@ def inspection_failure_classifier(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def missing_force_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Robot 2's pressing force as estimated from robot 1's. The held-out error is logged."""
-    imputed = imputation.impute_opposing_force(bins(spark, data_dir, ["fz"]))
-    log.info("estimated the opposing force; held out: %s", imputation.held_out_error(imputed).first().asDict())
-    return imputed
+    """Robot 2's pressing force as estimated from robot 1's. Its error on the test rows is stored."""
+    return imputation.impute_and_report(bins(spark, data_dir, ["fz"]), new_folder(spark, "force-model"))
 
 
 def run_phase_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
