@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from presstrace.functions.evaluation import once
-from presstrace.functions.instants import micros, micros_between
+from presstrace.functions.instants import floor_div, micros, micros_between
 from presstrace.functions.numeric import total
 from presstrace.functions.text import named
 from presstrace.operators import ordered
@@ -15,6 +15,8 @@ from presstrace.operators.ordered import HOME, INSTANT_SLICE_WIDTH, SLICE
 from presstrace.operators.points import channel_points, counts_by_instant, per_field
 from presstrace.schema import CHANNEL, FIELDS, TRACK
 
+_SLICES_PER_GROUP = 600
+
 
 def dropouts(
     readings: DataFrame,
@@ -58,19 +60,30 @@ def spikes(readings: DataFrame, reach: int = 5, threshold: float = 10.0, fields:
     """The points farther than ``threshold`` median absolute deviations from the median of their neighbourhood.
 
     A neighbourhood is the point with ``reach`` points on either side, whatever the time between them. Most points
-    are judged within their time slice. Those near its ends, with the points they need, are judged afterwards in one
-    group per channel, which gets at most ``4 * reach`` points per slice.
+    are judged within their time slice. Only the ``2 * reach`` points at either end of a slice go on to a group of
+    600 slices, and only as many of each group to the whole channel. So neither step ranks more than about 12,000
+    points of a channel that reports for six weeks, however dense or sparse it is.
     """
-    inside = ordered.within_slice(CHANNEL)
-    near_end = F.lag("value", 2 * reach).over(inside).isNull() | F.lead("value", 2 * reach).over(inside).isNull()
-    points = channel_points(readings, fields).withColumn("inner", F.when(~near_end, F.col(SLICE)))
     deviation = F.abs(F.col("value") - F.col("local.median"))
     is_spike = (F.col("local.mad") > 0) & (deviation > threshold * F.col("local.mad"))
-    candidates = _with_local_spread(points, inside, reach).where(F.isnull("inner") | is_spike)
-    across = Window.partitionBy(*CHANNEL, "inner").orderBy("time")
-    judged = _with_local_spread(candidates.withColumnRenamed("local", "settled"), across, reach)
+
+    def thinned(judged: DataFrame, window: WindowSpec, inner: Column) -> DataFrame:
+        """Keep the points near the ends of the window. Spikes among the others stay apart, under their own slice."""
+        near_end = F.lag("value", 2 * reach).over(window).isNull() | F.lead("value", 2 * reach).over(window).isNull()
+        marked = judged.withColumn("inner", F.coalesce(inner, F.when(~near_end, F.col(SLICE))))
+        return marked.where(F.isnull("inner") | is_spike)
+
+    def judged_again(points: DataFrame, window: WindowSpec) -> DataFrame:
+        judged = _with_local_spread(points.withColumnRenamed("local", "settled"), window, reach)
+        return judged.withColumn("local", F.coalesce("settled", "local")).drop("settled")
+
+    inside = ordered.within_slice(CHANNEL)
+    in_group = Window.partitionBy(*CHANNEL, "inner", "group").orderBy("time")
+    points = thinned(_with_local_spread(channel_points(readings, fields), inside, reach), inside, F.lit(None))
+    points = points.withColumn("group", floor_div(F.col(SLICE), _SLICES_PER_GROUP))
+    points = thinned(judged_again(points, in_group), in_group, F.col("inner"))
     return (
-        judged.withColumn("local", F.coalesce("settled", "local"))
+        judged_again(points, Window.partitionBy(*CHANNEL, "inner").orderBy("time"))
         .where(is_spike)
         .select(*CHANNEL, "time", "value", "local.median", "local.mad")
         .withColumnsRenamed({"median": "local_median", "mad": "local_mad"})
