@@ -23,7 +23,7 @@ from presstrace.operators.quality import (
 )
 from presstrace.schema import READING
 from presstrace.sinks import parquet
-from presstrace.sources.csv_files import check_headers, parse_lines
+from presstrace.sources.csv_files import check_headers, parse_lines, rejected_files
 
 
 class Ingested(NamedTuple):
@@ -42,8 +42,7 @@ def ingest_messages(messages: DataFrame, folder: str, config: Config = DEFAULTS)
 def ingest_csv(files: DataFrame, folder: str, config: Config = DEFAULTS) -> Ingested:
     """Store the readings in a table of ``file_id`` and CSV ``content``, and report unusable files with the reason."""
     checked = check_headers(files, config.renames)
-    rejected = checked.where(F.isnotnull("problem")).drop("content")
-    report = parquet.write_new(rejected.hint("rebalance"), f"{folder}/rejected_files")
+    report = parquet.write_new(rejected_files(checked).hint("rebalance"), f"{folder}/rejected_files")
     lines = triage(parse_lines(checked), config, ["file_id", "line_no", "line"], "problem")
     return _store(lines, ["file_id"], folder)._replace(rejected_files=report)
 

@@ -7,15 +7,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presstrace.config import DEFAULTS, Config
-from presstrace.functions.text import named
+from presstrace.functions.text import clean_name, named
 from presstrace.operators.cleaning import DROP_REASONS, drop_reason, normalise, valid_readings
-from presstrace.schema import require_schema
+from presstrace.schema import require_schema, unused_name
 from presstrace.sources.json_messages import parse_messages
 from presstrace.sources.readings import typed
 
 log = logging.getLogger(__name__)
 
 KEPT = "kept"
+# Where a source's own columns of these names stand in triaged rows. No normalised name has a space.
+_SET_ASIDE = {"outcome": "source outcome", "delivered": "source delivered"}
 
 # Called with a message for people and the number of dropped rows.
 AlertHook = Callable[[str, int], None]
@@ -41,8 +43,10 @@ def triage(
     columns, by default all, exactly as they came. ``problem`` names a column in which a parser has already given
     its own reasons.
     """
-    preserved = raw.withColumn("delivered", F.struct(*map(named, evidence or raw.columns)))
-    readings = normalise(require_schema(typed(preserved, config.renames)))
+    spare = unused_name(raw.toDF(*map(clean_name, raw.columns)), "_delivered")
+    preserved = raw.withColumn(spare, F.struct(*map(named, evidence or raw.columns)))
+    normalised = normalise(require_schema(typed(preserved, config.renames)))
+    readings = normalised.withColumnsRenamed(_SET_ASIDE).withColumnRenamed(spare, "delivered")
     outcome = F.coalesce(*([problem] if problem else []), drop_reason(config.robots), F.lit(KEPT))
     judged = readings.withColumn("outcome", outcome)
     return judged.withColumn("delivered", F.when(F.col("outcome") != KEPT, F.col("delivered")))
@@ -59,12 +63,14 @@ def triage_messages(messages: DataFrame, config: Config = DEFAULTS) -> DataFrame
 
 def kept_rows(triaged: DataFrame) -> DataFrame:
     """The valid readings among triaged rows."""
-    return triaged.where(F.col("outcome") == KEPT).drop("outcome", "delivered")
+    kept = triaged.where(F.col("outcome") == KEPT).drop(*_SET_ASIDE)
+    return kept.withColumnsRenamed({aside: name for name, aside in _SET_ASIDE.items()})
 
 
 def dropped_rows(triaged: DataFrame) -> DataFrame:
-    """The other triaged rows as they were delivered, each with its ``outcome``."""
-    return triaged.where(F.col("outcome") != KEPT).select("delivered.*", "outcome")
+    """The other triaged rows as they were delivered, each with its ``outcome``; ``_outcome`` if that name is taken."""
+    reason = unused_name(triaged.select("delivered.*"), "outcome")
+    return triaged.where(F.col("outcome") != KEPT).select("delivered.*", F.col("outcome").alias(reason))
 
 
 def quality_counts(tally: DataFrame) -> DataFrame:

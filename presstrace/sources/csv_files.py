@@ -1,12 +1,12 @@
 """Readings in hand-made CSV files, whose headers differ from file to file in order, case and spacing.
 
-Spark's CSV reader applies one header to all files, so these are taken as whole texts in a ``content`` column, as
-:func:`read_files` gives them, and each line is matched to the header of its own file.
+Spark's CSV reader applies one header to all files, so these are taken as texts in a ``content`` column that begin with
+their header, and each line is matched to its own. :func:`read_files` gives a long file as several such texts.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from presstrace.config import DEFAULTS
@@ -14,7 +14,9 @@ from presstrace.functions.evaluation import once
 from presstrace.functions.instants import floor_div
 from presstrace.functions.text import clean_name, clean_text
 from presstrace.operators.cleaning import REQUIRED
+from presstrace.operators.ordered import before_now
 from presstrace.schema import READING
+from presstrace.workspace import checkpoint
 
 # A cell and the comma after it. A quoted cell may hold commas and doubled quotes.
 _CELL = r'("(?:[^"]++|"")*+"|[^,]*+),'
@@ -22,13 +24,35 @@ _CELL = r'("(?:[^"]++|"")*+"|[^,]*+),'
 _NUMBER = r"(?i)^\s*[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|inf|infinity)\s*$"
 # Lines are parsed in blocks of this many, so that one very long file does not hold up the job.
 _LINES_PER_BLOCK = 2048
+_SKIPPED = "skipped_lines"
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file at any depth below ``path``: its ``file_name``, a hash of it as ``file_id``, and ``content``."""
-    texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    name = F.col("_metadata.file_path")
-    return texts.select(F.xxhash64(name).alias("file_id"), name.alias("file_name"), F.col("value").alias("content"))
+def read_files(spark: SparkSession, path: str, section_lines: int = _LINES_PER_BLOCK) -> DataFrame:
+    """The files at any depth below ``path``, in sections of at most ``section_lines``, so that none is held whole.
+
+    A section has its ``file_name``, a hash of it as ``file_id``, and as ``content`` the file's header followed by its
+    own lines. ``skipped_lines`` counts the file's lines between the two.
+    """
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("row"),
+        "value",
+    )
+    keys, texts = ["file_name", "split", "section"], F.sort_array(F.collect_list(F.struct("row", "value")))["value"]
+    numbered = lines.withColumn("section", floor_div(F.col("row"), section_lines))
+    sections = checkpoint(numbered.groupBy(*keys).agg(texts.alias("lines")))
+
+    in_file = Window.partitionBy("file_name").orderBy("split", "section")
+    outline = sections.select(*keys, F.size("lines").alias("size"), F.get("lines", 0).alias("top")).select(
+        *keys, F.sum("size").over(before_now(in_file)).alias("before"), F.first("top").over(before_now(in_file)).alias("head")
+    )
+    return sections.join(outline, keys).select(
+        F.xxhash64("file_name").alias("file_id"),
+        "file_name",
+        F.concat_ws("\n", "head", "lines", F.lit("")).alias("content"),
+        F.coalesce(F.col("before") - 1, F.lit(0)).alias(_SKIPPED),
+    )
 
 
 def check_headers(files: DataFrame, renames: Mapping[str, str] = DEFAULTS.renames) -> DataFrame:
@@ -48,7 +72,13 @@ def check_headers(files: DataFrame, renames: Mapping[str, str] = DEFAULTS.rename
         .when(F.size(F.array_distinct("header")) < F.size("header"), "repeated column name")
         .when(F.size(absent) > 0, F.concat(F.lit("missing columns: "), F.array_join(absent, ", ")))
     )
-    return headed.withColumn("problem", problem)
+    judged = headed.withColumn("problem", problem)
+    return judged if _SKIPPED in files.columns else judged.withColumn(_SKIPPED, F.lit(0))
+
+
+def rejected_files(checked: DataFrame) -> DataFrame:
+    """One row for each file that did not pass :func:`check_headers`, without its content."""
+    return checked.where(F.isnotnull("problem") & (F.col(_SKIPPED) == 0)).drop("content", _SKIPPED)
 
 
 def parse_lines(checked: DataFrame) -> DataFrame:
@@ -74,8 +104,8 @@ def parse_lines(checked: DataFrame) -> DataFrame:
     cells["robot_id"] = cells["robot_id"].try_cast("bigint")
     cells["value"] = F.when(cells["value"].rlike(_NUMBER), cells["value"].try_cast("double"))
     return lines.select(
-        *about_file,
-        (F.col("index") + 1).alias("line_no"),
+        *(name for name in about_file if name != _SKIPPED),
+        (F.col(_SKIPPED) + F.col("index") + 1).alias("line_no"),
         "line",
         F.when(F.size("cells") != F.col("width"), "wrong_cell_count").alias("problem"),
         *(cell.alias(name) for name, cell in cells.items()),

@@ -21,6 +21,8 @@ def parse_messages(messages: DataFrame, payload: str = "payload") -> DataFrame:
     parsed = messages.withColumn("_json", once(F.from_json(wrapped, _ENVELOPE, _STRICT)))
     # A flaw is either a mistyped member or bad syntax; only these few payloads are read again to tell which.
     sound = F.isnull("_json.flawed") | F.json_object_keys(payload).isNotNull()
-    is_object = F.isnotnull("_json.reading") & F.isnotnull("_json.complete") & sound
+    # Text behind the object could also complete the envelope with members of its own. In an array these are errors.
+    is_alone = F.json_array_length(F.concat(F.lit("["), F.col(payload), F.lit("]"))).eqNullSafe(1)
+    is_object = F.isnotnull("_json.reading") & F.isnotnull("_json.complete") & sound & is_alone
     judged = parsed.withColumns({"problem": F.when(~is_object, "malformed"), "_reading": F.col("_json.reading")})
     return judged.select(*messages.columns, "problem", "_reading.*")

@@ -23,15 +23,25 @@ def typed(raw: DataFrame, renames: Mapping[str, str] = DEFAULTS.renames) -> Data
     Values that cannot be converted become null. Columns that are absent, or of a type that cannot stand for an
     instant or an id, are left for the schema check to report.
     """
+    rows = with_run_ids(raw, renames)
+    if isinstance(column_type(rows, "time"), T.StringType | T.TimestampNTZType | T.DateType):
+        return rows.withColumn("time", once(parse_instant(F.col("time").cast("string"))))
+    return rows
+
+
+def with_run_ids(raw: DataFrame, renames: Mapping[str, str] = DEFAULTS.renames) -> DataFrame:
+    """The cheap half of :func:`typed`: the declared names and integer run ids, with times still as they came."""
     rows = raw.withColumnsRenamed(dict(renames))
-    types = {column.name: column.dataType for column in rows.schema}
-    if isinstance(types.get("run_uuid"), T.NumericType | T.StringType):
-        rows = rows.withColumn("run_uuid", _run_id(F.col("run_uuid"), types["run_uuid"]))
-    if isinstance(types.get("time"), T.StringType | T.TimestampNTZType | T.DateType):
-        rows = rows.withColumn("time", once(parse_instant(F.col("time").cast("string"))))
+    if isinstance(stored := column_type(rows, "run_uuid"), T.NumericType | T.StringType):
+        return rows.withColumn("run_uuid", _run_id(F.col("run_uuid"), stored))
     return rows
 
 
+def column_type(rows: DataFrame, name: str) -> T.DataType | None:
+    """The type of a column; None if there is no such column."""
+    return rows.schema[name].dataType if name in rows.columns else None
+
+
 def _run_id(stored: Column, stored_type: T.DataType) -> Column:
     converted = stored.try_cast("bigint")
     if isinstance(stored_type, T.DoubleType | T.FloatType):

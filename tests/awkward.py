@@ -167,6 +167,7 @@ def _write_messages(folder: Path, readings: list[tuple], dice: random.Random) ->
     whole = json.dumps(sound)
     payloads += [None, "", "42", "null", "{}"]
     payloads += [f"[{whole}]", whole[:-1], whole + "}", whole + whole, whole.upper(), f" {whole}\n"]
+    payloads += [f'{whole},"a":1', f'{whole},"complete":true}} junk', f'null,"reading":{whole}', f"{whole}] junk"]
     receipts = [instant(MIDNIGHT + seconds * SECOND) for seconds in (0, 5, 6, 7200)]
     rows = [
         (dice.choice([number, number, 1, 10**12]), dice.choice(receipts), gateway, payload)

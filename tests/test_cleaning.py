@@ -7,6 +7,8 @@ from presstrace.jobs.ingest import audit_quality, ingest_csv, ingest_messages
 from presstrace.operators.cleaning import clean, normalise, require_values
 from presstrace.plans.tables import table
 from presstrace.schema import SchemaError
+from presstrace.session import temporary_settings
+from presstrace.sources.csv_files import read_files
 from presstrace.sources.readings import typed
 from tests.awkward import HOUR, MIDNIGHT, MINUTE, reading
 from tests.compare import as_tuples, assert_same_rows
@@ -91,6 +93,7 @@ def test_the_audit_of_nothing_is_all_zeros(frame, tmp_path):
 def test_malformed_payloads_are_quarantined_with_their_id(frame, tmp_path):
     # The broken payloads are made up for the test.
     broken = [None, "PING", '{"value": 1', "{'value': 1}", '{"value": 1,}', '{"value": NaN}', "{} {}", "[{}]"]
+    broken += ['{"value": 1},"a":1', '{"value": 1},"complete":true} junk', 'null,"reading":{"value": 1}']
     messages = frame([*enumerate(broken), (99, '{"robot_id": "Left"}')], "message_id bigint, payload string")
     stored = ingest_messages(messages, str(tmp_path))
     expected = [(number, payload, "malformed") for number, payload in enumerate(broken)]
@@ -116,3 +119,19 @@ def test_bad_files_and_lines_are_set_aside(spark, awkward_dir, tmp_path):
         (2, 6, "bad_value"),
     ]
     assert as_tuples(stored.readings.where("file_id = 1")) == [(1, MIDNIGHT, 5, "f_x", 2, 2000.0, 'a_"b",_c')]
+
+
+def test_a_long_file_is_read_in_sections_that_share_its_header_and_count_its_lines(spark, tmp_path):
+    # The files, with their broken lines, are made up for the test.
+    lines = ["value,time,run_uuid,field,robot_id", *(f"{number},2025-11-02,1,x,1" for number in range(2, 301))]
+    lines[149], lines[299] = "", "too,short"
+    (tmp_path / "exports").mkdir()
+    (tmp_path / "exports" / "long.csv").write_bytes("\r\n".join(lines).encode())
+    (tmp_path / "exports" / "other.csv").write_text("name,shift\n" * 300)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        sections = read_files(spark, str(tmp_path / "exports"), section_lines=20)
+    assert all(content.count("\n") <= 21 for (content,) in sections.select("content").collect())
+    stored = ingest_csv(sections, str(tmp_path / "stored"))
+    assert as_tuples(stored.readings.select("value")) == [(number,) for number in range(2, 300) if number != 150]
+    assert as_tuples(stored.quarantine.select("line_no", "line")) == [(150, ""), (300, "too,short")]
+    assert stored.rejected_files.count() == 1
