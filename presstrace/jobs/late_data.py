@@ -5,22 +5,33 @@ from pyspark.sql import functions as F
 
 from presstrace.config import DEFAULTS, Config, Layout
 from presstrace.functions.instants import bin_start
+from presstrace.functions.text import named
 from presstrace.operators.cleaning import only_fields
 from presstrace.operators.downsample import latest_values
 from presstrace.operators.joins import attach
 from presstrace.operators.quality import accepted_readings
-from presstrace.schema import RUN, TRACK
+from presstrace.schema import RUN, TRACK, require_schema
+from presstrace.sources.readings import column_type, typed, with_run_ids
 
 
-def runs_to_reprocess(history: DataFrame, late: DataFrame) -> DataFrame:
-    """All raw readings, old and late, of the runs that occur in ``late``.
+def runs_to_reprocess(history: DataFrame, late: DataFrame, config: Config = DEFAULTS) -> DataFrame:
+    """All raw readings, old and late, of the runs that occur in ``late``, under their declared names and run ids.
 
-    Derivatives and distances depend on neighbouring readings, so a run is always processed with all its rows.
+    Derivatives and distances depend on neighbouring readings, so a run is always processed with all its rows. Runs are
+    matched as the batch job sees them: stored ids such as 7.0 and 7.75 both belong to run 7.
+
+    Raises:
+        SchemaError: A required column of either side is missing or of the wrong type.
     """
-    arrived = late.where(F.isnotnull("run_uuid")).select(*history.columns)
+    for side in (history, late):
+        require_schema(typed(side, config.renames))
+    history, late = (with_run_ids(side, config.renames) for side in (history, late))
+    if column_type(history, "time") != column_type(late, "time"):
+        history, late = (typed(side, renames={}) for side in (history, late))
+    arrived = late.where(F.isnotnull("run_uuid")).drop(*set(late.columns) - set(history.columns))
     minute = F.substring_index(F.col("time").cast("string"), ":", 2)
     earlier = attach(history, arrived.select(*RUN).distinct(), RUN, "left_semi", spread=[minute])
-    return arrived.unionByName(earlier)
+    return earlier.select(*map(named, history.columns)).unionByName(arrived, allowMissingColumns=True)
 
 
 def late_impact(history: DataFrame, late: DataFrame, config: Config = DEFAULTS) -> DataFrame:
@@ -29,7 +40,8 @@ def late_impact(history: DataFrame, late: DataFrame, config: Config = DEFAULTS)
     The ``status`` is ``new`` if the track had no bin before, ``changed`` if it gains or alters one, and ``unchanged``
     if all its late readings are repeats or lose to others in their bin; such a track needs no new load.
     """
-    both = runs_to_reprocess(history.withColumn("is_late", F.lit(False)), late.withColumn("is_late", F.lit(True)))
+    sides = history.withColumn("is_late", F.lit(False)), late.withColumn("is_late", F.lit(True))
+    both = runs_to_reprocess(*sides, config)
     before = F.struct(*latest_values(config.fields, Layout(value="value_on_time")))
     bins = (
         only_fields(accepted_readings(both, config), config.fields)

@@ -1,6 +1,8 @@
 """Which runs late readings bring back, and what they change there."""
 
+from presstrace.config import Config
 from presstrace.jobs.late_data import late_impact, runs_to_reprocess
+from presstrace.schema import RAW_READING
 from tests.awkward import MIDNIGHT, MS, reading, track
 from tests.compare import as_tuples
 
@@ -11,6 +13,21 @@ def test_a_run_comes_back_whole_and_a_null_id_selects_nothing(frame):
     assert as_tuples(runs_to_reprocess(history, late)) == sorted([*track(2), reading(50 * MS, run=2)])
 
 
+def test_floating_ids_select_the_run_that_they_are_stored_under(frame):
+    floating = RAW_READING.replace("run_uuid bigint", "run_uuid double")
+    history = frame([reading(0, run=7.0), reading(10 * MS, run=7.75), reading(0, run=8.0)], floating)
+    for late in (frame([reading(20 * MS, run=7.5)], floating), frame([reading(20 * MS, run=7)])):
+        assert as_tuples(runs_to_reprocess(history, late)) == sorted(reading(step * 10 * MS, run=7) for step in range(3))
+
+
+def test_a_source_with_other_names_and_typed_times_can_take_late_readings(frame):
+    columns = "stamp timestamp, job bigint, field string, robot_id bigint, value double, sensorType string"
+    history = frame([(MIDNIGHT, run, "x", 1, 1.0, "encoder") for run in (1, 2)], columns)
+    config = Config(renames={"stamp": "time", "job": "run_uuid", "sensorType": "sensor_type"})
+    both = runs_to_reprocess(history, frame([reading(MS, run=2)]), config)
+    assert as_tuples(both.select("time", "run_uuid")) == [(MIDNIGHT, 2), (MIDNIGHT + MS, 2)]
+
+
 def test_repeats_and_losing_readings_change_nothing(frame):
     repeats_and_loses = [*track(1), reading(10 * MS, "x", -5.0, run=1)]
     wins_and_extends = [reading(11 * MS, "x", -5.0, run=2), reading(70 * MS, run=2)]
