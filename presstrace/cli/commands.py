@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from presstrace.config import Config, SettingsError
 from presstrace.jobs import maintenance
 from presstrace.jobs.batch import run_batch
+from presstrace.jobs.compaction import compact_derived
 from presstrace.jobs.deliveries import load_deliveries
 from presstrace.jobs.ingest import audit_quality, ingest_csv, ingest_messages
 from presstrace.jobs.late_data import late_impact, runs_to_reprocess
@@ -40,25 +41,23 @@ PROFILES = {
     "duplicates": lambda raw, config: profiling.duplicates(accepted_readings(raw, config)),
 }
 
-_MERGING_JOBS = {
-    "bins": LiveBins,
-    "statistics": LiveStatistics,
-    "features": LiveFeatures,
-    "sessions": LiveSessions,
-    "messages": UniqueMessages,
-}
-STREAM_JOBS = ("clean", *_MERGING_JOBS, "gateways", "overloads")
+_MERGING_JOBS = {"bins": LiveBins, "sessions": LiveSessions, "messages": UniqueMessages}
+_JOBS_WITH_PARTS = {"statistics": LiveStatistics, "features": LiveFeatures}
+STREAM_JOBS = ("clean", *_MERGING_JOBS, *_JOBS_WITH_PARTS, "gateways", "overloads")
 
 
 def run(spark: SparkSession, config: Config, args: Namespace) -> None:
     """Turn raw readings into the feature dataset and the run statistics."""
     raw = read_source(spark, config)
     if args.late:
-        raw = runs_to_reprocess(raw, read_source(spark, config, args.late))
-    report = run_batch(raw, config, args.load, args.replace, args.only, args.alert)
+        raw = runs_to_reprocess(raw, read_source(spark, config, args.late), config)
+    report = run_batch(raw, config, args.load, args.replace, args.only, args.alert, args.diagnostics)
     print(f"wrote {' and '.join(report.written) or 'nothing'}")
     for name, count in report.counts.items():
         print(f"{name}: {count}")
+    for name, rows in report.diagnostics.items():
+        print(f"{name}:")
+        _deliver(rows, args, name)
 
 
 def impact(spark: SparkSession, config: Config, args: Namespace) -> None:
@@ -118,9 +117,14 @@ def dedup(spark: SparkSession, config: Config, args: Namespace) -> None:
     maintenance.deduplicate_statistics(source, target)
 
 
+def compact(spark: SparkSession, config: Config, args: Namespace) -> None:
+    """Merge the small files that appended loads left in the feature dataset."""
+    compact_derived(Outputs(spark, config), args.rows_per_file)
+
+
 def upsert(spark: SparkSession, config: Config, args: Namespace) -> None:
     """Merge the source's statistics into a table keyed by run and robot."""
-    table = maintenance.statistics_table(spark, args.table, args.buckets)
+    table = maintenance.statistics_table(spark, args.table)
     merged = maintenance.upsert_statistics(table, read_source(spark, config), args.load, config)
     merged.groupBy("outcome").count().show()
 
@@ -153,21 +157,23 @@ def _stream_job(spark: SparkSession, config: Config, args: Namespace) -> StreamJ
         return CleanIngest(spark, args.folder, config)
     if args.job == "gateways":
         return GatewayQuality(spark, args.folder, config, args.alert)
-    parts = Parts(timedelta(minutes=args.period_minutes), args.buckets, args.key_buckets)
     if args.job == "overloads":
         if not args.assignments:
             raise SettingsError("overloads needs --assignments")
         limits = force_limits(spark.read.parquet(args.assignments))
-        return OverloadAlerts(spark, args.folder, config, parts, limits=limits)
-    return _MERGING_JOBS[args.job](spark, args.folder, config, parts)
+        return OverloadAlerts(spark, args.folder, config, limits=limits)
+    if args.job in _JOBS_WITH_PARTS:
+        parts = Parts(timedelta(minutes=args.period_minutes), args.buckets, args.key_buckets)
+        return _JOBS_WITH_PARTS[args.job](spark, args.folder, config, parts)
+    return _MERGING_JOBS[args.job](spark, args.folder, config)
 
 
 def _bins(raw: DataFrame, config: Config) -> DataFrame:
     return downsample(accepted_readings(raw, config), config.bin_width, config.fields)
 
 
-def _deliver(rows: DataFrame, args: Namespace) -> None:
+def _deliver(rows: DataFrame, args: Namespace, name: str | None = None) -> None:
     if args.save:
-        parquet.write_new(rows, args.save)
+        parquet.write_new(rows, f"{args.save}/{name}" if name else args.save)
     else:
         rows.show(args.show, truncate=False)

@@ -9,6 +9,7 @@ from datetime import timedelta
 from presstrace.cli import commands
 from presstrace.config import DEFAULTS, Config
 from presstrace.jobs.batch import OUTPUT_NAMES
+from presstrace.jobs.compaction import ROWS_PER_FILE
 from presstrace.plans.catalog import QUERIES
 
 
@@ -25,10 +26,11 @@ def parser() -> ArgumentParser:
             add_options(added)
         return added
 
-    run = command(commands.run, _settings_options, _load_options, _alert_options)
+    run = command(commands.run, _settings_options, _load_options, _alert_options, _result_options)
     run.add_argument("--replace", action="store_true", help="replace the input's runs instead of appending")
     run.add_argument("--late", metavar="PATH", help="late readings: process only their runs, with the source's rows")
     run.add_argument("--only", nargs="+", choices=OUTPUT_NAMES, default=OUTPUT_NAMES, help="the outputs to write")
+    run.add_argument("--diagnostics", action="store_true", help="also report field coverage and missing values")
 
     impact = command(commands.impact, _settings_options, _result_options)
     impact.add_argument("--late", required=True, metavar="PATH", help="the readings that came after the source")
@@ -52,11 +54,12 @@ def parser() -> ArgumentParser:
     reconcile = command(commands.reconcile, _settings_options, _result_options)
     reconcile.add_argument("--repair", action="store_true", help="first compute them anew from the stored features")
     command(commands.dedup, _settings_options).add_argument("--into", required=True, help="a folder for the copies")
+    compact = command(commands.compact, _settings_options)
+    compact.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE, metavar="N")
 
     upsert = command(commands.upsert, _settings_options)
     upsert.add_argument("--table", required=True, metavar="PATH")
     upsert.add_argument("--load", required=True, help="a name for this input; each is merged only once")
-    upsert.add_argument("--buckets", type=int, default=16, help="the table's parts; keep it for the table's life")
 
     train = command(commands.train, _settings_options)
     train.add_argument("--inspections", required=True, metavar="PATH", help="the verdicts on finished runs")
@@ -120,10 +123,10 @@ def _stream_options(command: ArgumentParser) -> None:
     command.add_argument("--every", help="a trigger interval such as '30 seconds'; without it, catch up and stop")
     command.add_argument("--files", type=int, help="the most files per batch")
     command.add_argument("--assignments", metavar="PATH", help="the table of force limits, for overloads")
-    parts = command.add_argument_group("parts", "How the stored tables are cut; keep it for the life of the folder.")
+    parts = command.add_argument_group("parts", "How statistics and features file their tables; fixed by the first batch.")
     parts.add_argument("--period-minutes", type=int, default=24 * 60, metavar="N", help="the time in one part")
     parts.add_argument("--buckets", type=int, default=16, metavar="N", help="parts per period")
-    parts.add_argument("--key-buckets", type=int, default=1024, metavar="N", help="parts of tables by run or message")
+    parts.add_argument("--key-buckets", type=int, default=1024, metavar="N", help="parts of the summaries by run")
 
 
 def _report_options(command: ArgumentParser) -> None:

@@ -1,7 +1,7 @@
 """Paths on any file system that the cluster can reach."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import copy
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -10,16 +10,19 @@ class SharedPath:
     """A file or folder, handled through Hadoop so that local disks, HDFS and object stores behave alike."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
         self._location = location
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(location)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._location
 
     def __truediv__(self, name: object) -> "SharedPath":
-        return SharedPath(self._spark, f"{self._location}/{name}")
+        child = copy.copy(self)
+        child._location = f"{self._location}/{name}"
+        child._path = self._new_path(child._location)
+        return child
 
     def uri(self) -> str:
         """The absolute form of the path, with its scheme."""
@@ -38,18 +41,28 @@ class SharedPath:
         """The bytes stored at or below this path."""
         return self._system.getContentSummary(self._path).getLength()
 
-    def create(self) -> None:
-        """Make an empty file, failing if it is there already."""
-        self._system.create(self._path, False).close()
+    def create(self, text: str = "") -> None:
+        """Make a small file, failing if it is there already."""
+        stream = self._system.create(self._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
 
-    @contextmanager
-    def as_scratch(self) -> Iterator["SharedPath"]:
-        """Make this folder, which must be new, and remove it after the block. It stays if the block fails."""
+    def text(self) -> str:
+        """The content of a small file."""
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def make_folder(self) -> Callable[[], object]:
+        """Make this folder, which must be new, and return the function that removes it. Nothing else can be removed."""
         if self.exists():
             raise FileExistsError(str(self))
         self._system.mkdirs(self._path)
-        yield self
-        self._system.delete(self._path, True)
+        return lambda: self._system.delete(self._path, True)
 
     def move_to(self, target: "SharedPath") -> None:
         self._system.mkdirs(target._path.getParent())

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -10,15 +9,17 @@ from pyspark.sql import functions as F
 
 from presstrace.config import Config
 from presstrace.functions.instants import bin_start
+from presstrace.functions.text import named
 from presstrace.operators.cleaning import require_values
 from presstrace.operators.downsample import latest_values
 from presstrace.operators.kinematics import wide_features
+from presstrace.operators.profiling import bin_completeness, with_missing_fields
 from presstrace.operators.quality import KEPT, AlertHook, announce_drops, dropped_rows, quality_counts, triage
 from presstrace.operators.travel import run_statistics
-from presstrace.schema import POSITION, RUN, TRACK
-from presstrace.sinks.dataset import Dataset
+from presstrace.schema import POSITION, RUN, TRACK, unused_name
+from presstrace.sinks.dataset import LOAD_NO, Dataset
 from presstrace.sinks.outputs import Outputs, in_file_pieces
-from presstrace.workspace import cached
+from presstrace.workspace import cached, checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -27,10 +28,14 @@ OUTPUT_NAMES = ("derived", "statistics")
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The outputs that one start of the job wrote, and its quality counts; none if there was nothing left to do."""
+    """The outputs that one start of the job wrote, and its quality counts; none if there was nothing left to do.
+
+    If they were asked for, ``diagnostics`` holds the reports ``coverage`` and ``null_profile``.
+    """
 
     written: tuple[str, ...] = ()
     counts: Mapping[str, int | bool] = field(default_factory=dict)
+    diagnostics: Mapping[str, DataFrame] = field(default_factory=dict)
 
 
 def run_batch(
@@ -40,6 +45,7 @@ def run_batch(
     replace: bool = False,
     only: Sequence[str] = OUTPUT_NAMES,
     alert: AlertHook | None = None,
+    diagnostics: bool = False,
 ) -> LoadReport:
     """Check, clean and bin raw readings, and store their features and statistics. The source is read once.
 
@@ -49,45 +55,61 @@ def run_batch(
         replace: Replace the stored rows of the runs in the input instead of appending to them.
         only: The outputs to write.
         alert: Called with the number of dropped rows, if there are any.
+        diagnostics: Also report per run and robot which fields it has and how complete its bins are.
 
     Raises:
         SchemaError: A required column is missing or of the wrong type.
     """
     outputs = Outputs(raw.sparkSession, config)
     datasets = {name: getattr(outputs, name) for name in OUTPUT_NAMES if name in only}
+    for dataset in datasets.values():
+        dataset.settle()
     pending = tuple(name for name, dataset in datasets.items() if not dataset.has(load))
     if not pending:
         log.info("load %s is already stored", load)
         return LoadReport()
 
     triaged = triage(raw, config)
-    with cached(condense(triaged, config, positions_only="derived" not in pending)) as tally:
+    positions_only = "derived" not in pending and not diagnostics
+    with cached(condense(triaged, config, positions_only=positions_only, count_fields=diagnostics)) as tally:
         counts = quality_counts(tally).first().asDict()
         announce_drops(counts["rows_dropped"], alert)
         if config.quarantine_path and counts["rows_dropped"]:
-            dropped = dropped_rows(triaged)
-            Dataset(raw.sparkSession, config.quarantine_path, dropped.schema).append(dropped.hint("rebalance"), load)
+            _quarantine(dropped_rows(triaged), config.quarantine_path, load)
+        reports = _diagnose(tally, config.fields) if diagnostics else {}
         if counts["is_empty"]:
             log.warning("the input holds no valid reading, so no output is written")
-            return LoadReport((), counts)
+            return LoadReport((), counts, reports)
         store(tally, outputs, pending, load, replace)
-    return LoadReport(pending, counts)
+    return LoadReport(pending, counts, reports)
 
 
-def condense(triaged: DataFrame, config: Config, scope: Sequence[str] = (), positions_only: bool = False) -> DataFrame:
+def condense(
+    triaged: DataFrame,
+    config: Config,
+    scope: Sequence[str] = (),
+    positions_only: bool = False,
+    count_fields: bool = False,
+) -> DataFrame:
     """Downsample triaged readings and count their ``rows`` per ``outcome`` in the same aggregation.
 
     Rows that go into no bin are tallied under a null time. Unlike metrics gathered on the side, these counts stay
     exact when tasks are run again. Readings that differ in a ``scope`` column are never combined.
-    ``positions_only`` gives the same bins without the values that the statistics do not need.
+    ``positions_only`` gives the same bins without the values that the statistics do not need. ``count_fields`` adds
+    ``n_FIELD``, each field's readings, and lets the valid readings of other fields keep their run and robot.
     """
     needed = [name for name in config.fields if name in POSITION or not positions_only]
     is_binned = (F.col("outcome") == KEPT) & F.col("field").isin(*config.fields)
-    place = {"time": bin_start("time", config.bin_width), **{name: F.col(name) for name in TRACK}}
+    has_track = F.col("outcome") == KEPT if count_fields else F.col("_binned")
+    place = [
+        F.when(F.col("_binned"), bin_start("time", config.bin_width)).alias("time"),
+        *(F.when(has_track, F.col(name)).alias(name) for name in TRACK),
+    ]
+    field_counts = [F.count_if(F.col("field") == name).alias(f"n_{name}") for name in config.fields if count_fields]
     return (
         triaged.withColumn("_binned", is_binned)
-        .groupBy(*(F.when(F.col("_binned"), value).alias(name) for name, value in place.items()), *scope, "outcome")
-        .agg(F.count("*").alias("rows"), *latest_values(needed))
+        .groupBy(*place, *scope, "outcome")
+        .agg(F.count("*").alias("rows"), *latest_values(needed), *field_counts)
     )
 
 
@@ -99,11 +121,24 @@ def store(
     replace: bool = False,
     scope: Sequence[str] = (),
 ) -> None:
-    """Compute the named outputs from the bins of :func:`condense` and store them. One shuffle serves both."""
+    """Compute the named outputs from the cached bins of :func:`condense`, and store them."""
     config, run = outputs.config, [*scope, *RUN]
-    binned = tally.where(F.isnotnull("time")).drop("outcome", "rows")
-    with cached(in_file_pieces(binned, config, run)) if "derived" in names else nullcontext(binned) as bins:
-        if "derived" in names:
-            outputs.store_derived(require_values(wide_features(bins, config, run), ["time"]), load, replace)
-        if "statistics" in names:
-            outputs.store_statistics(run_statistics(bins, config.distance, [*scope, *TRACK]), load, replace)
+    bins = tally.where(F.isnotnull("time")).drop("outcome", "rows")
+    if "derived" in names:
+        features = wide_features(in_file_pieces(bins, config, run), config, run)
+        outputs.store_derived(require_values(features, ["time"]), load, replace)
+    if "statistics" in names:
+        outputs.store_statistics(run_statistics(bins, config.distance, [*scope, *TRACK]), load, replace)
+
+
+def _quarantine(dropped: DataFrame, path: str, load: str | None) -> None:
+    rows = dropped.withColumnRenamed(LOAD_NO, unused_name(dropped, LOAD_NO))
+    Dataset(rows.sparkSession, path, rows.schema).append(rows.hint("rebalance"), load)
+
+
+def _diagnose(tally: DataFrame, fields: Sequence[str]) -> dict[str, DataFrame]:
+    """Both reports from the tally, stored so that they outlive its cache."""
+    readings = (F.sum(named(f"n_{name}")).alias(name) for name in fields)
+    coverage = with_missing_fields(tally.where(F.col("outcome") == KEPT).groupBy(*TRACK).agg(*readings), fields)
+    null_profile = bin_completeness(tally.where(F.isnotnull("time")), fields)
+    return {"coverage": checkpoint(coverage), "null_profile": checkpoint(null_profile)}

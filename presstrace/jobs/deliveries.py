@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from presstrace.config import Config
 from presstrace.jobs.batch import condense, store
-from presstrace.operators.quality import KEPT, AlertHook, hook_or_default, rows_where, triage
+from presstrace.operators.quality import KEPT, AlertHook, announce_drops, hook_or_default, rows_where, triage
 from presstrace.schema import TRACK
 from presstrace.sinks.dataset import Dataset
 from presstrace.sinks.outputs import Outputs
@@ -24,7 +24,8 @@ def load_deliveries(
     The outcome is that of one batch job per delivery, but the delivery is just one more key in a single pass, so
     the cost does not depend on their number. Stored rows keep their ``delivery_id``, and a delivery without a
     valid row stores none. There can be very many deliveries, so the executors warn and call ``alert``; if a task
-    is run again, an alert may come twice. Rows without an id form delivery -1.
+    is run again, an alert may come twice. The process that started the job also warns and alerts once, with the total.
+    Rows without an id form delivery -1.
     """
     spark = raw.sparkSession
     numbered = raw.withColumn("delivery_id", F.coalesce("delivery_id", F.lit(-1)))
@@ -59,3 +60,7 @@ def _announce(lines: DataFrame, alert: AlertHook) -> None:
         alert(message, line.rows_dropped)
 
     lines.where(F.col("rows_dropped") > 0).foreach(announce)
+    dropped, empty = lines.agg(F.sum("rows_dropped"), F.count_if(F.col("status") == "empty")).first()
+    if empty:
+        logging.getLogger(__name__).warning("%d deliveries hold no valid reading, so nothing is stored for them", empty)
+    announce_drops(dropped, alert)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from presstrace.config import DEFAULTS, Config, SettingsError
 from presstrace.files import SharedPath
@@ -16,8 +16,9 @@ from presstrace.operators.travel import run_statistics
 from presstrace.schema import RUN, TRACK
 from presstrace.sinks import parquet
 from presstrace.sinks.dataset import LOAD_NO, Dataset
-from presstrace.sinks.merge_table import MergeTable, by_run
+from presstrace.sinks.merge_table import MergeTable, latest_wins
 from presstrace.sinks.outputs import STATISTICS, Outputs, in_file_pieces
+from presstrace.workspace import checkpoint
 
 
 def unique_statistics(outputs: Outputs) -> DataFrame:
@@ -64,10 +65,13 @@ def deduplicate_derived(source: Outputs, target: Outputs, load: str = "deduplica
     return target.derived.with_columns(unique.schema).read()
 
 
-def statistics_table(spark: SparkSession, path: str, buckets: int) -> MergeTable:
-    """Run statistics with the primary key run and robot, and the ``load`` and ``outcome`` of each row's last change."""
-    schema = StructType([*STATISTICS, StructField("load", StringType()), StructField("outcome", StringType())])
-    return MergeTable(spark, path, schema, TRACK, by_run(buckets))
+def statistics_table(spark: SparkSession, path: str) -> MergeTable:
+    """Run statistics with the primary key run and robot, the last ``load`` that had the key, and how many ``loads`` did.
+
+    The key alone decides which rows merge, so no setting can make one appear twice.
+    """
+    schema = StructType(list(STATISTICS)).add("load", "string").add("loads", "long")
+    return MergeTable(spark, path, schema, latest_wins(TRACK, summed=["loads"]))
 
 
 def upsert_statistics(table: MergeTable, raw: DataFrame, load: str, config: Config = DEFAULTS) -> DataFrame:
@@ -75,16 +79,11 @@ def upsert_statistics(table: MergeTable, raw: DataFrame, load: str, config: Conf
 
     Returns the whole table, each row with its ``outcome``: ``inserted``, ``updated`` or ``kept`` by this load.
     """
-
-    def combine(stored: DataFrame, updates: DataFrame) -> DataFrame:
-        known = stored.select(*TRACK, F.lit("updated").alias("outcome"))
-        changed = updates.join(known, list(TRACK), "left").fillna({"outcome": "inserted"})
-        return stored.join(updates, list(TRACK), "left_anti").unionByName(changed.withColumn("load", F.lit(load)))
-
     bins = downsample(accepted_readings(raw, config), config.bin_width, config.fields)
-    table.merge(run_statistics(bins, config.distance), combine, load)
-    outcome = F.when(F.col("load") == load, F.col("outcome")).otherwise("kept")
-    return table.read().withColumn("outcome", outcome).drop("load")
+    origin = {"load": F.lit(load), "loads": F.lit(1).cast("bigint")}
+    table.merge(run_statistics(bins, config.distance).withColumns(origin), load)
+    outcome = F.when(F.col("load") != load, "kept").when(F.col("loads") > 1, "updated").otherwise("inserted")
+    return table.read().withColumn("outcome", outcome).drop(*origin)
 
 
 def reconcile(outputs: Outputs) -> DataFrame:
@@ -106,23 +105,32 @@ def reconcile(outputs: Outputs) -> DataFrame:
 
 
 def repair_statistics(outputs: Outputs) -> None:
-    """Replace the statistics of every run that :func:`reconcile` finds missing or stale. Other runs stay untouched.
+    """Replace the statistics of every run whose features give another start, stop or distance, or that has none.
 
-    They are computed from the latest load's positions in the feature dataset, so the source is not needed.
+    They are computed from the latest load's positions in the feature dataset, so the source is not needed. Unlike
+    :func:`reconcile`, this also notices late readings in the middle of a run. Files of other runs stay untouched.
     """
     config = outputs.config
-    faulty = Lookup(reconcile(outputs).where(F.col("status") != "ok").select(*RUN).distinct(), RUN)
-    if faulty.is_empty:
-        return
     measured = (named(f"{field}_{robot}") for robot in config.robots for field in config.fields)
     latest = (
-        faulty.attach(outputs.derived.read(with_load_no=True), "left_semi")
+        outputs.derived.read(with_load_no=True)
         .groupBy("time", *RUN)
         .agg(F.max(F.struct(LOAD_NO, *measured)).alias("latest"))
         .select(*RUN, "time", "latest.*")
     )
-    bins = unsquash_robots(latest, config.fields, config.robots)
-    outputs.store_statistics(run_statistics(bins, config.distance), replace=True)
+    actual = run_statistics(unsquash_robots(latest, config.fields, config.robots), config.distance)
+    stored = unique_statistics(outputs).drop("copies")
+    claims = stored.select(*TRACK, F.struct("start_time", "stop_time", "total_distance").alias("claim"))
+    compared = checkpoint(actual.join(claims, list(TRACK), "left"))
+
+    distance, claimed = F.col("total_distance"), F.col("claim.total_distance")
+    # The same steps may have been added up in another order.
+    same_distance = distance.eqNullSafe(claimed) | (F.abs(distance - claimed) <= 1e-12 * F.least(distance, claimed))
+    same_extent = (F.col("claim.start_time") == F.col("start_time")) & (F.col("claim.stop_time") == F.col("stop_time"))
+    faulty = Lookup(compared.where(~F.coalesce(same_extent & same_distance, F.lit(False))).select(*RUN).distinct(), RUN)
+    if not faulty.is_empty:
+        rows = compared.drop("claim").unionByName(stored.where(~F.col("robot_id").isin(*config.robots)))
+        outputs.store_statistics(checkpoint(faulty.attach(rows, "left_semi", spread=["robot_id"])), replace=True)
 
 
 def _require_apart(source: Dataset, target: Dataset) -> None:

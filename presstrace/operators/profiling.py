@@ -93,6 +93,11 @@ def excerpt(readings: DataFrame, size: int = 100, from_end: bool = False) -> Dat
 def coverage(readings: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """Per track: the readings of each field, and how many fields have none."""
     counts = readings.groupBy(*TRACK).agg(*(F.count_if(F.col("field") == field).alias(field) for field in fields))
+    return with_missing_fields(counts, fields)
+
+
+def with_missing_fields(counts: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add to a count per field how many fields have none."""
     return counts.withColumn("missing_fields", total((named(field) == 0).cast("int") for field in fields))
 
 

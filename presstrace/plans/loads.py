@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from presstrace.config import DEFAULTS
 from presstrace.jobs import maintenance
 from presstrace.jobs.batch import run_batch
+from presstrace.jobs.compaction import ROWS_PER_FILE, compact_derived, file_layout
 from presstrace.jobs.deliveries import load_deliveries
 from presstrace.jobs.late_data import late_impact, runs_to_reprocess
+from presstrace.operators.joins import attach
+from presstrace.operators.reshape import unsquash_robots
 from presstrace.plans import statements as sql
-from presstrace.plans.tables import new_outputs, parts_for, table
-from presstrace.schema import RUN
+from presstrace.plans.tables import new_outputs, table
+from presstrace.schema import FIELDS, RUN, TRACK
 from presstrace.sinks.outputs import Outputs
 from presstrace.workspace import new_folder
 
@@ -37,6 +40,32 @@ def etl_statistics_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 ETL_STATISTICS_DATASET_SQL = f"SELECT * FROM {sql.STATISTICS}"
 
 
+def etl_load_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the batch job with diagnostics, and return its coverage and null profile beside what it stored."""
+    outputs, track = new_outputs(spark), list(TRACK)
+    reports = run_batch(table(spark, data_dir), outputs.config, diagnostics=True).diagnostics
+    stored = unsquash_robots(outputs.derived.read(), FIELDS, outputs.config.robots)
+    return (
+        reports["coverage"]
+        .select(*TRACK, *FIELDS)
+        .join(reports["null_profile"].select(*TRACK, "avg_null_field"), track, "left")
+        .join(stored.groupBy(*TRACK).agg(F.count("*").alias("stored_bins")), track, "left")
+        .join(outputs.statistics.read().select(*TRACK, "total_distance"), track, "left")
+        .fillna(0, "stored_bins")
+    )
+
+
+ETL_LOAD_DIAGNOSTICS_SQL = f"""
+SELECT covered.*, avg_null_field, coalesce(bins, 0) AS stored_bins, total_distance
+FROM (SELECT run_uuid, robot_id, {sql.each("count(*) FILTER (field = '@') AS @")} FROM {sql.VALID} GROUP BY ALL) covered
+LEFT JOIN (
+    SELECT run_uuid, robot_id, count(*) AS bins, avg({sql.each("(@ IS NULL)::INT", separator=" + ")}) AS avg_null_field
+    FROM {sql.BINS} GROUP BY ALL
+) USING (run_uuid, robot_id)
+LEFT JOIN {sql.STATISTICS} USING (run_uuid, robot_id)
+"""
+
+
 def etl_legacy_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch job on an older logger's export, whose run ids are floating-point, and return the statistics."""
     outputs = new_outputs(spark)
@@ -164,9 +193,26 @@ QUALIFY load_no = max(load_no) OVER (PARTITION BY run_uuid, time)
 """
 
 
+def derived_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the late readings as a second load, compact the feature dataset, and return it with each run's files."""
+    outputs = new_outputs(spark)
+    for name in ("sensor_readings", "late_readings"):
+        run_batch(table(spark, data_dir, name), outputs.config, only=["derived"])
+    compact_derived(outputs)
+    files = file_layout(outputs.derived).select(*RUN, F.col("files").alias("run_files"))
+    return attach(outputs.derived.read(), files, RUN)
+
+
+_LATE_DERIVED = sql.derived_from(sql.bins_from(sql.valid_from(sql.typed_from("late_readings"))))
+DERIVED_COMPACTION_SQL = f"""
+SELECT *, ceil(count(*) OVER (PARTITION BY run_uuid) / {ROWS_PER_FILE})::BIGINT AS run_files
+FROM (SELECT * FROM {sql.DERIVED} UNION ALL SELECT * FROM {_LATE_DERIVED})
+"""
+
+
 def statistics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge two loads into a statistics table keyed by run and robot, and tell what the second did to each row."""
-    keyed = maintenance.statistics_table(spark, new_folder(spark, "statistics"), parts_for(spark, data_dir).key_buckets)
+    keyed = maintenance.statistics_table(spark, new_folder(spark, "statistics"))
     initial, rerun = _initial_and_rerun(spark, data_dir)
     maintenance.upsert_statistics(keyed, initial, "initial")
     return maintenance.upsert_statistics(keyed, rerun, "rerun").drop("total_runtime")
@@ -202,20 +248,18 @@ def statistics_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return outputs.statistics.read().drop("total_runtime")
 
 
-STATISTICS_REPAIR_SQL = f"""
-WITH faulty AS (SELECT run_uuid FROM ({OUTPUTS_RECONCILE_SQL}) WHERE status <> 'ok')
-SELECT * FROM {sql.STATISTICS} ANTI JOIN faulty USING (run_uuid)
-UNION ALL SELECT * FROM {sql.statistics_from(sql.BINS_WITH_LATE)} SEMI JOIN faulty USING (run_uuid)
-"""
+STATISTICS_REPAIR_SQL = f"SELECT * FROM {sql.statistics_from(sql.BINS_WITH_LATE)}"
 
 
 def derived_schema_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append a load with a third robot to one without, and read position and speed of all three through SQL."""
     outputs = new_outputs(spark)
     run_batch(table(spark, data_dir), outputs.config, only=["derived"])
-    widened = Outputs(spark, replace(outputs.config, robots=(1, 2, 3)))
-    run_batch(table(spark, data_dir, "late_readings"), widened.config, only=["derived"])
-    return widened.query(f"SELECT run_uuid, time, {_MOTION_OF_THREE} FROM derived", merge_schema=True)
+    widened = replace(outputs.config, robots=(1, 2, 3))
+    if not run_batch(table(spark, data_dir, "late_readings"), widened, only=["derived"]).written:
+        # No file has the third robot's columns, so only the settings can declare them.
+        outputs = Outputs(spark, widened)
+    return outputs.query(f"SELECT run_uuid, time, {_MOTION_OF_THREE} FROM derived", merge_schema=True)
 
 
 _MOTION_OF_THREE = "x_1, y_1, z_1, v_1, x_2, y_2, z_2, v_2, x_3, y_3, z_3, v_3"

@@ -1,4 +1,4 @@
-"""The streaming jobs, each fed a stored table in several batches with a restart after every one."""
+"""The streaming jobs, each fed a stored table in several batches."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +26,7 @@ STREAM_CLEAN_INGEST_SQL = f"SELECT * FROM {sql.VALID}"
 
 def stream_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each robot's 10 ms bins, kept current while readings arrive out of order."""
-    job = LiveBins(spark, _job_folder(spark), parts=parts_for(spark, data_dir))
+    job = LiveBins(spark, _job_folder(spark))
     replay(job, table_path(data_dir))
     return job.read()
 
@@ -57,7 +57,7 @@ STREAM_DERIVED_DATASET_SQL = f"SELECT * FROM {sql.derived_from(sql.BINS_WITH_LAT
 
 def stream_run_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run and robot's working sessions, kept current while readings arrive."""
-    job = LiveSessions(spark, _job_folder(spark), parts=parts_for(spark, data_dir))
+    job = LiveSessions(spark, _job_folder(spark))
     replay(job, table_path(data_dir))
     return job.read()
 
@@ -68,7 +68,7 @@ STREAM_RUN_SESSIONS_SQL = production.RUN_SESSIONS_SQL
 def stream_overload_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-second windows in which a robot's force exceeded its limit at least three times."""
     limits = force_limits(table(spark, data_dir, "run_assignments"))
-    job = OverloadAlerts(spark, _job_folder(spark), parts=parts_for(spark, data_dir), limits=limits)
+    job = OverloadAlerts(spark, _job_folder(spark), limits=limits)
     replay(job, table_path(data_dir))
     return job.read()
 
@@ -83,7 +83,7 @@ WHERE field IN ('fx', 'fy', 'fz') AND abs(value) > force_limit GROUP BY ALL HAVI
 
 def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One reading per message of an at-least-once feed."""
-    job = UniqueMessages(spark, _job_folder(spark), parts=parts_for(spark, data_dir, "gateway_messages"))
+    job = UniqueMessages(spark, _job_folder(spark))
     replay(job, table_path(data_dir, "gateway_messages"), MESSAGE)
     return job.read()
 

@@ -46,6 +46,6 @@ def new_outputs(spark: SparkSession, config: Config = DEFAULTS) -> Outputs:
     return Outputs(spark, config.stored_in(new_folder(spark, "outputs")))
 
 
-def parts_for(spark: SparkSession, data_dir: str, name: str = "sensor_readings") -> Parts:
-    """How to cut the merged tables that are fed from a table of this size."""
-    return Parts.for_volume(SharedPath(spark, table_path(data_dir, name)).size())
+def parts_for(spark: SparkSession, data_dir: str) -> Parts:
+    """How to file the tables of a stream that is fed as many readings as this folder holds."""
+    return Parts.for_volume(SharedPath(spark, table_path(data_dir)).size())

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 # leave cores idle on the former and start too many tasks on the latter.
 _SCAN = {"spark.sql.files.openCostInBytes": "1m"}
 _BYTES_PER_WRITER = 8 << 20
+_ROWS_PER_WRITER = 500_000
+_MOST_WRITERS = 100_000
 
 # No result depends on these; they only make the jobs leaner and their printed times easier to read.
 _PREFERRED = {
@@ -51,13 +53,16 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(key, value)
 
 
-def write_width(rows: DataFrame) -> int:
-    """The number of tasks for a write with a file per run: every core, and more as the input grows.
+def write_width(rows: DataFrame, count: int | None = None) -> int:
+    """The number of tasks for a write with a file per run: every core, and more as the ``count`` of rows grows.
 
     Such a write pays for its files and not for its bytes, so Spark's own merging of small tasks would leave cores
-    idle. The session's shuffle width is the upper limit, and also applies where Spark cannot estimate the input.
+    idle. Without a count, Spark's estimate of the input decides. That can be far too high, so the session's shuffle
+    width is then the upper limit.
     """
     spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if count is not None:
+        return min(max(cores, count // _ROWS_PER_WRITER), _MOST_WRITERS)
     estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    wanted = max(spark.sparkContext.defaultParallelism, estimate // _BYTES_PER_WRITER)
-    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(max(cores, estimate // _BYTES_PER_WRITER), int(spark.conf.get("spark.sql.shuffle.partitions")))

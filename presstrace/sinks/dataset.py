@@ -1,12 +1,13 @@
 """A Parquet dataset that is filled load by load."""
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from presstrace.files import SharedPath
 from presstrace.sinks import parquet
 from presstrace.sinks.journal import Journal
 
@@ -19,6 +20,10 @@ class Dataset:
     Every row carries ``load_no``, the journal's number of the attempt that wrote it. Readers leave out attempts
     that never finished, so an interrupted load is simply started again and nothing has to be cleaned up.
 
+    A replacement is written to ``_incoming``, and only once it has finished are its folders moved into place. Readers
+    take those that still wait from there. Nothing is ever deleted: the old folders go to ``_replaced``, which no reader
+    looks at and which the dataset's owner may empty at any time.
+
     A write adds no shuffle: each task stores the rows it has, sorted by partition and ``sort_by``.
     """
 
@@ -33,28 +38,51 @@ class Dataset:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._partition_by = partition_by
+        self.partition_by = partition_by
         self._sort_by = sort_by
+        self._root = SharedPath(spark, path)
         self._journal = Journal(spark, path)
 
     def with_columns(self, schema: StructType) -> "Dataset":
         """The same dataset, declared to have those columns of ``schema`` too that it lacks."""
-        return Dataset(self.spark, self.path, parquet.widened(self.schema, schema), self._partition_by, self._sort_by)
+        return Dataset(self.spark, self.path, parquet.widened(self.schema, schema), self.partition_by, self._sort_by)
 
     def has(self, load: str | None) -> bool:
         """Whether the load of this name is completely stored."""
         return load is not None and self._journal.has_finished(load)
 
+    def version(self) -> tuple:
+        """A value that stays the same as long as no load begins, finishes or is moved into place."""
+        return self._journal.attempts(), tuple(self._journal.unfinished()), tuple(self._waiting())
+
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add the rows, unless this load is stored already. Files of earlier loads are not touched."""
-        self._write(parquet.append, rows, load)
+        self.settle()
+        if not self.has(load):
+            self._write(rows.drop(LOAD_NO), load)
 
-    def replace(self, rows: DataFrame, load: str | None = None) -> None:
-        """Replace the partitions in which ``rows`` has a row, unless this load is stored already.
+    def replace(self, rows: DataFrame, load: str | None = None, levels: int = 1) -> None:
+        """Replace the folders in which ``rows`` has a row, unless this load is stored already.
 
-        If this is interrupted, some of these partitions show no rows until the load is started again.
+        These are the folders of the first ``levels`` partition columns, with everything below them. If this is
+        interrupted, readers see all the old rows or all the new ones.
         """
-        self._write(parquet.replace_partitions, rows, load)
+        if not 0 < levels <= len(self.partition_by):
+            raise ValueError("only partitions can be replaced, never a whole dataset")
+        self.settle()
+        if not self.has(load):
+            self._write(rows.drop(LOAD_NO), load, levels)
+
+    def rewrite(self, rows: DataFrame, rows_per_file: int) -> None:
+        """Store all rows of some partitions in new files, as safely as :meth:`replace`. They keep their ``load_no``."""
+        self._write(rows, None, len(self.partition_by), maxRecordsPerFile=str(rows_per_file))
+
+    def settle(self) -> None:
+        """Move the folders of a finished replacement into place, should any still wait."""
+        for name in self._waiting():
+            incoming, replaced = self._root / f"_incoming/{name}", self._root / f"_replaced/{name}"
+            _swap(incoming, self._root, replaced, _levels(name))
+            incoming.move_to(replaced / "_emptied")
 
     def read(
         self, merge_schema: bool = False, with_load_no: bool = False, only: Iterable[int] | None = None
@@ -69,18 +97,48 @@ class Dataset:
         if unfinished := list(self._journal.unfinished()):
             finished &= ~load_no.isin(unfinished)
         stored_schema = StructType([*self.schema, StructField(LOAD_NO, LongType())])
-        partitions = None if only is None else [f"{self._partition_by[0]}={value}" for value in set(only)]
+        partitions = None if only is None else [f"{self.partition_by[0]}={value}" for value in set(only)]
+        waiting = self._waiting()
         stored = parquet.read(self.spark, self.path, stored_schema, merge_schema, partitions)
+        for name in waiting:
+            new = parquet.read(self.spark, f"{self.path}/_incoming/{name}", stored_schema, merge_schema, partitions)
+            keys = list(self.partition_by[: _levels(name)])
+            others = stored.join(new.select(*keys).distinct(), keys, "left_anti")
+            stored = new.unionByName(others, allowMissingColumns=True)
         # Files that another program put here have no load number and always show.
         rows = stored.where(load_no.isNull() | finished)
         return rows if with_load_no else rows.drop(LOAD_NO)
 
-    def _write(self, store: Callable[[DataFrame, str, Sequence[str]], None], rows: DataFrame, load: str | None) -> None:
-        if self.has(load):
-            return
+    def _write(self, rows: DataFrame, load: str | None, levels: int = 0, **options: str) -> None:
         load = load or uuid.uuid4().hex
         number = self._journal.begin(load)
-        stamped = rows.withColumn(LOAD_NO, F.lit(number).cast("bigint"))
-        order = [*self._partition_by, *self._sort_by]
-        store(stamped.sortWithinPartitions(*order) if order else stamped, self.path, self._partition_by)
+        stamped = rows if LOAD_NO in rows.columns else rows.withColumn(LOAD_NO, F.lit(number).cast("bigint"))
+        order = [*self.partition_by, *self._sort_by]
+        target = f"{self.path}/_incoming/{number}-{levels}" if levels else self.path
+        parquet.append(stamped.sortWithinPartitions(*order) if order else stamped, target, self.partition_by, **options)
         self._journal.finish(number, load)
+        self.settle()
+
+    def _waiting(self) -> list[str]:
+        """The finished replacements that are not wholly in place yet, each named after its attempt and its levels."""
+        names = (self._root / "_incoming").names()
+        return [name for name in names if int(name.split("-")[0]) not in self._journal.unfinished()]
+
+
+def _levels(name: str) -> int:
+    return int(name.split("-")[1])
+
+
+def _swap(incoming: SharedPath, current: SharedPath, replaced: SharedPath, levels: int) -> None:
+    """Move each partition folder ``levels`` deep from ``incoming`` to ``current``, and any it meets to ``replaced``."""
+    for name in incoming.names():
+        if "=" not in name:
+            continue
+        new, old = incoming / name, current / name
+        if not old.exists():
+            new.move_to(old)
+        elif levels > 1:
+            _swap(new, old, replaced / name, levels - 1)
+        else:
+            old.move_to(replaced / name)
+            new.move_to(old)

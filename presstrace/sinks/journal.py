@@ -33,9 +33,12 @@ class Journal:
         numbers = {int(number) for number in self._finished(name).names()}
         return bool(numbers) and not numbers <= self.unfinished().keys()
 
-    def has_any_finished(self) -> bool:
-        """Whether any write to the folder has finished."""
-        return self.attempts() > len(self.unfinished())
+    def last_finished(self) -> int:
+        """The number of the latest attempt that has finished; 0 if none has."""
+        number, unfinished = self.attempts(), self.unfinished()
+        while number in unfinished:
+            number -= 1
+        return number
 
     def begin(self, name: str) -> int:
         """Record a new attempt and return its number."""

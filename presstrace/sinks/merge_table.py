@@ -1,110 +1,149 @@
-"""A Parquet table into which changes are merged by key."""
+"""A Parquet table into which changes are merged by key, at the cost of the change and not of the table."""
 
-from collections.abc import Callable, Iterable, Sequence
-from datetime import timedelta
+import json
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
+from presstrace.config import SettingsError
 from presstrace.files import SharedPath
-from presstrace.functions.instants import bin_number
 from presstrace.functions.text import named
+from presstrace.operators.joins import Lookup, Spread
 from presstrace.sinks import parquet
 from presstrace.sinks.journal import Journal
-from presstrace.workspace import cached
 
-PART = "part"
+DELTA, PART = "delta", "part"
 
-# Takes the stored rows of the touched parts and the updates, and gives the new rows of these parts.
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+# Reduces the rows of several changes, which carry the numbers of their deltas, to the rows of one.
+Combine = Callable[[DataFrame], DataFrame]
 
+_FEWEST_TO_FOLD = 8
+_MOST_NAMED_PARTS = 8192
 
-def by_run(buckets: int) -> Column:
-    """Parts that each hold a fixed share of the runs."""
-    return F.pmod(F.xxhash64("run_uuid"), F.lit(buckets))
 
+def aggregated(keys: Sequence[str], aggregates: Sequence[Column]) -> Combine:
+    """Combine the rows of each key by aggregates that can be applied to their own results, such as sums and maxima."""
+    return lambda rows: rows.groupBy(*keys).agg(*aggregates)
 
-def by_period_and_run(period: timedelta, buckets: int, time: str = "time") -> Column:
-    """Parts that each hold one period of a share of the runs, so that a part grows with neither history nor run."""
-    return F.concat_ws("_", bin_number(time, period), by_run(buckets))
+
+def latest_wins(keys: Sequence[str], summed: Sequence[str] = ()) -> Combine:
+    """Let each change replace the whole row of a key, nulls included. Only the ``summed`` columns add up."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        values = F.struct(*map(named, rows.drop(*keys, *summed, DELTA).columns))
+        merged = rows.groupBy(*keys).agg(F.max_by(values, DELTA).alias("row"), *(F.sum(n).alias(n) for n in summed))
+        return merged.select(*keys, "row.*", *summed)
+
+    return combine
 
 
 class MergeTable:
-    """A table in which a change rewrites only the parts it touches, and takes effect exactly once.
+    """A table that stores each change as a *delta* of its own and combines them when it is read.
 
-    The merged parts are staged in full before they replace the stored ones. If a merge stops while staging, the
-    table is untouched; if it stops later, the next merge completes it from the staged copy. So no stored row is
-    lost, and a change that adds to counts is never applied twice.
+    A change is written once, reads nothing that is stored, and takes effect when the journal marks it finished. So a
+    reader sees all of it or none, and a named change counts once however often it is tried. When eight or more deltas
+    have outgrown the oldest among them, they are folded into one. Both the number of deltas and the number of times
+    that a row is folded therefore grow only with the logarithm of the table.
+
+    A writer removes its own folded deltas at its next fold, so a reader has that long to finish. Those of an earlier
+    process stay; the ``_state`` file of the newest delta lists the ones in use.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], part: Column):
-        """``part`` assigns a row to its part, and must give the same for all rows that can merge with each other."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        combine: Combine,
+        part: Column | None = None,
+        layout: str = "",
+    ):
+        """``part`` files each row in a subfolder by its key, for :meth:`matching`.
+
+        ``layout`` describes all settings on which keys and parts depend. It is stored with the table, and opening the
+        table with another raises a :class:`SettingsError` at the first use.
+        """
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.keys = list(keys)
-        self._part = part.cast("string")
+        self._combine = combine
+        self._part = part
+        self._layout = layout
         self._journal = Journal(spark, path)
-
-    def parts_of(self, rows: DataFrame) -> list[str]:
-        """The names of the parts into which ``rows`` fall. The layout bounds their number, whatever the rows."""
-        return [row[0] for row in rows.select(self._part).distinct().collect()]
-
-    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
-        """All stored rows, or those of the named parts; the folders of other parts are not even listed."""
-        partitions = None if parts is None else [f"{PART}={part}" for part in parts]
-        return parquet.read(self.spark, self.path, self.schema, partitions=partitions)
-
-    def upsert(self, updates: DataFrame, change: str) -> list[str]:
-        """A :meth:`merge` that inserts new keys and replaces known ones. The updates have one row per key."""
-
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.join(new, self.keys, "left_anti").unionByName(new)
-
-        return self.merge(updates, combine, change)
-
-    def accumulate(self, updates: DataFrame, aggregates: Sequence[Column], change: str) -> list[str]:
-        """A :meth:`merge` that aggregates the stored row and the updates of each key into its new row."""
-
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.unionByName(new, allowMissingColumns=True).groupBy(*self.keys).agg(*aggregates)
-
-        return self.merge(updates, combine, change)
-
-    def merge(self, updates: DataFrame, combine: Combine, change: str) -> list[str]:
-        """Apply the change of this name, unless it was applied before, and return the parts that it touches."""
-        self._complete_staged_changes()
-        with cached(updates) as updates:
-            parts = self.parts_of(updates)
-            if self._journal.has_finished(change):
-                return parts
-            # Until a change has finished there is nothing to keep, and so nothing to protect by staging.
-            is_first = not self._journal.has_any_finished()
-            merged = combine(self.read([] if is_first else parts), updates).select(*map(named, self.schema.names))
-            attempt = self._journal.begin(change)
-            if is_first:
-                self.replace_parts(merged)
-                self._journal.finish(attempt, change)
-            else:
-                with self._staging(attempt).as_scratch() as staging:
-                    parquet.append(merged, f"{staging}/rows")
-                    (staging / "complete").create()
-                    self._publish(attempt, change)
-        return parts
-
-    def replace_parts(self, rows: DataFrame) -> None:
-        """Replace the parts into which ``rows`` fall, without staging: for rows that can be computed again."""
-        parquet.replace_partitions(rows.withColumn(PART, self._part).hint("rebalance", PART), self.path, [PART])
-
-    def _complete_staged_changes(self) -> None:
-        for attempt, change in self._journal.unfinished().items():
-            if (self._staging(attempt) / "complete").exists():
-                self._publish(attempt, change)
-
-    def _publish(self, attempt: int, change: str) -> None:
-        self.replace_parts(parquet.read(self.spark, f"{self._staging(attempt)}/rows", self.schema))
-        self._journal.finish(attempt, change)
-
-    def _staging(self, attempt: int) -> SharedPath:
-        return SharedPath(self.spark, f"{self.path}/_staged/{attempt}")
+        self._removers: dict[int, Callable[[], object]] = {}
+
+    def read(self) -> DataFrame:
+        """The table as of the changes finished by now."""
+        deltas = list(self._deltas())
+        return self._combined(self._stored(deltas), deltas)
+
+    def matching(self, keys: Lookup, spread: Spread = None) -> DataFrame:
+        """The rows that have one of the keys, from whose columns the part must follow. Only these are combined.
+
+        If the keys lie in at most 8,192 parts, no file of any other part is listed or opened.
+        """
+        parts = keys.table.select(self._part.cast("string").alias(PART)).distinct().limit(_MOST_NAMED_PARTS + 1)
+        count, names = parts.agg(F.count("*"), F.concat_ws(",", F.collect_list(PART))).first()
+        deltas = list(self._deltas())
+        stored = self._stored(deltas, f"/{PART}={{{names}}}" if count <= _MOST_NAMED_PARTS else "")
+        return self._combined(keys.attach(stored, "left_semi", spread), deltas)
+
+    def merge(self, updates: DataFrame, change: str) -> None:
+        """Apply the change of this name, unless it was applied before. Its rows must be combined among themselves."""
+        deltas = self._deltas()
+        if not self._journal.has_finished(change):
+            deltas = self._commit(updates, deltas, change)
+        sizes = list(deltas.values())
+        for first in range(len(sizes) - _FEWEST_TO_FOLD + 1):
+            if sum(sizes[first + 1 :]) >= sizes[first]:
+                self._fold(deltas, first)
+                break
+
+    def compact(self) -> None:
+        """Fold all deltas into one, which is then read without a shuffle."""
+        if len(deltas := self._deltas()) > 1:
+            self._fold(deltas, 0)
+
+    def _fold(self, deltas: dict[int, int], first: int) -> None:
+        for number in self._removers.keys() - deltas.keys():
+            self._removers.pop(number)()
+        folded = list(deltas)[first:]
+        kept = {number: size for number, size in deltas.items() if number not in folded}
+        self._commit(self._combine(self._stored(folded)), kept, f"fold {uuid.uuid4().hex}")
+
+    def _commit(self, rows: DataFrame, earlier: dict[int, int], change: str) -> dict[int, int]:
+        number = self._journal.begin(change)
+        folder = self._folder(number)
+        self._removers[number] = folder.make_folder()
+        rows = rows.select(*map(named, self.schema.names))
+        if self._part is None:
+            parquet.append(rows, str(folder))
+        else:
+            parquet.append(rows.withColumn(PART, self._part).hint("rebalance", PART), str(folder), [PART])
+        deltas = earlier | {number: folder.size()}
+        (folder / "_state").create(json.dumps({"layout": self._layout, "deltas": list(deltas.items())}))
+        self._journal.finish(number, change)
+        return deltas
+
+    def _deltas(self) -> dict[int, int]:
+        """The size in bytes of each delta in use, from the oldest on."""
+        if not (number := self._journal.last_finished()):
+            return {}
+        state = json.loads((self._folder(number) / "_state").text())
+        if state["layout"] != self._layout:
+            raise SettingsError(f"{self.path} was made with {state['layout']!r} and cannot go on with {self._layout!r}")
+        return dict(state["deltas"])
+
+    def _stored(self, deltas: Sequence[int], below: str = "") -> DataFrame:
+        schema = StructType([*self.schema, StructField(DELTA, LongType())])
+        numbers = ",".join(map(str, deltas))
+        return parquet.read_matching(self.spark, self.path, f"{DELTA}={{{numbers}}}{below}", schema)
+
+    def _combined(self, rows: DataFrame, deltas: Sequence[int]) -> DataFrame:
+        return (self._combine(rows) if len(deltas) > 1 else rows).select(*map(named, self.schema.names))
+
+    def _folder(self, number: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self.path}/{DELTA}={number}")

@@ -36,13 +36,13 @@ _VIEW_NAMES = threading.Lock()
 
 
 def in_file_pieces(bins: DataFrame, config: Config, keys: Sequence[str] = RUN) -> DataFrame:
-    """Bring together the bins that will share a file of the feature dataset. They are read twice, once to count.
+    """Bring together the bins that will share a file of the feature dataset. They are also read to be counted.
 
     Most runs get one file, however often they pause. The largest, a fixed number per task, are cut into pieces of
     ``file_span`` instead. So a run that stays whole is only a fraction of a task's share.
     """
-    width = write_width(bins)
     known = bins.where(F.isnotnull("run_uuid"))
+    width = write_width(known, known.count())
     sizes = known.groupBy(*RUN).agg(F.count("*").alias("_size"))
     largest = sizes.orderBy(F.desc("_size"), *RUN).limit(_CUT_RUNS_PER_TASK * width)
     marked = time_slices(known, config.file_span).join(F.broadcast(largest), list(RUN), "left")
@@ -50,21 +50,25 @@ def in_file_pieces(bins: DataFrame, config: Config, keys: Sequence[str] = RUN) -
     return pieces.repartition(width, *keys, SLICE)
 
 
+def derived_schema(config: Config) -> T.StructType:
+    """The columns of the feature dataset."""
+    schema = T.StructType().add("run_uuid", T.LongType()).add("time", T.TimestampType())
+    for name in wide_feature_names(config):
+        schema.add(name, T.DoubleType())
+    return schema.add("bin_date", T.DateType()) if config.by_date else schema
+
+
 class Outputs:
     """``derived``, the wide feature dataset, and ``statistics``, one row per run and robot; both stored by run."""
 
     def __init__(self, spark: SparkSession, config: Config):
         self.spark = spark
         self.config = config
+        self._listed: dict[tuple[str, bool], tuple[tuple, DataFrame]] = {}
 
     @cached_property
     def derived(self) -> Dataset:
-        schema = T.StructType().add("run_uuid", T.LongType()).add("time", T.TimestampType())
-        for name in wide_feature_names(self.config):
-            schema.add(name, T.DoubleType())
-        if self.config.by_date:
-            schema.add("bin_date", T.DateType())
-        partition_by = (*RUN, "bin_date") if self.config.by_date else RUN
+        schema, partition_by = derived_schema(self.config), (*RUN, "bin_date") if self.config.by_date else RUN
         return Dataset(self.spark, self.config.required("derived_path"), schema, partition_by, sort_by=["time"])
 
     @cached_property
@@ -72,7 +76,10 @@ class Outputs:
         return Dataset(self.spark, self.config.required("statistics_path"), STATISTICS, RUN)
 
     def store_derived(self, rows: DataFrame, load: str | None = None, replace: bool = False) -> None:
-        """Store feature rows. They should be computed from bins that are :func:`in_file_pieces`."""
+        """Store feature rows. They should be computed from bins that are :func:`in_file_pieces`.
+
+        ``replace`` takes the place of everything stored for their runs, on whichever dates.
+        """
         dated = rows.withColumn("bin_date", utc_date("time")) if self.config.by_date else rows
         (self.derived.replace if replace else self.derived.append)(dated, load)
 
@@ -90,6 +97,8 @@ class Outputs:
     ) -> DataFrame:
         """Run SQL on ``derived``, ``statistics`` and ``derived_per_robot``, as of the loads finished by now.
 
+        A dataset's folders are listed for the first query, and again only after a new load.
+
         Args:
             sql: Any query. A filter on ``run_uuid`` reads only that run's files.
             merge_schema: Also show columns that the settings do not name, such as those of a robot added later.
@@ -100,9 +109,9 @@ class Outputs:
             ParseException: The text is no query. Statements that write or drop anything are refused unexecuted.
         """
         views = {
-            "derived": lambda: self.derived.read(merge_schema, only=runs),
-            "derived_per_robot": lambda: per_robot_features(self.derived.read(merge_schema, only=runs), self.config),
-            "statistics": lambda: self.statistics.read(merge_schema, only=runs),
+            "derived": lambda: self._open(self.derived, merge_schema, runs),
+            "derived_per_robot": lambda: per_robot_features(self._open(self.derived, merge_schema, runs), self.config),
+            "statistics": lambda: self._open(self.statistics, merge_schema, runs),
         }
         # Opening a dataset lists its files, so only those that the text mentions are opened.
         opened = {name: views[name]() for name in views.keys() & re.findall(r"\w+", sql.lower())}
@@ -127,6 +136,14 @@ class Outputs:
         end = F.lit(newest.agg(F.unix_micros(F.max("time"))).first()[0]).cast("bigint")
         return self._between(rows, F.timestamp_micros(end - micros(span)), F.timestamp_micros(end))
 
+    def _open(self, dataset: Dataset, merge_schema: bool, runs: Sequence[int] | None) -> DataFrame:
+        if runs is not None:
+            return dataset.read(merge_schema, only=runs)
+        key, version = (dataset.path, merge_schema), dataset.version()
+        if key not in self._listed or self._listed[key][0] != version:
+            self._listed[key] = version, dataset.read(merge_schema)
+        return self._listed[key][1]
+
     def _between(self, rows: DataFrame, after: Column, until: Column) -> DataFrame:
         if self.config.by_date:
             rows = rows.where(F.col("bin_date").between(utc_date(after), utc_date(until))).drop("bin_date")

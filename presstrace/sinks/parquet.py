@@ -32,13 +32,6 @@ def append(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **optio
     _write(rows, path, partition_by, "append", **options)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace the partitions in which ``rows`` has a row, and no others."""
-    if not partition_by:
-        raise ValueError("only partitions can be replaced, never a whole dataset")
-    _write(rows, path, partition_by, "overwrite")
-
-
 def read(
     spark: SparkSession,
     path: str,
@@ -64,6 +57,18 @@ def read(
     return rows.select(*map(named, schema.names))
 
 
+def read_matching(spark: SparkSession, path: str, pattern: str, schema: StructType) -> DataFrame:
+    """Read the partition folders below ``path`` that a glob pattern matches, of which there may be none."""
+    try:
+        with _batched_listing(spark):
+            rows = spark.read.schema(schema).options(basePath=path, **_VERIFY_PAGES).parquet(f"{path}/{pattern}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return no_rows(spark, schema)
+    return rows.select(*map(named, schema.names))
+
+
 def widened(schema: StructType, more: StructType) -> StructType:
     """The columns of ``schema``, followed by those of ``more`` that it lacks."""
     return StructType([*schema, *(column for column in more if column.name not in schema.names)])
@@ -91,7 +96,7 @@ def _stored_columns(spark: SparkSession, folders: Sequence[str]) -> StructType:
 
 
 def _write(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str, **options: str) -> None:
-    writer = rows.write.mode(mode).options(partitionOverwriteMode="dynamic", **_NO_CHECKSUM_FILES, **options)
+    writer = rows.write.mode(mode).options(**_NO_CHECKSUM_FILES, **options)
     # Measurements hardly ever repeat, so only a table with text gains from dictionaries.
     writer.option("parquet.enable.dictionary", any(kind == "string" for _, kind in rows.drop(*partition_by).dtypes))
     with temporary_settings(rows.sparkSession, _TIMESTAMPS):

@@ -21,18 +21,22 @@ _SPLITTABLE = {"parquet.block.size": str(1 << 20)}
 def arriving_files(
     spark: SparkSession, path: str, schema: StructType | str = RAW_READING, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of the Parquet files that appear at any depth below ``path``, as a stream."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    """The rows of the Parquet files that appear at any depth below ``path``, as a stream. No file is too old."""
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
 def replay(job: StreamJob, path: str, schema: str = RAW_READING, batches: int = 3) -> None:
     """Feed a stored Parquet table to a job as if it were arriving; for backfills and rehearsals.
 
-    The rows come unchanged and in the order of their files, in ``batches`` deliveries. The job stops after each
-    delivery and resumes from its checkpoint for the next. Further tables can follow by calling this again.
+    The rows come unchanged, in at least ``batches`` deliveries. A table with that many files is streamed where it
+    lies. One with fewer is first cut into deliveries in the job's folder, and the job resumes from its checkpoint for
+    each. Further tables can follow by calling this again.
     """
     table = job.spark.read.schema(schema).parquet(path)
+    if (files := len(table.inputFiles())) >= max(batches, 2):
+        job.start(arriving_files(job.spark, path, schema, files // batches)).awaitTermination()
+        return
     position = F.col("_metadata.row_index")
     longest_file = (table.agg(F.max(position)).first()[0] or 0) + 1
     name = uuid.uuid4().hex[:12]

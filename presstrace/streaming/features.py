@@ -1,17 +1,18 @@
 """Keeping bins, run statistics and the feature dataset current while readings arrive in any order.
 
-No batch recomputes a whole run. Bins are stored by period, and all that one period needs to know of a track's other
-periods is in their legs, which hold the first point, the last point and the distance in between.
+No batch recomputes a whole run. A run is cut into *pieces* of the configured ``file_span``, and all that one piece
+needs to know of a track's other pieces is in their legs, which hold the first point, the last point and the distance
+in between.
 """
 
-from collections.abc import Sequence
 from dataclasses import replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from presstrace.functions.instants import bin_number, bin_start, utc_date
+from presstrace.config import DEFAULTS, Config
+from presstrace.functions.instants import bin_number, bin_start, micros
 from presstrace.functions.text import named
 from presstrace.operators.cleaning import only_fields
 from presstrace.operators.downsample import latest_sample
@@ -21,48 +22,62 @@ from presstrace.operators.ordered import SLICE
 from presstrace.operators.quality import accepted_readings
 from presstrace.operators.travel import legs, statistics_of_legs
 from presstrace.schema import POSITION, RUN, TRACK
-from presstrace.sinks.merge_table import MergeTable
-from presstrace.sinks.outputs import STATISTICS, Outputs, in_file_pieces
-from presstrace.streaming.job import MergingJob
+from presstrace.session import write_width
+from presstrace.sinks.dataset import Dataset
+from presstrace.sinks.merge_table import MergeTable, aggregated, latest_wins
+from presstrace.sinks.outputs import STATISTICS, Outputs, derived_schema
+from presstrace.streaming.job import DEFAULT_PARTS, MergingJob, Parts
 from presstrace.workspace import cached
 
-_LEG = [*TRACK, "period"]
-_RUN_DATE = [*RUN, "bin_date"]
+_LEG = [*TRACK, "piece"]
+_RUN_PIECE = [*RUN, "piece"]
 
 
 class LiveBins(MergingJob):
     """Keeps each track's bins. A value is stored with its time, so the latest reading wins, not the last to come."""
 
     def absorb(self, batch: DataFrame, change: str) -> None:
+        self._bins.merge(self._binned(batch), change)
+
+    def read(self) -> DataFrame:
+        return self._values(self._bins.read()).drop("piece")
+
+    def _binned(self, batch: DataFrame) -> DataFrame:
         fields = self.config.fields
-        bins = (
+        return (
             only_fields(accepted_readings(batch, self.config), fields)
             .groupBy(bin_start("time", self.config.bin_width).alias("time"), *TRACK)
             .agg(*(latest_sample(field).alias(field) for field in fields))
+            .withColumn("piece", bin_number("time", self.config.file_span))
         )
-        with cached(bins) as updates:
-            touched = self._bins.accumulate(updates, [F.max(named(field)).alias(field) for field in fields], change)
-            self._follow_up(updates, touched, change)
-
-    def read(self) -> DataFrame:
-        return self._stored_bins()
 
-    def _follow_up(self, updates: DataFrame, touched: Sequence[str], change: str) -> None:
-        """Update whatever is computed from the bins, given the changed bins and the parts that hold them."""
+    def _values(self, bins: DataFrame) -> DataFrame:
+        return bins.select(*_LEG, "time", *(named(field)["value"].alias(field) for field in self.config.fields))
 
     @cached_property
     def _bins(self) -> MergeTable:
-        samples = ", ".join(f"`{field}` struct<time: timestamp, value: double>" for field in self.config.fields)
-        schema = f"time timestamp, run_uuid bigint, robot_id bigint, {samples}"
-        return MergeTable(self.spark, f"{self.folder}/bins", schema, ["time", *TRACK], self.parts.by_time())
+        return self._bins_table()
 
-    def _stored_bins(self, parts: Sequence[str] | None = None) -> DataFrame:
-        values = (named(field)["value"].alias(field) for field in self.config.fields)
-        return self._bins.read(parts).select(*TRACK, "time", *values)
+    def _bins_table(self, part: Column | None = None, parts: Parts | None = None) -> MergeTable:
+        config = self.config
+        samples = ", ".join(f"`{field}` struct<time: timestamp, value: double>" for field in config.fields)
+        schema = f"time timestamp, run_uuid bigint, robot_id bigint, piece bigint, {samples}"
+        latest = aggregated(["time", *_LEG], [F.max(named(field)).alias(field) for field in config.fields])
+        layout = f"bins of {config.bin_width}, pieces of {config.file_span}, {parts or 'no parts'}"
+        return MergeTable(self.spark, f"{self.folder}/bins", schema, latest, part, layout)
 
 
 class _LiveLegs(LiveBins):
-    """Also keeps one leg per track and period. Legs are stored by run, so those of a run are found without a scan."""
+    """Also keeps one leg per track and piece. Bins and legs are filed in parts, so a batch finds those it needs."""
+
+    def __init__(self, spark: SparkSession, folder: str, config: Config = DEFAULTS, parts: Parts = DEFAULT_PARTS):
+        super().__init__(spark, folder, config)
+        self.parts = parts
+
+    @cached_property
+    def _bins(self) -> MergeTable:
+        start = F.timestamp_micros(F.col("piece") * micros(self.config.file_span))
+        return self._bins_table(self.parts.by_time(start), self.parts)
 
     @cached_property
     def _other_fields(self) -> list[str]:
@@ -72,71 +87,78 @@ class _LiveLegs(LiveBins):
     def _legs(self) -> MergeTable:
         values = ", ".join(f"`{field}`: double" for field in (*POSITION, *self._other_fields))
         ends = f"first struct<time: timestamp, {values}>, last struct<time: timestamp, {values}>"
-        schema = f"run_uuid bigint, robot_id bigint, period bigint, {ends}, inner_{self.config.distance} double"
-        return MergeTable(self.spark, f"{self.folder}/legs", f"{schema}, change string", _LEG, self.parts.by_run())
-
-    def _refresh_legs(self, updates: DataFrame, touched: Sequence[str], change: str) -> DataFrame:
-        """Compute the legs with updated bins anew. Returns all legs of their runs, each marked ``changed`` or not."""
-        updated = self._with_period(updates).select(*_LEG).distinct()
-        fresh = legs(self._with_period(self._stored_bins(touched)), self.config.distance, _LEG, self._other_fields)
-        parts = self._legs.upsert(fresh.join(updated, _LEG, "left_semi").withColumn("change", F.lit(change)), change)
-        return (
-            self._legs.read(parts)
-            .withColumn("changed", F.col("change") == change)
-            .withColumn("run_changed", F.max("changed").over(Window.partitionBy(*RUN)))
-            .where("run_changed")
-        )
+        metric = self.config.distance
+        schema = f"run_uuid bigint, robot_id bigint, piece bigint, {ends}, inner_{metric} double"
+        return MergeTable(self.spark, f"{self.folder}/legs", schema, latest_wins(_LEG), self.parts.by_run(), metric)
 
-    def _with_period(self, bins: DataFrame) -> DataFrame:
-        return bins.withColumn("period", bin_number("time", self.parts.period))
+    def _take_in(self, batch: DataFrame, change: str) -> DataFrame:
+        """Merge the batch's bins, compute the legs that hold them anew, and return all legs of their runs.
+
+        A leg that got bins has the times of the ``earliest`` and the ``latest`` of them.
+        """
+        with cached(self._binned(batch)) as updates:
+            self._bins.merge(updates, change)
+            extents = updates.groupBy(*_LEG).agg(F.min("time").alias("earliest"), F.max("time").alias("latest"))
+            touched = Lookup(extents, _LEG)
+        bins = self._values(self._bins.matching(touched))
+        self._legs.merge(legs(bins, self.config.distance, _LEG, self._other_fields), change)
+        runs = Lookup(touched.table.select(*RUN).distinct(), RUN)
+        return touched.attach(self._legs.matching(runs, spread=["piece"]), "left", spread=["piece"])
 
 
 class LiveStatistics(_LiveLegs):
     """Keeps one row of statistics per run and robot. A late bin between two others replaces their step by two."""
 
+    def absorb(self, batch: DataFrame, change: str) -> None:
+        their_legs = self._take_in(batch, change).withColumnRenamed("piece", SLICE)
+        self._statistics.merge(statistics_of_legs(their_legs, self.config.distance), change)
+
     def read(self) -> DataFrame:
         return self._statistics.read()
 
     @cached_property
     def _statistics(self) -> MergeTable:
-        return MergeTable(self.spark, f"{self.folder}/statistics", STATISTICS, TRACK, self.parts.by_run())
+        return MergeTable(self.spark, f"{self.folder}/statistics", STATISTICS, latest_wins(TRACK))
 
-    def _follow_up(self, updates: DataFrame, touched: Sequence[str], change: str) -> None:
-        their_legs = self._refresh_legs(updates, touched, change).withColumnRenamed("period", SLICE)
-        self._statistics.upsert(statistics_of_legs(their_legs, self.config.distance), change)
+
+class _OutputsInPieces(Outputs):
+    """Outputs whose feature dataset has a folder for each piece of a run."""
+
+    @cached_property
+    def derived(self) -> Dataset:
+        schema = derived_schema(self.config).add("piece", "long")
+        return Dataset(self.spark, self.config.required("derived_path"), schema, _RUN_PIECE, sort_by=["time"])
 
 
 class LiveFeatures(_LiveLegs):
-    """Keeps the feature dataset, stored by run and date, and corrects the derivatives beside late readings."""
+    """Keeps the feature dataset by run. A batch replaces only the pieces that hold its bins or their neighbours."""
 
     @cached_property
     def outputs(self) -> Outputs:
         """The stored dataset, for SQL and range queries."""
-        return Outputs(self.spark, replace(self.config.stored_in(self.folder), by_date=True))
+        return _OutputsInPieces(self.spark, replace(self.config.stored_in(self.folder), by_date=False))
 
-    def read(self) -> DataFrame:
-        return self.outputs.derived.read().drop("bin_date")
-
-    def _follow_up(self, updates: DataFrame, touched: Sequence[str], change: str) -> None:
-        marked = _mark_stale(self._refresh_legs(updates, touched, change))
-        stale, current = marked.where("stale"), marked.where("NOT stale")
-        stale_dates = Lookup(stale.select(*_RUN_DATE).distinct(), _RUN_DATE)
-
-        def on_stale_dates(rows: DataFrame) -> DataFrame:
-            return stale_dates.attach(rows.withColumn("bin_date", utc_date("time")), "left_semi").drop("bin_date")
+    def absorb(self, batch: DataFrame, change: str) -> None:
+        with cached(_mark_stale(self._take_in(batch, change))) as marked:
+            stale = Lookup(marked.where("stale").select(*_RUN_PIECE).distinct(), _RUN_PIECE)
+            own = self._values(self._bins.matching(stale))
+            neighbours = marked.where("NOT stale").select(*_LEG, F.inline(F.array("first", "last")))
+            bins = own.unionByName(neighbours, allowMissingColumns=True).withColumnRenamed("piece", SLICE)
+            features = wide_features(bins.repartition(write_width(own), *RUN, SLICE), self.config)
+            rows = features.withColumn("piece", bin_number("time", self.config.file_span))
+            self.outputs.derived.replace(stale.attach(rows, "left_semi", spread=["piece"]), change, levels=2)
 
-        stale_bins = on_stale_dates(self._stored_bins(self._bins.parts_of(stale.select(*RUN, "first.time"))))
-        neighbours = current.select(*TRACK, F.inline(F.array("first", "last")))
-        bins = in_file_pieces(stale_bins.unionByName(neighbours, allowMissingColumns=True), self.config)
-        self.outputs.store_derived(on_stale_dates(wide_features(bins, self.config)), change, replace=True)
+    def read(self) -> DataFrame:
+        return self.outputs.derived.read().drop("piece")
 
 
 def _mark_stale(run_legs: DataFrame) -> DataFrame:
-    """Mark as ``stale`` the legs whose run and date has features to correct.
+    """Mark as ``stale`` the legs whose run and piece has features to correct.
 
-    These are the dates of the changed legs, and of the legs before and after them, whose outermost bins have a
-    neighbour in a changed one.
+    These are the pieces that got bins, and the track's pieces before and after them if their outermost bin is new.
     """
-    adjacent = Window.partitionBy(*TRACK).orderBy("period").rowsBetween(-1, 1)
-    widened = run_legs.withColumns({"bin_date": utc_date("first.time"), "changed": F.max("changed").over(adjacent)})
-    return widened.withColumn("stale", F.max("changed").over(Window.partitionBy(*_RUN_DATE)))
+    along = Window.partitionBy(*TRACK).orderBy("piece")
+    new_start, new_end = F.col("earliest") == F.col("first.time"), F.col("latest") == F.col("last.time")
+    affected = F.isnotnull("earliest") | F.lead(new_start).over(along) | F.lag(new_end).over(along)
+    marked = run_legs.withColumn("stale", F.coalesce(affected, F.lit(False)))
+    return marked.withColumn("stale", F.max("stale").over(Window.partitionBy(*_RUN_PIECE)))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from presstrace.config import DEFAULTS, Config
-from presstrace.functions.instants import bin_start, floor_div, micros, micros_between, utc_date
+from presstrace.functions.instants import bin_start, micros, micros_between
 from presstrace.operators.quality import (
     KEPT,
     AlertHook,
@@ -21,7 +21,7 @@ from presstrace.operators.quality import (
 )
 from presstrace.schema import CHANNEL, RAW_READING
 from presstrace.sinks import parquet
-from presstrace.sinks.merge_table import MergeTable
+from presstrace.sinks.merge_table import MergeTable, aggregated
 from presstrace.streaming.job import MergingJob, StreamJob
 from presstrace.workspace import cached
 
@@ -29,12 +29,7 @@ _UNIQUE_MESSAGE = """
     message_id bigint, first_received_at timestamp,
     time timestamp, run_uuid bigint, robot_id bigint, field string, value double
 """
-_GATEWAY_HOUR = """
-    gateway string, hour_start timestamp,
-    messages bigint, malformed bigint, invalid bigint, kept bigint, delayed bigint, alert boolean
-"""
-# Consecutive ids share a part in blocks of this size, so that a batch of recent messages touches few parts.
-_ID_BLOCK = 1 << 14
+_GATEWAY_COUNTS = ("messages", "malformed", "invalid", "kept", "delayed")
 
 
 class CleanIngest(StreamJob):
@@ -63,20 +58,20 @@ class UniqueMessages(MergingJob):
     """Keeps one reading per ``message_id``: that of its earliest valid delivery, however late another one comes."""
 
     def absorb(self, batch: DataFrame, change: str) -> None:
-        def keep_earliest(stored: DataFrame, new: DataFrame) -> DataFrame:
-            earliest = F.min(F.struct("first_received_at", "time", *CHANNEL, "value")).alias("earliest")
-            return stored.unionByName(new).groupBy("message_id").agg(earliest).select("message_id", "earliest.*")
-
         readings = kept_rows(triage_messages(batch, self.config)).withColumnRenamed("received_at", "first_received_at")
-        self._table.merge(readings.select(*self._table.schema.names), keep_earliest, change)
+        self._table.merge(_earliest_deliveries(readings), change)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     @cached_property
     def _table(self) -> MergeTable:
-        part = F.pmod(floor_div(F.col("message_id"), _ID_BLOCK), F.lit(self.parts.key_buckets))
-        return MergeTable(self.spark, f"{self.folder}/messages", _UNIQUE_MESSAGE, ["message_id"], part)
+        return MergeTable(self.spark, f"{self.folder}/messages", _UNIQUE_MESSAGE, _earliest_deliveries)
+
+
+def _earliest_deliveries(readings: DataFrame) -> DataFrame:
+    earliest = F.min(F.struct("first_received_at", "time", *CHANNEL, "value")).alias("earliest")
+    return readings.groupBy("message_id").agg(earliest).select("message_id", "earliest.*")
 
 
 class GatewayQuality(MergingJob):
@@ -106,16 +101,15 @@ class GatewayQuality(MergingJob):
             .groupBy("envelope.gateway", bin_start("received_at", timedelta(hours=1)).alias("hour_start"))
             .agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))
         )
-        dropped = F.sum("malformed") + F.sum("invalid")
-        totals = [*(F.sum(name).alias(name) for name in conditions), (dropped > 0).alias("alert")]
         with cached(counts) as counts:
-            self._table.accumulate(counts, totals, change)
-            announce_drops(counts.agg(dropped).first()[0], self._alert)
+            self._table.merge(counts, change)
+            announce_drops(counts.agg(F.sum("messages") - F.sum("kept")).first()[0], self._alert)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().withColumn("alert", F.col("kept") < F.col("messages"))
 
     @cached_property
     def _table(self) -> MergeTable:
-        keys = ["gateway", "hour_start"]
-        return MergeTable(self.spark, f"{self.folder}/quality", _GATEWAY_HOUR, keys, utc_date("hour_start"))
+        schema = ", ".join(["gateway string, hour_start timestamp", *(f"{name} bigint" for name in _GATEWAY_COUNTS)])
+        totals = aggregated(["gateway", "hour_start"], [F.sum(name).alias(name) for name in _GATEWAY_COUNTS])
+        return MergeTable(self.spark, f"{self.folder}/quality", schema, totals)

@@ -6,26 +6,27 @@ from datetime import timedelta
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from presstrace.config import DEFAULTS, Config, SettingsError
-from presstrace.functions.instants import DAY
-from presstrace.sinks import merge_table
+from presstrace.functions.instants import DAY, bin_number
 
 _BYTES_PER_BUCKET = 16 << 30
-_BYTES_PER_KEY_BUCKET = 256 << 20
+_PERIODS_PER_DAY = (1, 4, 24, 144)
+_MOST_BUCKETS = 1024
 
 
 @dataclass(frozen=True)
 class Parts:
-    """How a job's tables are cut into the parts that a batch rewrites. Keep it for the life of the job's folder.
+    """How a job files the rows that later batches look up. It is stored with the job's tables and cannot be changed.
+
+    A batch writes only its own rows, however they are filed, but it reads the parts that hold their neighbours.
 
     Attributes:
-        period: The time that one part of a table by time covers. A batch rewrites the periods it has readings for,
-            so on a busy feed choose one of only a few trigger intervals.
+        period: The time that one part of the bins covers. On a busy feed choose one of only a few trigger intervals.
         buckets: The number of parts per period, among which the runs are spread.
-        key_buckets: The number of parts of a table that is looked up by run or message alone. Such a table spans
-            all history, so choose enough that a part stays at a few megabytes.
+        key_buckets: The number of parts of the summaries, which are looked up by run alone.
     """
 
     period: timedelta = DAY
@@ -40,16 +41,18 @@ class Parts:
 
     @classmethod
     def for_volume(cls, source_bytes: int) -> Self:
-        """Daily parts in as many buckets as a feed calls for that delivers this much Parquet in all."""
-        return cls(DAY, 1 + source_bytes // _BYTES_PER_BUCKET, 1 + source_bytes // _BYTES_PER_KEY_BUCKET)
+        """The parts for a feed that delivers this much Parquet in all: first shorter periods, then more buckets."""
+        wanted = 1 + source_bytes // _BYTES_PER_BUCKET
+        periods = max(count for count in _PERIODS_PER_DAY if count <= wanted)
+        return cls(DAY / periods, min(wanted // periods, _MOST_BUCKETS), min(wanted, _MOST_BUCKETS))
 
     def by_run(self) -> Column:
         """The part of a row that is looked up by its run."""
-        return merge_table.by_run(self.key_buckets)
+        return F.pmod(F.xxhash64("run_uuid"), F.lit(self.key_buckets))
 
-    def by_time(self, time: str = "time") -> Column:
-        """The part of a row that belongs to a run and a time."""
-        return merge_table.by_period_and_run(self.period, self.buckets, time)
+    def by_time(self, time: Column) -> Column:
+        """The part of a row that belongs to a run and a time. Such a part grows with neither history nor run."""
+        return F.concat_ws("_", bin_number(time, self.period), F.pmod(F.xxhash64("run_uuid"), F.lit(self.buckets)))
 
 
 DEFAULT_PARTS = Parts()
@@ -84,13 +87,9 @@ class MergingJob(StreamJob):
     """A job that reduces each batch and merges it into stored tables.
 
     Readings may come days late and none may be lost, so no watermark could ever close Spark's own state. The state
-    therefore lives in partitioned tables, and a batch reads and rewrites only the parts it touches.
+    therefore lives in merged tables, to which a batch adds only its own reduced rows.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, config: Config = DEFAULTS, parts: Parts = DEFAULT_PARTS):
-        super().__init__(spark, folder, config)
-        self.parts = parts
-
     @abstractmethod
     def absorb(self, batch: DataFrame, change: str) -> None:
         """Merge one batch. After a failure it is called again with the same rows and name, and must end the same."""

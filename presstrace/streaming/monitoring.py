@@ -13,53 +13,42 @@ from presstrace.operators.cleaning import only_fields
 from presstrace.operators.joins import Lookup
 from presstrace.operators.quality import accepted_readings
 from presstrace.schema import FORCE, TRACK
-from presstrace.sinks.merge_table import MergeTable
-from presstrace.streaming.job import DEFAULT_PARTS, MergingJob, Parts
+from presstrace.sinks.merge_table import MergeTable, aggregated
+from presstrace.streaming.job import MergingJob
 
 _SESSION = """
     run_uuid bigint, robot_id bigint, start_time timestamp, stop_time timestamp, duration_us bigint, readings bigint
 """
-_WINDOW = "run_uuid bigint, robot_id bigint, window_start timestamp, excesses bigint, peak_force double, alert boolean"
+_WINDOW = "run_uuid bigint, robot_id bigint, window_start timestamp, excesses bigint, peak_force double"
 
 
 class LiveSessions(MergingJob):
     """Keeps each track's working sessions, the open one included. A late reading may join two sessions into one."""
 
     def absorb(self, batch: DataFrame, change: str) -> None:
-        def extend(stored: DataFrame, spans: DataFrame) -> DataFrame:
-            return join_sessions(stored.drop("duration_us").unionByName(spans))
-
-        self._table.merge(activity_spans(accepted_readings(batch, self.config)), extend, change)
+        self._table.merge(join_sessions(activity_spans(accepted_readings(batch, self.config))), change)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     @cached_property
     def _table(self) -> MergeTable:
-        return MergeTable(self.spark, f"{self.folder}/sessions", _SESSION, [*TRACK, "start_time"], self.parts.by_run())
+        return MergeTable(self.spark, f"{self.folder}/sessions", _SESSION, join_sessions)
 
 
 class OverloadAlerts(MergingJob):
     """Alerts on the sliding windows in which a track's force components exceed its limit ``min_excesses`` times.
 
-    Windows with fewer excesses are stored too, with ``alert`` false, because late readings may still complete them.
+    Windows with fewer excesses are stored too, because late readings may still complete them.
     """
 
     window = timedelta(seconds=1)
     slide = timedelta(milliseconds=500)
     min_excesses = 3
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        config: Config = DEFAULTS,
-        parts: Parts = DEFAULT_PARTS,
-        *,
-        limits: DataFrame,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, config: Config = DEFAULTS, *, limits: DataFrame):
         """``limits`` has one ``force_limit`` per run and robot. It is read once, when the job is made."""
-        super().__init__(spark, folder, config, parts)
+        super().__init__(spark, folder, config)
         self._limits = Lookup(limits, TRACK)
 
     def absorb(self, batch: DataFrame, change: str) -> None:
@@ -70,17 +59,13 @@ class OverloadAlerts(MergingJob):
             .groupBy(*TRACK, windows["start"].alias("window_start"))
             .agg(F.count("*").alias("excesses"), F.max(F.abs("value")).alias("peak_force"))
         )
-        merged = [
-            F.sum("excesses").alias("excesses"),
-            F.max("peak_force").alias("peak_force"),
-            (F.sum("excesses") >= self.min_excesses).alias("alert"),
-        ]
-        self._table.accumulate(counts, merged, change)
+        self._table.merge(counts, change)
 
     def read(self) -> DataFrame:
-        return self._table.read().where("alert").drop("alert")
+        return self._table.read().where(F.col("excesses") >= self.min_excesses)
 
     @cached_property
     def _table(self) -> MergeTable:
-        keys = [*TRACK, "window_start"]
-        return MergeTable(self.spark, f"{self.folder}/alerts", _WINDOW, keys, self.parts.by_time("window_start"))
+        totals = [F.sum("excesses").alias("excesses"), F.max("peak_force").alias("peak_force")]
+        combine, layout = aggregated([*TRACK, "window_start"], totals), f"windows of {self.window} every {self.slide}"
+        return MergeTable(self.spark, f"{self.folder}/alerts", _WINDOW, combine, layout=layout)

@@ -41,7 +41,9 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
-    """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    """The folder that holds sf0.001, sf0.01 and sf0.1. Only the tests that ask for it need it."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,8 +14,9 @@ from presstrace.config import Config
 from presstrace.jobs import maintenance
 from presstrace.jobs.batch import run_batch
 from presstrace.jobs.deliveries import load_deliveries
-from presstrace.operators.quality import ALERT_LOGGER
+from presstrace.operators.quality import ALERT_LOGGER, kept_rows, triage
 from presstrace.schema import RAW_READING, SchemaError
+from presstrace.sinks import parquet
 from presstrace.sinks.journal import Journal
 from presstrace.sinks.outputs import Outputs
 from tests.awkward import MIDNIGHT, MS, reading, track
@@ -48,6 +50,51 @@ def test_a_load_is_stored_by_run_and_reports_its_drops(spark, frame, outputs, tm
     assert times.path_in_schema == "time" and times.statistics.has_min_max and times.compression != "UNCOMPRESSED"
 
 
+def test_extra_columns_named_like_the_jobs_own_are_loaded_and_quarantined_unchanged(spark, frame, outputs, tmp_path):
+    extra = {"outcome": "Good Part", "delivered": "Monday", "_delivered": "twice", "load_no": "seven"}
+    raw = frame([*track(1), reading(0, robot=9)]).withColumns({name: F.lit(value) for name, value in extra.items()})
+    run_batch(raw, replace(outputs.config, quarantine_path=str(tmp_path / "quarantine")), only=["statistics"])
+    assert distances(outputs) == [(1, 6.0)]
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine")).drop("load_no")
+    assert quarantined.columns[6:] == ["outcome", "delivered", "_delivered", "_load_no", "_outcome"]
+    assert as_tuples(quarantined) == [(*reading(0, robot=9), *extra.values(), "other_robot")]
+    assert kept_rows(triage(raw)).select(*extra).first() == ("good_part", "monday", "twice", "seven")
+
+
+def test_a_load_with_diagnostics_reads_its_source_once_and_holds_one_cache(spark, frame, outputs):
+    rows = [*track(1), reading(30 * MS, "x")]
+    rows_read, caches, append = spark.sparkContext.accumulator(0), [], parquet.append
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def watched_append(*args, **options):
+        caches.append(len(spark._jsc.getPersistentRDDs()) - others)
+        append(*args, **options)
+
+    others = len(spark._jsc.getPersistentRDDs())
+    with mock.patch.object(parquet, "append", watched_append):
+        reports = run_batch(frame(rows).mapInArrow(counted, RAW_READING), outputs.config, diagnostics=True).diagnostics
+    assert as_tuples(reports["coverage"]) == [(1, 1, 4, 3, 3, 0)]
+    assert as_tuples(reports["null_profile"]) == [(1, 1, 4, 0.5, 3)]
+    assert rows_read.value == len(rows) and caches == [1, 1] and distances(outputs) == [(1, 6.0)]
+
+
+def test_sql_lists_the_folders_again_only_after_a_load(frame, outputs):
+    with mock.patch.object(parquet, "read", wraps=parquet.read) as listing:
+        for run in (1, 2):
+            run_batch(frame(track(run)), outputs.config, only=["statistics"])
+            assert len(distances(outputs)) == len(distances(outputs)) == listing.call_count == run
+
+
+def test_a_robot_that_the_settings_lack_shows_only_with_merged_schemas(frame, outputs):
+    run_batch(frame(track(1, robot=3)), replace(outputs.config, robots=(1, 3)), only=["derived"])
+    assert "x_3" not in outputs.query("SELECT * FROM derived").columns
+    assert as_tuples(outputs.query("SELECT sum(x_3) FROM derived", merge_schema=True)) == [(3.0,)]
+
+
 def test_nothing_is_written_without_a_valid_row(frame, outputs, tmp_path, caplog):
     assert run_batch(frame(track(1, robot=9)), outputs.config).written == ()
     assert not files(tmp_path) and "no valid reading" in caplog.text
@@ -109,15 +156,18 @@ def test_deliveries_are_stored_apart_and_alerted_one_by_one(frame, outputs, tmp_
     numbered = [(number, *row) for number, rows in deliveries.items() for row in rows]
     raw = frame(numbered, f"delivery_id bigint, {RAW_READING}")
 
+    heard_here = []
+
     def alert(message: str, dropped: int) -> None:
+        heard_here.append(dropped)
         (tmp_path / f"alert-{dropped}").write_text(message)
 
     log = load_deliveries(raw, outputs.config, str(tmp_path / "log"), alert=alert)
     assert as_tuples(log) == [(1, 9, 0, "loaded", 3, 1), (2, 7, 1, "loaded", 2, 1), (3, 9, 9, "empty", 0, 0)]
     assert distances(outputs) == [(7, 3.0), (7, 6.0)]
     assert as_tuples(outputs.derived.read(merge_schema=True).groupBy("delivery_id").count()) == [(1, 3), (2, 2)]
-    assert sorted(path.name for path in tmp_path.glob("alert-*")) == ["alert-1", "alert-9"]
-    assert "nothing is stored" in (tmp_path / "alert-9").read_text()
+    assert sorted(path.name for path in tmp_path.glob("alert-*")) == ["alert-1", "alert-10", "alert-9"]
+    assert "nothing is stored" in (tmp_path / "alert-9").read_text() and heard_here == [10]
 
 
 def test_a_load_survives_the_loss_of_its_cached_bins(spark, frame, outputs):

@@ -56,6 +56,15 @@ def test_missing_statistics_are_repaired_from_the_features(command, source, tmp_
     assert "|18.0|" in command("sql", "SELECT sum(total_distance) FROM statistics", *output)
 
 
+def test_a_load_shows_its_diagnostics_and_appended_loads_are_compacted(command, source, tmp_path):
+    output = ["--output", tmp_path / "output"]
+    assert "coverage" not in command("run", *source, *output, "--only", "derived")
+    printed = command("run", *source, *output, "--only", "derived", "--diagnostics")
+    assert "|2|1|5|5|5|0|" in printed and "|2|1|5|0.0|5|" in printed
+    command("compact", *source, *output)
+    assert len(list((tmp_path / "output" / "derived").glob("run_uuid=*/*.parquet"))) == 2
+
+
 def test_an_upsert_tells_what_it_did(command, source, tmp_path):
     assert "|inserted|2|" in command("upsert", *source, "--table", tmp_path / "table", "--load", "first")
     assert "|updated|2|" in command("upsert", *source, "--table", tmp_path / "table", "--load", "second")

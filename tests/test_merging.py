@@ -1,21 +1,27 @@
 """Merged tables and the streaming jobs on top of them must lose and repeat nothing."""
 
 import json
-import shutil
+import os
+from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from presstrace.config import Config
+from presstrace.config import Config, SettingsError
+from presstrace.files import SharedPath
+from presstrace.jobs import maintenance
+from presstrace.operators.joins import Lookup
 from presstrace.sinks import parquet
 from presstrace.sinks.journal import Journal
-from presstrace.sinks.merge_table import MergeTable
-from presstrace.streaming.arrivals import MESSAGE, arriving_files
-from presstrace.streaming.features import LiveFeatures, LiveStatistics
+from presstrace.sinks.merge_table import MergeTable, aggregated, latest_wins
+from presstrace.streaming.arrivals import MESSAGE, arriving_files, replay
+from presstrace.streaming.features import LiveBins, LiveFeatures, LiveStatistics
 from presstrace.streaming.ingest import CleanIngest, GatewayQuality
+from presstrace.streaming.job import Parts
 from presstrace.streaming.monitoring import LiveSessions
-from tests.awkward import DAY, MIDNIGHT, MS, RAW, SECOND, reading, write_table
+from tests.awkward import DAY, HOUR, MIDNIGHT, MS, RAW, SECOND, reading, track, write_table
 from tests.compare import as_tuples
 from tests.failures import Interruption, interrupted
 
@@ -25,8 +31,9 @@ POSITIONS_ONLY = Config(robots=(1,), fields=("x", "y", "z"))
 
 @pytest.fixture
 def stock(spark, frame, tmp_path):
-    table = MergeTable(spark, str(tmp_path), COUNTS, ["shelf", "item"], F.col("shelf"))
-    table.upsert(frame([(1, "bolt", 1), (1, "nut", 2), (2, "pin", 3)], COUNTS), "opening")
+    summed = aggregated(["shelf", "item"], [F.sum("amount").alias("amount")])
+    table = MergeTable(spark, str(tmp_path), COUNTS, summed, F.col("shelf"))
+    table.merge(frame([(1, "bolt", 1), (1, "nut", 2), (2, "pin", 3)], COUNTS), "opening")
     return table
 
 
@@ -46,27 +53,92 @@ def point(at: int, x: float, run: int = 1) -> list[tuple]:
     return [reading(at, "x", x, run), reading(at, "y", 0.0, run), reading(at, "z", 0.0, run)]
 
 
-def test_an_upsert_rewrites_only_the_parts_it_touches(stock, frame, tmp_path):
-    untouched = set((tmp_path / "part=2").iterdir())
-    stock.upsert(frame([(1, "bolt", None), (3, "cap", 4)], COUNTS), "recount")
-    assert as_tuples(stock.read()) == [(1, "bolt", None), (1, "nut", 2), (2, "pin", 3), (3, "cap", 4)]
-    assert set((tmp_path / "part=2").iterdir()) == untouched
-    assert not list((tmp_path / "_staged").iterdir())
+def stored_rows(folder) -> dict:
+    """The number of rows in each data file, by its path and the time it was written."""
+    return {(path, path.stat().st_mtime_ns): pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet")}
 
 
-@pytest.mark.parametrize("owner, step", [(parquet, "append"), (parquet, "replace_partitions"), (Journal, "finish")])
-def test_an_interrupted_change_counts_once(stock, frame, tmp_path, owner, step):
-    def add_bolts():
-        stock.accumulate(frame([(1, "bolt", 10)], COUNTS), [F.sum("amount").alias("amount")], "delivery")
+def test_the_latest_change_replaces_whole_rows_and_rewrites_no_file(spark, frame, tmp_path):
+    table = MergeTable(spark, str(tmp_path), COUNTS, latest_wins(["shelf", "item"]))
+    assert table.read().isEmpty()
+    table.merge(frame([(1, "bolt", 1), (1, "nut", 2), (2, "pin", 3)], COUNTS), "opening")
+    before = stored_rows(tmp_path)
+    table.merge(frame([(1, "bolt", None), (3, "cap", 4)], COUNTS), "recount")
+    assert as_tuples(table.read()) == [(1, "bolt", None), (1, "nut", 2), (2, "pin", 3), (3, "cap", 4)]
+    assert before.items() < stored_rows(tmp_path).items() and sum(stored_rows(tmp_path).values()) == 5
+
+
+@pytest.mark.parametrize("owner, step", [(parquet, "append"), (SharedPath, "size"), (Journal, "finish")])
+def test_an_interrupted_change_does_not_show_and_then_counts_once(stock, frame, owner, step):
+    def deliver_parts():
+        stock.merge(frame([(1, "bolt", 10), (2, "pin", 10)], COUNTS), "delivery")
 
     with interrupted(owner, step), pytest.raises(Interruption):
-        add_bolts()
-    if step == "replace_partitions":
-        # The worst moment to stop: the old part is gone and the new one is not in place yet.
-        shutil.rmtree(tmp_path / "part=1")
-    add_bolts()
-    add_bolts()
-    assert as_tuples(stock.read()) == [(1, "bolt", 11), (1, "nut", 2), (2, "pin", 3)]
+        deliver_parts()
+    assert as_tuples(stock.read()) == [(1, "bolt", 1), (1, "nut", 2), (2, "pin", 3)]
+    deliver_parts()
+    deliver_parts()
+    assert as_tuples(stock.read()) == [(1, "bolt", 11), (1, "nut", 2), (2, "pin", 13)]
+
+
+def test_many_changes_are_folded_and_their_files_removed(stock, frame, tmp_path):
+    for number in range(15):
+        stock.merge(frame([(1, "bolt", 1)], COUNTS), f"delivery {number}")
+    stock.merge(frame([(1, "bolt", 1)], COUNTS), "delivery 0")
+    expected = [(1, "bolt", 16), (1, "nut", 2), (2, "pin", 3)]
+    assert as_tuples(stock.read()) == expected
+    assert len(stock.read().inputFiles()) < 8 and not (tmp_path / "delta=1").exists()
+    stock.compact()
+    assert as_tuples(stock.read()) == expected and len(stock.read().inputFiles()) == 2
+
+
+def test_a_lookup_opens_only_the_parts_of_its_keys(stock, frame):
+    stock.merge(frame([(1, "bolt", 10), (2, "pin", 10)], COUNTS), "delivery")
+    found = stock.matching(Lookup(frame([(1, "bolt"), (9, "cap")], "shelf int, item string"), ["shelf", "item"]))
+    assert as_tuples(found) == [(1, "bolt", 11)] and all("part=1/" in path for path in found.inputFiles())
+
+
+@pytest.mark.parametrize("kind", [LiveBins, LiveSessions, LiveStatistics])
+def test_a_scattered_thousandth_of_the_readings_writes_under_a_hundredth_of_the_rows(spark, tmp_path, kind):
+    readings = spark.sql(
+        """SELECT timestamp_seconds(id * 100) AS time, id DIV 40 AS run_uuid, 'x' AS field, 1L AS robot_id,
+            double(id) AS value, 'encoder' AS sensor_type FROM range(20000)"""
+    )
+    layout = {"parts": Parts(buckets=1, key_buckets=2)} if kind is LiveStatistics else {}
+    job = kind(spark, str(tmp_path), POSITIONS_ONLY, **layout)
+    job.absorb(readings.where("value % 1000 <> 7"), "history")
+    before = stored_rows(tmp_path)
+    job.absorb(readings.where("value % 1000 = 7"), "late")
+    after = stored_rows(tmp_path)
+    assert before.items() < after.items() and sum(after.values()) < 1.01 * sum(before.values())
+
+
+@pytest.mark.parametrize("parts", [Parts(buckets=32), Parts(key_buckets=3), Parts(period=timedelta(hours=1))])
+def test_a_job_refuses_to_go_on_with_other_parts(spark, frame, tmp_path, parts):
+    LiveStatistics(spark, str(tmp_path), POSITIONS_ONLY).absorb(frame(track(1)), "first")
+    reopened = LiveStatistics(spark, str(tmp_path), POSITIONS_ONLY, parts)
+    with pytest.raises(SettingsError, match="was made with"):
+        reopened.absorb(frame(track(1, steps=5)), "second")
+    assert as_tuples(reopened.read().select("run_uuid", "total_distance")) == [(1, 6.0)]
+
+
+def test_a_reopened_statistics_table_holds_no_key_twice(spark, frame, tmp_path):
+    for load, rows in [("first", track(1) + track(2)), *[("second", track(2, 5) + track(3))] * 2]:
+        merged = maintenance.upsert_statistics(maintenance.statistics_table(spark, str(tmp_path)), frame(rows), load)
+    outcomes = as_tuples(merged.select("run_uuid", "total_distance", "outcome"))
+    assert outcomes == [(1, 6.0, "kept"), (2, 12.0, "updated"), (3, 6.0, "inserted")]
+
+
+def test_a_table_of_several_files_is_replayed_in_place_however_old_they_are(spark, tmp_path):
+    for number in range(3):
+        write_table(tmp_path / "history", f"part-{number}", RAW, [reading(number * SECOND)])
+        os.utime(tmp_path / "history" / f"part-{number}.parquet", (0, 1 + number * 10**8))
+    write_table(tmp_path, "late", RAW, [reading(3 * SECOND)])
+    job = LiveSessions(spark, str(tmp_path / "job"))
+    replay(job, str(tmp_path / "late.parquet"), batches=1)
+    replay(job, str(tmp_path / "history"))
+    assert len(stored_rows(tmp_path / "job" / "arrived")) == 1
+    assert as_tuples(job.read().select("duration_us", "readings")) == [(3 * SECOND, 4)]
 
 
 def test_clean_ingest_keeps_repeats_and_quarantines_the_rest(spark, deliver, tmp_path):
@@ -89,25 +161,31 @@ def test_a_late_reading_joins_two_sessions_and_a_repeated_batch_counts_once(spar
     assert as_tuples(job.read().select("duration_us", "readings")) == [(0, 1), (2 * SECOND, 3)]
 
 
-@pytest.mark.parametrize("at_call", [1, 2], ids=["before_legs", "before_statistics"])
+@pytest.mark.parametrize("at_call", [2, 3], ids=["before_legs", "before_statistics"])
 def test_a_late_bin_splits_a_step_even_if_its_batch_fails_halfway(spark, deliver, tmp_path, at_call):
     job = LiveStatistics(spark, str(tmp_path / "job"), POSITIONS_ONLY)
     deliver(job, "first", point(0, 0.0) + point(4 * DAY, 1.0))
     assert as_tuples(job.read().select("total_distance")) == [(1.0,)]
-    with interrupted(MergeTable, "upsert", at_call), pytest.raises(StreamingQueryException):
+    with interrupted(MergeTable, "merge", at_call), pytest.raises(StreamingQueryException):
         deliver(job, "second", point(2 * DAY, 5.0))
     deliver(job)
     assert as_tuples(job.read().select("total_runtime_us", "total_distance")) == [(4 * DAY, 9.0)]
 
 
-def test_a_late_bin_rewrites_only_the_days_beside_it(spark, deliver, tmp_path):
+def test_a_late_bin_rewrites_only_the_pieces_of_its_neighbours(spark, deliver, tmp_path):
+    def hours_replaced_by(name: str, rows: list[tuple]) -> list[int]:
+        before = set((tmp_path / "job" / "derived").glob("run_uuid=*/*/*.parquet"))
+        deliver(job, name, rows)
+        pieces = [int(path.parent.name.removeprefix("piece=")) for path in before if not path.exists()]
+        return [piece // 6 - MIDNIGHT // HOUR for piece in pieces]
+
     job = LiveFeatures(spark, str(tmp_path / "job"), POSITIONS_ONLY)
-    deliver(job, "first", [row for day in (0, 1, 3) for row in point(day * DAY, 0.0)] + point(0, 0.0, run=2))
-    before = set((tmp_path / "job" / "derived").rglob("*.parquet"))
-    deliver(job, "second", point(5 * DAY, 4.0 * DAY / MS))
-    assert [path.parent.name for path in before if not path.exists()] == ["bin_date=2025-11-05"]
+    times = 0, HOUR, HOUR + 2 * SECOND, 3 * HOUR + 2 * SECOND
+    deliver(job, "first", [row for time in times for row in point(time, 0.0)] + point(0, 0.0, run=2))
+    assert hours_replaced_by("at_the_end", point(5 * HOUR + 2 * SECOND, 4.0 * HOUR / MS)) == [3]
+    assert hours_replaced_by("inside_a_piece", point(HOUR + SECOND, 0.0)) == [1]
     velocities = as_tuples(job.read().where("run_uuid = 1").select("time", "vx_1"))
-    assert [vx for _, vx in velocities] == [None, 0.0, 1.0, None]
+    assert [vx for _, vx in velocities] == [None, 0.0, 0.0, 0.0, 1.0, None]
 
 
 def test_a_batch_without_a_valid_reading_changes_nothing(spark, deliver, tmp_path):

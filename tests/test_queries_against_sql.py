@@ -1,5 +1,6 @@
 """Every query that has a DuckDB statement beside it must return what the statement returns."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -47,11 +48,13 @@ CASES = [
 
 
 @pytest.fixture(scope="module")
-def folders(awkward_dir, data_root, tmp_path_factory):
+def folders(awkward_dir, tmp_path_factory):
+    """The folder of each kind of tables; the sample tables only if they are there."""
     empty = tmp_path_factory.mktemp("empty")
     for path in Path(awkward_dir).glob("*.parquet"):
         write_table(empty, path.stem, pq.read_schema(path), [])
-    return {"awkward": awkward_dir, "as_if_large": awkward_dir, "plant": data_root / "sf0.001", "empty": empty}
+    made = {"awkward": awkward_dir, "as_if_large": awkward_dir, "empty": empty}
+    return made | ({"plant": Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"} if "TEST_DATA_DIR" in os.environ else {})
 
 
 @pytest.fixture(scope="module")
@@ -65,12 +68,15 @@ def runs(request, spark, folders):
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     threads = ThreadPoolExecutor(6)
-    yield {(case["tables"], case["name"]): threads.submit(run, **case) for case in selected}
+    possible = [case for case in selected if case["tables"] in folders]
+    yield {(case["tables"], case["name"]): threads.submit(run, **case) for case in possible}
     threads.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables, name", CASES)
-def test_the_query_returns_what_its_statement_returns(runs, folders, tables, name):
+def test_the_query_returns_what_its_statement_returns(request, runs, folders, tables, name):
+    if tables == "plant":
+        request.getfixturevalue("data_root")
     expected = run_sql(STATEMENTS[name], folders[tables])
     assert expected.num_rows > 0
     assert_same_rows(runs[tables, name].result(), expected)

@@ -100,6 +100,7 @@ def test_small_work_does_not_fan_out_to_a_wide_shuffle(spark, one_long_run):
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": "500"}):
         assert write_width(one_long_run) == spark.sparkContext.defaultParallelism
         assert write_width(spark.range(10**12)) == 500
+        assert write_width(one_long_run, count=10**10) == 20_000
         with cached(one_long_run.groupBy("time").count()) as counts:
             assert counts.select(F.spark_partition_id()).distinct().count() == 1
 
