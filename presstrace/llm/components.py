@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presstrace.llm.frames import materialize
+from presstrace.sinks import parquet
+from presstrace.workspace import new_folder
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,7 +18,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("component"))
     while True:
-        edges = materialize(edges.where(F.col("node") != F.col("component")).distinct())
+        # Written and not checkpointed: a checkpoint keeps Spark's size estimate, which every join would square.
+        proper = edges.where(F.col("node") != F.col("component")).distinct()
+        edges = parquet.write_new(proper, new_folder(links.sparkSession, "links"))
         if _only_stars(edges):
             return edges
         edges = _small_star(_large_star(edges))

@@ -19,7 +19,8 @@ from presstrace.llm.words import Words, ngrams
 from tests.llm.corpus import DOCS, bag, words_of
 
 examples = settings(deadline=None, derandomize=True, database=None)
-texts = st.lists(st.none() | st.lists(st.sampled_from(["a", "b" * 7, "c" * 40, "é", "\0", " ", "\n", "\xa0"])).map("".join))
+fragments = st.sampled_from(["a", "b" * 7, "c" * 40, "é", "\0", " ", "\n", "\xa0"])
+texts = st.lists(st.none() | st.lists(fragments).map("".join))
 
 
 @examples
@@ -81,7 +82,8 @@ def test_every_block_learns_the_corpus_counts_of_its_words(frame):
         return Words(block["text"]).hashes()
 
     def listing(block, count):
-        return pa.table([" ".join(block["text"].to_pylist()).split(), count(hashes(block)).astype(np.int64)], schema=schema)
+        words = " ".join(block["text"].to_pylist()).split()
+        return pa.table([words, count(hashes(block)).astype(np.int64)], schema=schema)
 
     counted = with_corpus_counts(frame(rows, DOCS), hashes, listing, schema, block_bytes=700)
     expected = Counter(word for _, text in rows for word in text.split())
@@ -89,14 +91,15 @@ def test_every_block_learns_the_corpus_counts_of_its_words(frame):
 
 
 def test_components_span_a_long_path_and_a_hub(frame):
-    path = random.Random(3).sample(range(100, 140), 40)
+    path = random.Random(3).sample(range(1000, 21_000), 20_000)
     links = [*itertools.pairwise(path), *((500, leaf) for leaf in range(200, 400)), (7, 7), (8, 9), (9, 8), (8, 9)]
-    expected = {node: 100 for node in range(101, 140)} | {node: 200 for node in [*range(201, 400), 500]} | {9: 8}
+    expected = dict.fromkeys(range(1001, 21_000), 1000) | dict.fromkeys([*range(201, 400), 500], 200) | {9: 8}
     assert bag(connected_components(frame(links, "a int, b int"))) == Counter(expected.items())
 
 
 def test_a_row_with_very_many_copies_is_multiplied_in_several_tasks(frame, like_a_large_table):
     rows = frame([("none", 0), ("few", 2), ("many", 50_000)], "name string, copies bigint")
     numbered = repeat_rows(rows, "copies", "copy", spread=True).withColumn("task", F.spark_partition_id())
-    summary = numbered.groupBy("name").agg(F.count("*"), F.count_distinct("copy"), F.max("copy"), F.count_distinct("task") > 1)
+    counts = F.count("*"), F.count_distinct("copy"), F.max("copy")
+    summary = numbered.groupBy("name").agg(*counts, F.count_distinct("task") > 1)
     assert sorted(bag(summary)) == [("few", 2, 2, 1, False), ("many", 50_000, 50_000, 49_999, True)]
