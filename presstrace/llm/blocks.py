@@ -82,8 +82,10 @@ def _answer(posted: pa.Table) -> pa.Table:
     totals = np.bincount(entry, weights=unpack(posted["counts"], np.uint32)[0])[entry]
     shared = totals > 1
     keys, totals = keys[shared], np.minimum(totals[shared], np.iinfo(np.uint32).max).astype(np.uint32)
-    bucket, replies = posted["bucket"][0].as_py(), zip(posted["sender"].to_pylist(), pairwise(kept_bounds(bounds, shared)))
-    return table_of([(bucket, to, keys[a:b].tobytes(), totals[a:b].tobytes()) for to, (a, b) in replies if a < b], _PACKET)
+    bucket, senders = posted["bucket"][0].as_py(), posted["sender"].to_pylist()
+    ranges = zip(senders, pairwise(kept_bounds(bounds, shared)))
+    replies = [(bucket, sender, keys[a:b].tobytes(), totals[a:b].tobytes()) for sender, (a, b) in ranges if a < b]
+    return table_of(replies, _PACKET)
 
 
 def _read_answers(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -128,7 +128,7 @@ def _identity(id_col: str, text_col: str) -> list[Column]:
 def _distinct_sets(
     docs: DataFrame, shingle_words: int, percent: int, id_col: str, text_col: str, block_bytes: int = BLOCK_BYTES
 ) -> tuple[DataFrame, DataFrame]:
-    """The profile of each distinct row, and each distinct set that may have a partner, with its first row as ``node``."""
+    """Each distinct row's profile, and each distinct set that may have a partner, with its first row as ``node``."""
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingles need at least one word, and the similarity must lie in 1 to 100 percent")
     texts = docs.select(*_identity(id_col, text_col), text_or_empty(text_col).alias("text"))
@@ -148,7 +148,8 @@ def _distinct_sets(
 
 def _with_classes(profiles: DataFrame, sets: DataFrame, percent: int, tile_weight: int) -> DataFrame:
     """Each distinct row with the first row of its component as ``node``."""
-    return _with_nodes(profiles, materialize(_relabel(sets.select("digest", "node"), _join(sets, percent, tile_weight))))
+    labels = _join(sets, percent, tile_weight)
+    return _with_nodes(profiles, materialize(_relabel(sets.select("digest", "node"), labels)))
 
 
 def _with_nodes(profiles: DataFrame, named: DataFrame) -> DataFrame:
@@ -236,7 +237,9 @@ def _tiled_cells(sets: DataFrame, tile_weight: int) -> DataFrame:
     return materialize(members.join(tiling, "cell").withColumn("tile", F.pmod(F.xxhash64("cell", "rank"), "tiles")))
 
 
-def _across_tiles(crowded: DataFrame, payload: DataFrame, labels: DataFrame, percent: int, tile_weight: int) -> DataFrame:
+def _across_tiles(
+    crowded: DataFrame, payload: DataFrame, labels: DataFrame, percent: int, tile_weight: int
+) -> DataFrame:
     """Send the strays of each cell to its other tiles, in *lanes* of a tile's weight. Nodes stand for their classes.
 
     A stray lies outside the cell's largest class, and shares enough shingles to match the cell's smallest set.

@@ -55,8 +55,8 @@ class Mixer:
         ``max_epochs`` times its source; the excess goes to the others by weight, and is lost if all are full. A source
         whose weight is missing, null or not positive gets nothing, and several weights of a source add up.
 
-        Documents are taken whole, so a source misses its target by at most half of the document at the boundary.
-        Each histogram has ``2 ** bucket_bits`` buckets, which changes the number of passes and not the result.
+        Documents are taken whole, so a source misses its target by at most half of the document at the boundary, with
+        any repeats of its row. A histogram has ``2 ** bucket_bits`` buckets, which changes only the number of passes.
         """
         if not budgets or min(budgets) < 0 or max_epochs <= 0:
             raise ValueError("give at least one budget, none negative, and a positive number of epochs")
@@ -70,12 +70,13 @@ class Mixer:
         )
         epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
         targets = reduce(DataFrame.union, shared_out).withColumn("epochs", epochs)
-        needs = targets.select("key", "budget", (F.col("target") - F.col("epochs") * F.col("source_size")).alias("need"))
+        rest = F.col("target") - F.col("epochs") * F.col("source_size")
+        needs = targets.select("key", "budget", rest.alias("need"))
         planned = targets.join(self._thresholds(needs, bucket_bits), ["key", "budget"], "left").fillna(0, "threshold")
         return materialize(planned.select("budget", "key.source", "source_size", "target", "epochs", "threshold"))
 
     def report(self, plan: DataFrame) -> DataFrame:
-        """For each document and budget: its id and ``size``, its source's plan, its ``copies`` and the words ``taken``."""
+        """Per document and budget: its id and ``size``, its source's plan, its ``copies`` and the words ``taken``."""
         rows = _with_copies(self._measured, plan).withColumn("taken", F.col("copies") * F.col("size"))
         columns = "size", "budget", "source", "source_size", "target", "copies", "taken"
         return rows.select(F.col("id").alias(self._id_col), *columns)

@@ -33,6 +33,7 @@ _COLUMN_BLOCK = 16
 _TILE = 512
 _LANE_QUERIES = 8192
 _SLACK = 1e-9
+_FOUND = "query long, query_id long, id long, score double"
 
 
 @dataclass(frozen=True)
@@ -140,7 +141,7 @@ def nearest_neighbours(
         F.explode("route.shards").alias("shard"),
         F.pmod(F.xxhash64("query"), F.lit(lanes)).alias("lane"),
     )
-    found = at_tasks(stored).cogroup(at_tasks(visits)).applyInArrow(search, "query long, query_id long, id long, score double")
+    found = at_tasks(stored).cogroup(at_tasks(visits)).applyInArrow(search, _FOUND)
     return _best(found, k).select("query_id", "rank", F.col("id").alias(id_col), "score")
 
 
@@ -157,7 +158,8 @@ def probes_for(index: VectorIndex, queries: DataFrame, k: int, recall: float, tr
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = np.where(ids[:, None] == batch["id"].to_numpy(), -np.inf, trials @ _matrix(batch["vector"], width).T)
+            scores = trials @ _matrix(batch["vector"], width).T
+            scores[ids[:, None] == batch["id"].to_numpy()] = -np.inf
             top = np.argpartition(-scores, min(k, len(batch)) - 1, axis=1)[:, :k]
             query, place = np.nonzero(np.take_along_axis(scores, top, axis=1) > -np.inf)
             rows = top[query, place]
@@ -249,7 +251,8 @@ class _Vectors:
         matrix = _matrix(vectors, len(rotation))
         self.columns = np.ascontiguousarray(matrix.T)
         self.units, self.lengths = _polar(matrix)
-        self.blocks = [self.units @ rotation[:, at : at + _COLUMN_BLOCK] for at in range(0, len(rotation), _COLUMN_BLOCK)]
+        starts = range(0, len(rotation), _COLUMN_BLOCK)
+        self.blocks = [self.units @ rotation[:, at : at + _COLUMN_BLOCK] for at in starts]
 
 
 class _Search:

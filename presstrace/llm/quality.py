@@ -103,7 +103,8 @@ def train_classifier(
     likely = targets.where(F.col("draw") <= 2.0**64 * (share - 0.5))
     chosen = likely.orderBy("draw").limit(training.max_examples)
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
-    examples = materialize(texts.join(F.broadcast(chosen), "id").withColumn("draw", F.xxhash64("id", "text")).distinct())
+    labelled = texts.join(F.broadcast(chosen), "id").withColumn("draw", F.xxhash64("id", "text"))
+    examples = materialize(labelled.distinct())
 
     shards = (examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _SHARD_BYTES + 1
     sharded = deal(examples.withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int")), "shard", shards)
@@ -145,7 +146,7 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def _sparse_vectors(texts: Values, longest_ngram: int, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _sparse_vectors(texts: Values, longest_ngram: int, size: int) -> Iterator[tuple[np.ndarray, ...]]:
     """For a few megabytes of texts at a time: their features, the features' values, and where each text's begin.
 
     N-grams are taken both of the words and of their shapes, which carry over to words never seen. A feature's value

@@ -76,7 +76,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's host and path, with the longest rule that fits them and its verdict. Without one it is allowed."""
     listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
     rules = spark.range(1, numPartitions=1).select(F.inline(listed)).toDF("host", "path", "verdict")
-    return judge_urls(corpus_table(spark, data_dir, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
+    judged = judge_urls(corpus_table(spark, data_dir, "pages"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
 URL_VERDICTS_SQL = f"""
@@ -104,8 +105,8 @@ NEAR_COPIES_SQL = rf"""
 WITH RECURSIVE split AS (SELECT doc_id, regexp_extract_all({_FOLDED}, '[^\x20\x09-\x0D]+') AS words FROM documents),
 placed AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
 shingles AS (
-    SELECT DISTINCT doc_id,
-        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
     FROM placed QUALIFY place <= greatest(n - 4, 1)),
 sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
 links AS (

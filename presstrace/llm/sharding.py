@@ -37,10 +37,12 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, bucket_byte
     buckets = max(-(-volume // bucket_bytes), shards)
 
     def scatter(numbered: DataFrame) -> DataFrame:
-        return numbered.withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed), "digest", "copy"), F.lit(buckets)).cast("int"))
+        draw = F.xxhash64(F.lit(seed), "digest", "copy")
+        return numbered.withColumn("bucket", F.pmod(draw, F.lit(buckets)).cast("int"))
 
     counts = scatter(repeat_rows(census, "copies", "copy", spread=True)).groupBy("bucket").count()
-    ends = with_running_sums(counts.withColumn(SLICE, F.shiftright("bucket", 12)), [], {"end": F.col("count")}, ["bucket"])
+    sliced = counts.withColumn(SLICE, F.shiftright("bucket", 12))
+    ends = with_running_sums(sliced, [], {"end": F.col("count")}, ["bucket"])
     starts = ends.select(F.col("bucket").alias("pile"), (F.col("end") - F.col("count")).alias("start"))
 
     # Only numbering tells repeated rows apart. Where there are none, each is copy 0 without a shuffle.

@@ -32,7 +32,8 @@ class Vocabulary:
         definition = json.loads(text)
         if not _keeps_every_byte(definition):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-        self.longest_added_token = max((len(added["content"].encode()) for added in definition["added_tokens"]), default=0)
+        added = [token["content"].encode() for token in definition["added_tokens"]]
+        self.longest_added_token = max(map(len, added), default=0)
         spellings = _spellings(definition)
         self._shared = spark.sparkContext.broadcast((text, spellings, pc.binary_length(spellings).to_numpy()))
         self._tokenizer: Tokenizer | None = None
@@ -111,6 +112,7 @@ def _spellings(definition: dict) -> pa.Array:
     # The file writes printable Latin-1 bytes as themselves, and the others as the code points from 256 on.
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     stand_ins = dict(enumerate(sorted(set(range(256)) - set(printable)), start=256))
-    known = {number: token.translate(stand_ins).encode("latin-1") for token, number in definition["model"]["vocab"].items()}
+    written = definition["model"]["vocab"]
+    known = {number: token.translate(stand_ins).encode("latin-1") for token, number in written.items()}
     known |= {added["id"]: added["content"].encode() for added in definition["added_tokens"]}
     return pa.array([known.get(number, b"") for number in range(max(known) + 2)], pa.binary())

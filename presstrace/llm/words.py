@@ -37,7 +37,7 @@ def chain(left: np.ndarray, right: np.ndarray | int) -> np.ndarray:
 
 
 def ngrams(hashes: np.ndarray, length: int) -> np.ndarray:
-    """At each position, the fingerprint of ``length`` words from there on. It means nothing where a text ends sooner."""
+    """At each position, the fingerprint of ``length`` words from there on; meaningless where a text ends sooner."""
     if length == 1:
         return hashes
     halves = ngrams(hashes, length // 2)
@@ -46,7 +46,7 @@ def ngrams(hashes: np.ndarray, length: int) -> np.ndarray:
 
 
 class Words:
-    """The words of several texts. Word ``i`` is ``data[starts[i]:ends[i]]``; ``bounds`` tells where each text begins."""
+    """The words of several texts. Word ``i`` is ``data[starts[i]:ends[i]]``, and texts begin at ``bounds``."""
 
     def __init__(self, texts: Values):
         # Eight blanks keep the texts apart, and let any word be read eight bytes at a time.

@@ -60,7 +60,8 @@ def test_bytes_that_are_no_text_become_replacement_characters(spark, vocabulary)
 def test_any_ids_are_decoded_as_the_library_does(frame, vocabulary, tokenizer):
     half_a_character = tokenizer.encode("😀").ids[:1]
     lists = [[], [50256, 13], [13, *half_a_character, 13], [13, 99_999]]
-    rows = [(ids, tokenizer.decode(ids, skip_special_tokens=False)) for ids in lists] + [(None, ""), ([None, -1, 13], ".")]
+    rows = [(ids, tokenizer.decode(ids, skip_special_tokens=False)) for ids in lists]
+    rows += [(None, ""), ([None, -1, 13], ".")]
     decoded = decode_tokens(with_working_names(frame(rows, "token_ids array<int>, expected string")), vocabulary)
     assert all(row.decoded == row.expected for row in decoded.collect())
 

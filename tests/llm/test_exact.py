@@ -44,7 +44,8 @@ def test_entries_whose_witnesses_differ_are_not_merged():
 
 
 def test_the_rows_that_stay_keep_all_their_columns(frame):
-    stay, go = [(3, "Same"), (3, "other"), (None, "no id"), (8, None)], [(3, "Same"), (1, "sAME"), (None, "other"), (7, "")]
+    stay = [(3, "Same"), (3, "other"), (None, "no id"), (8, None)]
+    go = [(3, "Same"), (1, "sAME"), (None, "other"), (7, "")]
     kept = drop_exact_duplicates(with_working_names(frame(go + stay, DOCS)), keep="largest", fold_case=True)
     assert bag(kept) == Counter((*row, *WORKING_NAMES) for row in stay)
 

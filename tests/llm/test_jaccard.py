@@ -7,7 +7,17 @@ from collections import Counter
 import pytest
 
 from presstrace.llm.jaccard import drop_near_duplicates, near_duplicate_classes, similar_pairs
-from tests.llm.corpus import DOCS, WORKING_NAMES, bag, edited, folded, odd_documents, prose, with_working_names, words_of
+from tests.llm.corpus import (
+    DOCS,
+    WORKING_NAMES,
+    bag,
+    edited,
+    folded,
+    odd_documents,
+    prose,
+    with_working_names,
+    words_of,
+)
 
 
 def by_all_pairs(rows: list[tuple], length: int = 5, percent: int = 80) -> Counter:
@@ -37,7 +47,8 @@ def test_odd_rows_chains_and_the_exact_threshold(frame):
 
 def test_no_link_is_lost_when_a_large_group_is_cut_into_many_tiles(frame, like_a_large_table):
     base = prose(7, 90)
-    rows = [(seed, edited(base, seed, 1 + seed % 4)) for seed in range(400)] + [(1000 + n, "the same") for n in range(200)]
+    rows = [(seed, edited(base, seed, 1 + seed % 4)) for seed in range(400)]
+    rows += [(1000 + n, "the same") for n in range(200)]
     expected = by_all_pairs(rows)
     assert 20 < len({name for _, _, name in expected}) < 380
     assert bag(near_duplicate_classes(frame(rows, DOCS), tile_weight=10_000)) == expected

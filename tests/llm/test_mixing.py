@@ -3,7 +3,6 @@
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from presstrace.llm.mixing import Mixer
 from presstrace.session import temporary_settings
@@ -18,7 +17,8 @@ BUDGETS = [0.0, 0.25, 1.5, 3.0]
 def mixer(frame):
     """Sources of 2,000, 2,000, 6,000 and 10,000 words, in documents of one to four words."""
     sources = ["a"] * 200 + ["B"] * 200 + ["é"] * 600 + [None] * 1000
-    return Mixer(frame([(4 * n + k, "w " * k, source) for n, source in enumerate(sources) for k in range(1, 5)], SOURCED))
+    rows = [(4 * n + k, "w " * k, source) for n, source in enumerate(sources) for k in range(1, 5)]
+    return Mixer(frame(rows, SOURCED))
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +53,8 @@ def test_coarser_histograms_and_salted_joins_find_the_same_thresholds(spark, mix
 
 
 def test_odd_rows_are_taken_with_all_their_columns_as_often_as_reported(frame):
-    rows = [(*row, "odd") for row in odd_documents()] + [(1, "no weight", "left out"), (2, "", "no words"), (3, "x", None)]
+    rows = [(*row, "odd") for row in odd_documents()]
+    rows += [(1, "no weight", "left out"), (2, "", "no words"), (3, "x", None)]
     mixer = Mixer(with_working_names(frame(rows, SOURCED)))
     weights = frame([("odd", 1.0), ("odd", 2.0), ("no words", 1.0), (None, 1.0), ("left out", None)], WEIGHTS)
     plan = mixer.plan(weights, [1.5], max_epochs=2)

@@ -31,7 +31,8 @@ def test_recall_reaches_nine_tenths_over_many_shards(frame, kind):
     random = np.random.default_rng(17)
     matrix = random.standard_normal((3000, 40))
     if kind != "scattered":
-        matrix = (matrix + 2 * random.standard_normal((12, 40))[random.integers(0, 12, 3000)]) * random.lognormal(size=(3000, 1))
+        matrix += 2 * random.standard_normal((12, 40))[random.integers(0, 12, 3000)]
+        matrix *= random.lognormal(size=(3000, 1))
     matrix = matrix.astype(np.float32)
     vectors = frame(list(enumerate(matrix.tolist())), VECTORS)
     index = build_index(vectors)

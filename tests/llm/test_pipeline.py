@@ -40,7 +40,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, folder, toke
     assert after == pytest.approx(1.5 * before, rel=0.02)
     assert Counter(row.doc_id for row in tokens) == mixed
     for row in tokens:
-        assert (row.token_ids, row.decoded_sha256) == (tokenizer.encode(TEXTS[row.doc_id]).ids, digest(TEXTS[row.doc_id]))
+        text = TEXTS[row.doc_id]
+        assert (row.token_ids, row.decoded_sha256) == (tokenizer.encode(text).ids, digest(text))
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])

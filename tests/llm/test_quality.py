@@ -70,7 +70,8 @@ def test_one_example_moves_its_features_as_the_update_rule_says(frame):
     model = train_classifier(frame([(1, "one"), (2, "two")], DOCS), frame([(1, 1), (2, 1)], LABELS), training)
     # The word, its shape, the two ends of the text, and the bias.
     gradients = [0.5 * np.sqrt(share) for share in (1 / 4, 1 / 4, 2 / 4, 1)]
-    assert sorted(model.weights[model.weights != 0]) == pytest.approx([(g - 0.1) / ((1 + g) / 2 + 0.5) for g in gradients])
+    expected = [(gradient - 0.1) / ((1 + gradient) / 2 + 0.5) for gradient in gradients]
+    assert sorted(model.weights[model.weights != 0]) == pytest.approx(expected)
 
 
 def test_a_stored_model_is_the_same(spark, model, tmp_path):

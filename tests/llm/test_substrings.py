@@ -34,7 +34,8 @@ def test_passages_of_a_window_go_and_shorter_ones_stay(frame):
     exact, short, halves, base = prose(11, 35), prose(12, 34), prose(13, 35), prose(14, 300)
     texts = [" ".join(prose(20 + n, 10) + passage + prose(30 + n, n)) for n, passage in enumerate([exact, short] * 2)]
     texts += [" ".join(halves[:20]), " ".join(halves[20:]), " ".join(halves), " ".join(exact).replace("Mi", "mi")]
-    texts += [" ".join(base), "\t\n".join(edited(base, 1, 4).split()), " ".join(prose(15, 40) * 2), "a " * 35, "b " * 36]
+    texts += [" ".join(base), "\t\n".join(edited(base, 1, 4).split())]
+    texts += [" ".join(prose(15, 40) * 2), "a " * 35, "b " * 36]
     rows = [*enumerate(texts), *odd_documents()]
     cleaned = remove_repeated_passages(with_working_names(frame(rows, DOCS)), window=35, block_bytes=50_000)
     assert cleaned.columns[:-4] == ["doc_id", "text", *WORKING_NAMES]
