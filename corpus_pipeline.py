@@ -17,7 +17,14 @@ from presstrace.llm.bpe import encode_texts
 from presstrace.llm.exact import drop_exact_duplicates
 from presstrace.llm.jaccard import drop_near_duplicates
 from presstrace.llm.mixing import Mixer
-from presstrace.llm.queries import GOOD_SCORE, MIX_BUDGET, corpus_table, quality_model, standard_mix, standard_vocabulary
+from presstrace.llm.queries import (
+    GOOD_SCORE,
+    MIX_BUDGET,
+    corpus_table,
+    quality_model,
+    standard_mix,
+    standard_vocabulary,
+)
 from presstrace.session import start_session
 from presstrace.workspace import new_folder
 
