@@ -123,7 +123,7 @@ def _stream_options(command: ArgumentParser) -> None:
     command.add_argument("--every", help="a trigger interval such as '30 seconds'; without it, catch up and stop")
     command.add_argument("--files", type=int, help="the most files per batch")
     command.add_argument("--assignments", metavar="PATH", help="the table of force limits, for overloads")
-    parts = command.add_argument_group("parts", "How statistics and features file their tables; fixed by the first batch.")
+    parts = command.add_argument_group("parts", "How statistics and features file their rows; fixed at the start.")
     parts.add_argument("--period-minutes", type=int, default=24 * 60, metavar="N", help="the time in one part")
     parts.add_argument("--buckets", type=int, default=16, metavar="N", help="parts per period")
     parts.add_argument("--key-buckets", type=int, default=1024, metavar="N", help="parts of the summaries by run")

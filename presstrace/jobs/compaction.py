@@ -50,7 +50,8 @@ def compact_derived(outputs: Outputs, rows_per_file: int = ROWS_PER_FILE) -> Non
     chosen, columns = scattered.attach(stored), [named(name) for name in stored.columns]
     # Only a run that fills several files needs its rows numbered. The hash orders the rows of one time repeatably.
     small = chosen.where(F.col("_rows") <= rows_per_file).select(*columns, F.lit(0).alias("_file"))
-    numbered = with_places(time_slices(chosen.where(F.col("_rows") > rows_per_file)), keys, ["time", F.xxhash64(*columns)])
+    large = time_slices(chosen.where(F.col("_rows") > rows_per_file))
+    numbered = with_places(large, keys, ["time", F.xxhash64(*columns)])
     filed = small.union(numbered.select(*columns, floor_div(F.col("place") - 1, rows_per_file)))
     width = write_width(filed, scattered.table.agg(F.sum("_rows")).first()[0])
     dataset.rewrite(filed.repartition(width, *keys, "_file").drop("_file"), rows_per_file)

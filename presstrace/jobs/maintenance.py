@@ -66,7 +66,7 @@ def deduplicate_derived(source: Outputs, target: Outputs, load: str = "deduplica
 
 
 def statistics_table(spark: SparkSession, path: str) -> MergeTable:
-    """Run statistics with the primary key run and robot, the last ``load`` that had the key, and how many ``loads`` did.
+    """Run statistics keyed by run and robot, with the last ``load`` that had the key and how many ``loads`` did.
 
     The key alone decides which rows merge, so no setting can make one appear twice.
     """

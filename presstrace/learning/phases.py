@@ -98,7 +98,8 @@ def _contact_depth(signals: DataFrame, by_force: Column) -> Column:
         .groupBy(*robot, "depth")
         .agg(F.sum(F.when(by_force, -1).otherwise(1)).alias("free"))
     )
-    summed = ordered.with_running_sums(ordered.range_slices(votes, robot, order), robot, {"surplus": F.col("free")}, order)
+    sliced = ordered.range_slices(votes, robot, order)
+    summed = ordered.with_running_sums(sliced, robot, {"surplus": F.col("free")}, order)
     cuts = summed.groupBy(*robot).agg(F.max(F.struct("surplus", "depth"))["depth"])
     return F.coalesce(*(F.when(F.col("robot_id") == which, depth) for which, depth in cuts.collect()), F.lit(0.0))
 

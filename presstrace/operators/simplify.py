@@ -65,9 +65,8 @@ def _split(points: DataFrame, tolerance: float, forced: bool) -> DataFrame:
     """One step of the method: each segment as it is if it is ``straight`` enough, and else its pieces."""
     place, first, last = (F.col(f"{name}.place") for name in ("point", "first", "last"))
     inner = F.when((place > first) & (place < last), F.struct(_deviation().alias("distance"), -place, "point"))
-    judged = points.groupBy(*TRACK, "first", "last").agg(
-        F.max(inner).alias("farthest"), F.max(F.when(place == floor_div(first + last, 2), F.col("point"))).alias("middle")
-    )
+    middle = F.when(place == floor_div(first + last, 2), F.col("point"))
+    judged = points.groupBy(*TRACK, "first", "last").agg(F.max(inner).alias("farthest"), F.max(middle).alias("middle"))
     straight = F.coalesce(F.col("farthest.distance") <= tolerance, F.lit(True))
     lopsided = F.lit(forced) & (4 * F.abs(F.col("farthest.point.place") - F.col("middle.place")) > last - first)
     cuts = F.when(~straight, F.col("farthest.point")), F.when(~straight & lopsided, F.col("middle"))

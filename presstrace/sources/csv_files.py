@@ -43,9 +43,9 @@ def read_files(spark: SparkSession, path: str, section_lines: int = _LINES_PER_B
     numbered = lines.withColumn("section", floor_div(F.col("row"), section_lines))
     sections = checkpoint(numbered.groupBy(*keys).agg(texts.alias("lines")))
 
-    in_file = Window.partitionBy("file_name").orderBy("split", "section")
+    earlier = before_now(Window.partitionBy("file_name").orderBy("split", "section"))
     outline = sections.select(*keys, F.size("lines").alias("size"), F.get("lines", 0).alias("top")).select(
-        *keys, F.sum("size").over(before_now(in_file)).alias("before"), F.first("top").over(before_now(in_file)).alias("head")
+        *keys, F.sum("size").over(earlier).alias("before"), F.first("top").over(earlier).alias("head")
     )
     return sections.join(outline, keys).select(
         F.xxhash64("file_name").alias("file_id"),

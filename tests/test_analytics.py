@@ -45,7 +45,8 @@ def test_simplified_paths_stay_within_tolerance_with_few_points(spark, awkward_d
     ids=["straight", "resting", "one_corner"],
 )
 def test_a_long_path_keeps_only_its_ends_and_corners(spark, x, y, corners):
-    path = spark.sql(f"SELECT 1 run_uuid, 1 robot_id, timestamp_millis(10 * id) time, {x} x, {y} y, 0D z FROM range(100000)")
+    place = "1 run_uuid, 1 robot_id, timestamp_millis(10 * id) time"
+    path = spark.sql(f"SELECT {place}, {x} x, {y} y, 0D z FROM range(100000)")
     assert [time // (10 * MS) for (time,) in as_tuples(simplify_paths(path).select("time"))] == [0, *corners, 99_999]
 
 

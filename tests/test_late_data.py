@@ -17,7 +17,7 @@ def test_floating_ids_select_the_run_that_they_are_stored_under(frame):
     floating = RAW_READING.replace("run_uuid bigint", "run_uuid double")
     history = frame([reading(0, run=7.0), reading(10 * MS, run=7.75), reading(0, run=8.0)], floating)
     for late in (frame([reading(20 * MS, run=7.5)], floating), frame([reading(20 * MS, run=7)])):
-        assert as_tuples(runs_to_reprocess(history, late)) == sorted(reading(step * 10 * MS, run=7) for step in range(3))
+        assert as_tuples(runs_to_reprocess(history, late)) == sorted(reading(ms * MS, run=7) for ms in (0, 10, 20))
 
 
 def test_a_source_with_other_names_and_typed_times_can_take_late_readings(frame):

@@ -81,7 +81,8 @@ def test_compaction_keeps_every_row_and_touches_only_scattered_runs(frame, outpu
     compact_derived(outputs, rows_per_file=5)
     assert stored() == rows and files(tmp_path / "derived" / "run_uuid=3") == untouched
     assert len(files(tmp_path / "derived" / "run_uuid=2", "*.parquet")) == 1
-    times = sorted(pq.read_table(path)["time"].to_pylist() for path in files(tmp_path / "derived" / "run_uuid=1", "*.parquet"))
+    paths = files(tmp_path / "derived" / "run_uuid=1", "*.parquet")
+    times = sorted(pq.read_table(path)["time"].to_pylist() for path in paths)
     assert [len(part) for part in times] == [5, 5, 5, 2] and all(a[-1] <= b[0] for a, b in pairwise(times))
 
     compact = files(tmp_path)

@@ -79,8 +79,9 @@ def test_a_pure_tone_has_all_its_power_in_one_harmonic(answer):
 
 def test_a_force_that_follows_30_ms_later_is_found(answer):
     levels = [3, 1, 4, 1, 5, 9, 2, 6, 5, 3, 5, 8, 9, 7]
-    readings = [row for step, level in enumerate(levels) for row in force((step - 7) * 10 * MS, level)]
-    readings += [row for step, level in enumerate(levels) for row in force((step - 4) * 10 * MS, 2.0 * level + 1, robot=2)]
+    readings = []
+    for step, level in enumerate(levels, start=-7):
+        readings += force(step * 10 * MS, level) + force((step + 3) * 10 * MS, 2.0 * level + 1, robot=2)
     assert answer(pressing.robot_force_lag, readings, "lag_ms", "pairs", "correlation") == [(30, 14, pytest.approx(1))]
 
 
@@ -96,7 +97,8 @@ def test_a_dropout_is_longer_than_50_ms_and_at_most_a_second(answer):
 def test_a_spike_needs_ten_neighbours_and_more_than_ten_deviations(answer):
     # Around the middle value the median is 6 and the median deviation 3, so 36 is on the limit and 37 beyond it.
     def channel(field: str, middle: float) -> list[tuple]:
-        return [reading(place * MINUTE, field, value) for place, value in enumerate([1, 2, 3, 4, 5, middle, 6, 7, 8, 9, 999])]
+        values = [1, 2, 3, 4, 5, middle, 6, 7, 8, 9, 999]
+        return [reading(place * 30 * MINUTE, field, value) for place, value in enumerate(values)]
 
     readings = channel("x", 37.0) + channel("y", 36.0)
     found = answer(sensors.reading_spikes, readings, "field", "time", "value", "local_median", "local_mad")
@@ -111,11 +113,13 @@ def test_quartiles_of_time_are_interpolated_and_rounded_down(answer):
 
 def test_a_tool_adds_up_the_distances_of_its_runs(answer, tmp_path):
     schema = {"assignment_id": pa.int64(), "run_uuid": pa.int64(), "robot_id": pa.int64(), "tool_code": pa.string()}
-    revisions = [(9, 1, "old", 0), (1, 1, "tip", 1), (2, 2, "old", 1), (3, 2, "tip", 1), (4, 3, "tip", 0), (5, 4, None, 0)]
+    revisions = [(9, 1, "old", 0), (1, 1, "tip", 1), (2, 2, "old", 1), (3, 2, "tip", 1)]
+    revisions += [(4, 3, "tip", 0), (5, 4, None, 0)]
     rows = [(number, run, 1, tool, 1.0, instant(time)) for number, run, tool, time in revisions]
     write_table(tmp_path, "run_assignments", schema | {"force_limit": pa.float64(), "updated_at": INSTANT}, rows)
     readings = track(1, steps=3) + track(2, steps=2) + [reading(-HOUR, run=3)] + track(4)
-    assert answer(production.tool_odometer, readings, "tool_code", "use_no", "run_uuid", "total_distance", "odometer") == [
+    columns = "tool_code", "use_no", "run_uuid", "total_distance", "odometer"
+    assert answer(production.tool_odometer, readings, *columns) == [
         ("tip", 1, 3, None, 0.0),
         ("tip", 2, 1, 6.0, 6.0),
         ("tip", 3, 2, 3.0, 9.0),
@@ -140,7 +144,8 @@ def test_the_recommended_width_is_the_ninth_of_ten_gaps_of_the_slowest_channel(a
 
 
 def test_diagnostics_cover_tracks_that_have_no_bin(answer):
-    readings = [*track(1), reading(0, " X", 0.0), reading(0, "fz"), reading(0, "motor temp", run=2), reading(0, robot=9)]
+    readings = [*track(1), reading(0, " X", 0.0), reading(0, "fz")]
+    readings += [reading(0, "motor temp", run=2), reading(0, robot=9)]
     columns = "run_uuid", "x", "y", "fx", "fz", "avg_null_field", "stored_bins", "total_distance"
     assert answer(loads.etl_load_diagnostics, readings, *columns) == [
         (1, 4, 3, 0, 1, (2 + 3 + 3) / 3, 3, 6.0),
