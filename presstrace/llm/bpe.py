@@ -19,7 +19,6 @@ from presstrace.llm.vocabulary import Vocabulary
 
 LEAF_CHARS = 1 << 15
 
-_ENCODE_BYTES = 12 << 20
 _DECODE_ROWS = 1000
 # Where a text is split into words depends on at most this many characters around the place.
 _CONTEXT = 4
@@ -111,10 +110,9 @@ def _encode(rows: DataFrame, vocabulary: Vocabulary, round_trip: bool) -> DataFr
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch["text"], _ENCODE_BYTES):
+            for piece in pieces(batch["text"]):
                 tokens = vocabulary.encode(batch["text"][piece])
-                for part in pieces(batch["text"][piece]):
-                    yield _finish(batch[piece][part].drop_columns("text"), tokens[part], vocabulary, round_trip)
+                yield _finish(batch[piece].drop_columns("text"), tokens, vocabulary, round_trip)
 
     return rows.mapInArrow(encode, _with_tokens(rows, round_trip))
 

@@ -9,11 +9,12 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from presstrace.llm.arrays import Values, contiguous, raw_bytes
+from presstrace.llm.arrays import Values, contiguous, pieces, raw_bytes
 from presstrace.llm.words import is_blank
 
 _MOST_FILE_BYTES = 64 << 20
-_WORDS_PER_CALL = 2048
+_BYTES_PER_CALL = 1 << 14
+_REMEMBERED_BYTES = 16 << 20
 # The second-last bytes of the white space characters beyond ASCII, in UTF-8.
 _IN_WIDE_SPACE = np.isin(np.arange(256), (0x80, 0x81, 0x9A, 0xA0, 0xC2))
 
@@ -34,15 +35,14 @@ class Vocabulary:
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         added = [token["content"].encode() for token in definition["added_tokens"]]
         self.longest_added_token = max(map(len, added), default=0)
-        spellings = _spellings(definition)
-        self._shared = spark.sparkContext.broadcast((text, spellings, pc.binary_length(spellings).to_numpy()))
-        self._tokenizer: Tokenizer | None = None
+        # A worker keeps a broadcast between tasks, and with it the tokenizer and the encoded words that it adds here.
+        self._shared = spark.sparkContext.broadcast({"definition": text, "spellings": _spellings(definition)})
 
     def encode(self, texts: Values) -> pa.ListArray:
         """The token ids of each text. A null text has none.
 
-        No token reaches from other characters into white space, so the texts are cut there, and each distinct piece is
-        encoded once.
+        No token reaches from other characters into white space, so the texts are cut there into words, most of which
+        have been encoded before.
         """
         data, offsets = raw_bytes(texts)
         cuts = np.zeros(len(data) + 1, bool)
@@ -51,21 +51,21 @@ class Vocabulary:
         bounds = np.flatnonzero(cuts)
         words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
         coded = words.dictionary_encode()
-        tokens = self._encode_distinct(coded.dictionary).take(coded.indices)
+        tokens = self._recall(coded.dictionary).take(coded.indices)
         return pa.ListArray.from_arrays(tokens.offsets.take(np.searchsorted(bounds, offsets)), tokens.values)
 
     def reencode(self, ids: np.ndarray) -> np.ndarray:
         """The ids of the text that ``ids`` spell, which must begin and end with whole characters."""
-        text = raw_bytes(self._shared.value[1].take(ids))[0].tobytes().decode()
+        text = raw_bytes(self._spellings.take(ids))[0].tobytes().decode()
         return self._ids([text])
 
     def starts_character(self, token: int) -> bool:
         """Whether a token begins with the first byte of a character."""
-        return self._shared.value[1][token].as_py()[0] & 0xC0 != 0x80
+        return self._spellings[token].as_py()[0] & 0xC0 != 0x80
 
     def decode(self, tokens: Values) -> pa.Array:
         """The text of each list of ids. Null and unknown ids are left out, and broken characters become U+FFFD."""
-        spellings, tokens = self._shared.value[1], contiguous(tokens)
+        spellings, tokens = self._spellings, contiguous(tokens)
         ids = tokens.flatten().fill_null(-1).to_numpy()
         spelled = spellings.take(np.where((ids >= 0) & (ids < len(spellings)), ids, len(spellings) - 1))
         bounds = np.concatenate(([0], tokens.value_lengths().fill_null(0).to_numpy().cumsum()))
@@ -75,19 +75,38 @@ class Vocabulary:
         except pa.ArrowInvalid:
             return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
-    def _encode_distinct(self, words: pa.Array) -> pa.ListArray:
-        calls = (words[at : at + _WORDS_PER_CALL].to_pylist() for at in range(0, len(words), _WORDS_PER_CALL))
+    @property
+    def _spellings(self) -> pa.Array:
+        return self._shared.value["spellings"]
+
+    def _recall(self, words: pa.Array) -> pa.ListArray:
+        """The tokens of distinct words. Only those that this process does not remember are encoded."""
+        known = self._shared.value.get("known") or self._encode_words(words[:0])
+        if known.nbytes > _REMEMBERED_BYTES:
+            # Common words are met early, so it is the later half that is forgotten.
+            known = known[: len(known) // 2]
+        asked_as = pc.index_in(known["word"], words).fill_null(-1).to_numpy()
+        rows = np.full(len(words), -1)
+        rows[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
+        new = np.flatnonzero(rows < 0)
+        rows[new] = len(known) + np.arange(len(new))
+        known = self._shared.value["known"] = pa.concat_batches([known, self._encode_words(words.take(new))])
+        return known["tokens"].take(rows)
+
+    def _encode_words(self, words: pa.Array) -> pa.RecordBatch:
+        calls = (words[piece].to_pylist() for piece in pieces(words, _BYTES_PER_CALL))
         ids = np.concatenate([np.empty(0, np.int32), *map(self._ids, calls)])
-        ends = np.concatenate(([0], self._shared.value[2][ids].cumsum()))
-        return pa.ListArray.from_arrays(np.searchsorted(ends, raw_bytes(words)[1]), ids)
+        bounds = np.searchsorted(raw_bytes(self._spellings.take(ids))[1], raw_bytes(words)[1])
+        return pa.record_batch({"word": words, "tokens": pa.ListArray.from_arrays(bounds, ids)})
 
-    def _ids(self, pieces: list[str]) -> np.ndarray:
+    def _ids(self, texts: list[str]) -> np.ndarray:
         """The ids of several texts, each encoded on its own, one after the other."""
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._shared.value[0])
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        return np.array(self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False).ids, np.int32)
+        if (tokenizer := self._shared.value.get("tokenizer")) is None:
+            tokenizer = self._shared.value["tokenizer"] = Tokenizer.from_str(self._shared.value["definition"])
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+        [encoding] = tokenizer.encode_batch_fast([texts], is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, np.int32)
 
 
 def _keeps_every_byte(definition: dict) -> bool:

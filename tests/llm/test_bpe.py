@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from presstrace.llm.bpe import concatenate, decode_tokens, encode_texts
 from presstrace.llm.queries import standard_vocabulary
 from presstrace.llm.vocabulary import Vocabulary
-from tests.llm.corpus import DOCS, odd_documents, with_working_names
+from tests.llm.corpus import DOCS, odd_documents, prose, with_working_names
 
 examples = settings(deadline=None, derandomize=True, database=None, max_examples=300)
 FRAGMENTS = [
@@ -51,6 +51,14 @@ def test_odd_rows_are_encoded_and_decoded_exactly(frame, vocabulary, tokenizer,
     assert Counter((doc_id, tuple(ids), text) for doc_id, ids, text in encoded.collect()) == expected
 
 
+def test_forgetting_encoded_words_changes_no_token(spark, tokenizer_dir, tokenizer, monkeypatch):
+    monkeypatch.setattr("presstrace.llm.vocabulary._REMEMBERED_BYTES", 2000)
+    forgetful = standard_vocabulary(spark, str(tokenizer_dir))
+    for seed in (1, 2, 1, 3, 2, 1):
+        text = " ".join(prose(seed, 40))
+        assert forgetful.encode(pa.array([text])).to_pylist() == [tokenizer.encode(text).ids]
+
+
 def test_bytes_that_are_no_text_become_replacement_characters(spark, vocabulary):
     # Deliberately corrupted, made up for the test.
     broken = spark.sql("SELECT 1 AS doc_id, cast(x'61ff62' AS string) AS text")
