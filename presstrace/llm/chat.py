@@ -7,15 +7,19 @@ from functools import reduce
 from hashlib import sha256
 from itertools import groupby, islice
 from operator import itemgetter, or_
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from presstrace.functions.evaluation import once
+from presstrace.functions.instants import floor_div
 from presstrace.llm.arrays import table_of
 from presstrace.llm.frames import text_or_empty
-from presstrace.operators.ordered import before_now, throughout
+from presstrace.operators.joins import Lookup
+from presstrace.operators.ordered import SLICE, with_neighbours
 
 SLICE_TURNS = 4096
 
@@ -28,7 +32,6 @@ _AUDIT = pa.schema(
         "loss_chars": pa.int64(),
         "loss_sha256": pa.string(),
         "formatted_chars": pa.int64(),
-        "first_fault": pa.string(),
     }
 )
 
@@ -115,49 +118,55 @@ class ChatTemplate:
         return F.when(needed, F.regexp_replace(text, "|".join(places), f"\\{self.escape}")).otherwise(text)
 
 
-def format_chats(turns: DataFrame, template: ChatTemplate | None = None, slice_turns: int = SLICE_TURNS) -> DataFrame:
+CHATML = ChatTemplate()
+
+
+class FormattedChats(NamedTuple):
+    """Formatted ``turns``, and the ``faults`` that the machine found in their order."""
+
+    turns: DataFrame
+    faults: DataFrame
+
+    def accepted(self) -> DataFrame:
+        """The turns of the conversations without any fault."""
+        faulty = Lookup(self.faults.select(_conversation()).distinct(), ["conversation"])
+        return faulty.attach(self.turns.select("*", _conversation()), "left_anti", ["segments"]).drop("conversation")
+
+
+def format_chats(turns: DataFrame, template: ChatTemplate = CHATML, slice_turns: int = SLICE_TURNS) -> FormattedChats:
     """Check and format rows of ``conv_id``, ``turn``, ``role`` and ``text``. Other columns are ignored.
 
-    Each row comes back as ``conv_id``, ``position`` (from 0), ``role``, ``fault`` and ``segments``. The segments' texts
-    in order of position are the formatted conversation. A faulty turn is still formatted, and the machine goes on from
-    its role, so the caller decides what to drop.
+    Each row comes back with ``segments`` in place of its text. Their texts, in the order of the turns, are the
+    formatted conversation. Each turn that the machine refuses is also listed with its ``fault``. It is formatted all
+    the same, and the machine goes on from its role, so that the caller sees all faults and decides what to drop.
 
-    No conversation is gathered in one place. The machine runs over slices of ``slice_turns`` turn numbers, each from
-    the state in which the slice before it ends.
+    No text is shuffled, and no conversation is gathered in one place. The machine needs only the roles, and runs over
+    slices of ``slice_turns`` turn numbers, each from the state in which the slice before it ends.
 
     A null text or role counts as empty. Turns without a number come last, and turns with the same number are ordered
-    by role, then text; repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation. Texts of
-    any length are kept whole, and an empty table gives an empty result.
+    by role, then text. Repeated rows are repeated turns, though turns of one number and role have only their first
+    fault listed. Rows without a ``conv_id`` form one conversation. Texts of any length are kept whole, and an empty
+    table gives empty results.
     """
-    template = template or ChatTemplate()
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST))
-    # Structs are equal where both hold null, so conversations without an id meet their summaries.
-    piece = F.struct("conv_id", F.floor(number / slice_turns).alias("slice"))
-    texts = (text_or_empty(name).alias(name) for name in ("role", "text"))
-    rows = turns.select(piece.alias("piece"), number.alias("number"), *texts)
-
-    across = Window.partitionBy("piece.conv_id").orderBy("piece.slice")
-    slices = rows.groupBy("piece").agg(F.count("*").alias("turns"), F.max(F.struct("number", "role")).alias("last"))
-    entries = slices.select(
-        "piece",
-        F.lag("last.role").over(across).alias("entry_state"),
-        F.coalesce(F.sum("turns").over(before_now(across)), F.lit(0)).alias("earlier"),
-        F.sum("turns").over(throughout(across)).alias("total"),
+    role = text_or_empty("role").alias("role")
+    rows = turns.select("conv_id", F.col("turn").cast("long").alias("turn"), role, text_or_empty("text").alias("text"))
+    formatted = rows.withColumn("segments", template.segments(F.col("role"), F.col("text"))).drop("text")
+
+    steps = rows.groupBy(_conversation(), _place()).agg(F.count("*").alias("copies"))
+    step, piece = F.struct("place", "copies").alias("step"), floor_div(F.col("place.turn"), slice_turns)
+    sliced = steps.select("conversation", step, F.coalesce(piece, F.lit(0)).alias(SLICE))
+    walked = with_neighbours(sliced.repartition("conversation", SLICE), ["conversation"], ["step"], ["step"])
+    state, role, repeats = F.col("step_before.place.role"), F.col("step.place.role"), F.col("step.copies") > 1
+    is_last = F.isnull("step_after")
+    fault = F.coalesce(
+        template.fault(state, role, is_last & ~repeats), F.when(repeats, template.fault(role, role, is_last))
     )
+    number = F.nullif("step.place.turn", F.lit(_LAST)).alias("turn")
+    judged = walked.select("conversation.conv_id", number, role, fault.alias("fault"))
+    return FormattedChats(formatted, judged.where(F.isnotnull("fault")))
 
-    inside = Window.partitionBy("piece").orderBy("number", "role", "text")
-    walked = rows.join(entries, "piece").withColumns(
-        {
-            "position": F.col("earlier") + F.row_number().over(inside) - 1,
-            "state": F.coalesce(F.lag("role").over(inside), "entry_state"),
-        }
-    )
-    fault = template.fault(F.col("state"), F.col("role"), F.col("position") == F.col("total") - 1)
-    segments = template.segments(F.col("role"), F.col("text"))
-    return walked.select("piece.conv_id", "position", "role", fault.alias("fault"), segments.alias("segments"))
 
-
-def audit_chats(formatted: DataFrame, template: ChatTemplate | None = None) -> DataFrame:
+def audit_chats(formatted: FormattedChats, template: ChatTemplate = CHATML) -> DataFrame:
     """Read the output of :func:`format_chats` back, and sum up each conversation, which needs an integer id.
 
     ``turns_sha256`` covers role, newline, text and newline of each turn, as parsed from the formatted text.
@@ -165,32 +174,44 @@ def audit_chats(formatted: DataFrame, template: ChatTemplate | None = None) -> D
     conversation that the machine accepts. SHA-256 cannot be computed in parts, so the turns of a conversation stream
     through one task, in constant memory.
     """
-    template = template or ChatTemplate()
-    written = formatted.withColumn("written", F.array_join("segments.text", ""))
+    laid_out = formatted.turns.withColumn("segments", once(F.col("segments")))
+    written = laid_out.withColumn("written", once(F.array_join("segments.text", "")))
     role, text = template.parse(F.col("written"))
     masked = F.array_join(F.filter("segments", lambda segment: segment["loss"])["text"], "")
     turns = written.select(
         F.col("conv_id").cast("long").alias("conv_id"),
-        "position",
-        F.concat(role, F.lit("\n"), text, F.lit("\n")).cast("binary").alias("turn"),
+        "turn",
+        role.alias("role"),
+        text.alias("text"),
         template.unescaped(masked).alias("trained"),
         F.length("written").alias("chars"),
-        "fault",
     )
-    ordered = turns.repartition("conv_id").sortWithinPartitions("conv_id", "position")
-    return ordered.mapInArrow(_digests, from_arrow_schema(_AUDIT))
+    ordered = turns.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
+    digests = ordered.mapInArrow(_digests, from_arrow_schema(_AUDIT))
+    first_faults = formatted.faults.groupBy(F.col("conv_id").alias("faulty")).agg(
+        F.min_by("fault", _place()).alias("first_fault")
+    )
+    return digests.join(first_faults, F.col("conv_id").eqNullSafe(F.col("faulty")), "left").drop("faulty")
+
+
+def _conversation() -> Column:
+    """The id in a struct, in which null equals null."""
+    return F.struct("conv_id").alias("conversation")
+
+
+def _place() -> Column:
+    return F.struct(F.coalesce("turn", F.lit(_LAST)).alias("turn"), "role").alias("place")
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def summary(conv_id: int | None, turns: Iterator[tuple]) -> tuple:
         everything, masked = sha256(), sha256()
-        count, loss_chars, formatted_chars, first_fault = 0, 0, 0, None
-        for count, (_, _, turn, trained, chars, fault) in enumerate(turns, start=1):
-            everything.update(turn)
+        count = loss_chars = formatted_chars = 0
+        for _, _, role, text, trained, chars in turns:
+            everything.update(f"{role}\n{text}\n".encode())
             masked.update(trained.encode())
-            loss_chars, formatted_chars = loss_chars + len(trained), formatted_chars + chars
-            first_fault = first_fault or fault
-        return conv_id, count, everything.hexdigest(), loss_chars, masked.hexdigest(), formatted_chars, first_fault
+            count, loss_chars, formatted_chars = count + 1, loss_chars + len(trained), formatted_chars + chars
+        return conv_id, count, everything.hexdigest(), loss_chars, masked.hexdigest(), formatted_chars
 
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     summaries = (summary(*conversation) for conversation in groupby(rows, itemgetter(0)))

@@ -15,9 +15,9 @@ OVERLAPPING = ChatTemplate(opening="###", after_role=": ", closing="$$", separat
 
 def test_a_conversation_is_laid_out_with_the_loss_on_the_answer_and_its_end(frame):
     turns = frame([(1, 5, "assistant", "Yes <|im_end|>"), (1, 2, "user", "a\\b?")], TURNS)
-    formatted = format_chats(with_working_names(turns)).orderBy("position").collect()
-    assert [(turn.position, turn.fault) for turn in formatted] == [(0, None), (1, None)]
-    assert [tuple(segment) for turn in formatted for segment in turn.segments] == [
+    formatted, faults = format_chats(with_working_names(turns))
+    assert faults.isEmpty() and "Exchange" not in formatted._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(segment) for turn in formatted.orderBy("turn").collect() for segment in turn.segments] == [
         ("header", "<|im_start|>user\n", False),
         ("content", "a\\\\b?", False),
         ("closing", "<|im_end|>", False),
@@ -38,9 +38,11 @@ def test_the_machine_names_each_fault_however_a_conversation_is_sliced(frame, sl
         [("user", None), ("assistant", None), ("user", "bad_end")],
         [("user", None), ("narrator", "unknown_role"), ("assistant", "out_of_order")],
     ]
-    rows = [(conv, 3 * place - 4, role, "") for conv, turns in enumerate(expected) for place, (role, _) in enumerate(turns)]
-    formatted = format_chats(frame(rows[::-1], TURNS), slice_turns=slice_turns).drop("segments")
-    assert sorted(bag(formatted)) == [(c, at, *turn) for c, turns in enumerate(expected) for at, turn in enumerate(turns)]
+    judged = [(conv, 3 * place - 4, *turn) for conv, turns in enumerate(expected) for place, turn in enumerate(turns)]
+    judged += [(9, 0, "user", None), (9, None, "assistant", None), (9, None, "assistant", "out_of_order")]
+    formatted = format_chats(frame([(*row[:3], "") for row in reversed(judged)], TURNS), slice_turns=slice_turns)
+    assert bag(formatted.faults) == Counter(row for row in judged if row[3])
+    assert bag(formatted.accepted().drop("segments")) == Counter(row[:3] for row in judged if row[0] == 0)
 
 
 @pytest.mark.parametrize("template", [ChatTemplate(), OVERLAPPING], ids=["usual", "overlapping"])
@@ -48,7 +50,7 @@ def test_no_text_or_role_forges_a_marker_and_all_are_read_back(frame, template):
     dice = random.Random(4)
     parts = [*template.controls, *template.opening, *template.after_role, template.escape, "\\", "$1", "\r", "😀", "a"]
     rows = [(n, 0, *("".join(dice.choices(parts, k=dice.randrange(9))) for _ in range(2))) for n in range(400)]
-    formatted = format_chats(frame(rows, TURNS), template)
+    formatted = format_chats(frame(rows, TURNS), template).turns
     read_back = formatted.select("conv_id", F.lit(0), *template.parse(F.array_join("segments.text", "")))
     assert bag(read_back) == Counter(rows)
     contents = [turn.segments[1].text for turn in formatted.collect()]
@@ -76,10 +78,11 @@ def test_odd_turns_have_a_defined_order_and_digest(frame):
     )
 
 
-def test_one_long_conversation_is_formatted_by_all_tasks(spark, like_a_large_table):
-    turns = spark.sql("SELECT 1 conv_id, id turn, if(id % 2 = 0, 'user', 'assistant') role, 'hm' text FROM range(20000)")
-    formatted = format_chats(turns, slice_turns=100).groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("fault"))
-    assert all(rows < 5000 and faults == 0 for _, rows, faults in formatted.collect())
+def test_one_long_conversation_is_checked_by_all_tasks(spark, like_a_large_table):
+    monologue = spark.sql("SELECT 1 conv_id, id turn, 'user' role, 'hm' text FROM range(20000)")
+    per_task = format_chats(monologue, slice_turns=100).faults.groupBy(F.spark_partition_id()).count()
+    faults = [count for _, count in per_task.collect()]
+    assert sum(faults) == 19_999 and max(faults) < 5000
 
 
 def test_no_turns_give_no_conversations(frame):
