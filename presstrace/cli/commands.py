@@ -22,7 +22,7 @@ from presstrace.sinks import parquet
 from presstrace.sinks.outputs import Outputs
 from presstrace.sources import csv_files
 from presstrace.sources.plant import force_limits, run_verdicts
-from presstrace.sources.readings import read_source, typed
+from presstrace.sources.readings import read_source, typed, with_run_ids
 from presstrace.streaming.arrivals import MESSAGE, arriving_files
 from presstrace.streaming.features import LiveBins, LiveFeatures, LiveStatistics
 from presstrace.streaming.ingest import CleanIngest, GatewayQuality, UniqueMessages
@@ -93,7 +93,9 @@ def profile(spark: SparkSession, config: Config, args: Namespace) -> None:
 
 def bin_width(spark: SparkSession, config: Config, args: Namespace) -> None:
     """Recommend a bin width from the cadence of the slowest channel."""
-    width = cadence.recommended_width(accepted_readings(read_source(spark, config), config), config.fields)
+    raw = read_source(spark, config)
+    readings = accepted_readings(raw, config)
+    width = cadence.recommended_width(readings, config.fields, cadence.long_runs(with_run_ids(raw, config.renames)))
     print("no channel has two readings" if width is None else f"bin_width_ms = {width / timedelta(milliseconds=1)}")
 
 

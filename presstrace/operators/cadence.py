@@ -15,6 +15,7 @@ from presstrace.functions.instants import bin_start, floor_div, micros, micros_b
 from presstrace.functions.numeric import total
 from presstrace.functions.text import named
 from presstrace.operators import ordered
+from presstrace.operators.cleaning import only_fields
 from presstrace.operators.joins import attach
 from presstrace.operators.ordered import INSTANT_SLICE_WIDTH
 from presstrace.operators.points import counts_by_instant, greatest_values, per_field
@@ -42,18 +43,43 @@ def channel_cadence(readings: DataFrame, fields: Sequence[str] = FIELDS) -> Data
     return _cadence(counts_by_instant(readings, fields), fields)
 
 
-def slowest_cadence(readings: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+def long_runs(rows: DataFrame, most_rows: int = 1_000_000, most_runs: int = 10_000) -> list[int] | None:
+    """The runs with more than ``most_rows``; None if they are too many to list. Only the run ids are read."""
+    counted = rows.where(F.isnotnull("run_uuid")).groupBy(*RUN).count().where(F.col("count") > most_rows)
+    runs = [run for run, _ in counted.limit(most_runs + 1).collect()]
+    return runs if len(runs) <= most_runs else None
+
+
+def slowest_cadence(
+    readings: DataFrame, fields: Sequence[str] = FIELDS, sliced_runs: Sequence[int] | None = None
+) -> DataFrame:
     """One row: ``interval_us``, the greatest 90th-percentile gap of any channel, and the ``channels`` with a gap.
 
-    Bins of that width hold a reading of every channel about nine times in ten.
+    Bins of that width hold a reading of every channel about nine times in ten. Cutting a run into slices costs three
+    more shuffles, so ``sliced_runs`` can limit it to the :func:`long_runs`. The result is exact either way.
     """
-    cadence = channel_cadence(readings, fields)
-    return cadence.agg(F.max("p90_gap_us").alias("interval_us"), F.count("p90_gap_us").alias("channels"))
+
+    def in_slices(rows: DataFrame) -> DataFrame:
+        return channel_cadence(rows, fields).select(*CHANNEL, "p90_gap_us")
+
+    def in_one_window(rows: DataFrame) -> DataFrame:
+        gap = micros_between(F.lag("time").over(Window.partitionBy(*CHANNEL).orderBy("time")), "time")
+        gaps = only_fields(rows, fields).withColumn("gap", gap).groupBy(*CHANNEL)
+        return gaps.agg(F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY gap)").cast("bigint").alias("p90_gap_us"))
+
+    if sliced_runs:
+        is_long = F.col("run_uuid").isin(*sliced_runs)
+        channels = in_slices(readings.where(is_long)).union(in_one_window(readings.where(~is_long)))
+    else:
+        channels = in_slices(readings) if sliced_runs is None else in_one_window(readings)
+    return channels.agg(F.max("p90_gap_us").alias("interval_us"), F.count("p90_gap_us").alias("channels"))
 
 
-def recommended_width(readings: DataFrame, fields: Sequence[str] = FIELDS) -> timedelta | None:
+def recommended_width(
+    readings: DataFrame, fields: Sequence[str] = FIELDS, sliced_runs: Sequence[int] | None = None
+) -> timedelta | None:
     """:func:`slowest_cadence` as a value for the ``bin_width`` setting; None if no channel has a gap."""
-    interval = slowest_cadence(readings, fields).first()["interval_us"]
+    interval = slowest_cadence(readings, fields, sliced_runs).first()["interval_us"]
     return None if interval is None else timedelta(microseconds=interval)
 
 

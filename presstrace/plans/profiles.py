@@ -164,7 +164,7 @@ FROM (
 
 def recommend_bin_width(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bin width that the slowest channel fills nine times in ten."""
-    return cadence.slowest_cadence(readings(spark, data_dir))
+    return cadence.slowest_cadence(readings(spark, data_dir), sliced_runs=cadence.long_runs(table(spark, data_dir)))
 
 
 RECOMMEND_BIN_WIDTH_SQL = f"""

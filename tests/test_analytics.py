@@ -10,11 +10,12 @@ import pytest
 from presstrace.analytics.baselines import clipped_baselines
 from presstrace.analytics.force import smooth
 from presstrace.analytics.usage import join_sessions
+from presstrace.operators import cadence
 from presstrace.operators.regions import label_regions
 from presstrace.operators.simplify import simplify_paths
 from presstrace.plans import features, pressing, profiles, sensors, statements, tables
 from tests import textbook
-from tests.awkward import HOUR, MINUTE, MS, SECOND
+from tests.awkward import HOUR, LONG_RUN, MINUTE, MS, SECOND
 from tests.compare import as_frame, as_tuples, assert_same_rows, run_sql
 
 
@@ -84,6 +85,15 @@ def test_warping_distance_to_the_first_run_of_each_design(spark, awkward_dir):
     assert as_tuples(pressing.run_warping_distance(spark, awkward_dir)) == sorted(expected)
 
 
+def test_the_slowest_cadence_is_the_same_whichever_runs_are_sliced(spark, awkward_dir):
+    raw = tables.table(spark, awkward_dir)
+    some = cadence.long_runs(raw, most_rows=1000)
+    assert LONG_RUN in some and 8 not in some and cadence.long_runs(raw, most_rows=1, most_runs=3) is None
+    for sliced_runs in (None, [], some):
+        found = cadence.slowest_cadence(tables.readings(spark, awkward_dir), sliced_runs=sliced_runs)
+        assert_same_rows(found, run_sql(profiles.RECOMMEND_BIN_WIDTH_SQL, awkward_dir))
+
+
 def test_channels_in_many_packs_are_clipped_like_whole_ones(spark, awkward_dir):
     baselines = clipped_baselines(tables.readings(spark, awkward_dir), pack_size=100)
     assert_same_rows(baselines, run_sql(sensors.SIGMA_CLIPPED_BASELINE_SQL, awkward_dir))

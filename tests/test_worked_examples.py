@@ -102,7 +102,7 @@ def test_a_spike_needs_ten_neighbours_and_more_than_ten_deviations(answer):
 
     readings = channel("x", 37.0) + channel("y", 36.0)
     found = answer(sensors.reading_spikes, readings, "field", "time", "value", "local_median", "local_mad")
-    assert found == [("x", MIDNIGHT + 5 * MINUTE, 37.0, 6.0, 3.0)]
+    assert found == [("x", MIDNIGHT + 5 * 30 * MINUTE, 37.0, 6.0, 3.0)]
 
 
 def test_quartiles_of_time_are_interpolated_and_rounded_down(answer):
