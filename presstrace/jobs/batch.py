@@ -17,6 +17,7 @@ from presstrace.operators.profiling import bin_completeness, with_missing_fields
 from presstrace.operators.quality import KEPT, AlertHook, announce_drops, dropped_rows, quality_counts, triage
 from presstrace.operators.travel import run_statistics
 from presstrace.schema import POSITION, RUN, TRACK, unused_name
+from presstrace.session import write_width
 from presstrace.sinks.dataset import LOAD_NO, Dataset
 from presstrace.sinks.outputs import Outputs, in_file_pieces
 from presstrace.workspace import cached, checkpoint
@@ -72,7 +73,7 @@ def run_batch(
     triaged = triage(raw, config)
     positions_only = "derived" not in pending and not diagnostics
     with cached(condense(triaged, config, positions_only=positions_only, count_fields=diagnostics)) as tally:
-        counts = quality_counts(tally).first().asDict()
+        counts = quality_counts(tally, F.count("time").alias("bins")).first().asDict()
         announce_drops(counts["rows_dropped"], alert)
         if config.quarantine_path and counts["rows_dropped"]:
             _quarantine(dropped_rows(triaged), config.quarantine_path, load)
@@ -80,7 +81,7 @@ def run_batch(
         if counts["is_empty"]:
             log.warning("the input holds no valid reading, so no output is written")
             return LoadReport((), counts, reports)
-        store(tally, outputs, pending, load, replace)
+        store(tally, counts["bins"], outputs, pending, load, replace)
     return LoadReport(pending, counts, reports)
 
 
@@ -115,20 +116,22 @@ def condense(
 
 def store(
     tally: DataFrame,
+    bin_count: int,
     outputs: Outputs,
     names: Sequence[str] = OUTPUT_NAMES,
     load: str | None = None,
     replace: bool = False,
     scope: Sequence[str] = (),
 ) -> None:
-    """Compute the named outputs from the cached bins of :func:`condense`, and store them."""
+    """Compute the named outputs from the cached bins of :func:`condense`, and store them in tasks sized by count."""
     config, run = outputs.config, [*scope, *RUN]
     bins = tally.where(F.isnotnull("time")).drop("outcome", "rows")
+    width = write_width(bins, bin_count)
     if "derived" in names:
-        features = wide_features(in_file_pieces(bins, config, run), config, run)
+        features = wide_features(in_file_pieces(bins, config, run, width), config, run)
         outputs.store_derived(require_values(features, ["time"]), load, replace)
     if "statistics" in names:
-        outputs.store_statistics(run_statistics(bins, config.distance, [*scope, *TRACK]), load, replace)
+        outputs.store_statistics(run_statistics(bins, config.distance, [*scope, *TRACK]), load, replace, width)
 
 
 def _quarantine(dropped: DataFrame, path: str, load: str | None) -> None:

@@ -33,7 +33,8 @@ def load_deliveries(
         lines = _log_lines(tally)
         log = Dataset(spark, log_path, lines.schema)
         if not log.has(load):
-            store(tally, Outputs(spark, config), load=load, scope=_DELIVERY)
+            bins = tally.where(F.isnotnull("time")).count()
+            store(tally, bins, Outputs(spark, config), load=load, scope=_DELIVERY)
             with cached(lines) as lines:
                 _announce(lines, hook_or_default(alert))
                 log.append(lines.hint("rebalance"), load)

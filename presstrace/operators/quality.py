@@ -73,14 +73,15 @@ def dropped_rows(triaged: DataFrame) -> DataFrame:
     return triaged.where(F.col("outcome") != KEPT).select("delivered.*", F.col("outcome").alias(reason))
 
 
-def quality_counts(tally: DataFrame) -> DataFrame:
-    """Sum a tally of ``rows`` per ``outcome`` into a report of exactly one line; all zeros for an empty tally."""
+def quality_counts(tally: DataFrame, *also: Column) -> DataFrame:
+    """Sum a tally of ``rows`` per ``outcome`` into exactly one line, with any further aggregates; zeros if empty."""
     outcome = F.col("outcome")
     counts = tally.agg(
         rows_where(F.lit(True)).alias("rows_in"),
         *(rows_where(outcome == reason).alias(reason) for reason in DROP_REASONS),
         rows_where(outcome != KEPT).alias("rows_dropped"),
         rows_where(outcome == KEPT).alias("rows_kept"),
+        *also,
     )
     return counts.withColumns({"alert": F.col("rows_dropped") > 0, "is_empty": F.col("rows_kept") == 0})
 

@@ -35,14 +35,15 @@ _CUT_RUNS_PER_TASK = 2
 _VIEW_NAMES = threading.Lock()
 
 
-def in_file_pieces(bins: DataFrame, config: Config, keys: Sequence[str] = RUN) -> DataFrame:
+def in_file_pieces(bins: DataFrame, config: Config, keys: Sequence[str] = RUN, width: int | None = None) -> DataFrame:
     """Bring together the bins that will share a file of the feature dataset. They are also read to be counted.
 
     Most runs get one file, however often they pause. The largest, a fixed number per task, are cut into pieces of
-    ``file_span`` instead. So a run that stays whole is only a fraction of a task's share.
+    ``file_span`` instead. So a run that stays whole is only a fraction of a task's share. ``width`` is the number of
+    tasks, if the caller has worked it out already.
     """
     known = bins.where(F.isnotnull("run_uuid"))
-    width = write_width(known, known.count())
+    width = width or write_width(known, known.count())
     sizes = known.groupBy(*RUN).agg(F.count("*").alias("_size"))
     largest = sizes.orderBy(F.desc("_size"), *RUN).limit(_CUT_RUNS_PER_TASK * width)
     marked = time_slices(known, config.file_span).join(F.broadcast(largest), list(RUN), "left")
@@ -83,9 +84,11 @@ class Outputs:
         dated = rows.withColumn("bin_date", utc_date("time")) if self.config.by_date else rows
         (self.derived.replace if replace else self.derived.append)(dated, load)
 
-    def store_statistics(self, rows: DataFrame, load: str | None = None, replace: bool = False) -> None:
-        """Store statistics in one file per run."""
-        by_run = rows.repartition(write_width(rows), *RUN)
+    def store_statistics(
+        self, rows: DataFrame, load: str | None = None, replace: bool = False, width: int | None = None
+    ) -> None:
+        """Store statistics in one file per run, by ``width`` tasks or else as many as their estimated size needs."""
+        by_run = rows.repartition(width or write_width(rows), *RUN)
         (self.statistics.replace if replace else self.statistics.append)(by_run, load)
 
     def query(
