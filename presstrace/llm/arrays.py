@@ -1,8 +1,4 @@
-"""Moving between Arrow and NumPy inside a task, in pieces of bounded size.
-
-Operators that handle one value per word send these values through a shuffle as *packets*: one binary cell holds the
-whole array that a task has for one receiver. That costs the values' own bytes and not a row's overhead for each.
-"""
+"""Moving between Arrow and NumPy inside a task, in pieces of bounded size."""
 
 from collections.abc import Iterator
 from itertools import pairwise
@@ -32,9 +28,9 @@ def raw_bytes(values: Values) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def unpack(packets: Values, dtype: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
-    """The values of all packets as one array, and the positions at which the packets begin and end."""
-    data, offsets = raw_bytes(packets)
+def unpack(cells: Values, dtype: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
+    """The values in binary cells as one array, and the positions at which the cells begin and end."""
+    data, offsets = raw_bytes(cells)
     return data.view(dtype), offsets // np.dtype(dtype).itemsize
 
 
@@ -52,12 +48,11 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(opens)
 
 
-def by_receiver(receivers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each receiver that occurs, with the positions of its values in ascending order."""
+def receiver_order(receivers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order that brings each receiver's values together, and where in it each receiver's begin and end."""
     narrow = receivers.astype(np.min_scalar_type(receivers.max(initial=0)))
     order = np.argsort(narrow, kind="stable")
-    for start, stop in pairwise(run_bounds(narrow[order])):
-        yield int(narrow[order[start]]), order[start:stop]
+    return order, run_bounds(narrow[order])
 
 
 def find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,7 +7,6 @@ blocks depend on the data alone, a task that is run again posts the same.
 """
 
 from collections.abc import Callable
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,15 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from presstrace.llm.arrays import find, kept_bounds, run_bounds, table_of, unpack
+from presstrace.llm.arrays import find, run_bounds
 from presstrace.llm.frames import deal
+from presstrace.llm.post import Post
 
 BLOCK_BYTES = 6 << 20
 
 Counter = Callable[[np.ndarray], np.ndarray]
 
-_PACKET = pa.schema({"bucket": pa.int32(), "sender": pa.int32(), "keys": pa.binary(), "counts": pa.binary()})
-
 
 def with_corpus_counts(
     texts: DataFrame,
@@ -42,54 +40,40 @@ def with_corpus_counts(
     volume = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
     blocks = max(-(-volume // block_bytes), texts.sparkSession.sparkContext.defaultParallelism)
     bucket_bits = (blocks - 1).bit_length()
+    postings = Post(1 << bucket_bits, sender=np.uint32, keys=np.uint32, counts=np.uint32)
+    answers = Post(blocks, bucket=np.uint32, keys=np.uint32, totals=np.uint32)
 
     def cells(grams: np.ndarray) -> np.ndarray:
+        """Each fingerprint's bucket, followed by the 32 bits that the bucket compares."""
         return grams >> (32 - bucket_bits)
 
     def post(block: pa.Table) -> pa.Table:
-        return _packets(block["block"][0].as_py(), np.sort(cells(grams_of(block))))
-
-    def conclude(block: pa.Table, answers: pa.Table) -> pa.Table:
-        shared, totals = _read_answers(answers)
+        ordered, number = np.sort(cells(grams_of(block))), block["block"][0].as_py()
+        runs = run_bounds(ordered)
+        distinct = ordered[runs[:-1]]
+        return postings.pack(number, distinct >> 32, number, distinct, np.diff(runs))
+
+    def answer(posted: pa.Table) -> pa.Table:
+        (senders, keys, counts), bucket = postings.unpack(posted), posted["node"][0].as_py()
+        _, entry = np.unique(keys, return_inverse=True)
+        totals = np.minimum(np.bincount(entry, weights=counts), np.iinfo(np.uint32).max)[entry]
+        shared = totals > 1
+        return answers.pack(bucket, senders[shared], bucket, keys[shared], totals[shared])
+
+    def conclude(block: pa.Table, answered: pa.Table) -> pa.Table:
+        buckets, keys, totals = answers.unpack(answered)
+        shared, order = np.unique(buckets.astype(np.uint64) << 32 | keys, return_index=True)
 
         def count(grams: np.ndarray) -> np.ndarray:
             found, places = find(shared, cells(grams))
             counts = np.ones(len(grams), np.uint32)
-            counts[found] = totals[places[found]]
+            counts[found] = totals[order[places[found]]]
             return counts
 
         return finish(block, count)
 
     numbered = texts.withColumn("block", F.pmod(F.xxhash64(*texts.columns), F.lit(blocks)).cast("int"))
-    dealt = deal(numbered, "block", blocks).groupBy(*numbered.columns).agg(F.count("*").alias("copies"))
-    posted = dealt.groupBy("block").applyInArrow(post, from_arrow_schema(_PACKET))
-    buckets = deal(posted, "bucket", 1 << bucket_bits).groupBy("bucket")
-    answers = deal(buckets.applyInArrow(_answer, from_arrow_schema(_PACKET)), "sender", blocks)
-    return dealt.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(conclude, from_arrow_schema(schema))
-
-
-def _packets(sender: int, ordered: np.ndarray) -> pa.Table:
-    runs = run_bounds(ordered)
-    distinct, counts = ordered[runs[:-1]], np.diff(runs).astype(np.uint32)
-    buckets, keys = distinct >> 32, distinct.astype(np.uint32)
-    ranges = pairwise(run_bounds(buckets))
-    return table_of([(int(buckets[a]), sender, keys[a:b].tobytes(), counts[a:b].tobytes()) for a, b in ranges], _PACKET)
-
-
-def _answer(posted: pa.Table) -> pa.Table:
-    keys, bounds = unpack(posted["keys"], np.uint32)
-    _, entry = np.unique(keys, return_inverse=True)
-    totals = np.bincount(entry, weights=unpack(posted["counts"], np.uint32)[0])[entry]
-    shared = totals > 1
-    keys, totals = keys[shared], np.minimum(totals[shared], np.iinfo(np.uint32).max).astype(np.uint32)
-    bucket, senders = posted["bucket"][0].as_py(), posted["sender"].to_pylist()
-    ranges = zip(senders, pairwise(kept_bounds(bounds, shared)))
-    replies = [(bucket, sender, keys[a:b].tobytes(), totals[a:b].tobytes()) for sender, (a, b) in ranges if a < b]
-    return table_of(replies, _PACKET)
-
-
-def _read_answers(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    answers = answers.sort_by("bucket")
-    keys, bounds = unpack(answers["keys"], np.uint32)
-    buckets = np.repeat(answers["bucket"].to_numpy().astype(np.uint64), np.diff(bounds))
-    return buckets << 32 | keys, unpack(answers["counts"], np.uint32)[0]
+    distinct_rows = deal(numbered, "block", blocks).groupBy(*numbered.columns).agg(F.count("*").alias("copies"))
+    dealt = distinct_rows.groupBy("block")
+    answered = postings.deliver(dealt.applyInArrow(post, postings.schema)).applyInArrow(answer, answers.schema)
+    return dealt.cogroup(answers.deliver(answered)).applyInArrow(conclude, from_arrow_schema(schema))

@@ -9,6 +9,7 @@ with any number of copies takes one entry per run.
 
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import pairwise
 from zlib import crc32
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from presstrace.llm.arrays import by_receiver, run_bounds, table_of, unpack
+from presstrace.llm.arrays import receiver_order, run_bounds, table_of, unpack
 from presstrace.llm.frames import deal, keep_one_per_key, materialize, text_or_empty
 
 NODE_ENTRIES = 500_000
@@ -153,4 +154,6 @@ class _Tree:
         """Split a run among the nodes that differ from this one in a digit, by that digit of each entry's root."""
         roots = run["digest"].astype("S4").view(">u4").astype(np.int64)
         mask = ((1 << self._digit_bits) - 1) << digit * self._digit_bits & (self.nodes - 1)
-        return table_of([(to, run[at].tobytes()) for to, at in by_receiver(node & ~mask | roots & mask)], _RUN)
+        partners = node & ~mask | roots & mask
+        order, bounds = receiver_order(partners)
+        return table_of([(int(partners[order[a]]), run[order[a:b]].tobytes()) for a, b in pairwise(bounds)], _RUN)

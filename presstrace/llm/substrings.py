@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from presstrace.llm.arrays import by_receiver, find, kept_bounds, pieces, remaining, run_bounds, table_of, unpack
+from presstrace.llm.arrays import find, kept_bounds, pieces, remaining, run_bounds, table_of, unpack
 from presstrace.llm.blocks import BLOCK_BYTES, Counter, with_corpus_counts
 from presstrace.llm.frames import deal, materialize, sha256, text_or_empty
+from presstrace.llm.post import Post
 from presstrace.llm.words import Words, chain, ngrams
 from presstrace.schema import unused_name
 
@@ -37,8 +38,6 @@ _PASSAGE_BYTES = 4 << 20
 
 # An address names one word of the corpus: its block in the high 32 bits, and its place in the block in the low ones.
 _PASSAGE = pa.schema({"address": pa.int64(), "key": pa.binary(), "first_word": pa.int64(), "hashes": pa.binary()})
-_SUFFIXES = pa.schema({"group": pa.int32(), "addresses": pa.binary(), "edges": pa.binary()})
-_LEAVES = pa.schema({"block": pa.int64(), "addresses": pa.binary()})
 _SPAN = pa.struct({"start": pa.int64(), "stop": pa.int64()})
 _SPANS = pa.schema({"key": pa.binary(), "spans": pa.list_(_SPAN)})
 
@@ -89,26 +88,34 @@ def _repeated_spans(texts: DataFrame, window: int, group_suffixes: int, block_by
     )
     context = texts.sparkSession.sparkContext
     depths = [4**level for level in range(window.bit_length()) if 4**level < window] + [window]
-    total = int(passages.agg(F.sum(F.octet_length("hashes") / 8 - (window - 1))).first()[0] or 0)
+    placed = passages.withColumn("block", F.shiftright("address", 32).cast("int"))
+    extent = placed.agg(F.sum(F.octet_length("hashes") / 8 - (window - 1)), F.max("block")).first()
+    total, blocks = int(extent[0] or 0), (extent[1] or 0) + 1
     groups = max(-(-total // group_suffixes), context.defaultParallelism)
     common = context.broadcast(_common_prefixes(passages, depths, total, group_suffixes // 4))
+    suffixes = Post(groups, address=np.int64, settled=bool, **{f"edge_{depth}": np.uint64 for depth in depths})
+    leaves = Post(blocks, address=np.int64)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for addresses, edges in _suffixes(batches, depths):
             prefixes, at_full_depth = _descend(edges, common.value)
-            rest = np.delete(np.arange(len(addresses)), at_full_depth)
-            sorted_in = by_receiver(prefixes[rest] % groups)
-            packets = [(to, addresses[rest[at]].tobytes(), edges[:, rest[at]].tobytes()) for to, at in sorted_in]
-            # These need no subtree, so any group can pass them on.
-            settled = addresses[at_full_depth]
-            packets += [(to, settled[at].tobytes(), None) for to, at in by_receiver((settled >> 12) % groups)]
-            yield from table_of(packets, _SUFFIXES).to_batches()
+            # These lie below a deep node already and need no subtree, so any group can pass them on.
+            settled = np.zeros(len(addresses), bool)
+            settled[at_full_depth] = True
+            prefixes[settled] = chain(prefixes[settled], addresses[settled].view(np.uint64))
+            yield from suffixes.pack(addresses >> 32, prefixes % groups, addresses, settled, *edges).to_batches()
 
-    grouped = deal(passages.mapInArrow(scatter, from_arrow_schema(_SUFFIXES)), "group", groups).groupBy("group")
-    leaves = grouped.applyInArrow(lambda group: _deep_leaves(group, len(depths)), from_arrow_schema(_LEAVES))
-    places = passages.drop("hashes").withColumn("block", F.shiftright("address", 32))
-    both = places.groupBy("block").cogroup(leaves.groupBy("block"))
-    return materialize(both.applyInArrow(lambda at, found: _spans(at, found, window), from_arrow_schema(_SPANS)))
+    def grow(group: pa.Table) -> pa.Table:
+        addresses, settled, *edges = suffixes.unpack(group)
+        deep = np.sort(np.concatenate((addresses[settled], addresses[_deep_leaves(np.flatnonzero(~settled), edges)])))
+        return leaves.pack(group["node"][0].as_py(), deep >> 32, deep)
+
+    def join_up(block: pa.Table, found: pa.Table) -> pa.Table:
+        return _spans(block.sort_by("address"), np.sort(leaves.unpack(found)[0]), window)
+
+    found = suffixes.deliver(passages.mapInArrow(scatter, suffixes.schema)).applyInArrow(grow, leaves.schema)
+    both = deal(placed.drop("hashes"), "block", blocks).groupBy("block").cogroup(leaves.deliver(found))
+    return materialize(both.applyInArrow(join_up, from_arrow_schema(_SPANS)))
 
 
 class _Phrases:
@@ -185,14 +192,9 @@ def _common_prefixes(passages: DataFrame, depths: Sequence[int], total: int, lim
     return common
 
 
-def _deep_leaves(group: pa.Table, levels: int) -> pa.Table:
-    """Build a group's subtrees level by level, and return the leaves below their deepest internal nodes by block."""
-    settled, group = group.filter(group["edges"].is_null()), group.drop_null()
-    addresses, bounds = unpack(group["addresses"], np.int64)
-    packets = np.split(unpack(group["edges"], np.uint64)[0], levels * bounds[1:-1])
-    edges = np.hstack([packet.reshape(levels, -1) for packet in packets])
-
-    leaves, nodes = np.arange(len(addresses)), np.zeros(len(addresses), np.int64)
+def _deep_leaves(leaves: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
+    """Build the subtrees of some suffixes level by level, and return the leaves below their deepest internal nodes."""
+    nodes = np.zeros(len(leaves), np.int64)
     for labels in edges:
         order = np.lexsort((labels[leaves], nodes))
         leaves = leaves[order]
@@ -200,15 +202,12 @@ def _deep_leaves(group: pa.Table, levels: int) -> pa.Table:
         fan = np.diff(run_bounds(nodes[order], labels[leaves]))
         internal = np.repeat(fan > 1, fan)
         leaves, nodes = leaves[internal], np.repeat(np.arange(len(fan)), fan)[internal]
-
-    deep = np.sort(np.concatenate((addresses[leaves], unpack(settled["addresses"], np.int64)[0])))
-    return table_of([(int(deep[a]) >> 32, deep[a:b].tobytes()) for a, b in pairwise(run_bounds(deep >> 32))], _LEAVES)
+    return leaves
 
 
-def _spans(passages: pa.Table, leaves: pa.Table, window: int) -> pa.Table:
-    """Join the repeated windows of one block into maximal spans per document."""
-    passages = passages.sort_by("address")
-    addresses, firsts = np.sort(unpack(leaves["addresses"], np.int64)[0]), passages["address"].to_numpy()
+def _spans(passages: pa.Table, addresses: np.ndarray, window: int) -> pa.Table:
+    """Join the repeated windows of one block into maximal spans per document. Both are in order of address."""
+    firsts = passages["address"].to_numpy()
     within = np.searchsorted(firsts, addresses, "right") - 1
     texts = (firsts - passages["first_word"].to_numpy())[within]
     keys, spans = passages["key"].to_pylist(), {}

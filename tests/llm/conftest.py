@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from tokenizers import Tokenizer
 
+from presstrace.llm import post
 from presstrace.llm.queries import VOCABULARY_FILE
 
 
@@ -20,3 +21,9 @@ def tokenizer_dir() -> Path:
 def tokenizer(tokenizer_dir) -> Tokenizer:
     """The library's own tokenizer, which sees each text in one piece."""
     return Tokenizer.from_file(str(tokenizer_dir / VOCABULARY_FILE))
+
+
+@pytest.fixture
+def with_relays(monkeypatch) -> None:
+    """Send packets in two hops, as for a corpus of very many blocks."""
+    monkeypatch.setattr(post, "MOST_DIRECT_RECEIVERS", 3)

@@ -14,6 +14,7 @@ from presstrace.llm.arrays import pieces
 from presstrace.llm.blocks import with_corpus_counts
 from presstrace.llm.components import connected_components
 from presstrace.llm.frames import repeat_rows
+from presstrace.llm.post import Post
 from presstrace.llm.rtree import CountTree
 from presstrace.llm.words import Words, ngrams
 from tests.llm.corpus import DOCS, bag, words_of
@@ -73,7 +74,14 @@ def _offered(sets: list[set[int]], percent: int) -> list[tuple[int, int]]:
     return [(min(member, probe), max(member, probe)) for member, probes in found for probe in probes]
 
 
-def test_every_block_learns_the_corpus_counts_of_its_words(frame):
+def test_packets_stay_few_and_relays_even_however_many_the_receivers():
+    post, receivers = Post(1_000_000, value=np.int64), np.arange(1_000_000)
+    first, second = (post.pack(sender, receivers, receivers) for sender in (0, 1))
+    assert len(first) == 1000 and not set(first["node"].to_pylist()) & set(second["node"].to_pylist())
+    assert np.array_equal(post.unpack(first)[0], receivers)
+
+
+def test_every_block_learns_the_corpus_counts_of_its_words(frame, with_relays):
     dice = random.Random(2)
     rows = [(number, " ".join(["common", *map(str, dice.choices(range(400), k=5))])) for number in range(100)]
     schema = pa.schema({"word": pa.string(), "count": pa.int64()})

@@ -43,7 +43,7 @@ def test_passages_of_a_window_go_and_shorter_ones_stay(frame):
 
 
 @pytest.mark.parametrize("window, alphabet", [(1, 3000), (4, 9), (17, 2)])
-def test_common_prefixes_are_extended_without_changing_the_result(frame, like_a_large_table, window, alphabet):
+def test_common_prefixes_are_extended_without_changing_the_result(frame, with_relays, window, alphabet):
     dice = random.Random(window)
     texts = [" ".join(map(str, dice.choices(range(alphabet), k=dice.randrange(80)))) for _ in range(100)]
     rows = list(enumerate([*texts, *(f"{text} {'hot ' * 30}{text[::-1]}" for text in texts[:40])]))
