@@ -153,7 +153,7 @@ class _Tree:
     def _exchange(self, run: np.ndarray, node: int, digit: int) -> pa.Table:
         """Split a run among the nodes that differ from this one in a digit, by that digit of each entry's root."""
         roots = run["digest"].astype("S4").view(">u4").astype(np.int64)
-        mask = ((1 << self._digit_bits) - 1) << digit * self._digit_bits & (self.nodes - 1)
-        partners = node & ~mask | roots & mask
+        mask = (((1 << self._digit_bits) - 1) << (digit * self._digit_bits)) & (self.nodes - 1)
+        partners = (node & ~mask) | (roots & mask)
         order, bounds = receiver_order(partners)
         return table_of([(int(partners[order[a]]), run[order[a:b]].tobytes()) for a, b in pairwise(bounds)], _RUN)

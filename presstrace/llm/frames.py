@@ -7,13 +7,14 @@ from presstrace.schema import unused_name
 from presstrace.session import temporary_settings
 from presstrace.workspace import checkpoint
 
+MOST_TASKS = 200_000
+
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timeZone": "UTC",
 }
-_MOST_TASKS = 200_000
 _LANE = 4096
 
 
@@ -26,7 +27,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def deal(rows: DataFrame, group: str, groups: int) -> DataFrame:
     """Give each of the groups numbered from 0 a task of its own, or an even share of a task if they are very many."""
-    return rows.repartitionById(min(groups, _MOST_TASKS), group)
+    return rows.repartitionById(min(groups, MOST_TASKS), group)
 
 
 def text_or_empty(text: str) -> Column:

@@ -5,7 +5,8 @@ vectors are rotated at random and laid out in blocks of columns. After such a ro
 difference are a fair sample of all, so after each block a hypothesis test abandons the candidates that are too far
 to enter the result. Those that survive all blocks get their exact score from the original vectors.
 
-Lists are packed into *shards* that fit a task, a large list over many of them, and queries visit in bounded *lanes*.
+Lists are packed into *shards* that fit a task, a large list over many of them. Queries visit a shard in *lanes* of
+bounded size, and the shard is copied once for each lane that it needs.
 """
 
 import logging
@@ -17,11 +18,12 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from presstrace.llm.arrays import Values, contiguous, run_bounds
-from presstrace.llm.frames import deal, materialize
+from presstrace.llm.frames import MOST_TASKS, materialize
+from presstrace.operators.joins import Lookup
 
 log = logging.getLogger(__name__)
 
@@ -104,12 +106,11 @@ def nearest_neighbours(
     namesakes = materialize(index.rows.groupBy("id").agg(F.count("*").alias("own")).where(F.col("own") > 1))
     usable = _usable(queries, id_col, vector_col).join(namesakes, "id", "left").fillna(1, "own")
     asked = materialize(usable.withColumn("query", F.monotonically_increasing_id()))
-    probes, lanes = probes_for(index, asked, k, recall), max(1, -(-asked.count() // _LANE_QUERIES))
+    probes = probes_for(index, asked, k, recall)
 
     # The lists lie one after the other, and each stretch of ``shard_rows`` places in that order is a shard.
     sizes, seed, total = index.sizes, index.seed, int(index.sizes.sum())
     shard_rows = max(1, min(shard_values // index.centroids.shape[1], -(-total // context.defaultParallelism)))
-    tasks = max(1, -(-total // shard_rows)) * lanes
     centroids = context.broadcast(index.centroids)
 
     @F.arrow_udf("long")
@@ -126,22 +127,25 @@ def nearest_neighbours(
     def search(shard: pa.Table, visitors: pa.Table) -> pa.Table:
         return _Search(visitors, centroids.value, seed, k, significance).through(shard)
 
-    def at_tasks(rows: DataFrame):
-        task = (F.col("shard") * lanes + F.col("lane")).cast("int")
-        return deal(rows.withColumn("task", task).drop("shard", "lane"), "task", tasks).groupBy("task")
-
-    numbered = index.rows.withColumn("draw", F.xxhash64(F.monotonically_increasing_id()))
-    sharded = numbered.select("id", "vector", "list", shard_of("list", "draw").alias("shard"))
-    stored = sharded.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    visits = asked.withColumn("route", route("vector", "own")).select(
+    routed = materialize(asked.withColumn("route", route("vector", "own")))
+    visits = routed.select(
         "query",
         F.col("id").alias("query_id"),
         F.col("vector").alias("asked"),
         "route.floor",
         F.explode("route.shards").alias("shard"),
-        F.pmod(F.xxhash64("query"), F.lit(lanes)).alias("lane"),
     )
-    found = at_tasks(stored).cogroup(at_tasks(visits)).applyInArrow(search, _FOUND)
+    lanes = Lookup(visits.groupBy("shard").agg(F.ceil(F.count("*") / _LANE_QUERIES).alias("lanes")), ["shard"])
+    tasks = min(2 * (lanes.table.agg(F.sum("lanes")).first()[0] or 1), MOST_TASKS)
+
+    def in_lanes(rows: DataFrame, spread: str, lane: Column) -> GroupedData:
+        placed = lanes.attach(rows, spread=[spread]).withColumn("lane", lane).drop("lanes")
+        return placed.repartition(tasks, "shard", "lane").groupBy("shard", "lane")
+
+    numbered = index.rows.withColumn("draw", F.xxhash64(F.monotonically_increasing_id()))
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    stored = in_lanes(numbered.withColumn("shard", shard_of("list", "draw")), "draw", every_lane)
+    found = stored.cogroup(in_lanes(visits, "query", F.pmod(F.xxhash64("query"), "lanes"))).applyInArrow(search, _FOUND)
     return _best(found, k).select("query_id", "rank", F.col("id").alias(id_col), "score")
 
 

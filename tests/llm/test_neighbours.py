@@ -27,7 +27,8 @@ def recall_of(found: list[tuple], matrix: np.ndarray, queries: range, k: int) ->
 
 
 @pytest.mark.parametrize("kind", ["scattered", "clustered_with_uneven_lengths"])
-def test_recall_reaches_nine_tenths_over_many_shards(frame, kind):
+def test_recall_reaches_nine_tenths_over_many_shards_and_lanes(frame, kind, monkeypatch):
+    monkeypatch.setattr("presstrace.llm.neighbours._LANE_QUERIES", 250)
     random = np.random.default_rng(17)
     matrix = random.standard_normal((3000, 40))
     if kind != "scattered":
