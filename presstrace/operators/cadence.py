@@ -65,7 +65,8 @@ def slowest_cadence(
     def in_one_window(rows: DataFrame) -> DataFrame:
         gap = micros_between(F.lag("time").over(Window.partitionBy(*CHANNEL).orderBy("time")), "time")
         gaps = only_fields(rows, fields).withColumn("gap", gap).groupBy(*CHANNEL)
-        return gaps.agg(F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY gap)").cast("bigint").alias("p90_gap_us"))
+        # At this accuracy the sketch drops nothing from a channel of under half a billion gaps.
+        return gaps.agg(F.percentile_approx("gap", 0.9, 1_000_000_000).alias("p90_gap_us"))
 
     if sliced_runs:
         is_long = F.col("run_uuid").isin(*sliced_runs)
