@@ -1,9 +1,11 @@
-"""Stopping a job at a chosen step."""
+"""Stopping a job at a chosen step, and taking away what an executor holds."""
 
 import itertools
 from contextlib import contextmanager
 from unittest import mock
 
+from pyspark.sql import SparkSession
+
 
 class Interruption(Exception):
     """Stands in for a crash."""
@@ -21,3 +23,25 @@ def interrupted(owner: object, name: str, at_call: int = 1):
 
     with mock.patch.object(owner, name, fail_once):
         yield
+
+
+class Shuffles:
+    """The shuffles that a session runs from now on."""
+
+    def __init__(self, spark: SparkSession):
+        self._context = spark._jsc.sc()
+        self._first = self._context.newShuffleId()
+
+    def lose_half(self) -> int:
+        """Drop the output of every second map task, as if one of two executors were lost, and return how many.
+
+        Spark then runs these tasks again, and what they write has to fit the outputs that are left.
+        """
+        environment, lost = self._context.env(), 0
+        tracker, executor = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
+        for shuffle in range(self._first, self._context.newShuffleId()):
+            outputs = tracker.getNumAvailableOutputs(shuffle)
+            for task in range(0, outputs, 2):
+                tracker.unregisterMapOutput(shuffle, task, executor)
+            lost += outputs - tracker.getNumAvailableOutputs(shuffle)
+        return lost
