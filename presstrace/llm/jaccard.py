@@ -102,8 +102,9 @@ def similar_pairs(
     """The links themselves, for the same sets and with the same rules as :func:`near_duplicate_classes`.
 
     ``pairs`` holds each link between two different sets once, as ``set_id``, ``other_set_id`` and ``jaccard``.
-    ``members`` holds each input row's id, ``n_shingles`` and ``set_id``. Equal sets are not expanded into pairs, but a
-    group of different near copies can have a link for each two. To remove duplicates, use the classes instead.
+    ``members`` holds each input row's id, ``n_shingles``, ``set_id`` and ``n_links``, the number of other rows that it
+    is linked to, its own copies included. Equal sets are not expanded into pairs, but a group of different near copies
+    can have a link for each two. To remove duplicates, use the classes instead.
     """
     profiles, sets = _distinct_sets(docs, shingle_words, percent, id_col, text_col)
     members = _tiled_cells(sets, tile_weight).withColumnRenamed("tile", "own")
@@ -112,11 +113,12 @@ def similar_pairs(
     meetings = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).withColumns(
         {"tile": F.least(own, other), "lane": F.greatest(own, other), "indexed": own <= other, "probing": own >= other}
     )
-    links = _all_links(meetings.join(sets.drop("digest", "rare"), "rank"), percent)
+    found = _all_links(meetings.join(sets.drop("digest", "rare"), "rank"), percent)
     ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
+    links = materialize(found.select(*ends, "jaccard").distinct())
+    counted = _with_link_counts(_with_nodes(profiles, sets.select("digest", "node")), links)
     ids = _id_or_null("node.id").alias("set_id"), _id_or_null("other.id").alias("other_set_id")
-    pairs = links.select(*ends, "jaccard").distinct().select(*ids, "jaccard")
-    return SimilarPairs(pairs, _per_input_row(_with_nodes(profiles, sets.select("digest", "node")), id_col, "set_id"))
+    return SimilarPairs(links.select(*ids, "jaccard"), _per_input_row(counted, id_col, "set_id", "n_links"))
 
 
 def _identity(id_col: str, text_col: str) -> list[Column]:
@@ -158,9 +160,18 @@ def _with_nodes(profiles: DataFrame, named: DataFrame) -> DataFrame:
     return rows.withColumn("node", F.coalesce("node", F.struct("id", "text_hash")))
 
 
-def _per_input_row(rows: DataFrame, id_col: str, node_col: str) -> DataFrame:
+def _with_link_counts(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``n_links``. A link between two sets stands for one to each row that has the other set."""
+    holders = materialize(rows.where(F.col("size") > 0).groupBy("node").agg(F.sum("copies").alias("holders")))
+    both_ways = links.select("node", "other").union(links.select("other", "node"))
+    reached = both_ways.join(holders.toDF("other", "holders"), "other").drop("other").unionByName(holders)
+    counts = materialize(reached.groupBy("node").agg((F.sum("holders") - 1).alias("n_links")))
+    return rows.join(counts, "node", "left").fillna(0, "n_links")
+
+
+def _per_input_row(rows: DataFrame, id_col: str, node_col: str, *more: str) -> DataFrame:
     columns = _id_or_null("id").alias(id_col), F.col("size").alias("n_shingles"), _id_or_null("node.id").alias(node_col)
-    return repeat_rows(rows, "copies", "copy").select(*columns)
+    return repeat_rows(rows, "copies", "copy").select(*columns, *more)
 
 
 def _id_or_null(name: str) -> Column:

@@ -3,6 +3,7 @@
 import itertools
 import random
 from collections import Counter
+from collections.abc import Iterator
 
 import pytest
 
@@ -20,17 +21,29 @@ from tests.llm.corpus import (
 )
 
 
-def by_all_pairs(rows: list[tuple], length: int = 5, percent: int = 80) -> Counter:
-    sets = []
-    for _, text in rows:
-        words = words_of(folded(text))
-        sets.append({tuple(words[at : at + length]) for at in range(max(len(words) - length + 1, bool(words)))})
-    groups = [{row} for row in range(len(rows))]
-    for a, b in itertools.combinations(range(len(rows)), 2):
+def shingles_of(text: str | None, length: int = 5) -> set[tuple]:
+    words = words_of(folded(text))
+    return {tuple(words[at : at + length]) for at in range(max(len(words) - length + 1, bool(words)))}
+
+
+def linked(sets: list[set], percent: int = 80) -> Iterator[tuple[int, int]]:
+    for a, b in itertools.combinations(range(len(sets)), 2):
         common = len(sets[a] & sets[b])
         if common and 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common):
-            for row in (merged := groups[a] | groups[b]):
-                groups[row] = merged
+            yield a, b
+
+
+def link_counts(sets: list[set], percent: int = 80) -> list[int]:
+    ends = Counter(itertools.chain(*linked(sets, percent)))
+    return [ends[row] for row in range(len(sets))]
+
+
+def by_all_pairs(rows: list[tuple], length: int = 5, percent: int = 80) -> Counter:
+    sets = [shingles_of(text, length) for _, text in rows]
+    groups = [{row} for row in range(len(rows))]
+    for a, b in linked(sets, percent):
+        for row in (merged := groups[a] | groups[b]):
+            groups[row] = merged
     names = [min({rows[row][0] for row in group} - {None}, default=None) for group in groups]
     return Counter((doc_id, len(shingles), name) for (doc_id, _), shingles, name in zip(rows, sets, names))
 
@@ -71,7 +84,14 @@ def test_every_link_between_different_sets_is_listed_once(frame):
     scored = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in itertools.combinations(distinct, 2)]
     pairs, members = similar_pairs(frame(rows, DOCS), shingle_words=1, percent=60, tile_weight=3000)
     assert bag(pairs) == Counter(pair for pair in scored if pair[2] >= 0.6)
-    assert bag(members) == Counter(zip(range(120), map(len, sets), set_ids))
+    assert bag(members) == Counter(zip(range(120), map(len, sets), set_ids, link_counts(sets, percent=60)))
+
+
+def test_links_are_counted_between_repeated_rows_and_shared_ids_but_not_empty_texts(frame):
+    rows = [*odd_documents(), (None, None), (1, " ".join(prose(911, 61))), (1, " ".join(prose(912, 62)))]
+    members = similar_pairs(with_working_names(frame(rows, DOCS))).members
+    ids, texts = zip(*rows)
+    assert bag(members.select("doc_id", "n_links")) == Counter(zip(ids, link_counts(list(map(shingles_of, texts)))))
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(frame):
