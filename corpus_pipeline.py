@@ -9,10 +9,12 @@ length are read whole, and an empty table passes through every stage.
 import logging
 from argparse import ArgumentParser
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presstrace.files import SharedPath
 from presstrace.llm.bpe import encode_texts
 from presstrace.llm.exact import drop_exact_duplicates
 from presstrace.llm.jaccard import drop_near_duplicates
@@ -78,27 +80,49 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None, resume: bool = False) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``, and return the tokens.
 
     Each stage's result is stored as Parquet under its name in a new ``folder``, by default in the shared one, and the
-    next stage reads it from there.
+    next stage reads it from there. ``resume`` goes on in the folder of an interrupted run on the same, unchanged tables,
+    and repeats no finished stage. What a stage left unfinished stays, and its next attempt goes to ``NAME-2``.
+
+    Raises:
+        FileExistsError: The folder holds a run on other tables, or one that is not to be resumed.
     """
-    docs, folder = corpus_table(spark, sf_dir), folder or new_folder(spark, "corpus")
+    docs, output = corpus_table(spark, sf_dir), SharedPath(spark, folder or new_folder(spark, "corpus"))
+    _claim(output, SharedPath(spark, sf_dir).uri(), resume)
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        result = _finished_or_unused(output, name)
+        if not result.exists():
+            stage(spark, docs, sf_dir).write.parquet(str(result))
+        log.info("the result of %s is in %s", name, result)
+        docs = spark.read.parquet(str(result))
     return docs
 
 
+def _claim(output: SharedPath, tables: str, resume: bool) -> None:
+    """Note in a new folder which tables it is for, so that results from others are never taken for its own."""
+    note = output / "_tables"
+    if not output.names():
+        note.create(tables)
+    elif not (resume and note.exists() and note.text() == tables):
+        raise FileExistsError(f"{output} is not empty, and can only be used to resume a run on the same tables")
+
+
+def _finished_or_unused(output: SharedPath, name: str) -> SharedPath:
+    attempts = (output / (name if number == 1 else f"{name}-{number}") for number in count(1))
+    return next(path for path in attempts if (path / "_SUCCESS").exists() or not path.exists())
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the pipeline from the command line or through ``spark-submit``."""
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--tables", required=True, metavar="PATH", help="the folder of the documents and their labels")
     parser.add_argument("--output", required=True, metavar="PATH", help="a new folder for the result of each stage")
+    parser.add_argument("--resume", action="store_true", help="go on after the stages that --output holds already")
     args = parser.parse_args(argv)
-    tokens = run(SparkSession.getActiveSession() or start_session("corpus"), args.tables, args.output)
+    tokens = run(SparkSession.getActiveSession() or start_session("corpus"), args.tables, args.output, args.resume)
     documents, total = tokens.agg(F.count("*"), F.sum("n_tokens")).first()
     print(f"encoded {documents} documents into {total or 0} tokens")
 
