@@ -4,6 +4,8 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from presstrace.llm.queries import corpus_table
@@ -58,6 +60,32 @@ def test_without_a_label_to_learn_from_no_document_is_rejected(spark, frame, fol
     assert corpus_pipeline.keep_good_documents(spark, unlabelled, folder).count() == 2
 
 
+def test_a_resumed_run_repeats_only_the_unfinished_stages(spark, folder, tmp_path, monkeypatch):
+    started = []
+
+    def stage(name: str, condition) -> tuple:
+        return name, lambda spark, docs, sf_dir: started.append(name) or docs.where(condition)
+
+    first, last = stage("first", "doc_id < 100"), stage("last", "doc_id % 2 = 0")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage("middle", F.isnull(F.raise_error("stop"))), last])
+    with pytest.raises(SparkRuntimeException, match="stop"):
+        corpus_pipeline.run(spark, folder, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage("middle", "doc_id >= 90"), last])
+    for _ in range(2):
+        resumed = corpus_pipeline.run(spark, folder, str(tmp_path), resume=True)
+        assert sorted(row.doc_id for row in resumed.collect()) == [90, 92, 94, 96, 98]
+        assert started == ["first", "middle", "middle", "last"]
+
+
+def test_a_used_folder_serves_only_to_resume_on_the_same_tables(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("all", lambda spark, docs, sf_dir: docs)])
+    write_table(tmp_path, "documents", DOCUMENTS, [])
+    corpus_pipeline.run(spark, folder, str(tmp_path / "output"))
+    for tables, resume in [(folder, False), (str(tmp_path), True)]:
+        with pytest.raises(FileExistsError):
+            corpus_pipeline.run(spark, tables, str(tmp_path / "output"), resume)
+
+
 def test_empty_tables_pass_through_all_stages_of_the_command(spark, tokenizer_dir, tmp_path, capsys):
     write_table(tmp_path, "documents", DOCUMENTS, [])
     write_table(tmp_path, "labels", LABELS, [])
