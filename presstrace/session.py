@@ -1,5 +1,6 @@
 """Starting a Spark session, and changing its settings for the length of one operation."""
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -23,10 +24,22 @@ _PREFERRED = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# For a JVM that runs the tasks itself. A batch job needs throughput more than short pauses. And without its native
+# library, Hadoop starts a chmod process for every local file and folder, which Linux does faster by vfork.
+LOCAL_JAVA_OPTIONS = "-XX:+UseParallelGC"
+if sys.platform == "linux":
+    LOCAL_JAVA_OPTIONS += " -Djdk.lang.Process.launchMechanism=VFORK"
+
 
 def start_session(name: str = "presstrace", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Master, memory and shuffle width are left to ``spark-submit`` or ``settings``."""
-    return tune_scans(SparkSession.builder.appName(name).config(map={**_PREFERRED, **(settings or {})}).getOrCreate())
+    """Start or join a session. Master, memory and shuffle width are left to ``spark-submit`` or ``settings``.
+
+    If ``settings`` name a local master and no Java options, the JVM is started with :data:`LOCAL_JAVA_OPTIONS`.
+    """
+    chosen = {**_PREFERRED, **(settings or {})}
+    if chosen.get("spark.master", "").partition("[")[0] == "local":
+        chosen.setdefault("spark.driver.extraJavaOptions", LOCAL_JAVA_OPTIONS)
+    return tune_scans(SparkSession.builder.appName(name).config(map=chosen).getOrCreate())
 
 
 def tune_scans(spark: SparkSession) -> SparkSession:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from presstrace.operators.joins import BROADCAST_LIMIT
 from presstrace.schema import RAW_READING
-from presstrace.session import start_session, temporary_settings
+from presstrace.session import LOCAL_JAVA_OPTIONS, start_session, temporary_settings
 from tests import awkward
 
 # Take the paths meant for large data: no lookup is broadcast, and small partitions are not merged.
@@ -29,7 +29,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         # The tests run thousands of tiny plans, for which the optimising JIT compiler costs more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": f"{LOCAL_JAVA_OPTIONS} -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "ERROR",
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.shuffle.partitions": "8",
