@@ -17,8 +17,10 @@ from presstrace.plans import features, pressing, production, profiles, sensors
 from presstrace.plans.tables import new_outputs
 from presstrace.session import temporary_settings, write_width
 from presstrace.sinks.outputs import in_file_pieces
-from presstrace.workspace import cached, new_folder, shared_folder
+from presstrace.workspace import cached, checkpoint, new_folder, shared_folder
 from tests.awkward import DAY, reading
+from tests.compare import assert_same_rows, run_sql
+from tests.failures import Shuffles
 
 
 def executed_plan(rows: DataFrame) -> str:
@@ -54,6 +56,23 @@ def test_sliced_queries_read_the_source_once_and_stay_in_the_jvm(spark, awkward_
     assert not re.search("Python|Pandas|ExistingRDD|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize(
+    "query, statement",
+    [
+        (features.derived_features, features.DERIVED_FEATURES_SQL),
+        (profiles.cadence_by_channel, profiles.CADENCE_BY_CHANNEL_SQL),
+        (sensors.stuck_sensor_spans, sensors.STUCK_SENSOR_SPANS_SQL),
+        (production.tool_odometer, production.TOOL_ODOMETER_SQL),
+    ],
+    ids=["neighbours", "histograms", "stretches", "running_sums"],
+)
+def test_sliced_work_survives_the_loss_of_half_its_shuffle_files(spark, awkward_dir, query, statement):
+    shuffles, rows = Shuffles(spark), query(spark, awkward_dir)
+    rows.collect()
+    assert shuffles.lose_half() > 0
+    assert_same_rows(checkpoint(rows), run_sql(statement, awkward_dir))
+
+
 @pytest.fixture
 def one_long_run(spark):
     return spark.sql("SELECT 1 run_uuid, 1 robot_id, timestamp_seconds(id) AS time, sin(id) x FROM range(20000)")
