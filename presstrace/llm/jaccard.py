@@ -244,10 +244,15 @@ def _tiled_cells(sets: DataFrame, tile_weight: int) -> DataFrame:
     tally = holders.groupBy("shingle").agg(F.min("rank").alias("cell"), F.count("*").alias("holders"))
     cells = materialize(tally.where(F.col("holders") > 1).drop("holders"))
     members = materialize(holders.join(cells, "shingle").drop("shingle").distinct())
-    tiling = materialize(members.groupBy("cell").agg(F.ceil(F.sum("weight") / tile_weight).alias("tiles")))
+    tiling = materialize(members.groupBy("cell").agg(_tasks_needed(tile_weight).alias("tiles")))
     return materialize(members.join(tiling, "cell").withColumn("tile", F.pmod(F.xxhash64("cell", "rank"), "tiles")))
 
 
+def _tasks_needed(tile_weight: int) -> Column:
+    """Aggregate sets to a number of tasks. However long, a set fills only one: more would just get copies of others."""
+    return F.ceil(F.sum(F.least("weight", F.lit(tile_weight))) / tile_weight)
+
+
 def _across_tiles(
     crowded: DataFrame, payload: DataFrame, labels: DataFrame, percent: int, tile_weight: int
 ) -> DataFrame:
@@ -262,7 +267,7 @@ def _across_tiles(
     overlap = F.col("weight") - _SET_WEIGHT
     within_reach = similar(overlap, F.col("size"), F.greatest("least", overlap), percent)
     strays = materialize(members.join(outline, "cell").where((F.col("node") != F.col("largest")) & within_reach))
-    lanes = materialize(strays.groupBy("cell").agg(F.ceil(F.sum("weight") / tile_weight).alias("lanes")))
+    lanes = materialize(strays.groupBy("cell").agg(_tasks_needed(tile_weight).alias("lanes")))
 
     def visits(rows: DataFrame, tile: Column, lane: Column, indexed: bool) -> DataFrame:
         roles = F.lit(indexed).alias("indexed"), F.lit(not indexed).alias("probing")

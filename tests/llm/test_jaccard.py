@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import pytest
 
+from presstrace.llm import jaccard
 from presstrace.llm.jaccard import drop_near_duplicates, near_duplicate_classes, similar_pairs
 from tests.llm.corpus import (
     DOCS,
@@ -75,6 +76,14 @@ def test_partners_in_different_tiles_find_each_other(frame):
     assert bag(near_duplicate_classes(frame(rows, DOCS), shingle_words=1, percent=70, tile_weight=1500)) == expected
 
 
+def test_texts_longer_than_a_tile_need_no_more_tiles_than_they_are(frame):
+    base = prose(10, 20_000)
+    docs = frame([(seed, edited(base, seed, 20)) for seed in range(3)], DOCS)
+    _, sets = jaccard._distinct_sets(docs, 5, 80, "doc_id", "text")
+    assert max(row.tiles for row in jaccard._tiled_cells(sets, tile_weight=1000).collect()) == 3
+    assert [row.component_id for row in near_duplicate_classes(docs, tile_weight=1000).collect()] == [0, 0, 0]
+
+
 def test_every_link_between_different_sets_is_listed_once(frame):
     dice = random.Random(9)
     rows = [(number, " ".join(map(str, dice.sample(range(9), dice.randint(0, 6))))) for number in range(120)]
