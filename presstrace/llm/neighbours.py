@@ -1,9 +1,10 @@
 """Approximate search for the largest inner products, by an adaptive dimension scan (Gao and Long, 2023).
 
-Vectors are filed in lists by direction, and a query probes the lists that point its way. Within a list, the unit
-vectors are rotated at random and laid out in blocks of columns. After such a rotation, the first columns of a
-difference are a fair sample of all, so after each block a hypothesis test abandons the candidates that are too far
-to enter the result. Those that survive all blocks get their exact score from the original vectors.
+Vectors are filed in lists by direction and length, and a query probes the lists in which it can hope for the highest
+scores: those that point its way, and those of long vectors. Within a list, the unit vectors are rotated at random and
+laid out in blocks of columns. After such a rotation, the first columns of a difference are a fair sample of all, so
+after each block a hypothesis test abandons the candidates that are too far to enter the result. Those that survive
+all blocks get their exact score from the original vectors.
 
 Lists are packed into *shards* that fit a task, a large list over many of them. Queries visit a shard in *lanes* of
 bounded size, and the shard is copied once for each lane that it needs.
@@ -35,18 +36,30 @@ _COLUMN_BLOCK = 16
 _TILE = 512
 _LANE_QUERIES = 8192
 _SLACK = 1e-9
+# A list's best vector for a query lies about this many standard deviations above its average one.
+_OPTIMISM = 3
+# Lists count as at least this long beside the longest, so that one outlier cannot blur the order of all others.
+_LEAST_REACH = 1e-6
 _FOUND = "query long, query_id long, id long, score double"
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Every usable vector as ``rows`` of ``id``, ``vector`` and ``list``, with the lists' directions and sizes."""
+    """Every usable vector as ``rows`` of ``id``, ``vector`` and ``list``, with the lists' sizes.
+
+    A list's row of ``outlooks`` is an affine function, constant last, from a query's direction to the list's promise.
+    """
 
     rows: DataFrame
-    centroids: np.ndarray
+    outlooks: np.ndarray
     sizes: np.ndarray
     seed: int
 
+    @property
+    def width(self) -> int:
+        """The most components of any vector."""
+        return self.outlooks.shape[1] - 1
+
 
 def build_index(
     vectors: DataFrame,
@@ -57,27 +70,29 @@ def build_index(
 ) -> VectorIndex:
     """File every usable vector in one of about as many lists as the square root of their number.
 
-    The lists are fitted by spherical k-means on a sample of 32 vectors each, and of at most ``sample_values`` numbers
-    in all, which also bounds what is broadcast. Rows take no part if their id is null, or if their vector is null,
-    empty or zero, or holds a null, NaN or infinity. Shorter vectors are padded with zeros. Other columns are ignored.
+    The lists are fitted by k-means on a sample of 32 vectors each, and of at most ``sample_values`` numbers in all,
+    which also bounds what is broadcast. Rows take no part if their id is null, or if their vector is null, empty or
+    zero, or holds a null, NaN or infinity. Missing last components count as zeros. Other columns are ignored.
     """
     usable = _usable(vectors, id_col, vector_col)
     total, width = usable.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
     lists = max(1, min(math.isqrt(total), min(total // 2, sample_values // width) // _SAMPLE_PER_LIST))
     sample = _sample(usable, total, lists * _SAMPLE_PER_LIST)
-    centroids = _fit_directions(_polar(_matrix(sample["vector"], width))[0], lists)
-    shared = vectors.sparkSession.sparkContext.broadcast(centroids)
+    points = _points(sample["vector"], width) if len(sample) else np.eye(1, width + 1)
+    centres = _fit_centres(points, lists)
+    shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
-    @F.arrow_udf("int")
-    def nearest_list(batch: pa.Array) -> pa.Array:
-        tiles = (_affinities(batch[at : at + _TILE], shared.value) for at in range(0, len(batch), _TILE))
-        return pa.array(np.concatenate([tile.argmax(axis=1) for tile in tiles]), pa.int32())
+    @F.arrow_udf("list int, level double")
+    def place(batch: pa.Array) -> pa.Array:
+        tiles = (_points(batch[at : at + _TILE], width) for at in range(0, len(batch), _TILE))
+        placed = [(_nearest(tile, shared.value), tile[:, -1].copy()) for tile in tiles]
+        return pa.StructArray.from_arrays([np.concatenate(column) for column in zip(*placed)], ["list", "level"])
 
-    rows = materialize(usable.withColumn("list", nearest_list("vector")))
-    counted = rows.groupBy("list").count().toArrow()
-    sizes = np.zeros(len(centroids), np.int64)
-    sizes[counted["list"].to_numpy()] = counted["count"].to_numpy()
-    return VectorIndex(rows, centroids, sizes, seed)
+    rows = materialize(usable.withColumn("place", place("vector")).select("id", "vector", "place.*"))
+    filled, counts, levels = map(np.asarray, rows.groupBy("list").agg(F.count("*"), F.max("level")).toArrow().columns)
+    sizes, reach = np.zeros(len(centres), np.int64), np.zeros(len(centres))
+    sizes[filled], reach[filled] = counts, np.maximum(np.exp(levels - levels.max(initial=-np.inf)), _LEAST_REACH)
+    return VectorIndex(rows.drop("level"), reach[:, None] * _unit_outlooks(points, centres), sizes, seed)
 
 
 def nearest_neighbours(
@@ -110,8 +125,8 @@ def nearest_neighbours(
 
     # The lists lie one after the other, and each stretch of ``shard_rows`` places in that order is a shard.
     sizes, seed, total = index.sizes, index.seed, int(index.sizes.sum())
-    shard_rows = max(1, min(shard_values // index.centroids.shape[1], -(-total // context.defaultParallelism)))
-    centroids = context.broadcast(index.centroids)
+    shard_rows = max(1, min(shard_values // index.width, -(-total // context.defaultParallelism)))
+    outlooks = context.broadcast(index.outlooks)
 
     @F.arrow_udf("long")
     def shard_of(lists: pa.Array, draws: pa.Array) -> pa.Array:
@@ -121,11 +136,11 @@ def nearest_neighbours(
     @F.arrow_udf("floor double, shards array<long>")
     def route(vectors: pa.Array, own: pa.Array) -> pa.Array:
         tiles = [slice(at, at + _TILE) for at in range(0, len(vectors), _TILE)]
-        pulls = ((_affinities(vectors[tile], centroids.value), own[tile].to_numpy() + k) for tile in tiles)
+        pulls = ((_affinities(vectors[tile], outlooks.value), own[tile].to_numpy() + k) for tile in tiles)
         return pa.concat_arrays([_routes(pull, needed, sizes, probes, shard_rows) for pull, needed in pulls])
 
     def search(shard: pa.Table, visitors: pa.Table) -> pa.Table:
-        return _Search(visitors, centroids.value, seed, k, significance).through(shard)
+        return _Search(visitors, outlooks.value, seed, k, significance).through(shard)
 
     routed = materialize(asked.withColumn("route", route("vector", "own")))
     visits = routed.select(
@@ -155,9 +170,9 @@ def probes_for(index: VectorIndex, queries: DataFrame, k: int, recall: float, tr
     The true neighbours come from a brute-force search of all vectors for a sample of ``trial_queries``.
     """
     sample = _sample(queries.select("id", "vector"), queries.count(), trial_queries)
-    width = index.centroids.shape[1]
+    width = index.width
     ids, trials = sample["id"].to_numpy(), _matrix(sample["vector"], width)
-    pull = _affinities(sample["vector"], index.centroids)
+    pull = _affinities(sample["vector"], index.outlooks)
     probe_order = np.argsort(np.argsort(-pull, axis=1, kind="stable"), axis=1)
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,21 +231,43 @@ def _polar(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return matrix / scale[:, None] / norms[:, None], norms * scale
 
 
-def _affinities(vectors: Values, centroids: np.ndarray) -> np.ndarray:
-    return _polar(_matrix(vectors, centroids.shape[1]))[0] @ centroids.T
+def _points(vectors: Values, width: int) -> np.ndarray:
+    """Each unit vector, followed by its *level*: the logarithm of its length."""
+    units, lengths = _polar(_matrix(vectors, width))
+    return np.column_stack((units, np.log(np.minimum(lengths, np.finfo(float).max))))
 
 
-def _fit_directions(units: np.ndarray, lists: int, passes: int = 12) -> np.ndarray:
-    """Spherical k-means, started from the first vectors of a sample in random order."""
-    if not len(units):
-        return np.eye(1, units.shape[1])
-    centroids = units[:lists]
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    handicap = (centres**2).sum(axis=1) / 2
+    tiles = (points[at : at + _TILE] @ centres.T - handicap for at in range(0, len(points), _TILE))
+    return np.concatenate([tile.argmax(axis=1) for tile in tiles], dtype=np.int32)
+
+
+def _fit_centres(points: np.ndarray, lists: int, passes: int = 12) -> np.ndarray:
+    """K-means whose directions stay unit vectors, started from the first points of a sample in random order."""
+    centres = points[:lists]
     for _ in range(passes):
-        sums = 1e-6 * centroids
-        for at in range(0, len(units), _TILE):
-            np.add.at(sums, (units[at : at + _TILE] @ centroids.T).argmax(axis=1), units[at : at + _TILE])
-        centroids = _polar(sums)[0]
-    return centroids
+        own, sums = _nearest(points, centres), 1e-6 * centres
+        np.add.at(sums, own, points)
+        levels = sums[:, -1] / (np.bincount(own, minlength=len(centres)) + 1e-6)
+        centres = np.column_stack((_polar(sums[:, :-1])[0], levels))
+    return centres
+
+
+def _unit_outlooks(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """A list's vectors share a part along its direction. The rest scatters over all axes, and may favour a query."""
+    directions = centres[:, :-1]
+    along = np.clip(np.einsum("ij,ij->i", points[:, :-1], directions[_nearest(points, centres)]).mean(), 0, 1)
+    scatter = math.sqrt((1 - along**2) / directions.shape[1])
+    return np.column_stack((along * directions, np.full(len(centres), _OPTIMISM * scatter)))
+
+
+def _pull(units: np.ndarray, outlooks: np.ndarray) -> np.ndarray:
+    return units @ outlooks[:, :-1].T + outlooks[:, -1]
+
+
+def _affinities(vectors: Values, outlooks: np.ndarray) -> np.ndarray:
+    return _pull(_polar(_matrix(vectors, outlooks.shape[1] - 1))[0], outlooks)
 
 
 def _routes(pull: np.ndarray, needed: np.ndarray, sizes: np.ndarray, probes: int, shard_rows: int) -> pa.Array:
@@ -262,10 +299,10 @@ class _Vectors:
 class _Search:
     """The best ``k`` candidates so far of each query in a lane."""
 
-    def __init__(self, visitors: pa.Table, centroids: np.ndarray, seed: int, k: int, significance: float):
-        width = centroids.shape[1]
+    def __init__(self, visitors: pa.Table, outlooks: np.ndarray, seed: int, k: int, significance: float):
+        width = outlooks.shape[1] - 1
         self._rotation = np.linalg.qr(np.random.default_rng(seed).standard_normal((width, width)))[0]
-        self._visitors, self._centroids, self._k = visitors, centroids, k
+        self._visitors, self._outlooks, self._k = visitors, outlooks, k
         self._queries, self._query_ids = _Vectors(visitors["asked"], self._rotation), visitors["query_id"].to_numpy()
         self._scores = np.full((len(visitors), k), -np.inf)
         self._ids = np.zeros((len(visitors), k), np.int64)
@@ -281,7 +318,7 @@ class _Search:
             shard = shard.sort_by([("list", "ascending"), ("id", "ascending")])
             lists, ids = shard["list"].to_numpy(), shard["id"].to_numpy()
             stored, bounds = _Vectors(shard["vector"], self._rotation), run_bounds(lists)
-            pull = self._queries.units @ self._centroids[lists[bounds[:-1]]].T
+            pull = _pull(self._queries.units, self._outlooks[lists[bounds[:-1]]])
             probed = pull >= self._visitors["floor"].to_numpy()[:, None]
             nearest = pull == pull.max(axis=1, keepdims=True)
             for sweep in (probed & nearest, probed & ~nearest):

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from presstrace.llm.neighbours import build_index, nearest_neighbours
+from presstrace.llm.neighbours import build_index, nearest_neighbours, probes_for
 from tests.compare import as_tuples
 from tests.llm.corpus import with_working_names
 
@@ -42,6 +42,24 @@ def test_recall_reaches_nine_tenths_over_many_shards_and_lanes(frame, kind, monk
     assert recall_of(as_tuples(found), matrix, range(0, 3000, 5), 10) >= 0.9
 
 
+def test_few_lists_are_probed_where_the_long_vectors_win(frame):
+    random = np.random.default_rng(20)
+    matrix = (random.standard_normal((4000, 48)) * random.lognormal(size=(4000, 1))).astype(np.float32)
+    vectors = frame(list(enumerate(matrix.tolist())), VECTORS)
+    index = build_index(vectors)
+    assert probes_for(index, index.rows, k=10, recall=0.97) <= len(index.sizes) // 4
+    found = nearest_neighbours(index, vectors.where("vec_id % 10 = 0"), k=10)
+    assert recall_of(as_tuples(found), matrix, range(0, 4000, 10), 10) >= 0.9
+
+
+def test_extreme_lengths_do_not_spoil_the_recall(frame):
+    matrix = np.random.default_rng(21).standard_normal((2000, 24)).astype(np.float32)
+    matrix[:2] *= np.array([[1e30], [1e-30]], np.float32)
+    vectors = frame(list(enumerate(matrix.tolist())), VECTORS)
+    found = nearest_neighbours(build_index(vectors), vectors.where("vec_id < 200"), k=10)
+    assert recall_of(as_tuples(found), matrix, range(200), 10) >= 0.9
+
+
 def test_a_vector_with_many_copies_is_split_and_its_ties_go_to_the_smallest_ids(frame):
     matrix = np.random.default_rng(18).standard_normal((1500, 20)).astype(np.float32)
     matrix[::3] = 3 * matrix[0]
