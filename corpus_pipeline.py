@@ -84,8 +84,8 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None, resume: boo
     """Apply all stages to the documents in ``sf_dir``, and return the tokens.
 
     Each stage's result is stored as Parquet under its name in a new ``folder``, by default in the shared one, and the
-    next stage reads it from there. ``resume`` goes on in the folder of an interrupted run on the same, unchanged tables,
-    and repeats no finished stage. What a stage left unfinished stays, and its next attempt goes to ``NAME-2``.
+    next stage reads it from there. ``resume`` goes on in the folder of an interrupted run on the same, unchanged
+    tables, and repeats no finished stage. What a stage left unfinished stays, and its next attempt goes to ``NAME-2``.
 
     Raises:
         FileExistsError: The folder holds a run on other tables, or one that is not to be resumed.
