@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presstrace.llm.frames import materialize
+from presstrace.llm.frames import LOAD, materialize, salted_join
 from presstrace.sinks import parquet
 from presstrace.workspace import new_folder
 
@@ -12,8 +12,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """For each ``node`` that is linked to a smaller one, its ``component``: the smallest node that it can reach.
 
     ``links`` has two columns of any one ordered type, without nulls. Direction, repeats and loops do not matter. Each
-    step is a minimum per node, reduced before its shuffle, and a join that Spark can split, so a node may have any
-    number of links. The number of steps grows with the logarithm of the longest path.
+    step is a minimum per node, reduced before its shuffle, and a salted join, so a node may have any number of links.
+    The number of steps grows with the logarithm of the longest path.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("component"))
@@ -21,31 +21,31 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Written and not checkpointed: a checkpoint keeps Spark's size estimate, which every join would square.
         proper = edges.where(F.col("node") != F.col("component")).distinct()
         edges = parquet.write_new(proper, new_folder(links.sparkSession, "links"))
-        if _only_stars(edges):
+        at_both_ends = _least_per_node(edges.withColumn("node", F.explode(F.array("node", "component"))))
+        if _only_stars(at_both_ends):
             return edges
-        edges = _small_star(_large_star(edges))
+        edges = _small_star(_large_star(edges, at_both_ends))
 
 
-def _least_neighbours(edges: DataFrame, key: str) -> DataFrame:
-    # Stored, because Spark splits a skewed join only if both sides come straight from a shuffle.
-    return materialize(edges.groupBy(F.col("node").alias(key)).agg(F.min("component").alias("least")))
+def _least_per_node(edges: DataFrame) -> DataFrame:
+    """The ``least`` end among the links that are listed under each ``node``, and their number."""
+    return materialize(edges.groupBy("node").agg(F.min("component").alias("least"), F.count("*").alias(LOAD)))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hang the larger neighbours of each node on its smallest one."""
-    joined = edges.join(_least_neighbours(edges, "component"), "component", "left")
-    return joined.select("node", F.coalesce("least", "component").alias("component"))
+def _large_star(edges: DataFrame, at_both_ends: DataFrame) -> DataFrame:
+    """Hang the larger neighbours of each node, their ``centre``, on its smallest one."""
+    centres = at_both_ends.withColumnRenamed("node", "centre")
+    joined = salted_join(edges.toDF("node", "centre"), centres, "centre", spread="node")
+    return joined.withColumnRenamed("least", "component")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours on the smallest of these."""
-    joined = edges.join(_least_neighbours(edges, "node"), "node")
+    joined = salted_join(edges, _least_per_node(edges), "node", spread="centre")
     moved = F.when(F.col("component") == F.col("least"), F.col("node")).otherwise(F.col("component"))
     return joined.select(moved.alias("node"), F.col("least").alias("component"))
 
 
-def _only_stars(edges: DataFrame) -> bool:
+def _only_stars(at_both_ends: DataFrame) -> bool:
     """Whether every node with a smaller neighbour has no other link."""
-    ends = edges.select(F.posexplode(F.array("component", "node")).alias("is_leaf", "end"))
-    degrees = ends.groupBy("end").agg(F.max("is_leaf").alias("is_leaf"), F.count("*").alias("degree"))
-    return degrees.where((F.col("is_leaf") == 1) & (F.col("degree") > 1)).count() == 0
+    return at_both_ends.where((F.col("least") != F.col("node")) & (F.col(LOAD) > 1)).count() == 0

@@ -4,7 +4,7 @@ Every partition sorts its digests into runs. In each round, ``fan_in`` nodes who
 runs, merge them, and keep one entry for each text. A single tree would end with all digests in one task. So each range
 of digests has a tree of its own with another root: in every round a node hears from ``fan_in`` times as many
 partitions about a range that is as many times smaller, and its load stays the same. Only digests travel, and a text
-with any number of copies takes one entry per run.
+with any number of copies takes one entry per run. Its copies then learn the outcome in as many tasks as they need.
 """
 
 from collections.abc import Iterator
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from presstrace.llm.arrays import receiver_order, run_bounds, table_of, unpack
-from presstrace.llm.frames import deal, keep_one_per_key, materialize, text_or_empty
+from presstrace.llm.frames import LOAD, deal, keep_one_per_key, materialize, salted_join, text_or_empty
 
 NODE_ENTRIES = 500_000
 
@@ -51,7 +51,8 @@ def exact_duplicates(
     rows with the same text and id, exactly one is ``kept``. Other columns are ignored; an empty table stays empty.
     """
     entries, groups = _merge_tree(docs, keep, fold_case, id_col, text_col, fan_in, node_entries)
-    return entries.join(groups, "digest").select(
+    outcomes = materialize(groups).withColumn(LOAD, F.col("group_size"))
+    return salted_join(entries, outcomes, "digest", spread="row").select(
         F.col("id").alias(id_col),
         "keep_id",
         "group_size",

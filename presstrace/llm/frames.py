@@ -8,6 +8,8 @@ from presstrace.session import temporary_settings
 from presstrace.workspace import checkpoint
 
 MOST_TASKS = 200_000
+LOAD = "load"
+ROWS_PER_SALT = 4096
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _EXACT_TIMES = {
@@ -30,6 +32,21 @@ def deal(rows: DataFrame, group: str, groups: int) -> DataFrame:
     return rows.repartitionById(min(groups, MOST_TASKS), group)
 
 
+def salted_join(rows: DataFrame, table: DataFrame, key: str, spread: str) -> DataFrame:
+    """Join ``rows`` to a stored ``table`` with one row per ``key``, whose column ``load`` counts the key's rows.
+
+    A key gets a salt for every 4,096 rows, which draw one by the column ``spread``, and its row of the table is copied
+    for each. Either side is shuffled once. At most the 200,000 hottest keys, which must be of a fixed size, are
+    broadcast for this. Any other holds less than a 200,000th of the rows, and meets all of them under its first salt.
+    """
+    salts = F.least(F.ceil(F.col(LOAD) / ROWS_PER_SALT), F.lit(MOST_TASKS))
+    hottest = table.where(salts > 1).select(key, salts.alias("salts")).orderBy(F.desc("salts"), key).limit(MOST_TASKS)
+    drawn = F.pmod(F.xxhash64(spread), F.coalesce("salts", F.lit(1)))
+    salted = rows.join(F.broadcast(hottest), key, "left").withColumn("salt", drawn)
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [key, "salt"]).drop("salt", "salts", LOAD)
+
+
 def text_or_empty(text: str) -> Column:
     """The column as text, with null read as the empty text."""
     return F.coalesce(F.col(text).cast("string"), F.lit(""))

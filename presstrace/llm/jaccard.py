@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from presstrace.llm.arrays import find, kept_bounds, owners, remaining, run_bounds, table_of, unpack
 from presstrace.llm.blocks import BLOCK_BYTES, Counter, with_corpus_counts
 from presstrace.llm.components import connected_components
-from presstrace.llm.frames import keep_one_per_key, materialize, repeat_rows, text_or_empty
+from presstrace.llm.frames import LOAD, keep_one_per_key, materialize, repeat_rows, salted_join, text_or_empty
 from presstrace.llm.rtree import CountTree, similar
 from presstrace.llm.words import Words, chain, ngrams
 
@@ -37,6 +37,7 @@ _SET_WEIGHT = 256
 _NO_ID = (1 << 63) - 1
 _NODE = "struct<id: bigint, text_hash: bigint>"
 _TASK = ("cell", "tile", "lane")
+_PAYLOAD = ("rank", "node", "size", "shared")
 _PROFILE = pa.schema(
     {
         "id": pa.int64(),
@@ -80,7 +81,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each component of :func:`near_duplicate_classes`, one row with the smallest id, with all its columns."""
     classes = _with_classes(*_distinct_sets(docs, shingle_words, percent, id_col, text_col), percent, TILE_WEIGHT)
-    first = classes.where(F.col("node") == F.struct("id", "text_hash")).select("node")
+    first = classes.where(F.col("node") == F.col("own")).select("node")
     return keep_one_per_key(docs, F.struct(*_identity(id_col, text_col)), first)
 
 
@@ -113,10 +114,12 @@ def similar_pairs(
     meetings = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).withColumns(
         {"tile": F.least(own, other), "lane": F.greatest(own, other), "indexed": own <= other, "probing": own >= other}
     )
-    found = _all_links(meetings.join(sets.drop("digest", "rare"), "rank"), percent)
+    found = _all_links(meetings.join(sets.select(*_PAYLOAD), "rank"), percent)
     ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
     links = materialize(found.select(*ends, "jaccard").distinct())
-    counted = _with_link_counts(_with_nodes(profiles, sets.select("digest", "node")), links)
+    counted = _with_nodes(profiles, _with_link_counts(sets, links))
+    own_copies = F.when(F.col("size") > 0, F.col("copies") - 1).otherwise(0)
+    counted = counted.withColumn("n_links", F.coalesce("n_links", own_copies))
     ids = _id_or_null("node.id").alias("set_id"), _id_or_null("other.id").alias("other_set_id")
     return SimilarPairs(links.select(*ids, "jaccard"), _per_input_row(counted, id_col, "set_id", "n_links"))
 
@@ -144,29 +147,33 @@ def _distinct_sets(
         )
     )
     alike = (F.first(name).alias(name) for name in ("size", "rank", "rare", "shared"))
+    counts = F.count("*").alias(LOAD), F.sum("copies").alias("holders")
     equal_sets = profiles.where(F.col("rank").isNotNull()).groupBy("digest")
-    return profiles, materialize(equal_sets.agg(F.min(F.struct("id", "text_hash")).alias("node"), *alike))
+    return profiles, materialize(equal_sets.agg(F.min(F.struct("id", "text_hash")).alias("node"), *alike, *counts))
 
 
 def _with_classes(profiles: DataFrame, sets: DataFrame, percent: int, tile_weight: int) -> DataFrame:
     """Each distinct row with the first row of its component as ``node``."""
     labels = _join(sets, percent, tile_weight)
-    return _with_nodes(profiles, materialize(_relabel(sets.select("digest", "node"), labels)))
+    return _with_nodes(profiles, materialize(_relabel(sets.select("digest", "node", LOAD), labels)))
 
 
 def _with_nodes(profiles: DataFrame, named: DataFrame) -> DataFrame:
-    """Each distinct row with the ``node`` that stands for its set, and else with itself."""
-    rows = profiles.select("id", "text_hash", "copies", "size", "digest").join(named, "digest", "left")
-    return rows.withColumn("node", F.coalesce("node", F.struct("id", "text_hash")))
+    """Each distinct row with the ``node`` that stands for its set. One that can have no partner stands for itself."""
+    rows = profiles.drop("rare", "shared").withColumn("own", F.struct("id", "text_hash"))
+    alone = rows.where(F.col("rank").isNull()).withColumn("node", F.col("own"))
+    joined = salted_join(rows.where(F.col("rank").isNotNull()), named, "digest", spread="own")
+    return joined.unionByName(alone, allowMissingColumns=True)
 
 
-def _with_link_counts(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``n_links``. A link between two sets stands for one to each row that has the other set."""
-    holders = materialize(rows.where(F.col("size") > 0).groupBy("node").agg(F.sum("copies").alias("holders")))
+def _with_link_counts(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """The sets' names with ``n_links``. A link between two sets stands for one to each row that has the other set."""
+    holders = sets.select("node", "holders")
     both_ways = links.select("node", "other").union(links.select("other", "node"))
-    reached = both_ways.join(holders.toDF("other", "holders"), "other").drop("other").unionByName(holders)
-    counts = materialize(reached.groupBy("node").agg((F.sum("holders") - 1).alias("n_links")))
-    return rows.join(counts, "node", "left").fillna(0, "n_links")
+    others = both_ways.groupBy("other").agg(F.count("*").alias(LOAD)).join(holders.toDF("other", "holders"), "other")
+    reached = salted_join(both_ways, materialize(others), "other", spread="node").drop("other").unionByName(holders)
+    counts = reached.groupBy("node").agg((F.sum("holders") - 1).alias("n_links"))
+    return materialize(sets.select("digest", "node", LOAD).join(counts, "node"))
 
 
 def _per_input_row(rows: DataFrame, id_col: str, node_col: str, *more: str) -> DataFrame:
@@ -223,7 +230,7 @@ def _join(sets: DataFrame, percent: int, tile_weight: int) -> DataFrame:
     every_tile = F.sequence(F.lit(0), F.col("tiles") - 1)
     tiles = F.when(F.col("rank") == F.col("cell"), every_tile).otherwise(F.array("tile"))
     placed = members.select("cell", "rank", F.explode(tiles).alias("tile"))
-    payload = sets.select("rank", "node", "size", "shared")
+    payload = sets.select(*_PAYLOAD)
     roles = {"lane": F.lit(0), "indexed": F.lit(True), "probing": F.lit(True)}
     labels = connected_components(_spanning_links(placed.join(payload, "rank").withColumns(roles), percent))
 
@@ -241,11 +248,12 @@ def _tiled_cells(sets: DataFrame, tile_weight: int) -> DataFrame:
     """
     weight = (F.octet_length("shared") / 8 + _SET_WEIGHT).cast("long").alias("weight")
     holders = sets.select("rank", weight, "rare").select("rank", "weight", F.explode("rare").alias("shingle"))
-    tally = holders.groupBy("shingle").agg(F.min("rank").alias("cell"), F.count("*").alias("holders"))
-    cells = materialize(tally.where(F.col("holders") > 1).drop("holders"))
-    members = materialize(holders.join(cells, "shingle").drop("shingle").distinct())
-    tiling = materialize(members.groupBy("cell").agg(_tasks_needed(tile_weight).alias("tiles")))
-    return materialize(members.join(tiling, "cell").withColumn("tile", F.pmod(F.xxhash64("cell", "rank"), "tiles")))
+    tally = holders.groupBy("shingle").agg(F.min("rank").alias("cell"), F.count("*").alias(LOAD))
+    cells = materialize(tally.where(F.col(LOAD) > 1))
+    members = materialize(salted_join(holders, cells, "shingle", spread="rank").drop("shingle").distinct())
+    tiling = members.groupBy("cell").agg(_tasks_needed(tile_weight).alias("tiles"), F.count("*").alias(LOAD))
+    tiled = salted_join(members, materialize(tiling), "cell", spread="rank")
+    return materialize(tiled.withColumn("tile", F.pmod(F.xxhash64("cell", "rank"), "tiles")))
 
 
 def _tasks_needed(tile_weight: int) -> Column:
@@ -263,16 +271,19 @@ def _across_tiles(
     members = materialize(_relabel(crowded.join(payload, "rank"), labels))
     classes = members.groupBy("cell", "node").agg(F.count("*").alias("sets"), F.min("size").alias("least"))
     largest = F.max(F.struct("sets", "node"))["node"].alias("largest")
-    outline = materialize(classes.groupBy("cell").agg(largest, F.min("least").alias("least")))
+    extent = F.min("least").alias("least"), F.sum("sets").alias(LOAD)
+    outline = materialize(classes.groupBy("cell").agg(largest, *extent))
     overlap = F.col("weight") - _SET_WEIGHT
     within_reach = similar(overlap, F.col("size"), F.greatest("least", overlap), percent)
-    strays = materialize(members.join(outline, "cell").where((F.col("node") != F.col("largest")) & within_reach))
-    lanes = materialize(strays.groupBy("cell").agg(_tasks_needed(tile_weight).alias("lanes")))
+    outside = F.col("node") != F.col("largest")
+    strays = materialize(salted_join(members, outline, "cell", spread="rank").where(outside & within_reach))
+    lanes = strays.groupBy("cell").agg(_tasks_needed(tile_weight).alias("lanes"))
+    lanes = materialize(lanes.join(outline.select("cell", LOAD), "cell"))
 
     def visits(rows: DataFrame, tile: Column, lane: Column, indexed: bool) -> DataFrame:
         roles = F.lit(indexed).alias("indexed"), F.lit(not indexed).alias("probing")
         place = "cell", tile.alias("tile"), lane.alias("lane")
-        return rows.join(lanes, "cell").select(*place, "node", "size", "shared", *roles)
+        return salted_join(rows, lanes, "cell", spread="rank").select(*place, "node", "size", "shared", *roles)
 
     other_tiles = F.explode(F.array_remove(F.sequence(F.lit(0), F.col("tiles") - 1), F.col("tile")))
     probes = visits(strays, other_tiles, F.pmod(F.xxhash64("rank"), "lanes"), indexed=False)
