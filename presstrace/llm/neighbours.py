@@ -19,7 +19,7 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from presstrace.llm.arrays import Values, contiguous, run_bounds
@@ -60,6 +60,21 @@ class VectorIndex:
         """The most components of any vector."""
         return self.outlooks.shape[1] - 1
 
+    def save(self, path: str) -> None:
+        """Store the index as Parquet under a new path, so that later jobs can search it without building it again."""
+        self.rows.write.parquet(f"{path}/rows")
+        # The lists come last, so that an interrupted save cannot be loaded.
+        lists = self.outlooks.astype("<f8").tobytes(), self.sizes.tolist(), self.seed
+        schema = "outlooks binary, sizes array<bigint>, seed bigint"
+        self.rows.sparkSession.createDataFrame([lists], schema).write.parquet(f"{path}/lists")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "VectorIndex":
+        """Read what :meth:`save` stored."""
+        outlooks, sizes, seed = spark.read.parquet(f"{path}/lists").first()
+        rows = spark.read.parquet(f"{path}/rows")
+        return cls(rows, np.frombuffer(outlooks, "<f8").reshape(len(sizes), -1), np.array(sizes, np.int64), seed)
+
 
 def build_index(
     vectors: DataFrame,

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from presstrace.llm.neighbours import build_index, nearest_neighbours, probes_for
+from presstrace.llm.neighbours import VectorIndex, build_index, nearest_neighbours, probes_for
 from tests.compare import as_tuples
 from tests.llm.corpus import with_working_names
 
@@ -80,3 +80,14 @@ def test_unusable_vectors_take_no_part_and_all_others_are_returned(frame):
 @pytest.mark.parametrize("stored, asked", [([], [(1, [1.0])]), ([(1, [1.0])], []), ([(1, [1.0])], [(1, [1.0])])])
 def test_without_queries_or_candidates_nothing_is_found(frame, stored, asked):
     assert nearest_neighbours(build_index(frame(stored, VECTORS)), frame(asked, VECTORS), k=3).isEmpty()
+
+
+def test_a_stored_index_is_searched_without_building_it_again(spark, frame, tmp_path):
+    matrix = np.random.default_rng(12).standard_normal((400, 24)).astype(np.float32)
+    vectors = frame(list(enumerate(matrix.tolist())), VECTORS)
+    built = build_index(vectors, seed=3)
+    built.save(str(tmp_path))
+    loaded = VectorIndex.load(spark, str(tmp_path))
+    assert np.array_equal(loaded.outlooks, built.outlooks) and np.array_equal(loaded.sizes, built.sizes)
+    found = as_tuples(nearest_neighbours(loaded, vectors.where("vec_id % 20 = 0"), 5))
+    assert loaded.seed == 3 and recall_of(found, matrix, range(0, 400, 20), 5) >= 0.9
