@@ -1,19 +1,30 @@
 """Paths on any file system that the cluster can reach."""
 
 import copy
+import os
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
 
 class SharedPath:
-    """A file or folder, handled through Hadoop so that local disks, HDFS and object stores behave alike."""
+    """A file or folder, handled through Hadoop so that local disks, HDFS and object stores behave alike.
+
+    ``mounted`` is its path for the operating system, if it has one. Such folders are listed and moved directly, since
+    a dataset has one for every run and each step through Hadoop takes several calls to the JVM.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self._location = location
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._new_path(location)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        path = self._path
+        self._system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        uri = self._system.makeQualified(path).toUri()
+        self.mounted: str | None = uri.getPath() if uri.getScheme() == "file" and os.name == "posix" else None
+
+    @property
+    def _path(self):
+        return self._new_path(self._location)
 
     def __str__(self) -> str:
         return self._location
@@ -21,7 +32,7 @@ class SharedPath:
     def __truediv__(self, name: object) -> "SharedPath":
         child = copy.copy(self)
         child._location = f"{self._location}/{name}"
-        child._path = self._new_path(child._location)
+        child.mounted = self.mounted and f"{self.mounted}/{name}"
         return child
 
     def uri(self) -> str:
@@ -29,12 +40,15 @@ class SharedPath:
         return self._system.makeQualified(self._path).toString()
 
     def exists(self) -> bool:
-        return self._system.exists(self._path)
+        return os.path.exists(self.mounted) if self.mounted else self._system.exists(self._path)
 
     def names(self) -> list[str]:
         """The entries of this folder; none if it does not exist."""
         if not self.exists():
             return []
+        if self._is_mounted_folder():
+            # Hadoop hides its checksum files.
+            return sorted(name for name in os.listdir(self.mounted) if not (name[0] == "." and name.endswith(".crc")))
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
     def size(self) -> int:
@@ -65,6 +79,13 @@ class SharedPath:
         return lambda: self._system.delete(self._path, True)
 
     def move_to(self, target: "SharedPath") -> None:
+        if self._is_mounted_folder() and target.mounted and not target.exists():
+            os.makedirs(os.path.dirname(target.mounted), exist_ok=True)
+            os.rename(self.mounted, target.mounted)
+            return
         self._system.mkdirs(target._path.getParent())
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
+
+    def _is_mounted_folder(self) -> bool:
+        return self.mounted is not None and os.path.isdir(self.mounted)

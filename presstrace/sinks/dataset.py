@@ -115,7 +115,8 @@ class Dataset:
         stamped = rows if LOAD_NO in rows.columns else rows.withColumn(LOAD_NO, F.lit(number).cast("bigint"))
         order = [*self.partition_by, *self._sort_by]
         target = f"{self.path}/_incoming/{number}-{levels}" if levels else self.path
-        parquet.append(stamped.sortWithinPartitions(*order) if order else stamped, target, self.partition_by, **options)
+        in_order = stamped.sortWithinPartitions(*order) if order else stamped
+        parquet.append(in_order, target, self.partition_by, grouped=True, **options)
         self._journal.finish(number, load)
         self.settle()
 
