@@ -18,7 +18,7 @@ from presstrace.sinks import parquet
 from presstrace.sinks.dataset import LOAD_NO, Dataset
 from presstrace.sinks.merge_table import MergeTable, latest_wins
 from presstrace.sinks.outputs import STATISTICS, Outputs, in_file_pieces
-from presstrace.workspace import checkpoint
+from presstrace.workspace import cached, checkpoint
 
 
 def unique_statistics(outputs: Outputs) -> DataFrame:
@@ -54,14 +54,16 @@ def deduplicate_derived(source: Outputs, target: Outputs, load: str = "deduplica
     stored = source.derived.read(merge_schema=True, with_load_no=True).drop("bin_date")
     values = [name for name in stored.columns if name not in (*RUN, "time", "copies", LOAD_NO)]
     copies = F.coalesce("copies", F.lit(1)) if "copies" in stored.columns else F.lit(1)
-    unique = (
-        in_file_pieces(stored, target.config)
-        .groupBy(*RUN, SLICE, "time")
-        .agg(F.max(F.struct(LOAD_NO, *map(named, values))).alias("latest"), F.sum(copies).alias("copies"))
-        .select(*RUN, "time", "latest.*", "copies")
-        .drop(LOAD_NO)
-    )
-    target.store_derived(unique, load)
+    # The rows are counted twice before they are moved, and each pass would open every run's files again.
+    with cached(stored) as rows:
+        unique = (
+            in_file_pieces(rows, target.config)
+            .groupBy(*RUN, SLICE, "time")
+            .agg(F.max(F.struct(LOAD_NO, *map(named, values))).alias("latest"), F.sum(copies).alias("copies"))
+            .select(*RUN, "time", "latest.*", "copies")
+            .drop(LOAD_NO)
+        )
+        target.store_derived(unique, load)
     return target.derived.with_columns(unique.schema).read()
 
 
