@@ -141,12 +141,13 @@ class LiveFeatures(_LiveLegs):
     def absorb(self, batch: DataFrame, change: str) -> None:
         with cached(_mark_stale(self._take_in(batch, change))) as marked:
             stale = Lookup(marked.where("stale").select(*_RUN_PIECE).distinct(), _RUN_PIECE)
-            own = self._values(self._bins.matching(stale))
             neighbours = marked.where("NOT stale").select(*_LEG, F.inline(F.array("first", "last")))
-            bins = own.unionByName(neighbours, allowMissingColumns=True).withColumnRenamed("piece", SLICE)
-            features = wide_features(bins.repartition(write_width(own), *RUN, SLICE), self.config)
-            rows = features.withColumn("piece", bin_number("time", self.config.file_span))
-            self.outputs.derived.replace(stale.attach(rows, "left_semi", spread=["piece"]), change, levels=2)
+            # The features read their bins twice, and each reading would combine the stored deltas again.
+            with cached(self._values(self._bins.matching(stale))) as own:
+                bins = own.unionByName(neighbours, allowMissingColumns=True).withColumnRenamed("piece", SLICE)
+                features = wide_features(bins.repartition(write_width(own, own.count()), *RUN, SLICE), self.config)
+                rows = features.withColumn("piece", bin_number("time", self.config.file_span))
+                self.outputs.derived.replace(stale.attach(rows, "left_semi", spread=["piece"]), change, levels=2)
 
     def read(self) -> DataFrame:
         return self.outputs.derived.read().drop("piece")

@@ -38,3 +38,10 @@ def test_cleaning_up_reads_the_features_once(spark, frame, outputs, tmp_path):
     rows_read = counting_reads(outputs.derived)
     cleaned = maintenance.deduplicate_derived(outputs, Outputs(spark, outputs.config.stored_in(f"{tmp_path}/clean")))
     assert rows_read.value == cleaned.count() == 6
+
+
+def test_a_stream_batch_combines_its_bins_once_for_legs_and_once_for_features(spark, frame, outputs, tmp_path):
+    job = LiveFeatures(spark, str(tmp_path), outputs.config)
+    rows_read = counting_reads(job._bins, "matching")
+    job.absorb(frame(track(1)), "first")
+    assert rows_read.value == 2 * job.read().count() == 6
