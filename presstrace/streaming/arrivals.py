@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from presstrace.files import SharedPath
 from presstrace.functions.instants import floor_div
 from presstrace.schema import RAW_READING
+from presstrace.session import tune_shuffles
 from presstrace.sinks import parquet
 from presstrace.streaming.job import StreamJob
 
@@ -33,7 +34,7 @@ def replay(job: StreamJob, path: str, schema: str = RAW_READING, batches: int =
     lies. One with fewer is first cut into deliveries in the job's folder, and the job resumes from its checkpoint for
     each. Further tables can follow by calling this again.
     """
-    table = job.spark.read.schema(schema).parquet(path)
+    table = tune_shuffles(job.spark.read.schema(schema).parquet(path))
     if (files := len(table.inputFiles())) >= max(batches, 2):
         job.start(arriving_files(job.spark, path, schema, files // batches)).awaitTermination()
         return
