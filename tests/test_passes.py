@@ -45,3 +45,14 @@ def test_a_stream_batch_combines_its_bins_once_for_legs_and_once_for_features(sp
     rows_read = counting_reads(job._bins, "matching")
     job.absorb(frame(track(1)), "first")
     assert rows_read.value == 2 * job.read().count() == 6
+
+
+def test_merging_schemas_opens_one_file_of_each_write(spark, frame, tmp_path):
+    for column, grouped in (("x", True), ("y", False)):
+        rows = frame([(1, 1.0), (2, 2.0)], f"run_uuid bigint, {column} double")
+        parquet.append(rows, f"{tmp_path}/a b", ["run_uuid"], grouped)
+    # Made up for the test: files that would fail if they were opened.
+    for path in tmp_path.glob("a b/run_uuid=2/*.parquet"):
+        path.write_text("unreadable")
+    merged = parquet.read(spark, f"{tmp_path}/a b", rows.select("y").schema, merge_schema=True)
+    assert merged.columns == ["y", "x", "run_uuid"]
