@@ -121,7 +121,7 @@ def repair_statistics(outputs: Outputs) -> None:
         .select(*RUN, "time", "latest.*")
     )
     actual = run_statistics(unsquash_robots(latest, config.fields, config.robots), config.distance)
-    stored = unique_statistics(outputs).drop("copies")
+    stored = checkpoint(unique_statistics(outputs).drop("copies"))
     claims = stored.select(*TRACK, F.struct("start_time", "stop_time", "total_distance").alias("claim"))
     compared = checkpoint(actual.join(claims, list(TRACK), "left"))
 

@@ -56,3 +56,11 @@ def test_merging_schemas_opens_one_file_of_each_write(spark, frame, tmp_path):
         path.write_text("unreadable")
     merged = parquet.read(spark, f"{tmp_path}/a b", rows.select("y").schema, merge_schema=True)
     assert merged.columns == ["y", "x", "run_uuid"]
+
+
+def test_a_repair_reads_the_statistics_once(frame, outputs):
+    run_batch(frame(track(1) + track(2)), outputs.config)
+    run_batch(frame(track(1, 4)), outputs.config, replace=True, only=["derived"])
+    rows_read = counting_reads(outputs.statistics)
+    maintenance.repair_statistics(outputs)
+    assert rows_read.value == 2
