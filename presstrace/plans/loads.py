@@ -105,8 +105,8 @@ def etl_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     run_batch(raw, outputs.config, load="initial", only=["derived"])
     run_batch(raw, outputs.config, load="initial")
     run_batch(raw, outputs.config, load="initial")
-    sizes = outputs.derived.read().groupBy(*RUN).agg(F.count("*").alias("derived_rows"))
-    return outputs.statistics.read().drop("total_runtime").join(sizes, list(RUN), "left")
+    sizes = outputs.derived.read(bulk=True, columns=RUN).groupBy(*RUN).agg(F.count("*").alias("derived_rows"))
+    return outputs.statistics.read(bulk=True).drop("total_runtime").join(sizes, list(RUN), "left")
 
 
 ETL_RESUME_AFTER_STOP_SQL = f"""

@@ -85,23 +85,31 @@ class Dataset:
             incoming.move_to(replaced / "_emptied")
 
     def read(
-        self, merge_schema: bool = False, with_load_no: bool = False, only: Iterable[int] | None = None
+        self,
+        merge_schema: bool = False,
+        with_load_no: bool = False,
+        only: Iterable[int] | None = None,
+        bulk: bool = False,
+        columns: Sequence[str] | None = None,
     ) -> DataFrame:
         """The rows of all loads finished by now; ``merge_schema`` adds the columns that only some files have.
 
         ``only`` names values of the first partition column. The folders of all others are then not even listed.
+        ``bulk`` is for callers that use every row: a file is much cheaper to open, but later filters and selections
+        do not reach it. Such callers can name the declared ``columns`` that they need beside the partition columns.
         """
         latest = self._journal.attempts()
         load_no = F.col(LOAD_NO)
         finished = load_no <= latest
         if unfinished := list(self._journal.unfinished()):
             finished &= ~load_no.isin(unfinished)
-        stored_schema = StructType([*self.schema, StructField(LOAD_NO, LongType())])
+        wanted = (column for column in self.schema if columns is None or column.name in (*self.partition_by, *columns))
+        schema = StructType([*wanted, StructField(LOAD_NO, LongType())])
         partitions = None if only is None else [f"{self.partition_by[0]}={value}" for value in set(only)]
         waiting = self._waiting()
-        stored = parquet.read(self.spark, self.path, stored_schema, merge_schema, partitions)
+        stored = parquet.read(self.spark, self.path, schema, merge_schema, partitions, bulk)
         for name in waiting:
-            new = parquet.read(self.spark, f"{self.path}/_incoming/{name}", stored_schema, merge_schema, partitions)
+            new = parquet.read(self.spark, f"{self.path}/_incoming/{name}", schema, merge_schema, partitions, bulk)
             keys = list(self.partition_by[: _levels(name)])
             others = stored.join(new.select(*keys).distinct(), keys, "left_anti")
             stored = new.unionByName(others, allowMissingColumns=True)

@@ -1,14 +1,17 @@
-"""Storing very many small Parquet partitions on a mounted file system.
+"""Storing and reading very many small Parquet partitions on a mounted file system.
 
 There, Hadoop starts a ``chmod`` process for every file and folder unless it has its native library, and the driver
 moves each file into place. With a file per run, that costs more than computing the rows. So each task writes the rows
 that Spark has dealt to it with Arrow instead, in the same layout.
+
+Spark's Parquet reader copies the whole Hadoop configuration for every file, under a lock that all tasks of an executor
+share. So for a read of all runs, Spark only lists the files and deals them to tasks, which open them with Arrow.
 """
 
 import os
 import sys
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import chain, groupby
 from operator import itemgetter
 from pathlib import Path
@@ -21,6 +24,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from presstrace.files import SharedPath
 from presstrace.functions.text import named
@@ -34,6 +38,7 @@ _CODECS = ("snappy", "gzip", "zstd")
 _KEY_TYPES = T.LongType | T.IntegerType | T.DateType
 _VALUE_TYPES = _KEY_TYPES | T.DoubleType | T.TimestampType | T.DayTimeIntervalType
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_BATCH_ROWS = 10_000
 
 
 def can_store(rows: DataFrame, target: SharedPath, partition_by: Sequence[str]) -> bool:
@@ -99,6 +104,50 @@ def append(rows: DataFrame, target: SharedPath, partition_by: Sequence[str], row
     Path(root, "_SUCCESS").touch()
 
 
+def can_read(source: SharedPath, schema: T.StructType) -> bool:
+    """Whether the source is mounted, and only numbers and times are wanted from it."""
+    return source.mounted is not None and all(isinstance(column.dataType, _VALUE_TYPES) for column in schema)
+
+
+def read(files: DataFrame, partition_by: Sequence[str], schema: T.StructType) -> DataFrame:
+    """The rows of the files that are listed with their ``path`` and partition values. A column a file lacks is null."""
+    schema = schema.toNullable()
+    wanted, keys = to_arrow_schema(schema), [name for name in partition_by if name in schema.names]
+
+    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = chain.from_iterable(zip(*batch.columns) for batch in batches)
+        pieces = (_file_rows(path.as_py(), dict(zip(keys, values)), wanted) for path, *values in entries)
+        return _full_batches(chain.from_iterable(pieces), wanted)
+
+    partition = (named(key).cast(schema[key].dataType) for key in keys)
+    listed = files.select(F.regexp_replace("path", "^file:", ""), *partition).toDF(*map(str, range(len(keys) + 1)))
+    return listed.mapInArrow(unpack, schema)
+
+
+def _file_rows(path: str, partition: Mapping[str, pa.Scalar], wanted: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Stream the wanted columns of one file. As in Spark, the case of their names does not matter."""
+    options = {"page_checksum_verification": True, "coerce_int96_timestamp_unit": "us", "pre_buffer": False}
+    with pa.OSFile(path) as source, pq.ParquetFile(source, **options) as file:
+        stored = {name.lower(): name for name in file.schema_arrow.names}
+        names = [name for name in wanted.names if name.lower() in stored and name not in partition]
+        for piece in file.iter_batches(_BATCH_ROWS, columns=[stored[n.lower()] for n in names], use_threads=False):
+            found = dict(zip(names, piece.columns)) | {key: pa.repeat(v, len(piece)) for key, v in partition.items()}
+            absent = pa.nulls(len(piece))
+            yield pa.record_batch([found.get(name, absent) for name in wanted.names], schema=wanted)
+
+
+def _full_batches(pieces: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Join the few rows of many files into batches that are worth handing over."""
+    held, rows = [], 0
+    for piece in pieces:
+        held.append(piece)
+        rows += len(piece)
+        if rows >= _BATCH_ROWS:
+            yield from pa.Table.from_batches(held, schema).combine_chunks().to_batches()
+            held, rows = [], 0
+    yield from pa.Table.from_batches(held, schema).combine_chunks().to_batches()
+
+
 def _file_pieces(
     batches: Iterable[pa.RecordBatch], rows_per_file: int
 ) -> Iterator[tuple[tuple[str, int], pa.RecordBatch]]:
