@@ -34,7 +34,7 @@ def etl_statistics_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch job for its statistics and return them as stored."""
     outputs = new_outputs(spark)
     run_batch(table(spark, data_dir), outputs.config, only=["statistics"])
-    return outputs.statistics.read().drop("total_runtime")
+    return outputs.statistics.read(bulk=True).drop("total_runtime")
 
 
 ETL_STATISTICS_DATASET_SQL = f"SELECT * FROM {sql.STATISTICS}"
@@ -70,7 +70,7 @@ def etl_legacy_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch job on an older logger's export, whose run ids are floating-point, and return the statistics."""
     outputs = new_outputs(spark)
     run_batch(table(spark, data_dir, "legacy_readings"), outputs.config)
-    return outputs.statistics.read().drop("total_runtime")
+    return outputs.statistics.read(bulk=True).drop("total_runtime")
 
 
 _TYPED_LEGACY = """(
@@ -143,7 +143,7 @@ def etl_append_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = new_outputs(spark)
     for raw in _initial_and_rerun(spark, data_dir):
         run_batch(raw, outputs.config)
-    return outputs.statistics.read().drop("total_runtime")
+    return outputs.statistics.read(bulk=True).drop("total_runtime")
 
 
 _RERUN_STATISTICS = sql.statistics_from(sql.REPROCESSED_BINS)
@@ -245,7 +245,7 @@ def statistics_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild from the stored features the statistics that a half-finished load left missing or stale."""
     outputs = _half_reloaded(spark, data_dir)
     maintenance.repair_statistics(outputs)
-    return outputs.statistics.read().drop("total_runtime")
+    return outputs.statistics.read(bulk=True).drop("total_runtime")
 
 
 STATISTICS_REPAIR_SQL = f"SELECT * FROM {sql.statistics_from(sql.BINS_WITH_LATE)}"

@@ -57,3 +57,7 @@ def test_long_files_are_read_whole_and_damage_is_noticed(spark, tmp_path):
 
 def test_a_resumed_load_is_read_back_in_bulk(spark, awkward_dir):
     assert scanned_formats(loads.etl_resume_after_stop(spark, awkward_dir)) == ["binaryFile"] * 2
+
+
+def test_appended_statistics_are_read_back_in_bulk(spark, awkward_dir):
+    assert scanned_formats(loads.etl_append_rerun(spark, awkward_dir)) == ["binaryFile"]
