@@ -14,6 +14,7 @@ from presstrace.config import Config
 from presstrace.functions.instants import micros, utc_date
 from presstrace.operators.kinematics import per_robot_features, wide_feature_names
 from presstrace.operators.ordered import SLICE, time_slices
+from presstrace.operators.reshape import unsquash_robots
 from presstrace.schema import RUN
 from presstrace.session import write_width
 from presstrace.sinks.dataset import Dataset
@@ -59,6 +60,11 @@ def derived_schema(config: Config) -> T.StructType:
     return schema.add("bin_date", T.DateType()) if config.by_date else schema
 
 
+def measured_columns(config: Config) -> list[str]:
+    """The columns of the feature dataset that hold each robot's fields as they were measured."""
+    return [f"{field}_{robot}" for robot in config.robots for field in config.fields]
+
+
 class Outputs:
     """``derived``, the wide feature dataset, and ``statistics``, one row per run and robot; both stored by run."""
 
@@ -91,6 +97,11 @@ class Outputs:
         by_run = rows.repartition(width or write_width(rows), *RUN)
         (self.statistics.replace if replace else self.statistics.append)(by_run, load)
 
+    def stored_bins(self) -> DataFrame:
+        """The measured fields of the whole feature dataset, with a row for each robot that has any of them in a bin."""
+        wide = self.derived.read(bulk=True, columns=["time", *measured_columns(self.config)])
+        return unsquash_robots(wide, self.config.fields, self.config.robots)
+
     def query(
         self,
         sql: str,

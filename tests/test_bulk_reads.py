@@ -61,3 +61,7 @@ def test_a_resumed_load_is_read_back_in_bulk(spark, awkward_dir):
 
 def test_appended_statistics_are_read_back_in_bulk(spark, awkward_dir):
     assert scanned_formats(loads.etl_append_rerun(spark, awkward_dir)) == ["binaryFile"]
+
+
+def test_the_audit_reads_both_outputs_in_bulk(spark, awkward_dir):
+    assert scanned_formats(loads.outputs_reconcile(spark, awkward_dir)) == ["binaryFile"] * 2
