@@ -12,7 +12,6 @@ from presstrace.jobs.compaction import ROWS_PER_FILE, compact_derived, file_layo
 from presstrace.jobs.deliveries import load_deliveries
 from presstrace.jobs.late_data import late_impact, runs_to_reprocess
 from presstrace.operators.joins import attach
-from presstrace.operators.reshape import unsquash_robots
 from presstrace.plans import statements as sql
 from presstrace.plans.tables import new_outputs, table
 from presstrace.schema import FIELDS, RUN, TRACK
@@ -44,13 +43,13 @@ def etl_load_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch job with diagnostics, and return its coverage and null profile beside what it stored."""
     outputs, track = new_outputs(spark), list(TRACK)
     reports = run_batch(table(spark, data_dir), outputs.config, diagnostics=True).diagnostics
-    stored = unsquash_robots(outputs.derived.read(), FIELDS, outputs.config.robots)
+    stored = outputs.stored_bins()
     return (
         reports["coverage"]
         .select(*TRACK, *FIELDS)
         .join(reports["null_profile"].select(*TRACK, "avg_null_field"), track, "left")
         .join(stored.groupBy(*TRACK).agg(F.count("*").alias("stored_bins")), track, "left")
-        .join(outputs.statistics.read().select(*TRACK, "total_distance"), track, "left")
+        .join(outputs.statistics.read(bulk=True).select(*TRACK, "total_distance"), track, "left")
         .fillna(0, "stored_bins")
     )
 

@@ -65,3 +65,7 @@ def test_appended_statistics_are_read_back_in_bulk(spark, awkward_dir):
 
 def test_the_audit_reads_both_outputs_in_bulk(spark, awkward_dir):
     assert scanned_formats(loads.outputs_reconcile(spark, awkward_dir)) == ["binaryFile"] * 2
+
+
+def test_diagnostics_meet_both_outputs_read_in_bulk(spark, awkward_dir):
+    assert scanned_formats(loads.etl_load_diagnostics(spark, awkward_dir)) == ["binaryFile"] * 2
