@@ -83,9 +83,10 @@ def per_robot_features(wide: DataFrame, config: Config = DEFAULTS) -> DataFrame:
 
 
 def _sample(fields: Sequence[str], suffix: str = "") -> Column:
-    """The bin's time and values, or null if it has none of these values."""
+    """The bin's time and the positions among ``fields``, or null if it has none of the fields."""
     values = {field: named(field + suffix) for field in fields}
-    return F.when(any_known(values.values()), F.struct("time", *(value.alias(name) for name, value in values.items())))
+    position = (value.alias(name) for name, value in values.items() if name in POSITION)
+    return F.when(any_known(values.values()), F.struct("time", *position))
 
 
 def _features(

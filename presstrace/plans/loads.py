@@ -23,7 +23,7 @@ def etl_derived_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch job and return the stored feature dataset."""
     outputs = new_outputs(spark)
     run_batch(table(spark, data_dir), outputs.config)
-    return outputs.derived.read()
+    return outputs.derived.read(bulk=True)
 
 
 ETL_DERIVED_DATASET_SQL = f"SELECT * FROM {sql.DERIVED}"
@@ -155,7 +155,7 @@ def etl_replace_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     initial, rerun = _initial_and_rerun(spark, data_dir)
     run_batch(initial, outputs.config)
     run_batch(rerun, outputs.config, replace=True)
-    return outputs.derived.read()
+    return outputs.derived.read(bulk=True)
 
 
 ETL_REPLACE_RUNS_SQL = f"SELECT * FROM {sql.derived_from(sql.BINS_WITH_LATE)}"
@@ -199,7 +199,7 @@ def derived_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
         run_batch(table(spark, data_dir, name), outputs.config, only=["derived"])
     compact_derived(outputs)
     files = file_layout(outputs.derived).select(*RUN, F.col("files").alias("run_files"))
-    return attach(outputs.derived.read(), files, RUN)
+    return attach(outputs.derived.read(bulk=True), files, RUN)
 
 
 _LATE_DERIVED = sql.derived_from(sql.bins_from(sql.valid_from(sql.typed_from("late_readings"))))

@@ -1,12 +1,15 @@
 """Reading all runs back must spare the cost that Spark's Parquet reader has per file, and give the same rows."""
 
 import math
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from presstrace.config import Config
+from presstrace.operators import kinematics
 from presstrace.plans import loads
 from presstrace.sinks.dataset import Dataset
 from presstrace.sinks.journal import Journal
@@ -69,3 +72,16 @@ def test_the_audit_reads_both_outputs_in_bulk(spark, awkward_dir):
 
 def test_diagnostics_meet_both_outputs_read_in_bulk(spark, awkward_dir):
     assert scanned_formats(loads.etl_load_diagnostics(spark, awkward_dir)) == ["binaryFile"] * 2
+
+
+def test_the_features_are_read_back_in_bulk(spark, awkward_dir):
+    assert scanned_formats(loads.etl_derived_dataset(spark, awkward_dir)) == ["binaryFile"]
+
+
+def test_neighbours_carry_no_force_though_a_bin_with_only_force_is_one(frame):
+    rows = [(1, 1, MIDNIGHT + 10_000 * step, x, 5.0) for step, x in enumerate([0.0, 1.0, 2.0, None, 4.0])]
+    bins = frame(rows, "run_uuid bigint, robot_id bigint, time timestamp, x double, fx double")
+    with mock.patch.object(kinematics, "with_neighbours", wraps=kinematics.with_neighbours) as windows:
+        features = kinematics.wide_features(bins, Config(robots=(1,), fields=("x", "fx")))
+    assert windows.call_args.args[0].select("_bin_1.*").columns == ["time", "x"]
+    assert [row.vx_1 for row in features.orderBy("time").collect()] == [None, 0.1, None, 0.1, None]
